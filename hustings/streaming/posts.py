@@ -1,0 +1,89 @@
+"""The post and tag tables, fed from landing pages."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hustings.functions.text import hashtags
+from hustings.operators.frames import concurrently
+from hustings.operators.joins import with_membership
+from hustings.plans.loading.posts import (
+    FETCH_ORDER,
+    POST_COLUMNS,
+    fetched_copies,
+    latest_fetched,
+)
+from hustings.plans.tags.dictionary import (
+    add_tags,
+    bridge_rows,
+    spelled_out,
+    tag_store,
+    with_novelty,
+)
+from hustings.plans.tags.usage import tag_uses
+from hustings.sources.inputs import Inputs
+from hustings.sources.tables import KeyedTable
+from hustings.sources.workspace import checkpointed, new_folder
+from hustings.streaming.runner import CATCH_UP, Pace, run_stream
+
+
+def _keep_latest(table: KeyedTable, fetched: DataFrame) -> None:
+    """Upsert the copies that were fetched later than the stored ones."""
+    posts = latest_fetched(fetched_copies(fetched), [*POST_COLUMNS, *FETCH_ORDER])
+    if table.exists():
+        fetch = F.struct(*FETCH_ORDER)
+        stored = table.matching(posts).select("tweet_id", fetch.alias("stored"))
+        is_later = F.col("stored").isNull() | (fetch > F.col("stored"))
+        posts = posts.join(stored, "tweet_id", "left").where(is_later).drop("stored")
+    table.upsert(posts)
+
+
+def stream_ingest_posts(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Keep a table of every post's most recently fetched copy, and return it.
+
+    Rows by an author whom the roster does not know go to ``output_dir/unknown_authors`` instead.
+    """
+    inputs = Inputs(spark, input_dir)
+    output_dir = output_dir or new_folder(spark, "ingest")
+    posts = KeyedTable(spark, f"{output_dir}/landed_posts", ["tweet_id"])
+    quarantine = KeyedTable(spark, f"{output_dir}/unknown_authors", ["id", "page_id"])
+    authors = inputs["candidats"].selectExpr("id_twitter AS author_id")
+
+    def store(batch: DataFrame) -> None:
+        rows = checkpointed(with_membership(batch, authors, "is_known", ["id", "page_id"]))
+        passes = F.col("is_known") | F.col("author_id").isNull()
+        refused = rows.where(~passes).drop("is_known").dropDuplicates(["id", "page_id"])
+        concurrently(
+            [partial(_keep_latest, posts, rows.where(passes)), partial(quarantine.upsert, refused)]
+        )
+
+    run_stream(inputs.stream("fetched_posts", pace.files_per_batch), posts, pace, store)
+    return posts.read().drop("page_id")
+
+
+def stream_tag_tables(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Extend the known tags and the post-tag bridge by the hashtags of every landing copy.
+
+    Returns the bridge with each tag's text and whether it is new to the dictionary.
+    """
+    inputs = Inputs(spark, input_dir)
+    output_dir = output_dir or new_folder(spark, "tags")
+    tags = tag_store(spark, output_dir, inputs["known_tags"])
+    bridge = KeyedTable(spark, f"{output_dir}/tweets_tags", ["tweet_id", "tag_id"])
+
+    def store(batch: DataFrame) -> None:
+        uses = checkpointed(batch.distinct())
+        add_tags(tags, uses)
+        bridge.upsert(bridge_rows(uses, tags.read()))
+
+    landing = inputs.stream("fetched_posts", pace.files_per_batch)
+    tagged = landing.select(F.col("id").alias("tweet_id"), hashtags(F.col("entities")).alias("tags"))
+    run_stream(tag_uses(tagged), bridge, pace, store)
+    return spelled_out(bridge.read(), with_novelty(tags.read(), inputs["known_tags"]))
