@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hustings.operators.frames import long_form
 from hustings.operators.ordering import with_total_before
-from hustings.plans.features.table import build_features
+from hustings.plans.features.table import feature_table
 from hustings.plans.features.windows import CONCERN_WINDOWS, TIME_WINDOWS
 
 # Above these values a candidacy counts as active or popular.
@@ -39,7 +39,7 @@ def survival_curves(rows: DataFrame, columns: Sequence[str] = tuple(THRESHOLDS))
 
 def threshold_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many candidacies pass the levels of posts, likes and reposts that mark a visible one."""
-    return count_above(build_features(spark, input_dir))
+    return count_above(feature_table(spark, input_dir))
 
 
 def survival_counts(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -47,4 +47,4 @@ def survival_counts(spark: SparkSession, input_dir: str) -> DataFrame:
 
     Zeros are left out: most candidacies have them, and they would flatten the rest of a chart.
     """
-    return survival_curves(build_features(spark, input_dir))
+    return survival_curves(feature_table(spark, input_dir))

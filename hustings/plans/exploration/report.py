@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from hustings.plans.exploration.columns import column_profile, count_categories, missing_cells
 from hustings.plans.exploration.distributions import count_above, survival_curves
 from hustings.plans.features.table import (
-    build_features,
     exported_features,
     extract_feature_table,
+    feature_table,
     holds_export,
 )
 from hustings.sources.tables import write_reports
@@ -55,4 +55,4 @@ def explore_features(
 
 def feature_preview(spark: SparkSession, input_dir: str) -> DataFrame:
     """The feature table's first five rows, for a look at it before anything else."""
-    return preview(build_features(spark, input_dir))
+    return preview(feature_table(spark, input_dir))

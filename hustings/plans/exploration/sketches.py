@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hustings.functions.parsing import parse_instant
 from hustings.functions.text import hashtags
 from hustings.operators.frames import long_form
-from hustings.plans.features.table import AGGREGATES, build_features
+from hustings.plans.features.table import AGGREGATES, feature_table
 from hustings.plans.loading.posts import COUNTERS, archived_copies, first_archived
 from hustings.sources.inputs import Inputs
 
@@ -60,7 +60,7 @@ def approx_engagement_quantiles(spark: SparkSession, input_dir: str) -> DataFram
 
 def approx_feature_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """Six points of each aggregate's non-zero values, where the survival curves are too long."""
-    cells = long_form(build_features(spark, input_dir), AGGREGATES, "bigint({})")
+    cells = long_form(feature_table(spark, input_dir), AGGREGATES, "bigint({})")
     return quantiles(cells.where("value != 0"), ["column_name"], [10, 25, 50, 75, 90, 99])
 
 

@@ -92,7 +92,8 @@ class AggregateStore:
             CAMPAIGN,
         ).select(*CAMPAIGN, "id_twitter")
         facts = winners.drop("old_author")
-        return Update(facts, with_aggregates(touched, kept.unionByName(facts), self._elections))
+        aggregates = with_aggregates(touched, kept.unionByName(facts), self._elections)
+        return Update(facts, checkpointed(aggregates))
 
 
 def _outranks_old_copy() -> Column:

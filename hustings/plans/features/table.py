@@ -100,6 +100,12 @@ def exported_features(spark: SparkSession, folder: str) -> DataFrame:
     return read_export(spark, f"{folder}/{EXPORT}", FEATURE_SCHEMA, ";")
 
 
+def feature_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The export in ``folder`` if there is one, else the table built from what it holds."""
+    read = exported_features if holds_export(spark, folder) else build_features
+    return read(spark, folder)
+
+
 def extract_feature_table(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:

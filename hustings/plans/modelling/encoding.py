@@ -79,8 +79,8 @@ class Encoding:
         )
 
     def vector(self) -> Column:
-        """A row of the model frame as an array of doubles, null where a number is missing."""
-        return F.array(*(feature.value() for feature in self.features))
+        """``features``: a row of the model frame as doubles, null where a number is missing."""
+        return F.array(*(feature.value() for feature in self.features)).alias("features")
 
 
 def _nulls_last(values: Iterable[str | None]) -> list[str | None]:
@@ -109,7 +109,7 @@ def encode_features(spark: SparkSession, input_dir: str, test_year: int = TEST_Y
     """Training and test rows as arrays of numbers, by the categories of the training rows."""
     vector = _fitted(spark, input_dir, test_year).vector()
     frame = model_frame(spark, input_dir, test_year)
-    return frame.select("candidacy_id", "split", "label", vector.alias("features"))
+    return frame.select("candidacy_id", "split", "label", vector)
 
 
 def encoded_input_profile(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hustings.functions.dates import age_on, days_elapsed
 from hustings.operators.ordering import with_position
 from hustings.plans.features.candidacies import candidacy_view
-from hustings.plans.features.table import AGGREGATES, build_features
+from hustings.plans.features.table import AGGREGATES, feature_table
 
 TEST_YEAR = 2022
 # Ages are taken on a fixed day, so that a model does not depend on when it was fitted.
@@ -73,7 +73,7 @@ def model_frame(
     spark: SparkSession, input_dir: str, test_year: int = TEST_YEAR, age_day: date = AGE_DAY
 ) -> DataFrame:
     """Every candidacy as a row to learn from, or to test on if it is of ``test_year``."""
-    return prepare(build_features(spark, input_dir), test_year=test_year, age_day=age_day)
+    return prepare(feature_table(spark, input_dir), test_year=test_year, age_day=age_day)
 
 
 def stratified_folds(spark: SparkSession, input_dir: str, test_year: int = TEST_YEAR) -> DataFrame:

@@ -36,3 +36,10 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
+
+
+def written(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpointed`, as Parquet: later plans know its true size and prune its columns."""
+    folder = new_folder(rows.sparkSession, "step")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -4,11 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hustings.operators.joins import spread_join
+from hustings.plans.features.candidacies import CAMPAIGN, joined_candidacies
 from hustings.plans.features.incremental import AggregateStore
+from hustings.plans.features.table import AGGREGATES
+from hustings.plans.loading.lists import typed_lists
+from hustings.plans.modelling.frame import PERSONAL_INPUTS, TEST_YEAR, prepare, training_rows
+from hustings.plans.modelling.models import Learner, Model
+from hustings.plans.modelling.settings import DEFAULT_FOREST
 from hustings.sources.inputs import Inputs
-from hustings.sources.workspace import new_folder
+from hustings.sources.tables import KeyedTable, TableSet
+from hustings.sources.workspace import checkpointed, new_folder
 from hustings.streaming.runner import CATCH_UP, Pace, run_stream
 
+_ALL_AGGREGATES = f"struct({', '.join(AGGREGATES)})"
+_SHOWN = ("nb_tweets_elec_period", "sum_likes_elec_period")
+# What a stored forecast keeps from the start, so that it can be redone and compared.
+_STARTING_POINT = ("candidacy_id", *CAMPAIGN, *PERSONAL_INPUTS, "original", "probability_before")
+
 
 def stream_window_features(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
@@ -27,3 +40,65 @@ def stream_window_features(
 
     run_stream(records, aggregates.table, pace, store)
     return aggregates.read()
+
+
+def stream_rescore_candidates(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    test_year: int = TEST_YEAR,
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
+    """Keep the test year's chances of winning current while fetched posts arrive.
+
+    A forest is fitted on the archive once and stored; a restart loads it. Each batch rescores the
+    candidacies whose account it touches. Returns every chance before and after, and whether any
+    of the candidacy's aggregates has ``changed``.
+    """
+    inputs = Inputs(spark, input_dir)
+    output_dir = output_dir or new_folder(spark, "rescoring")
+    aggregates = AggregateStore(inputs, f"{output_dir}/rescoring")
+    models = TableSet(spark, f"{output_dir}/rescoring/model")
+    forecasts = KeyedTable(spark, f"{output_dir}/rescoring/forecasts", ["candidacy_id"])
+    aggregates.start_from(inputs["posts"])
+    if forecasts.exists():
+        model = Model.load(models)
+    else:
+        candidacies = joined_candidacies(typed_lists(inputs))
+        features = spread_join(candidacies, aggregates.read(), CAMPAIGN, "inner", ["candidacy_id"])
+        model = _first_forecast(prepare(features, *CAMPAIGN, test_year=test_year), models, forecasts)
+
+    def store(batch: DataFrame) -> None:
+        update = aggregates.update_for_fetch(batch)
+        standing = forecasts.read().select(*_STARTING_POINT)
+        touched = spread_join(standing, update.aggregates, CAMPAIGN, "inner", ["candidacy_id"])
+        forecasts.upsert(_forecast_rows(model.predict(checkpointed(touched))))
+        aggregates.apply(update)
+
+    run_stream(inputs.stream("fetched_posts", pace.files_per_batch), forecasts, pace, store)
+    return forecasts.read().select(
+        "candidacy_id", *_SHOWN, "changed", "probability_before", "probability_after"
+    )
+
+
+def _first_forecast(frame: DataFrame, models: TableSet, forecasts: KeyedTable) -> Model:
+    frame = checkpointed(frame)
+    if models.exists():
+        model = Model.load(models)
+    else:
+        model = Learner(training_rows(frame)).fit(DEFAULT_FOREST)
+        model.save(models)
+    scored = model.predict(frame.where("split = 'test'")).selectExpr(
+        "*", f"{_ALL_AGGREGATES} AS original", "probability AS probability_before"
+    )
+    forecasts.replace(_forecast_rows(scored))
+    return model
+
+
+def _forecast_rows(scored: DataFrame) -> DataFrame:
+    return scored.selectExpr(
+        *_STARTING_POINT,
+        *_SHOWN,
+        f"{_ALL_AGGREGATES} != original AS changed",
+        "probability AS probability_after",
+    )
