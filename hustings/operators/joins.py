@@ -4,45 +4,46 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hustings.operators.frames import source_bytes
 
-_KEEPS_EACH_ROW_APART = ("inner", "left", "left_semi", "left_anti")
+# Into how many slices every key is salted in a session that does not split hot partitions itself.
+SALT_SLICES = 32
+
+_JUDGES_ROWS_SINGLY = ("inner", "left", "left_semi", "left_anti")
+_SKEW_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
 
 
 def spread_join(
     rows: DataFrame, other: DataFrame, on: Sequence[str], how: str, spread_by: Sequence[str]
 ) -> DataFrame:
-    """``rows.join(other, on, how)`` without sending a hot key of ``rows`` to a single task.
+    """``rows.join(other, on, how)`` without leaving a hot key of ``rows`` to a single task.
+
+    If ``other`` reads less than the session's broadcast threshold, the join is left to Spark, which
+    checks the size and broadcasts it. Otherwise a salt joins the key, hashed from the columns
+    ``spread_by`` that tell rows apart:
 
-    ``spread_by`` names columns that tell a key's rows apart. If either side reads less than the
-    session's broadcast threshold, the join is left to Spark. Otherwise keys are counted first, and
-    one that would overfill a shuffle partition is cut into slices, each joined to its own copy of
-    the key's rows in ``other``. Adaptive execution cannot be relied on for this: it does not split
-    a partition when the other side comes straight from an aggregation on the join key.
+    * Rows with a null key match nothing, so they are scattered over all partitions.
+    * Adaptive execution cuts an overfull partition into as many tasks as its size calls for, but
+      only if both sides are shuffled for this join alone. It gives up when ``other`` comes from an
+      aggregation on the key, which is the usual case here. The salt rules that out.
+    * Where adaptive execution is off, every key is salted and ``other`` is copied for each slice.
     """
-    if how not in _KEEPS_EACH_ROW_APART:
+    if how not in _JUDGES_ROWS_SINGLY:
         raise ValueError(f"a {how} join cannot be spread")
-    on = list(on)
-    if any(rows.schema[name].dataType != other.schema[name].dataType for name in on):
-        raise TypeError(f"the join columns {on} must have the same types on both sides")
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    if any(source_bytes(side) <= settings.autoBroadcastJoinThreshold() for side in (other, rows)):
-        return rows.join(other, on, how)
-
-    hot_keys = F.broadcast(_hot_keys(rows, on, settings.numShufflePartitions()))
+    spark = rows.sparkSession
+    if source_bytes(other) <= _broadcast_threshold(spark):
+        return rows.join(other, list(on), how)
 
-    def with_slices(side: DataFrame) -> DataFrame:
-        marked = side.withColumn("_key", F.xxhash64(*on)).join(hot_keys, "_key", "left")
-        return marked.withColumn("_slices", F.coalesce("_slices", F.lit(1))).drop("_key")
-
-    one_slice = F.pmod(F.xxhash64(*spread_by), "_slices")
-    every_slice = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
-    sliced = with_slices(rows).withColumn("_slice", one_slice).drop("_slices")
-    copied = with_slices(other).withColumn("_slice", every_slice)
-    return sliced.join(copied.drop("_slices"), [*on, "_slice"], how).drop("_slice")
+    adaptive = all(spark.conf.get(name).lower() == "true" for name in _SKEW_SETTINGS)
+    slices = 1 if adaptive else SALT_SLICES
+    keyless = " OR ".join(f"{name} IS NULL" for name in on)
+    scatter = f"hash({', '.join(spread_by)})"
+    salted = rows.selectExpr("*", f"IF({keyless}, {scatter}, pmod({scatter}, {slices})) AS _salt")
+    copied = other.selectExpr("*", f"explode(sequence(0, {slices - 1})) AS _salt")
+    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
 def with_membership(
@@ -54,13 +55,5 @@ def with_membership(
     return joined.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
 
 
-def _hot_keys(rows: DataFrame, on: list[str], partitions: int) -> DataFrame:
-    """Hashes of the keys that fill more than a slice, and how many slices they fill.
-
-    A slice is a quarter of an even partition. So the result has fewer than ``4 * partitions``
-    rows of two numbers, whatever the size of the data, and is safe to broadcast.
-    """
-    counts = rows.groupBy(F.xxhash64(*on).alias("_key")).count()
-    total = counts.agg(F.sum("count")).scalar()
-    slices = F.ceil(F.col("count") / total * (4 * partitions))
-    return counts.select("_key", slices.alias("_slices")).where(F.col("_slices") > 1)
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

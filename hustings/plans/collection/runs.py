@@ -84,14 +84,24 @@ def collect(inputs: Inputs, store: ArchiveStore, batch: int | None = None) -> No
 
 
 def collect_posts(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batch: int | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    batch: int | None = None,
+    roster: str | None = None,
+    targets: str | None = None,
+    pages: str | None = None,
+    archive: str | None = None,
 ) -> DataFrame:
     """Resume every target after its newest stored post and merge the landed posts into the archive.
 
-    Returns the whole archive afterwards. ``origin`` tells whether a post was already ``stored``,
-    is ``new`` in this run, or was ``refetched`` and replaced.
+    ``roster``, ``targets``, the landed ``pages`` and the original ``archive`` files are taken from
+    ``input_dir`` unless given. Returns the whole archive afterwards; ``origin`` tells whether a
+    post was already ``stored``, is ``new`` in this run, or was ``refetched`` and replaced.
     """
-    inputs = Inputs(spark, input_dir)
+    inputs = Inputs(
+        spark, input_dir, candidats=roster, collection_targets=targets, fetched_posts=pages, posts=archive
+    )
     store = archive_store(spark, output_dir or new_folder(spark, "collection"))
     collect(inputs, store, batch)
     origin = F.expr(

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
 from hustings.sources import post_files
@@ -24,10 +22,10 @@ class Inputs:
     inputs elsewhere.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, paths: Mapping[str, str] | None = None):
+    def __init__(self, spark: SparkSession, folder: str, **paths: str | None):
         self.spark = spark
         self._folder = Location(spark, folder)
-        self._paths = dict(paths or {})
+        self._paths = {name: path.rstrip("/") for name, path in paths.items() if path}
         self._opened: dict[str, DataFrame] = {}
         if unknown := self._paths.keys() - INPUTS.keys():
             raise ValueError(f"unknown inputs: {', '.join(sorted(unknown))}")
@@ -58,12 +56,14 @@ class Inputs:
 
     def _locate(self, name: str) -> str:
         if name in self._paths:
-            return self._paths[name].rstrip("/")
+            return self._paths[name]
+        if name == "archive_files" and not (posts := self._locate("posts")).endswith(".parquet"):
+            return posts
         for entry in (f"{name}.parquet", f"{name}.csv", _JSON_FOLDERS.get(name, name)):
             if (self._folder / entry).exists():
                 return (self._folder / entry).path
         if name in _JSON_FOLDERS:
-            return self._paths.get(_JSON_FOLDERS[name], self._folder.path)
+            return self._folder.path
         raise FileNotFoundError(f"{self._folder.path} holds neither {name}.parquet nor {name}.csv")
 
     def _split(self, folder: str) -> DataFrame:

@@ -52,6 +52,14 @@ POST_RECORD = {
 # Older files add the verdict of an outside sentiment tool.
 SCORED_RECORD = POST_RECORD | {"label": "string", "polarity": "double"}
 
+# The service spells every id as text, and also tells which posts a post quotes or answers.
+SERVED_POST = POST_RECORD | {
+    "author_id": "string",
+    "conversation_id": "string",
+    "in_reply_to_user_id": "string",
+    "referenced_tweets": f"array<{_struct(type='string', id='string')}>",
+}
+
 INPUTS: dict[str, Schema] = {
     "candidats": {
         "id": "bigint",

@@ -20,3 +20,7 @@ def statement(name: str) -> str:
     """The SQL of ``NAME.sql``, with every ``{other}`` replaced by that file's as a subquery."""
     text = _files()[name].read_text(encoding="utf-8")
     return re.sub(r"\{([a-z_]+)\}", lambda found: f"(\n{statement(found[1])})", text)
+
+
+def has_statement(name: str) -> bool:
+    return name in _files()
