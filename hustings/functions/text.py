@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_SPECIAL = r"[%_\\]"
+
 
 def strip_punctuation(text: Column) -> Column:
     """Remove the 32 ASCII punctuation characters and nothing else."""
@@ -43,12 +45,18 @@ def keyword_matcher(keyword: Column) -> Column:
 
     tokens = F.regexp_extract_all(upper, F.lit(r"(?s)\\[%_\\]|."), 0)
     regex = F.format_string(r"(?s)\A(?>.*?%s)", F.array_join(F.transform(tokens, translated), ""))
-    matcher = F.struct(upper.alias("text"), F.when(keyword.rlike(r"[%_\\]"), regex).alias("regex"))
+    pieces = F.split(upper, _SPECIAL)
+    longest = F.array_max(F.transform(pieces, lambda text: F.struct(F.length(text), text.alias("text"))))
+    matcher = F.struct(
+        longest["text"].alias("text"), F.when(keyword.rlike(_SPECIAL), regex).alias("regex")
+    )
     return F.when(keyword != "", matcher)
 
 
 def matches_keyword(upper_text: Column, matcher: Column) -> Column:
-    """Whether an upper-cased text holds the keyword anywhere; false if either is missing."""
-    plain = F.when(matcher["regex"].isNull(), upper_text.contains(matcher["text"]))
-    found = plain.otherwise(F.regexp_instr(upper_text, matcher["regex"]) > 0)
-    return F.coalesce(found, F.lit(False))
+    """Whether an upper-cased text holds the keyword anywhere; false if either is missing.
+
+    A plain search for the keyword's longest literal piece settles most texts without the regex.
+    """
+    whole = matcher["regex"].isNull() | (F.regexp_instr(upper_text, matcher["regex"]) > 0)
+    return F.coalesce(upper_text.contains(matcher["text"]) & whole, F.lit(False))

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from hustings.operators.frames import small_table
 from hustings.sources.schemas import INPUTS
 from hustings.statements import statement
 
@@ -75,3 +78,39 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], values: list, kind: str) -> list:
+    """``function`` applied to each of ``values``, which have the SQL type ``kind``."""
+    rows = small_table(spark, enumerate(values), f"place int, value {kind}")
+    return [value for _, value in rows_of(rows.select("place", function(rows["value"])))]
+
+
+class Stop(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stopped_at(owner: object, name: str, call: int = 1) -> Iterator[None]:
+    """Expect the enclosed job to be stopped by its ``call``-th use of ``owner.name``."""
+    original, calls = getattr(owner, name), count(1)
+
+    def failing(*args: object, **kwargs: object) -> object:
+        if next(calls) == call:
+            raise Stop("stopped by the test")
+        return original(*args, **kwargs)
+
+    with mock.patch.object(owner, name, failing), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
+def plain_pagerank(nodes: Sequence[int], links: list[tuple], iterations: int) -> dict[int, float]:
+    outgoing = {node: sum(weight for source, _, weight in links if source == node) for node in nodes}
+    scores = dict.fromkeys(nodes, 1 / len(nodes))
+    for _ in range(iterations):
+        spread = sum(scores[node] for node in nodes if not outgoing[node]) / len(nodes)
+        received = dict.fromkeys(nodes, spread)
+        for source, target, weight in links:
+            received[target] += scores[source] * weight / outgoing[source]
+        scores = {node: 0.15 / len(nodes) + 0.85 * received[node] for node in nodes}
+    return scores
