@@ -1 +1 @@
-"""Column expressions. They run in the JVM and depend on neither time zone nor ANSI mode."""
+"""Expressions over named columns. They run in the JVM, alike in any time zone and ANSI mode."""

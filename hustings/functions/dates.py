@@ -8,17 +8,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def age_on(day: date, born: Column) -> Column:
+def age_on(day: date, born: str) -> Column:
     """Full years lived on ``day``. In a common year, a 29 February birthday falls on 1 March."""
-    birthday_to_come = F.month(born) * 100 + F.dayofmonth(born) > day.month * 100 + day.day
-    return day.year - F.year(born) - birthday_to_come.cast("int")
+    birthday_to_come = f"(month({born}), day({born})) > ({day.month}, {day.day})"
+    return F.expr(f"{day.year} - year({born}) - int({birthday_to_come})")
 
 
-def days_elapsed(start: Column, end: Column) -> Column:
+def days_elapsed(start: str, end: str) -> Column:
     """Days from ``start`` to ``end``; 0 if that is negative or a date is missing."""
-    return F.greatest(F.datediff(end, start), F.lit(0))
+    return F.expr(f"greatest(datediff({end}, {start}), 0)")
 
 
-def years_spanned(start: Column, end: Column) -> Column:
+def years_spanned(start: str, end: str) -> Column:
     """The calendar years from ``start`` to ``end``: equi-join keys for a range condition."""
-    return F.when(start <= end, F.sequence(F.year(start), F.year(end))).otherwise(F.array())
+    return F.expr(f"IF({start} <= {end}, sequence(year({start}), year({end})), array())")

@@ -10,61 +10,69 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _YEAR = r"(?!0000)\d{4}"
-_DAY = rf"\A\d\d/\d\d/{_YEAR}\z"
+_DAY = rf"\d\d/\d\d/{_YEAR}"
 _OFFSET = r"[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00)"
-_INSTANT = rf"\A{_YEAR}-\d\d-\d\d \d\d:\d\d:\d\d{_OFFSET}\z"
-_ARCHIVE_NAME = r"(?s)\A(\d+)__.*__(\d{4})\.json\z"
+_INSTANT = rf"{_YEAR}-\d\d-\d\d \d\d:\d\d:\d\d{_OFFSET}"
+_ARCHIVE_NAME = r"(?s)\d+__.*__\d{4}\.json"
 
 
-def empty_as_null(text: Column) -> Column:
+def _if_spelled(text: str, pattern: str, value: str) -> Column:
+    return F.expr(rf"IF({text} RLIKE r'\A{pattern}\z', {value}, NULL)")
+
+
+def empty_as_null(text: str) -> Column:
     """Treat the empty text as missing. White space counts as a value."""
-    return F.when(text != "", text)
+    return F.expr(f"IF({text} = '', NULL, {text})")
 
 
-def parse_day(text: Column) -> Column:
+def parse_day(text: str) -> Column:
     """Read a real calendar day written exactly as ``dd/MM/yyyy``."""
-    iso = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
-    return F.when(text.rlike(_DAY), iso.try_cast("date"))
+    iso = f"concat_ws('-', substr({text}, 7), substr({text}, 4, 2), substr({text}, 1, 2))"
+    return _if_spelled(text, _DAY, f"try_cast({iso} AS date)")
 
 
-def parse_flag(text: Column) -> Column:
+def parse_flag(text: str) -> Column:
     """Read ``1`` as true and ``0`` as false."""
-    return F.when(text.isin("0", "1"), text == "1")
+    return F.expr(f"CASE {text} WHEN '1' THEN true WHEN '0' THEN false END")
 
 
-def parse_code(text: Column) -> Column:
+def parse_code(text: str) -> Column:
     """Read one to nine digits as an int."""
-    return F.when(text.rlike(r"\A\d{1,9}\z"), text.try_cast("int"))
+    return _if_spelled(text, r"\d{1,9}", f"try_cast({text} AS int)")
 
 
-def parse_id(text: Column) -> Column:
+def parse_id(text: str) -> Column:
     """Read digits as a bigint. Ids reach 19 digits, so they never pass through a double."""
-    return F.when(text.rlike(r"\A\d+\z"), text.try_cast("bigint"))
+    return _if_spelled(text, r"\d+", f"try_cast({text} AS bigint)")
 
 
-def parse_instant(text: Column) -> Column:
+def parse_instant(text: str) -> Column:
     """Read ``yyyy-MM-dd HH:mm:ss+hh:mm`` as a timestamp_ntz in UTC."""
-    wall_clock = text.substr(1, 19).try_cast("timestamp_ntz")
-    hours = text.substr(20, 3).try_cast("int")
-    minutes = F.concat(text.substr(20, 1), text.substr(24, 2)).try_cast("int")
-    return F.when(text.rlike(_INSTANT), wall_clock - F.make_dt_interval(F.lit(0), hours, minutes))
+    as_written = f"try_cast(substring_index({text}, '+', 1) AS timestamp_ntz)"
+    since_1970 = f"CAST(unix_seconds(try_cast({text} AS timestamp_ltz)) AS INTERVAL SECOND)"
+    shifted = f"TIMESTAMP_NTZ '1970-01-01' + {since_1970}"
+    return _if_spelled(text, _INSTANT, f"IF(endswith({text}, '+00:00'), {as_written}, {shifted})")
 
 
-def whole_second(instant: Column) -> Column:
+def whole_second(instant: str) -> Column:
     """Cut a timestamp_ntz to its second. ``date_trunc`` would go through the session's zone."""
-    return F.substring_index(instant.cast("string"), ".", 1).cast("timestamp_ntz")
+    return F.expr(f"CAST(substring_index(string({instant}), '.', 1) AS timestamp_ntz)")
 
 
-def format_instant(instant: Column) -> Column:
+def format_instant(instant: str) -> Column:
     """Write a UTC timestamp_ntz in the form that :func:`parse_instant` reads."""
     return F.concat(whole_second(instant).cast("string"), F.lit("+00:00"))
 
 
-def archive_key(file_name: Column) -> dict[str, Column]:
-    """``account`` and ``period`` of a file named ``ACCOUNT__anything__PERIOD.json``.
+def archive_account(file_name: str) -> Column:
+    """The account of a file named ``ACCOUNT__anything__PERIOD.json``; null for any other name.
 
-    Only the two ends are read, because usernames and surnames hold underscores too.
+    Only the two ends of a name are read, because usernames and surnames hold underscores too.
     """
-    account = F.regexp_extract(file_name, _ARCHIVE_NAME, 1).try_cast("bigint")
-    period = F.when(account.isNotNull(), F.regexp_extract(file_name, _ARCHIVE_NAME, 2))
-    return {"account": account, "period": period}
+    digits = f"try_cast(substring_index({file_name}, '_', 1) AS bigint)"
+    return _if_spelled(file_name, _ARCHIVE_NAME, digits)
+
+
+def archive_period(file_name: str) -> Column:
+    """The period of a file name that has an :func:`archive_account`."""
+    return F.expr(f"left(substring_index({file_name}, '_', -1), 4)")

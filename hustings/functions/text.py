@@ -5,31 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SPECIAL = r"[%_\\]"
 
-
-def strip_punctuation(text: Column) -> Column:
+def strip_punctuation(text: str) -> Column:
     """Remove the 32 ASCII punctuation characters and nothing else."""
     return F.regexp_replace(text, r"\p{Punct}+", "")
 
 
-def hashtags(entities: Column) -> Column:
+def hashtags(entities: str) -> Column:
     """A post's hashtags in upper case, in their order and with repeats; never null."""
-    tags = F.transform(F.array_compact(entities["hashtags"]["tag"]), lambda tag: F.upper(tag))
-    return F.coalesce(tags, F.array())
+    tags = f"transform(array_compact({entities}.hashtags.tag), tag -> upper(tag))"
+    return F.expr(f"coalesce({tags}, array())")
 
 
-def mentioned_accounts(entities: Column) -> Column:
+def mentioned_accounts(entities: str) -> Column:
     """The distinct accounts that a post mentions. An id must spell its account exactly."""
+    account = "id -> IF(string(try_cast(id AS bigint)) = id, try_cast(id AS bigint), NULL)"
+    return F.expr(f"array_distinct(array_compact(transform({entities}.mentions.id, {account})))")
 
-    def account(text: Column) -> Column:
-        number = text.try_cast("bigint")
-        return F.when(number.cast("string") == text, number)
-
-    return F.array_distinct(F.array_compact(F.transform(entities["mentions"]["id"], account)))
 
-
-def keyword_matcher(keyword: Column) -> Column:
+def keyword_matcher(keyword: str) -> Column:
     """Prepare a keyword, once, for :func:`matches_keyword`; null for a missing or empty one.
 
     As in SQL's LIKE, ``%`` is any run of characters, ``_`` is one character, and a backslash
@@ -37,26 +31,22 @@ def keyword_matcher(keyword: Column) -> Column:
     pattern that comes from a column anew for every row, and because it backtracks over every
     ``%``. Here each piece is matched once, at its first place after the piece before it.
     """
-    upper = F.upper(keyword)
-
-    def translated(token: Column) -> Column:
-        literal = F.regexp_replace(F.right(token, F.lit(1)), r"\p{Punct}", r"\\$0")
-        return F.when(token == "%", ")(?>.*?").when(token == "_", ".").otherwise(literal)
-
-    tokens = F.regexp_extract_all(upper, F.lit(r"(?s)\\[%_\\]|."), 0)
-    regex = F.format_string(r"(?s)\A(?>.*?%s)", F.array_join(F.transform(tokens, translated), ""))
-    pieces = F.split(upper, _SPECIAL)
-    longest = F.array_max(F.transform(pieces, lambda text: F.struct(F.length(text), text.alias("text"))))
-    matcher = F.struct(
-        longest["text"].alias("text"), F.when(keyword.rlike(_SPECIAL), regex).alias("regex")
-    )
-    return F.when(keyword != "", matcher)
-
-
-def matches_keyword(upper_text: Column, matcher: Column) -> Column:
+    tokens = rf"regexp_extract_all(upper({keyword}), r'(?s)\\[%_\\]|.', 0)"
+    translated = rf"""transform({tokens}, token -> CASE token
+        WHEN '%' THEN ')(?>.*?'
+        WHEN '_' THEN '.'
+        ELSE regexp_replace(right(token, 1), r'\p{{Punct}}', r'\\$0') END)"""
+    regex = rf"concat(r'(?s)\A(?>.*?', array_join({translated}, ''), ')')"
+    pieces = rf"split(upper({keyword}), r'[%_\\]')"
+    longest = f"array_max(transform({pieces}, piece -> struct(length(piece), piece))).piece"
+    matcher = f"struct({longest} AS literal, IF(size({pieces}) > 1, {regex}, NULL) AS regex)"
+    return F.expr(f"IF({keyword} != '', {matcher}, NULL)")
+
+
+def matches_keyword(upper_text: str, matcher: str) -> Column:
     """Whether an upper-cased text holds the keyword anywhere; false if either is missing.
 
     A plain search for the keyword's longest literal piece settles most texts without the regex.
     """
-    whole = matcher["regex"].isNull() | (F.regexp_instr(upper_text, matcher["regex"]) > 0)
-    return F.coalesce(upper_text.contains(matcher["text"]) & whole, F.lit(False))
+    whole = f"{matcher}.regex IS NULL OR regexp_instr({upper_text}, {matcher}.regex) > 0"
+    return F.expr(f"coalesce(contains({upper_text}, {matcher}.literal) AND ({whole}), false)")

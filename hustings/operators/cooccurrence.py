@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hustings.operators.frames import shuffle_partitions
 from hustings.operators.joins import spread_join
 from hustings.sources.workspace import checkpointed
 
+# A task pairs up this many of a basket's items; the rest of a larger basket goes to other tasks.
+ITEMS_PER_TASK = 64
+
 
 def frequent_pairs(baskets: DataFrame, items: str, min_count: int) -> DataFrame:
     """Pairs ``a`` < ``b`` found together in at least ``min_count`` of the arrays ``items``.
@@ -15,27 +19,39 @@ def frequent_pairs(baskets: DataFrame, items: str, min_count: int) -> DataFrame:
     ``n_both`` counts the baskets with both items, ``n_a`` and ``n_b`` those with either one.
 
     Baskets are never paired with each other, so a popular item costs nothing extra. Equal baskets
-    are merged into one with a weight, and items too rare to be in any result are taken out before
-    pairs are formed, which shrinks a long list of one-off items to nothing.
+    are merged into one with a weight. Items that have company too seldom to be in any result are
+    taken out before pairs are formed, which shrinks a long list of one-off items to nothing.
     """
     contents = F.array_sort(F.array_distinct(items)).alias("items")
     merged = baskets.where(F.size(items) > 0).groupBy(contents).agg(F.count("*").alias("weight"))
-    members = checkpointed(merged.withColumn("basket", F.monotonically_increasing_id())).select(
-        "basket", "weight", F.size("items").alias("size"), F.explode("items").alias("item")
+    members = checkpointed(merged.withColumn("basket", F.monotonically_increasing_id())).selectExpr(
+        "basket", "weight", "size(items) > 1 AS in_company", "explode(items) AS item"
+    )
+    counts = (
+        members.groupBy("item")
+        .agg(F.expr("sum(weight) AS n"), F.expr("sum(weight) FILTER (WHERE in_company) AS paired"))
+        .where(F.col("paired") >= min_count)
+        .drop("paired")
     )
-    counts = members.groupBy("item").agg(F.sum("weight").alias("n")).where(F.col("n") >= min_count)
     pruned = (
-        spread_join(members.where(F.col("size") > 1), counts, ["item"], "left_semi", ["basket"])
+        spread_join(members.where("in_company"), counts, ["item"], "left_semi", ["basket"])
         .groupBy("basket", "weight")
         .agg(F.array_sort(F.collect_list("item")).alias("items"))
     )
-    pairs = checkpointed(
-        pruned.select("weight", "items", F.posexplode("items").alias("place", "a"))
-        .selectExpr("weight", "a", "explode(slice(items, place + 2, size(items))) AS b")
-        .groupBy("a", "b")
-        .agg(F.sum("weight").alias("n_both"))
-        .where(F.col("n_both") >= min_count)
-    )
+    pairs = _pair_counts(pruned).where(F.col("n_both") >= min_count)
     pairs = spread_join(pairs, counts.toDF("a", "n_a"), ["a"], "inner", ["b"])
     pairs = spread_join(pairs, counts.toDF("b", "n_b"), ["b"], "inner", ["a"])
     return pairs.select("a", "b", "n_both", "n_a", "n_b")
+
+
+def _pair_counts(baskets: DataFrame) -> DataFrame:
+    pieces = baskets.where("size(items) > 1").selectExpr(
+        "*", f"explode(sequence(1, size(items) - 1, {ITEMS_PER_TASK})) AS first"
+    )
+    return (
+        pieces.repartition(shuffle_partitions(baskets), "basket", "first")
+        .selectExpr("*", f"posexplode(slice(items, first, {ITEMS_PER_TASK})) AS (place, a)")
+        .selectExpr("weight", "a", "explode(slice(items, first + place + 1, size(items))) AS b")
+        .groupBy("a", "b")
+        .agg(F.sum("weight").alias("n_both"))
+    )

@@ -5,21 +5,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from hustings.operators.frames import shuffle_partitions
 from hustings.operators.joins import spread_join
 from hustings.sources.workspace import checkpointed
 
+DAMPING = 0.85
 # A node with more links than this hands out its score from several tasks.
 LINKS_PER_SLICE = 100_000
 
+_SENDER = ["source", "slice"]
 
-def pagerank(nodes: DataFrame, links: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
+
+def pagerank(nodes: DataFrame, links: DataFrame, iterations: int) -> DataFrame:
     """``node`` and ``score`` after exactly ``iterations`` steps from an even start.
 
     ``links`` has ``source``, ``target`` and a positive ``weight``. A node without links hands its
     score to all nodes evenly, so scores add up to 1. A score is kept as what the node received
     over links plus a floor that is the same for everyone, so a step involves linked nodes only.
+    The links are partitioned once, and only scores move from then on.
     """
     n_nodes = max(nodes.count(), 1)
+    shares = checkpointed(_shares(links)).repartition(shuffle_partitions(links), *_SENDER)
+    shares = shares.sortWithinPartitions(_SENDER).persist()
+    received = links.selectExpr("target", "1L AS slices", "0D AS amount").limit(0)
+    floor = 1 / n_nodes
+    try:
+        for _ in range(iterations):
+            received, total = _step(shares, received, floor)
+            floor = (1 - total) / n_nodes
+    finally:
+        shares.unpersist()
+    scored = nodes.join(received.withColumnRenamed("target", "node"), "node", "left")
+    return scored.select("node", (F.coalesce("amount", F.lit(0.0)) + floor).alias("score"))
+
+
+def _shares(links: DataFrame) -> DataFrame:
+    """Each link's ``share`` of its source's score, its ``slice``, and its target's ``slices``."""
     outgoing = links.groupBy("source").agg(
         F.sum("weight").alias("total"), F.ceil(F.count("*") / LINKS_PER_SLICE).alias("slices")
     )
@@ -27,23 +48,20 @@ def pagerank(nodes: DataFrame, links: DataFrame, iterations: int, damping: float
         "source",
         F.pmod(F.xxhash64("target"), "slices").alias("slice"),
         "target",
-        (damping * F.col("weight") / F.col("total")).alias("share"),
+        (DAMPING * F.col("weight") / F.col("total")).alias("share"),
     )
     target_slices = outgoing.selectExpr("source AS target", "slices")
-    shares = spread_join(shares, target_slices, ["target"], "left", ["source"])
-    shares = checkpointed(shares.fillna({"slices": 1}))
+    return spread_join(shares, target_slices, ["target"], "left", ["source"]).fillna({"slices": 1})
 
-    received = shares.selectExpr("target", "slices", "0D AS amount").limit(0)
-    floor = 1 / n_nodes
-    for _ in range(iterations):
-        held = received.selectExpr(
-            "target AS source", "explode(sequence(0, slices - 1)) AS slice", "amount"
-        )
-        handed = F.expr(f"sum(share * (coalesce(amount, 0) + {floor!r}D)) AS amount")
-        step = shares.join(held, ["source", "slice"], "left").groupBy("target", "slices").agg(handed)
-        linked = Observation()
-        received = checkpointed(step.observe(linked, F.sum("amount").alias("total")))
-        floor = (1 - (linked.get["total"] or 0)) / n_nodes
 
-    scored = nodes.join(received.withColumnRenamed("target", "node"), "node", "left")
-    return scored.select("node", (F.coalesce("amount", F.lit(0.0)) + floor).alias("score"))
+def _step(shares: DataFrame, received: DataFrame, floor: float) -> tuple[DataFrame, float]:
+    """The ``amount`` that each target receives over links, and the sum of those."""
+    held = received.selectExpr(
+        "target AS source", "explode(sequence(0, slices - 1)) AS slice", "amount"
+    )
+    handed = F.expr(f"sum(share * (coalesce(amount, 0) + {floor!r}D)) AS amount")
+    sending = shares.join(held.hint("merge"), _SENDER, "left")
+    amounts = sending.groupBy("target", "slices").agg(handed)
+    linked = Observation()
+    amounts = checkpointed(amounts.observe(linked, F.sum("amount").alias("total")))
+    return amounts, linked.get["total"] or 0.0

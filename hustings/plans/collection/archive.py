@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hustings.functions.parsing import archive_key, parse_id, parse_instant
+from hustings.functions.parsing import archive_account, archive_period, parse_id, parse_instant
 from hustings.operators.copies import keep_first
 from hustings.operators.frames import source_bytes
 from hustings.plans.collection.roster import TARGET
@@ -29,7 +29,8 @@ def archive_store(spark: SparkSession, folder: str) -> ArchiveStore:
 
 def in_archives(rows: DataFrame) -> DataFrame:
     """The rows whose ``file_name`` is that of an archive, with its ``account`` and ``period``."""
-    return rows.withColumns(archive_key(F.col("file_name"))).dropna(subset="account")
+    key = {"account": archive_account("file_name"), "period": archive_period("file_name")}
+    return rows.withColumns(key).where("account IS NOT NULL")
 
 
 def merged_catalog(first: DataFrame, second: DataFrame) -> DataFrame:
@@ -47,8 +48,8 @@ def catalog(inputs: Inputs, store: ArchiveStore | None = None) -> DataFrame:
         inputs["posts"]
         .groupBy("file_name")
         .agg(
-            F.max(parse_id(F.col("id")).isNotNull()).alias("has_posts"),
-            F.max(parse_instant(F.col("created_at"))).alias("newest"),
+            F.max(parse_id("id").isNotNull()).alias("has_posts"),
+            F.max(parse_instant("created_at")).alias("newest"),
         )
     )
     listed = inputs["archive_files"].selectExpr("file_name", "true AS has_archive")

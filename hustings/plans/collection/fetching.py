@@ -36,7 +36,7 @@ def first_requests(plan: DataFrame) -> DataFrame:
     """The query parameters that ask for each target's first page; none without a window."""
 
     def spelled(name: str) -> Column:
-        return F.concat(F.translate(whole_second(F.col(name)).cast("string"), " ", "T"), F.lit("Z"))
+        return F.concat(F.translate(whole_second(name).cast("string"), " ", "T"), F.lit("Z"))
 
     return plan.where("resume_from <= end_time").select(
         *TARGET,
@@ -87,7 +87,7 @@ def land(answers: DataFrame, landing_dir: str) -> DataFrame:
     ids = ("id", "author_id", "conversation_id", "in_reply_to_user_id")
     created_at = F.regexp_replace("created_at", r"T(.{8})(\.\d+)?Z", " $1+00:00")
     posts = posts.withColumns(
-        {name: parse_id(F.col(name)) for name in ids} | {"created_at": parse_instant(created_at)}
+        {name: parse_id(name) for name in ids} | {"created_at": parse_instant(created_at)}
     ).dropna(subset="id")
     for name, rows in (("fetch_pages", headers), ("fetched_posts", posts)):
         typed = rows.select(*(F.col(column).try_cast(kind) for column, kind in INPUTS[name].items()))

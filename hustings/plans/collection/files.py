@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hustings.functions.parsing import archive_key, parse_instant
+from hustings.functions.parsing import archive_account, archive_period, parse_instant
 from hustings.operators.joins import with_membership
 from hustings.sources.inputs import Inputs
 
 
 def _file_days(records: DataFrame) -> DataFrame:
     """Records per file and UTC day; those without a readable time fall on a null day."""
-    timed = records.select("file_name", parse_instant(F.col("created_at")).alias("posted_at"))
+    timed = records.select("file_name", parse_instant("created_at").alias("posted_at"))
     return timed.groupBy("file_name", F.col("posted_at").cast("date").alias("post_date")).agg(
         F.count("*").alias("n_records"),
         F.min("posted_at").alias("oldest"),
@@ -49,9 +49,14 @@ def archive_index(spark: SparkSession, input_dir: str) -> DataFrame:
     A file is current if the roster still spells its name: account, username, surname, first name.
     """
     inputs = Inputs(spark, input_dir)
-    files = inputs["archive_files"].withColumns(archive_key(F.col("file_name")))
-    without_period = F.regexp_replace("file_name", r"__\d{4}\.json\z", "")
-    files = files.withColumn("owner", F.when(F.col("account").isNotNull(), without_period))
+    files = inputs["archive_files"].withColumn("account", archive_account("file_name"))
+    is_archive = F.col("account").isNotNull()
+    files = files.withColumns(
+        {
+            "period": F.when(is_archive, archive_period("file_name")),
+            "owner": F.when(is_archive, F.regexp_replace("file_name", r"__\d{4}\.json\z", "")),
+        }
+    )
     fields = ("id_twitter", "username", "nom", "prenom")
     owner = F.concat_ws("__", *(F.expr(f"coalesce(string({name}), '')") for name in fields))
     owners = inputs["candidats"].select(owner.alias("owner"))

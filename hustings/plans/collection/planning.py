@@ -52,7 +52,7 @@ def with_period(posts: DataFrame, windows: DataFrame, how: str) -> DataFrame:
 
     The year serves as a join key, so the range condition needs no nested loop.
     """
-    year = F.explode(years_spanned(F.col("start_time"), F.col("end_time"))).alias("window_year")
+    year = F.explode(years_spanned("start_time", "end_time")).alias("window_year")
     inside = F.expr("year(posted_at) = window_year AND posted_at BETWEEN start_time AND end_time")
     joined = posts.join(windows.select(*WINDOW_COLUMNS, year), inside, how)
     return joined.select(*posts.columns, "period")
@@ -86,7 +86,7 @@ def missed_late_posts(spark: SparkSession, input_dir: str) -> DataFrame:
     plan = plan_targets(inputs, catalog(inputs))
     skipped = posts_by_target(plan, inputs["fetched_posts"]).where("posted_at < resume_from")
     stored = in_archives(archived_copies(inputs["posts"])).select(*ARCHIVED_KEY).distinct()
-    behind = (F.col("newest") - whole_second(F.col("posted_at"))).cast("bigint")
+    behind = (F.col("newest") - whole_second("posted_at")).cast("bigint")
     return skipped.join(stored, list(ARCHIVED_KEY), "left_anti").select(
         *ARCHIVED_KEY, F.col("posted_at").alias("created_at"), behind.alias("seconds_behind")
     )

@@ -21,7 +21,7 @@ from hustings.plans.collection.roster import TARGET, untargeted
 from hustings.sources.archive import ArchiveStore
 from hustings.sources.inputs import Inputs
 from hustings.sources.schemas import POST_RECORD
-from hustings.sources.workspace import checkpointed, new_folder
+from hustings.sources.workspace import new_folder, written
 
 _REPORT_COUNTS = {
     "n_targets": "1",
@@ -40,7 +40,7 @@ def accepted_posts(plan: DataFrame, fetched: DataFrame, columns: Sequence[str] =
 def as_records(fetched: DataFrame) -> DataFrame:
     """Fetched posts with ``id`` and ``created_at`` as text, the way the archive keeps them."""
     return fetched.withColumns(
-        {"id": F.col("id").cast("string"), "created_at": format_instant(F.col("created_at"))}
+        {"id": F.col("id").cast("string"), "created_at": format_instant("created_at")}
     )
 
 
@@ -67,11 +67,11 @@ def collect(inputs: Inputs, store: ArchiveStore, batch: int | None = None) -> No
     one step with the posts and with the tables ``report`` and ``untargeted``, so a stopped run has
     moved no high-water mark and can simply be started again.
     """
-    known = checkpointed(catalog(inputs, store))
-    plan = checkpointed(plan_targets(inputs, known, batch))
-    accepted = checkpointed(accepted_posts(plan, inputs["fetched_posts"], list(POST_RECORD)))
+    known = written(catalog(inputs, store))
+    plan = written(plan_targets(inputs, known, batch))
+    accepted = written(accepted_posts(plan, inputs["fetched_posts"], list(POST_RECORD)))
     grown = accepted.select(
-        *TARGET, F.lit(True).alias("has_posts"), whole_second(F.col("posted_at")).alias("newest")
+        *TARGET, F.lit(True).alias("has_posts"), whole_second("posted_at").alias("newest")
     )
     visited = plan.selectExpr(*TARGET, "true AS has_archive")
     tables = {
@@ -115,5 +115,5 @@ def collect_posts(
 def collection_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """What a collection run would bring per target, per period and in total; nothing is stored."""
     inputs = Inputs(spark, input_dir)
-    plan = checkpointed(plan_targets(inputs, catalog(inputs)))
+    plan = written(plan_targets(inputs, catalog(inputs)))
     return run_report(plan, accepted_posts(plan, inputs["fetched_posts"]))

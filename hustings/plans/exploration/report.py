@@ -13,7 +13,7 @@ from hustings.plans.features.table import (
     holds_export,
 )
 from hustings.sources.tables import write_reports
-from hustings.sources.workspace import checkpointed, new_folder
+from hustings.sources.workspace import new_folder, written
 
 PREVIEW_ROWS = 5
 
@@ -24,7 +24,7 @@ def preview(features: DataFrame) -> DataFrame:
 
 def explore(features: DataFrame, report_dir: str) -> DataFrame:
     """Write six reports on the feature table to ``report_dir``; return the column profile."""
-    features = checkpointed(features)
+    features = written(features)
     reports = {
         "column_profile": column_profile(features.drop("candidacy_id")),
         "preview": preview(features),

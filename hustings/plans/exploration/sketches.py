@@ -40,8 +40,8 @@ def quantiles(cells: DataFrame, by: Sequence[str], percentiles: Sequence[int]) -
 def _dated_records(spark: SparkSession, input_dir: str) -> DataFrame:
     return (
         Inputs(spark, input_dir)["posts"]
-        .withColumn("post_date", parse_instant(F.col("created_at")).cast("date"))
-        .withColumn("tags", hashtags(F.col("entities")))
+        .withColumn("post_date", parse_instant("created_at").cast("date"))
+        .withColumn("tags", hashtags("entities"))
         .dropna(subset="post_date")
     )
 

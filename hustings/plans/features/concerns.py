@@ -21,12 +21,12 @@ def with_concern_flags(posts: DataFrame, elections: DataFrame, spread_by: list[s
     """
     matchers = elections.select(
         F.col("annee").alias("_year"),
-        *(keyword_matcher(F.col(name)).alias(name) for name in KEYWORD_COLUMNS.values()),
+        *(keyword_matcher(name).alias(name) for name in KEYWORD_COLUMNS.values()),
     )
     dated = posts.withColumn("_year", F.year("publication_date").cast("bigint"))
     paired = spread_join(dated, matchers, ["_year"], "left", spread_by)
     flags = (
-        matches_keyword(F.col("_upper"), F.col(name)).alias(CONCERN_FLAGS[number])
+        matches_keyword("_upper", name).alias(CONCERN_FLAGS[number])
         for number, name in KEYWORD_COLUMNS.items()
     )
     return paired.withColumn("_upper", F.upper("content")).select(*posts.columns, *flags)

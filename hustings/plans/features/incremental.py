@@ -20,7 +20,7 @@ from hustings.plans.loading.lists import typed_lists
 from hustings.plans.loading.posts import ARCHIVE_ORDER, FETCH_ORDER
 from hustings.sources.inputs import Inputs
 from hustings.sources.tables import KeyedTable
-from hustings.sources.workspace import checkpointed, new_folder
+from hustings.sources.workspace import new_folder, written
 
 
 @dataclass(frozen=True)
@@ -75,10 +75,10 @@ class AggregateStore:
         )
 
     def _update(self, incoming: DataFrame) -> Update:
-        stored = self._facts.read()
+        stored, incoming = self._facts.read(), written(incoming)
         rivals = self._facts.matching(incoming).select("tweet_id", F.struct("*").alias("old"))
         paired = incoming.join(rivals, "tweet_id", "left").where(_outranks_old_copy())
-        winners = checkpointed(paired.selectExpr(*stored.columns, "old.author_id AS old_author"))
+        winners = written(paired.selectExpr(*stored.columns, "old.author_id AS old_author"))
         accounts = winners.selectExpr("explode(array(author_id, old_author))").dropna().distinct()
 
         kept = spread_join(
@@ -92,8 +92,7 @@ class AggregateStore:
             CAMPAIGN,
         ).select(*CAMPAIGN, "id_twitter")
         facts = winners.drop("old_author")
-        aggregates = with_aggregates(touched, kept.unionByName(facts), self._elections)
-        return Update(facts, checkpointed(aggregates))
+        return Update(facts, with_aggregates(touched, kept.unionByName(facts), self._elections))
 
 
 def _outranks_old_copy() -> Column:

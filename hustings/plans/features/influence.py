@@ -16,7 +16,7 @@ from hustings.sources.workspace import checkpointed
 
 def mention_links(records: DataFrame, accounts: DataFrame) -> DataFrame:
     """``source``, ``target`` and ``weight``: how many posts of one account mention another."""
-    copies = archived_copies(records).withColumn("targets", mentioned_accounts(F.col("entities")))
+    copies = archived_copies(records).withColumn("targets", mentioned_accounts("entities"))
     links = (
         first_archived(copies, ["author_id", "targets"])
         .selectExpr("author_id AS source", "explode(targets) AS target")

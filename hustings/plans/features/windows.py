@@ -95,8 +95,8 @@ def posts_by_election(posts: DataFrame, elections: DataFrame, reach: int) -> Dat
 
     Adds ``id_twitter``, ``annee_election``, ``in_election_year`` and ``days_before``.
     """
-    poll = F.col("date_premier_tour")
-    years = F.array_union(F.array("annee"), years_spanned(F.date_sub(poll, reach), poll))
+    poll = "date_premier_tour"
+    years = F.array_union(F.array("annee"), years_spanned(f"{poll} - {reach}", poll))
     calendar = elections.select(F.explode(years).alias("_year"), "annee", poll)
     dated = posts.dropna(subset="author_id").selectExpr(
         "*", "bigint(year(publication_date)) AS _year"

@@ -54,7 +54,7 @@ def load(
 
     posts = archived_copies(verdicts["posts"].accepted())
     unscored = {"label": F.lit(None).cast("string"), "polarity": F.lit(None).cast("double")}
-    uses = checkpointed(tag_uses(posts.withColumn("tags", hashtags(F.col("entities")))))
+    uses = checkpointed(tag_uses(posts.withColumn("tags", hashtags("entities"))))
     tags = numbered_tags(uses, after=0)
     store.replace(
         {

@@ -1,8 +1,5 @@
--- The record that counts for each post, with its upper-cased hashtags.
-SELECT
-    *,
-    coalesce([upper(replace(h.tag, 'ß', 'SS')) FOR h IN entities.hashtags IF h.tag IS NOT NULL], [])
-        AS tags
+-- The record that counts for each post.
+SELECT *
 FROM {parsed_records}
 WHERE tweet_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY tweet_id ORDER BY file_name, file_pos) = 1

@@ -16,7 +16,7 @@ from hustings.sources.inputs import Inputs
 from hustings.sources.post_files import broken_files, parse_records, split_bodies
 from hustings.sources.schemas import SCORED_RECORD
 from hustings.sources.tables import write_reports
-from hustings.sources.workspace import checkpointed, new_folder
+from hustings.sources.workspace import new_folder, written
 
 SCORED_POST_COLUMNS = (*POST_COLUMNS[:-1], "label", "polarity", "content")
 
@@ -24,7 +24,7 @@ SCORED_POST_COLUMNS = (*POST_COLUMNS[:-1], "label", "polarity", "content")
 def scored_posts(records: DataFrame) -> DataFrame:
     """One row per post, with its sentiment as given and its text free of ASCII punctuation."""
     posts = first_archived(archived_copies(records), SCORED_POST_COLUMNS)
-    return posts.withColumn("content", strip_punctuation(F.col("content")))
+    return posts.withColumn("content", strip_punctuation("content"))
 
 
 def audit_post_files(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -55,12 +55,12 @@ def load_legacy_posts(
     """
     output_dir = output_dir or new_folder(spark, "legacy")
     files = split_bodies(Inputs(spark, input_dir)["legacy_files"])
-    records = checkpointed(parse_records(files, SCORED_RECORD))
+    records = written(parse_records(files, SCORED_RECORD))
     posts = post_store(spark, output_dir)
-    tags = records.select(F.explode(hashtags(F.col("entities"))).alias("tag"))
+    tags = records.select(F.explode(hashtags("entities")).alias("tag"))
     set_aside = {
         "files": broken_files(files),
-        "records": records.where(parse_id(F.col("id")).isNull()),
+        "records": records.where(parse_id("id").isNull()),
     }
     concurrently(
         [

@@ -11,7 +11,7 @@ from hustings.functions.parsing import empty_as_null, parse_code, parse_day, par
 from hustings.sources.inputs import Inputs
 from hustings.sources.schemas import INPUTS
 
-Parser = Callable[[Column], Column]
+Parser = Callable[[str], Column]
 
 # Per list, the text columns that hold something other than text.
 PARSERS: dict[str, Mapping[str, Parser]] = {
@@ -38,7 +38,7 @@ def typed_list(name: str, raw: DataFrame) -> DataFrame:
     def typed(column: str, kind: str) -> Column:
         if kind != "string":
             return F.col(column)
-        return PARSERS[name].get(column, empty_as_null)(F.col(column)).alias(column)
+        return PARSERS[name].get(column, empty_as_null)(column).alias(column)
 
     return raw.select(*(typed(column, kind) for column, kind in INPUTS[name].items()))
 

@@ -17,7 +17,7 @@ from hustings.operators.copies import keep_first, keep_last
 from hustings.sources.delimited import read_export, write_export
 from hustings.sources.inputs import Inputs
 from hustings.sources.tables import KeyedTable
-from hustings.sources.workspace import new_folder
+from hustings.sources.workspace import new_folder, written
 
 POST_COLUMNS = (
     "tweet_id",
@@ -56,7 +56,7 @@ def _with_post_columns(records: DataFrame, tweet_id: Column, posted_at: Column)
 
 def archived_copies(records: DataFrame) -> DataFrame:
     """Archive records that have a readable id, plus the post columns and ``posted_at`` in UTC."""
-    copies = _with_post_columns(records, parse_id(F.col("id")), parse_instant(F.col("created_at")))
+    copies = _with_post_columns(records, parse_id("id"), parse_instant("created_at"))
     return copies.where(F.col("tweet_id").isNotNull())
 
 
@@ -85,12 +85,13 @@ def merge_posts(store: KeyedTable, posts: DataFrame) -> DataFrame:
 
     Returns the ``tweet_id`` of these with their ``action``, ``inserted`` or ``updated``.
     """
-    row = F.struct(*POST_COLUMNS)
+    posts, row = written(posts), F.struct(*POST_COLUMNS)
     stored = store.matching(posts).select("tweet_id", row.alias("stored"))
-    changes = posts.join(stored, "tweet_id", "left").where(~row.eqNullSafe(F.col("stored")))
-    store.upsert(changes.select(*POST_COLUMNS))
-    action = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
-    return changes.select("tweet_id", action.alias("action"))
+    differing = posts.join(stored, "tweet_id", "left").where(~row.eqNullSafe(F.col("stored")))
+    action = "IF(stored IS NULL, 'inserted', 'updated') AS action"
+    changes = written(differing.selectExpr(*POST_COLUMNS, action))
+    store.upsert(changes.drop("action"))
+    return changes.select("tweet_id", "action")
 
 
 def flatten_posts(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from hustings.plans.loading.rules import RULES, Rules
 from hustings.sources.delimited import MALFORMED_LINE
 from hustings.sources.inputs import Inputs
 from hustings.sources.tables import TableSet
-from hustings.sources.workspace import checkpointed, new_folder
+from hustings.sources.workspace import new_folder, written
 
 
 @dataclass(frozen=True)
@@ -74,7 +74,7 @@ def _judge(rules: Rules, rows: DataFrame, parents: Mapping[str, Verdict]) -> Ver
         known = parents[parent.table].accepted().select(F.col(parent.column).alias(f"{name}_key"))
         judged = _refuse_orphans(judged, known, rules.identity)
     refusals = judged.where(F.col("reason").isNotNull()).select(*rules.identity, "reason")
-    return Verdict(rules, rows, checkpointed(refusals))
+    return Verdict(rules, rows, written(refusals))
 
 
 def _is_invalid(rules: Rules, rows: DataFrame) -> Column:

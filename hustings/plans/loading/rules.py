@@ -43,20 +43,20 @@ class Rules:
     def value(self, column: str) -> Column:
         """The column as written, null where it has no value."""
         is_text = INPUTS[self.table][column] == "string"
-        return empty_as_null(F.col(column)) if is_text else F.col(column)
+        return empty_as_null(column) if is_text else F.col(column)
 
     def is_unreadable(self, column: str) -> Column:
-        return (F.col(column) != "") & self.formats[column](F.col(column)).isNull()
+        return (F.col(column) != "") & self.formats[column](column).isNull()
 
     def length(self, column: str) -> Column:
         """Length in code points. A post's ``tag`` is its longest hashtag as it would be stored."""
         if column == "tag":
-            return F.array_max(F.transform(hashtags(F.col("entities")), lambda tag: F.length(tag)))
+            return F.array_max(F.transform(hashtags("entities"), lambda tag: F.length(tag)))
         return F.length(column)
 
     def stored_value(self, column: str) -> Column:
         """The column as it would be stored: ``007`` and ``7`` are the same post id."""
-        return self.formats[column](F.col(column)) if column in self.formats else self.value(column)
+        return self.formats[column](column) if column in self.formats else self.value(column)
 
 
 # Every table comes after the tables it refers to.

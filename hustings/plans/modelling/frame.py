@@ -54,9 +54,9 @@ def prepare(
     account's age in days on poll day.
     """
     derived = {
-        "age": age_on(age_day, F.col("date_naissance")),
+        "age": age_on(age_day, "date_naissance"),
         "compte_twitter": F.col("id_twitter").isNull(),
-        "xp_twitter": days_elapsed(F.col("date_creation_compte"), F.col("date_premier_tour")),
+        "xp_twitter": days_elapsed("date_creation_compte", "date_premier_tour"),
     }
     rows = with_split_and_label(features, test_year).withColumns(derived)
     return rows.selectExpr("candidacy_id", "split", "label", *MODEL_INPUTS, *further)

@@ -15,7 +15,7 @@ MIN_SHARED_POSTS = 2
 
 def tagged_posts(records: DataFrame, *columns: str) -> DataFrame:
     """``tweet_id``, ``columns`` and the list of ``tags`` of every archived post."""
-    copies = archived_copies(records).withColumn("tags", hashtags(F.col("entities")))
+    copies = archived_copies(records).withColumn("tags", hashtags("entities"))
     return first_archived(copies, [*columns, "tags"])
 
 
@@ -32,7 +32,7 @@ def post_tag_lists(spark: SparkSession, input_dir: str) -> DataFrame:
 def tag_occurrences(spark: SparkSession, input_dir: str) -> DataFrame:
     """How often each hashtag occurs in each archive file, counting every record and repeat."""
     records = Inputs(spark, input_dir)["posts"]
-    uses = records.select("file_name", F.explode(hashtags(F.col("entities"))).alias("tag"))
+    uses = records.select("file_name", F.explode(hashtags("entities")).alias("tag"))
     return uses.groupBy("file_name", "tag").agg(F.count("*").alias("occurrences"))
 
 

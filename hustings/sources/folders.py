@@ -22,6 +22,11 @@ class Location:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def uri_path(self) -> str:
+        """The absolute path as it is spelled in a URI."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toUri().getRawPath().rstrip("/")
+
     def exists(self) -> bool:
         file_system, path = self._resolve()
         return file_system.exists(path)

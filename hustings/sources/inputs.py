@@ -8,9 +8,10 @@ from hustings.sources import post_files
 from hustings.sources.delimited import read_list
 from hustings.sources.folders import Location
 from hustings.sources.schemas import INPUTS, POST_RECORD, ddl
+from hustings.sources.workspace import written
 
-# Inputs that can be derived from a folder of JSON files, and the sub-folder that holds those.
-_JSON_FOLDERS = {"posts": "posts", "archive_files": "posts", "legacy_files": "legacy_files"}
+# The inputs that can come from a folder of JSON files.
+_FROM_JSON = ("posts", "archive_files", "legacy_files")
 
 
 class Inputs:
@@ -23,12 +24,12 @@ class Inputs:
     """
 
     def __init__(self, spark: SparkSession, folder: str, **paths: str | None):
+        if unknown := paths.keys() - INPUTS.keys():
+            raise ValueError(f"unknown inputs: {', '.join(sorted(unknown))}")
         self.spark = spark
         self._folder = Location(spark, folder)
         self._paths = {name: path.rstrip("/") for name, path in paths.items() if path}
         self._opened: dict[str, DataFrame] = {}
-        if unknown := self._paths.keys() - INPUTS.keys():
-            raise ValueError(f"unknown inputs: {', '.join(sorted(unknown))}")
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
@@ -36,47 +37,55 @@ class Inputs:
         return self._opened[name]
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The input's Parquet files as a stream, taking in new ones as they land."""
-        path = self._locate(name)
-        if Location(self.spark, path).is_file():
-            # A file stream starts from a folder or a pattern, so name the one file by a pattern.
-            path = f"{path[:-1]}[{path[-1]}]"
-        reader = self.spark.readStream.schema(ddl(INPUTS[name]))
+        """Posts or pages as a stream that takes in new files as they land."""
+        place, reader = self._locate(name), self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(path)
+        if _is_json_folder(name, place):
+            return post_files.stream_records(reader, place, POST_RECORD)
+        path = place.path
+        if place.is_file():
+            # A file stream starts from a folder or a pattern, so name the one file by a pattern.
+            path = f"{path[:-1]}[{path[-1]}]"
+        return reader.schema(ddl(INPUTS[name])).parquet(path)
 
     def broken_post_files(self) -> DataFrame | None:
         """The archive's JSON files that gave no ``posts`` rows because they are damaged.
 
         None if the archive comes as a table, already parsed.
         """
-        path = self._locate("posts")
-        return None if path.endswith(".parquet") else post_files.broken_files(self._split(path))
+        place = self._locate("posts")
+        return post_files.broken_files(_split(place)) if _is_json_folder("posts", place) else None
 
-    def _locate(self, name: str) -> str:
+    def _locate(self, name: str) -> Location:
         if name in self._paths:
-            return self._paths[name]
-        if name == "archive_files" and not (posts := self._locate("posts")).endswith(".parquet"):
+            return Location(self.spark, self._paths[name])
+        if name == "archive_files" and _is_json_folder("posts", posts := self._locate("posts")):
             return posts
-        for entry in (f"{name}.parquet", f"{name}.csv", _JSON_FOLDERS.get(name, name)):
+        for entry in (f"{name}.parquet", f"{name}.csv", name):
             if (self._folder / entry).exists():
-                return (self._folder / entry).path
-        if name in _JSON_FOLDERS:
-            return self._folder.path
+                return self._folder / entry
+        if name in ("posts", "legacy_files") and self._folder.exists():
+            return self._folder
         raise FileNotFoundError(f"{self._folder.path} holds neither {name}.parquet nor {name}.csv")
 
-    def _split(self, folder: str) -> DataFrame:
-        return post_files.split_bodies(post_files.read_bodies(self.spark, folder))
-
     def _open(self, name: str) -> DataFrame:
-        schema, path = INPUTS[name], self._locate(name)
-        if path.endswith(".csv"):
-            return read_list(self.spark, path, schema)
-        if path.endswith(".parquet") or name not in _JSON_FOLDERS:
-            return self.spark.read.schema(ddl(schema)).parquet(path)
+        place = self._locate(name)
+        if place.path.endswith(".csv"):
+            return read_list(self.spark, place.path, INPUTS[name])
+        if not _is_json_folder(name, place):
+            return self.spark.read.schema(ddl(INPUTS[name])).parquet(place.path)
         if name == "archive_files":
-            return post_files.list_files(self.spark, path)
+            return post_files.list_files(place)
         if name == "legacy_files":
-            return post_files.read_bodies(self.spark, path)
-        return post_files.parse_records(self._split(path), POST_RECORD)
+            return post_files.read_bodies(place)
+        # Most jobs go through the posts more than once, and parsing is the costly part.
+        return written(post_files.parse_records(_split(place), POST_RECORD))
+
+
+def _is_json_folder(name: str, place: Location) -> bool:
+    return name in _FROM_JSON and not place.path.endswith((".parquet", ".csv"))
+
+
+def _split(folder: Location) -> DataFrame:
+    return post_files.split_bodies(post_files.read_bodies(folder))

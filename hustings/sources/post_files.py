@@ -2,33 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from hustings.operators.frames import small_table
+from hustings.sources.folders import Location
 from hustings.sources.schemas import Schema, ddl
 
 
-def _file_name(uri: Column) -> Column:
-    encoded = F.substring_index(uri, "/", -1)
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file_name")
+def _directly_in(folder: Location, files: DataFrame, uri: str, *further: str) -> DataFrame:
+    """``file_name`` and ``further`` columns of the files that are not in a sub-folder.
 
+    Files are looked up recursively, because Spark would otherwise take sub-folders for partitions.
+    """
+    name = F.substring_index(uri, "/", -1)
+    inside = files.where(F.col(uri).endswith(F.concat(F.lit(f"{folder.uri_path()}/"), name)))
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return inside.select(decoded.alias("file_name"), *further)
+
+
+def _bodies(reader: DataFrameReader | DataStreamReader, folder: Location) -> DataFrame:
+    files = reader.text(folder.path, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
+    return _directly_in(folder, files, "_metadata.file_path", "value").toDF("file_name", "body")
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
+
+def list_files(folder: Location) -> DataFrame:
     """``file_name`` of everything in Spark's listing of the folder; a scan skips empty files."""
-    listing = spark.read.text(folder).inputFiles()
-    uris = spark.createDataFrame([(uri,) for uri in listing], "uri string")
-    return uris.select(_file_name(F.col("uri")))
+    listing = folder.spark.read.text(folder.path, recursiveFileLookup=True).inputFiles()
+    return _directly_in(folder, small_table(folder.spark, zip(listing), "uri string"), "uri")
 
 
-def read_bodies(spark: SparkSession, folder: str) -> DataFrame:
+def read_bodies(folder: Location) -> DataFrame:
     """``file_name`` and unparsed ``body`` of the folder's ``.json`` files."""
-    files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.json")
-    filled = files.select(
-        _file_name(F.col("_metadata.file_path")), F.col("content").cast("string").alias("body")
-    )
-    listed = list_files(spark, folder).where(F.col("file_name").endswith(".json"))
+    scanned = folder.spark.read.load(folder.path, "binaryFile", recursiveFileLookup=True)
+    filled = _directly_in(folder, scanned, "_metadata.file_path")
+    listed = list_files(folder).where(F.col("file_name").endswith(".json"))
     empty = listed.join(filled, "file_name", "left_anti").withColumn("body", F.lit(""))
-    return filled.unionByName(empty)
+    return _bodies(folder.spark.read, folder).unionByName(empty)
+
+
+def stream_records(reader: DataStreamReader, folder: Location, schema: Schema) -> DataFrame:
+    """The records of the ``.json`` files that land in the folder."""
+    return parse_records(split_bodies(_bodies(reader, folder)), schema)
 
 
 def split_bodies(files: DataFrame) -> DataFrame:

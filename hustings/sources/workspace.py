@@ -39,7 +39,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def written(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpointed`, as Parquet: later plans know its true size and prune its columns."""
+    """Like :func:`checkpointed`, but as Parquet.
+
+    Later steps then read only the columns they need, and joins are planned on the true size: a
+    small result is broadcast before the large side has been shuffled for nothing.
+    """
     folder = new_folder(rows.sparkSession, "step")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hustings.operators.joins import spread_join
@@ -14,7 +16,7 @@ from hustings.plans.modelling.models import Learner, Model
 from hustings.plans.modelling.settings import DEFAULT_FOREST
 from hustings.sources.inputs import Inputs
 from hustings.sources.tables import KeyedTable, TableSet
-from hustings.sources.workspace import checkpointed, new_folder
+from hustings.sources.workspace import checkpointed, new_folder, written
 from hustings.streaming.runner import CATCH_UP, Pace, run_stream
 
 _ALL_AGGREGATES = f"struct({', '.join(AGGREGATES)})"
@@ -70,6 +72,7 @@ def stream_rescore_candidates(
 
     def store(batch: DataFrame) -> None:
         update = aggregates.update_for_fetch(batch)
+        update = replace(update, aggregates=written(update.aggregates))
         standing = forecasts.read().select(*_STARTING_POINT)
         touched = spread_join(standing, update.aggregates, CAMPAIGN, "inner", ["candidacy_id"])
         forecasts.upsert(_forecast_rows(model.predict(checkpointed(touched))))

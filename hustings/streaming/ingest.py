@@ -84,6 +84,6 @@ def stream_tag_tables(
         bridge.upsert(bridge_rows(uses, tags.read()))
 
     landing = inputs.stream("fetched_posts", pace.files_per_batch)
-    tagged = landing.select(F.col("id").alias("tweet_id"), hashtags(F.col("entities")).alias("tags"))
+    tagged = landing.select(F.col("id").alias("tweet_id"), hashtags("entities").alias("tags"))
     run_stream(tag_uses(tagged), bridge, pace, store)
     return spelled_out(bridge.read(), with_novelty(tags.read(), inputs["known_tags"]))

@@ -80,10 +80,10 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def evaluate(spark: SparkSession, function: Callable[[Column], Column], values: list, kind: str) -> list:
+def evaluate(spark: SparkSession, function: Callable[[str], Column], values: list, kind: str) -> list:
     """``function`` applied to each of ``values``, which have the SQL type ``kind``."""
     rows = small_table(spark, enumerate(values), f"place int, value {kind}")
-    return [value for _, value in rows_of(rows.select("place", function(rows["value"])))]
+    return [value for _, value in rows_of(rows.select("place", function("value")))]
 
 
 class Stop(Exception):

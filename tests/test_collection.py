@@ -17,7 +17,7 @@ from hustings.sources import archive
 from hustings.sources.commits import Commits
 from hustings.sources.inputs import Inputs
 from hustings.sources.schemas import POST_RECORD
-from tests.made_up import land, listed, post, write_inputs
+from tests.made_up import land, listed, post, write_inputs, write_raw_files
 from tests.support import assert_matches_sql, assert_same, rows_of, sample_dir, stopped_at
 
 START = datetime(2022, 4, 11)
@@ -120,3 +120,11 @@ def test_fetched_pages_land_chained_and_are_not_asked_for_again(spark, folder):
     assert [row[-1] for row in rows_of(follow_page_chains(spark, str(folder)))] == [1, 2, 3, 1]
     assert _collect(spark, folder) == [(10, "stored"), *((n, "new") for n in range(11, 260))]
     assert fetch() == [(5, 1, 0), (6, 2, 0)]
+
+
+def test_an_archive_can_be_compacted_within_its_own_folder(spark, tmp_path):
+    folder = write_raw_files(tmp_path)
+    for _ in range(2):
+        compacted = compact_archive(spark, folder, folder).select("tweet_id", "n_copies")
+        assert rows_of(compacted) == [(1, 2), (2, 1), (3, 1), (4, 1)]
+        assert Inputs(spark, folder)["posts"].count() == 5

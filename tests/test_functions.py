@@ -56,16 +56,11 @@ def test_an_instant_is_written_to_the_second_even_in_the_hour_that_summer_time_s
 
 
 def test_archive_names_are_read_from_both_ends(spark):
-    names = {
-        "12__a__b__2012__c d__2017.json": (12, "2017"),
-        "012____0217.json": (12, "0217"),
-        "12___2017.json": (None, None),
-        "12__a__2017.JSON": (None, None),
-        "12__a__2017 (1).json": (None, None),
-        "9223372036854775808__a__2017.json": (None, None),
-    }
-    keys = evaluate(spark, lambda name: F.struct(*parsing.archive_key(name).values()), [*names], "string")
-    assert [tuple(key.values()) for key in keys] == list(names.values())
+    names = ["12__a__b__2012__c d__2017.json", "012____0217.json"]
+    strays = ["12___2017.json", "12__a__2017.JSON", "12__a__2017 (1).json", f"{2**63}__a__2017.json"]
+    accounts = evaluate(spark, parsing.archive_account, names + strays, "string")
+    assert accounts == [12, 12, None, None, None, None]
+    assert evaluate(spark, parsing.archive_period, names, "string") == ["2017", "0217"]
 
 
 def test_only_ascii_punctuation_is_stripped(spark):
@@ -81,14 +76,14 @@ def test_age_counts_full_years(spark):
 
 def test_elapsed_days_are_never_negative_or_null(spark):
     starts = [date(2022, 1, 1), date(2023, 1, 1), None]
-    days = evaluate(spark, lambda start: days_elapsed(start, F.lit(date(2022, 1, 11))), starts, "date")
+    days = evaluate(spark, lambda start: days_elapsed(start, "DATE '2022-01-11'"), starts, "date")
     assert days == [10, 0, 0]
 
 
 def _matches(spark, cases: list[tuple]) -> list[tuple]:
     rows = small_table(spark, cases, "text string, keyword string")
-    found = matches_keyword(F.upper("text"), keyword_matcher(F.col("keyword")))
-    return rows_of(rows.select("*", found))
+    prepared = rows.withColumn("matcher", keyword_matcher("keyword"))
+    return rows_of(prepared.select("text", "keyword", matches_keyword("upper(text)", "matcher")))
 
 
 def test_keywords_match_like_a_backtracking_search(spark):

@@ -17,8 +17,7 @@ from hustings.plans.modelling.frame import model_frame, stratified_folds, traini
 from hustings.plans.modelling.models import Model
 from hustings.plans.modelling.settings import FOREST_GRID, narrowed
 from hustings.sources.tables import TableSet
-from hustings.statements import statement
-from tests.support import assert_same, rows_of, run_sql, sample_dir, settings
+from tests.support import assert_matches_sql, assert_same, rows_of, sample_dir, settings
 
 
 @pytest.fixture(scope="module")
@@ -129,13 +128,7 @@ def test_a_trees_rules_lead_to_the_rows_it_reports(spark, request, inputs):
 
 def test_most_predicted_district_winners_did_win(spark, small):
     winners = predict_district_winners(spark, small)
-    districts = f"""
-        SELECT code_circonscription, count(*) AS n_candidacies
-        FROM ({statement("candidacy_view")}) AS v JOIN affiliation_elections ON id = candidacy_id
-        WHERE v.annee_election = 2022 AND code_circonscription <> ''
-        GROUP BY 1
-    """
-    assert_same(winners.select("code_circonscription", "n_candidacies"), run_sql(districts, small))
+    assert_matches_sql(winners.select(winners.columns[:2]), "district_sizes", small)
     assert winners.agg(F.avg("label")).first()[0] > 0.5
 
 
@@ -147,14 +140,5 @@ def test_a_tie_in_a_district_goes_to_the_first_candidacy(spark):
 
 def test_a_backtest_learns_from_earlier_years_only(spark, small):
     results = evaluation.backtest_post_features(spark, small)
-    sizes = f"""
-        SELECT annee_election AS test_year, unnest(['all', 'no_posts']) AS feature_set,
-            (sum(count(*)) OVER (ORDER BY annee_election) - count(*))::BIGINT AS n_train,
-            count(*) AS n_rows, count(*) FILTER (resultat_election) AS n_won
-        FROM ({statement("candidacy_view")})
-        WHERE resultat_election IS NOT NULL
-        GROUP BY annee_election
-        QUALIFY n_train > 0
-    """
-    assert_same(results.select(results.columns[:5]), run_sql(sizes, small))
+    assert_matches_sql(results.select(results.columns[:5]), "backtest_sizes", small)
     assert all(row.f1_score > 0.4 for row in results.where("test_year = 2022").collect())

@@ -69,9 +69,11 @@ def test_a_folder_of_json_files_gives_records_listing_and_damage(spark, tmp_path
         "blank.json": "",
         "old.json.bak": '[{"id": "5"}]',
     }
-    for name, body in bodies.items():
-        (tmp_path / name).write_text(body, encoding="utf-8")
-    inputs = Inputs(spark, str(tmp_path))
+    folder = tmp_path / "l'été 2012"
+    (folder / "other").mkdir(parents=True)
+    for name, body in (bodies | {"other/ignored.json": "["}).items():
+        (folder / name).write_text(body, encoding="utf-8")
+    inputs = Inputs(spark, str(folder))
     assert rows_of(inputs["posts"].select("file_pos", "file_name", "id")) == [
         (place, odd_name, post) for place, post in enumerate(["9007199254740993", "2", None, "3"])
     ]

@@ -22,7 +22,7 @@ from hustings.streaming.monitoring import (
     stream_page_audit,
 )
 from hustings.streaming.runner import Pace
-from tests.made_up import awkward_inputs, land, write_inputs
+from tests.made_up import awkward_inputs, land, write_inputs, write_raw_files
 from tests.support import assert_matches_sql, assert_same, rows_of, run_sql, stopped_at
 
 
@@ -62,8 +62,9 @@ def test_order_batches_and_stops_do_not_matter(spark, awkward, tmp_path, job, st
 def test_unknown_authors_are_quarantined_and_an_idle_run_writes_nothing(spark, awkward, tmp_path):
     stream_ingest_posts(spark, awkward, str(tmp_path))
     refused = KeyedTable(spark, str(tmp_path / "unknown_authors"), ["id", "page_id"]).read()
-    expected = run_sql("SELECT DISTINCT id, page_id FROM fetched_posts WHERE author_id = 999", awkward)
-    assert_same(refused.select("id", "page_id"), expected)
+    unknown = [row for row in awkward_inputs()["fetched_posts"] if row["author_id"] == 999]
+    expected = {(row["id"], row["page_id"]) for row in unknown}
+    assert rows_of(refused.select("id", "page_id")) == sorted(expected)
     parts = sorted(tmp_path.glob("*/part-*"))
     stream_ingest_posts(spark, awkward, str(tmp_path))
     assert sorted(tmp_path.glob("*/part-*")) == parts
@@ -77,12 +78,7 @@ def test_a_stream_to_which_nothing_has_landed_gives_an_empty_table(spark, tmp_pa
 def test_tag_ids_hold_from_batch_to_batch(spark, awkward, tmp_path):
     early, final = map(rows_of, _in_disorder(spark, stream_tag_tables, tmp_path, "fetched_posts"))
     assert set(early) < set(final)
-    uses = """
-        SELECT DISTINCT id, upper(replace(h.tag, 'ß', 'SS'))
-        FROM (SELECT id, unnest(entities.hashtags) AS h FROM fetched_posts)
-        WHERE h.tag IS NOT NULL
-    """
-    assert [row[:2] for row in final] == rows_of(run_sql(uses, awkward))
+    assert [row[:2] for row in final] == rows_of(run_sql(statement("landed_tag_uses"), awkward))
     dictionary = {row[1:] for row in final}
     assert len({tag for tag, *_ in dictionary}) == len({row[1] for row in dictionary}) == len(dictionary)
     assert all(tag_id > 90 if is_new else (tag, tag_id) == ("VOTE", 4) for tag, tag_id, is_new in dictionary)
@@ -93,12 +89,21 @@ def test_rescoring_fits_once_and_follows_the_aggregates(spark, awkward, tmp_path
         _, final = _in_disorder(spark, stream_rescore_candidates, tmp_path, "fetched_posts")
     assert fit.call_count == 1
     assert_same(final, stream_rescore_candidates(spark, awkward))
-    expected = f"""
-        SELECT candidacy_id, nb_tweets_elec_period, sum_likes_elec_period, changed
-        FROM ({statement("candidacy_view")})
-        JOIN ({statement("refresh_features_incremental")}) USING (id_candidat, annee_election)
-        WHERE annee_election = 2022
-    """
-    assert_same(final.drop("probability_before", "probability_after"), run_sql(expected, awkward))
+    features = final.drop("probability_before", "probability_after")
+    assert_matches_sql(features, "rescored_features", awkward)
     moved = final.where("probability_before != probability_after")
     assert {changed for (changed,) in rows_of(moved.select("changed"))} == {True}
+
+
+def test_json_files_can_be_streamed_as_they_land(spark, tmp_path):
+    folder = write_raw_files(tmp_path)
+    (late,) = tmp_path.glob("22__*.json")
+    hidden = late.rename(late.with_suffix(".tmp"))
+
+    def posts_per_person() -> list[tuple]:
+        aggregates = stream_window_features(spark, folder, str(tmp_path / "out"))
+        return rows_of(aggregates.groupBy("id_candidat").sum("nb_tweets_elec_period"))
+
+    assert posts_per_person() == [(1, 3), (2, 0), (3, 0)]
+    hidden.rename(late)
+    assert posts_per_person() == [(1, 3), (2, 1), (3, 0)]
