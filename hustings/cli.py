@@ -25,6 +25,7 @@ Command = Callable[..., DataFrame]
 
 _OPTIONS: dict[str, dict[str, Any]] = {
     "output_dir": {"required": True, "help": "folder for the job's tables, reports and progress"},
+    "model_dir": {"required": True, "help": "the output folder of a training run"},
     "strict": {"action": "store_true", "help": "fail instead of setting refused rows aside"},
     "roster": {"help": "the roster, if it is not in the input folder"},
     "targets": {"help": "the target list, if it is not in the input folder"},
@@ -71,7 +72,7 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("input_dir", help="folder that holds the inputs")
         for name in _options_of(command):
             options.add_argument(f"--{name.replace('_', '-')}", **_OPTIONS[name])
-        options.add_argument("--save", help="new folder for the result as Parquet; else it is shown")
+        options.add_argument("--save", help="new folder to write the result to, as Parquet")
     return parser
 
 

@@ -8,12 +8,21 @@ from hustings.plans.collection import (
     files,
     pages,
     planning,
+    repairs,
     roster,
     runs,
 )
 from hustings.plans.exploration import columns, distributions, report, sketches
-from hustings.plans.features import campaign, candidacies, concerns, incremental, influence, table
-from hustings.plans.loading import checks, database, legacy, lists, posts, quarantine
+from hustings.plans.features import (
+    campaign,
+    candidacies,
+    concerns,
+    incremental,
+    influence,
+    sentiment,
+    table,
+)
+from hustings.plans.loading import checks, database, duplicates, legacy, lists, posts, quarantine
 from hustings.plans.modelling import districts, encoding, evaluation, frame, metrics, training
 from hustings.plans.tags import authors, dictionary, usage
 from hustings.streaming import features, ingest, monitoring
@@ -22,14 +31,17 @@ COMMANDS = (
     roster.roster_summary,
     roster.roster_batches,
     roster.untargeted_accounts,
+    coverage.reconcile_targets,
     planning.collection_plan,
     fetching.timeline_requests,
     fetching.fetch_timelines,
     pages.follow_page_chains,
+    pages.pages_to_refetch,
     planning.assign_period,
     runs.collection_report,
     runs.collect_posts,
-    planning.missed_late_posts,
+    repairs.missed_late_posts,
+    repairs.backfill_late_posts,
     coverage.collection_coverage,
     files.archive_index,
     files.inspect_archive,
@@ -43,6 +55,7 @@ COMMANDS = (
     checks.check_formats,
     checks.check_unique_keys,
     checks.check_foreign_keys,
+    duplicates.duplicate_candidates,
     quarantine.quarantine_rows,
     database.load_database,
     posts.upsert_posts,
@@ -65,6 +78,7 @@ COMMANDS = (
     campaign.party_engagement,
     campaign.district_popularity_rank,
     influence.mention_influence,
+    sentiment.campaign_sentiment,
     report.feature_preview,
     report.explore_features,
     columns.category_counts,
@@ -87,11 +101,13 @@ COMMANDS = (
     training.forest_grid_scores,
     training.train_decision_tree,
     training.train_random_forest,
+    training.predict_with_model,
     evaluation.model_metrics,
     evaluation.feature_importances,
     evaluation.tree_top_nodes,
     evaluation.backtest_post_features,
     districts.predict_district_winners,
+    districts.party_seat_forecast,
     refresh.refresh_end_to_end,
     ingest.stream_ingest_posts,
     ingest.stream_tag_tables,

@@ -16,8 +16,12 @@ _INSTANT = rf"{_YEAR}-\d\d-\d\d \d\d:\d\d:\d\d{_OFFSET}"
 _ARCHIVE_NAME = r"(?s)\d+__.*__\d{4}\.json"
 
 
-def _if_spelled(text: str, pattern: str, value: str) -> Column:
-    return F.expr(rf"IF({text} RLIKE r'\A{pattern}\z', {value}, NULL)")
+def _if_spelled(text: str, pattern: str, value: str) -> str:
+    return rf"IF({text} RLIKE r'\A{pattern}\z', {value}, NULL)"
+
+
+def _id(text: str) -> str:
+    return _if_spelled(text, r"\d+", f"try_cast({text} AS bigint)")
 
 
 def empty_as_null(text: str) -> Column:
@@ -28,7 +32,7 @@ def empty_as_null(text: str) -> Column:
 def parse_day(text: str) -> Column:
     """Read a real calendar day written exactly as ``dd/MM/yyyy``."""
     iso = f"concat_ws('-', substr({text}, 7), substr({text}, 4, 2), substr({text}, 1, 2))"
-    return _if_spelled(text, _DAY, f"try_cast({iso} AS date)")
+    return F.expr(_if_spelled(text, _DAY, f"try_cast({iso} AS date)"))
 
 
 def parse_flag(text: str) -> Column:
@@ -38,12 +42,17 @@ def parse_flag(text: str) -> Column:
 
 def parse_code(text: str) -> Column:
     """Read one to nine digits as an int."""
-    return _if_spelled(text, r"\d{1,9}", f"try_cast({text} AS int)")
+    return F.expr(_if_spelled(text, r"\d{1,9}", f"try_cast({text} AS int)"))
 
 
 def parse_id(text: str) -> Column:
     """Read digits as a bigint. Ids reach 19 digits, so they never pass through a double."""
-    return _if_spelled(text, r"\d+", f"try_cast({text} AS bigint)")
+    return F.expr(_id(text))
+
+
+def parse_ids(texts: str) -> Column:
+    """:func:`parse_id` for each element of an array."""
+    return F.expr(f"transform({texts}, text -> {_id('text')})")
 
 
 def parse_instant(text: str) -> Column:
@@ -51,7 +60,8 @@ def parse_instant(text: str) -> Column:
     as_written = f"try_cast(substring_index({text}, '+', 1) AS timestamp_ntz)"
     since_1970 = f"CAST(unix_seconds(try_cast({text} AS timestamp_ltz)) AS INTERVAL SECOND)"
     shifted = f"TIMESTAMP_NTZ '1970-01-01' + {since_1970}"
-    return _if_spelled(text, _INSTANT, f"IF(endswith({text}, '+00:00'), {as_written}, {shifted})")
+    in_utc = f"IF(endswith({text}, '+00:00'), {as_written}, {shifted})"
+    return F.expr(_if_spelled(text, _INSTANT, in_utc))
 
 
 def whole_second(instant: str) -> Column:
@@ -70,7 +80,7 @@ def archive_account(file_name: str) -> Column:
     Only the two ends of a name are read, because usernames and surnames hold underscores too.
     """
     digits = f"try_cast(substring_index({file_name}, '_', 1) AS bigint)"
-    return _if_spelled(file_name, _ARCHIVE_NAME, digits)
+    return F.expr(_if_spelled(file_name, _ARCHIVE_NAME, digits))
 
 
 def archive_period(file_name: str) -> Column:

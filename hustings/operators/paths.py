@@ -24,8 +24,10 @@ def nearest_start(edges: DataFrame) -> DataFrame:
     An edge leads from ``via`` to ``node``. One with a null ``via`` starts a path and gives it its
     ``origin``; among equally short paths the least origin counts.
     """
-    state = edges.selectExpr("node", "via", "1L AS length", "IF(via IS NULL, origin, NULL) AS origin")
-    state, unsettled = _shortest(state.withColumn("is_new", F.lit(True)))
+    steps = edges.selectExpr(
+        "node", "via", "1L AS length", "IF(via IS NULL, origin, NULL) AS origin", "true AS is_new"
+    )
+    state, unsettled = _shortest(steps)
     while unsettled:
         state, unsettled = _shortest(_jumped(state))
     return state.where("via IS NULL").drop("via")

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from hustings.functions.parsing import archive_account, archive_period, parse_id, parse_instant
 from hustings.operators.copies import keep_first
-from hustings.operators.frames import source_bytes
 from hustings.plans.collection.roster import TARGET
 from hustings.plans.loading.posts import ARCHIVE_ORDER, archived_copies
 from hustings.sources.archive import ARCHIVED_POST, ArchiveStore
@@ -57,18 +56,21 @@ def catalog(inputs: Inputs, store: ArchiveStore | None = None) -> DataFrame:
     return merged_catalog(found, store.table("catalog")) if store and store.exists() else found
 
 
-def current_posts(
-    inputs: Inputs, store: ArchiveStore, columns: Sequence[str], *also: Column
-) -> DataFrame:
-    """One row per archive and post: from the newest layer that has it, else from the first file.
-
-    ``also`` are aggregates over all copies, whose ``age`` is null in the original files.
-    """
+def all_copies(inputs: Inputs, store: ArchiveStore | None = None) -> DataFrame:
+    """Every copy of a post in any archive, with its layer's ``age``: null in the original files."""
     copies = in_archives(archived_copies(inputs["posts"])).selectExpr(
         "*", "int(NULL) AS age", "1L AS n_copies"
     )
-    if store.exists():
-        copies = copies.unionByName(store.copies(), allowMissingColumns=True)
+    if store and store.exists():
+        return copies.unionByName(store.copies(), allowMissingColumns=True)
+    return copies
+
+
+def current_posts(copies: DataFrame, columns: Sequence[str], *also: Column) -> DataFrame:
+    """One row per archive and post: from the newest layer that has it, else from the first file.
+
+    ``also`` are aggregates over all its copies.
+    """
     ranked = copies.withColumn("is_original", F.col("age").isNull())
     return keep_first(ranked, ARCHIVED_KEY, ["is_original", "age", *ARCHIVE_ORDER], columns, *also)
 
@@ -79,7 +81,9 @@ def read_archive(store: ArchiveStore, account: int, period: str) -> DataFrame:
     return keep_first(copies, ["tweet_id"], ["age"], list(POST_RECORD)).drop("tweet_id")
 
 
-def compact_archive(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def compact_archive(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Rewrite the archive with each post once per account and period.
 
     This merges the files that an account left under former usernames, and all collection runs so
@@ -89,6 +93,6 @@ def compact_archive(spark: SparkSession, input_dir: str, output_dir: str | None
     store = archive_store(spark, output_dir or new_folder(spark, "archive"))
     n_copies = F.expr("greatest(count_if(age IS NULL), max(n_copies)) AS n_copies")
     fields = [name for name in ARCHIVED_POST if name != "n_copies"]
-    posts = current_posts(inputs, store, fields, n_copies)
-    store.replace(posts, source_bytes(posts), {"catalog": catalog(inputs, store)})
+    posts = current_posts(all_copies(inputs, store), fields, n_copies)
+    store.replace(posts, {"catalog": catalog(inputs, store)})
     return store.copies().selectExpr(*POST_SUMMARY, "n_copies")

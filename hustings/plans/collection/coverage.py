@@ -1,4 +1,4 @@
-"""Whether a candidacy's zeros mean silence or a gap in the collection."""
+"""Whether what is collected matches who stood: zeros can mean silence, or a gap."""
 
 from __future__ import annotations
 
@@ -6,14 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hustings.operators.frames import union_all
-from hustings.operators.joins import spread_join
+from hustings.operators.joins import spread_join, with_membership
 from hustings.plans.collection.archive import in_archives
 from hustings.plans.collection.roster import TARGET
 from hustings.plans.features.candidacies import joined_candidacies
-from hustings.plans.loading.lists import typed_lists
+from hustings.plans.loading.lists import roster_accounts, typed_lists
 from hustings.sources.inputs import Inputs
 
 
+def _with_target(inputs: Inputs) -> DataFrame:
+    """The candidacies with the ``account`` and ``period`` that their features draw on."""
+    candidacies = joined_candidacies(typed_lists(inputs))
+    return candidacies.selectExpr("*", "id_twitter AS account", "string(annee_election) AS period")
+
+
 def collection_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     """How far the collection got for each candidacy's account in its election year.
 
@@ -22,21 +28,18 @@ def collection_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, input_dir)
     files = in_archives(inputs["posts"].groupBy("file_name").count())
+    no_records = (*TARGET, "0L AS n_records")
     traces = union_all(
         [
             files.selectExpr(*TARGET, "count AS n_records", "false AS is_listed"),
-            in_archives(inputs["archive_files"]).selectExpr(
-                *TARGET, "0L AS n_records", "true AS is_listed"
-            ),
-            inputs["collection_targets"].selectExpr(*TARGET, "0L AS n_records", "false AS is_listed"),
+            in_archives(inputs["archive_files"]).selectExpr(*no_records, "true AS is_listed"),
+            inputs["collection_targets"].selectExpr(*no_records, "false AS is_listed"),
         ]
     )
     progress = traces.groupBy(*TARGET).agg(
         F.sum("n_records").alias("n_records"), F.max("is_listed").alias("is_listed")
     )
-    candidacies = joined_candidacies(typed_lists(inputs)).selectExpr(
-        "candidacy_id", "annee_election", "id_twitter AS account", "string(annee_election) AS period"
-    )
+    candidacies = _with_target(inputs)
     return spread_join(candidacies, progress, TARGET, "left", ["candidacy_id"]).selectExpr(
         "candidacy_id",
         "annee_election",
@@ -47,3 +50,24 @@ def collection_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
                 WHEN n_records = 0 THEN 'pending'
                 ELSE 'not_targeted' END AS status""",
     )
+
+
+def reconcile_targets(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The corrections that the hand-kept target list needs, judged by who actually stood.
+
+    ``problem`` is ``missing`` for an account that stood in a year with a window but is not listed.
+    A listed pair can be of an ``unknown_account``, have ``no_window``, or be for a year in which
+    the person ``did_not_stand``, which wastes requests.
+    """
+    inputs = Inputs(spark, input_dir)
+    stood = _with_target(inputs).selectExpr(*TARGET, "true AS stood").dropna().distinct()
+    listed = inputs["collection_targets"].selectExpr(*TARGET, "true AS is_listed").distinct()
+    pairs = stood.join(listed, list(TARGET), "full")
+    pairs = with_membership(pairs, roster_accounts(inputs["candidats"]), "is_known", TARGET)
+    periods = inputs["collection_windows"].select("period")
+    problem = """CASE WHEN is_listed IS NULL THEN IF(has_window, 'missing', NULL)
+                      WHEN NOT is_known THEN 'unknown_account'
+                      WHEN NOT has_window THEN 'no_window'
+                      WHEN stood IS NULL THEN 'did_not_stand' END AS problem"""
+    judged = with_membership(pairs, periods, "has_window", TARGET).selectExpr(*TARGET, problem)
+    return judged.where("problem IS NOT NULL")

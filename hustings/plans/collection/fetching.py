@@ -7,12 +7,13 @@ from datetime import datetime, timezone
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hustings.functions.parsing import parse_id, parse_instant, whole_second
+from hustings.operators.frames import union_all
 from hustings.operators.ordering import with_position
 from hustings.plans.collection.archive import archive_store, catalog
 from hustings.plans.collection.planning import plan_targets
@@ -23,50 +24,78 @@ from hustings.sources.schemas import INPUTS, SERVED_POST, ddl
 from hustings.sources.service import Service, pages
 from hustings.sources.workspace import written
 
-PAGE_SIZE = 100
-_PAGES_PER_BATCH = 200
+# Pages follow one another, so a request is the work of one task. One that runs longer than this
+# is given up and asked again as so many shorter time spans, which all tasks can share.
+MAX_PAGES = 32
+SPANS_PER_SPLIT = 16
+
+_REQUEST = (*TARGET, "start_time", "end_time")
 _ANSWER = (
-    "account bigint, period string, number int, "
-    "page_token string, fetched_at timestamp_ntz, body string"
+    "account bigint, period string, start_time timestamp_ntz, end_time timestamp_ntz, "
+    "number int, page_token string, body string, fetched_at timestamp_ntz"
 )
 _PAGE = f"data array<struct<{ddl(SERVED_POST)}>>, meta struct<result_count int, next_token string>"
+_PAGES_PER_BATCH = 200
 
 
 def first_requests(plan: DataFrame) -> DataFrame:
-    """The query parameters that ask for each target's first page; none without a window."""
-
-    def spelled(name: str) -> Column:
-        return F.concat(F.translate(whole_second(name).cast("string"), " ", "T"), F.lit("Z"))
-
+    """The time span to ask for per target, in whole seconds; no row if it has no window."""
     return plan.where("resume_from <= end_time").select(
         *TARGET,
-        spelled("resume_from").alias("start_time"),
-        spelled("end_time").alias("end_time"),
-        F.lit(PAGE_SIZE).alias("max_results"),
+        whole_second("resume_from").alias("start_time"),
+        whole_second("end_time").alias("end_time"),
     )
 
 
 def ask(service: Service, requests: DataFrame, connections: int) -> DataFrame:
-    """Every page of every request, over that many parallel connections.
+    """Pages that together answer all ``requests``, fetched over that many parallel connections.
 
-    The answers are written down before anything reads them, so nothing is asked for twice merely
-    because a later step failed. Pages stream through a task and are never held together.
+    Answers are written down before anything reads them, so a later step that fails or is retried
+    never makes the service be asked again.
     """
-    fields = {"tweet.fields": ",".join(SERVED_POST)}
+    passes = []
+    while not passes or not requests.isEmpty():
+        passes.append(written(_answers(service, requests.repartition(connections))))
+        requests = _shorter_spans(passes[-1].where("body IS NULL"))
+    return union_all(passes).where("body IS NOT NULL")
+
+
+def _answers(service: Service, requests: DataFrame) -> DataFrame:
+    """Each request's pages, or one row without a ``body`` if there are too many of them."""
+    fields, max_pages = list(SERVED_POST), MAX_PAGES
     schema = to_arrow_schema(StructType.fromDDL(_ANSWER))
 
-    def answers_to(account: int, period: str, **parameters: str) -> Iterator[dict]:
-        for number, (token, body) in enumerate(pages(service, account, parameters | fields)):
+    def answers_to(request: dict) -> Iterator[dict]:
+        start, end = request["start_time"], request["end_time"]
+        chain = pages(service, request["account"], start, end, fields)
+        if start < end and len(chain := list(islice(chain, max_pages + 1))) > max_pages:
+            yield request
+            return
+        for number, (token, body) in enumerate(chain):
             now = datetime.now(timezone.utc)
-            yield dict(zip(schema.names, (account, period, number, token, now, body)))
+            yield request | {"number": number, "page_token": token, "body": body, "fetched_at": now}
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        requests = (request for batch in batches for request in batch.to_pylist())
-        answers = (answer for request in requests for answer in answers_to(**request))
+        asked = (request for batch in batches for request in batch.to_pylist())
+        answers = (answer for request in asked for answer in answers_to(request))
         while some := list(islice(answers, _PAGES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, schema)
 
-    return written(requests.repartition(connections).mapInArrow(follow, _ANSWER))
+    return requests.mapInArrow(follow, _ANSWER)
+
+
+def _shorter_spans(requests: DataFrame) -> DataFrame:
+    seconds = f"bigint(end_time - start_time) DIV {SPANS_PER_SPLIT} + 1"
+    return (
+        requests.selectExpr(*_REQUEST, f"make_dt_interval(0, 0, 0, {seconds}) AS step")
+        .selectExpr("*", f"explode(sequence(0, {SPANS_PER_SPLIT - 1})) AS n")
+        .selectExpr(
+            *TARGET,
+            "start_time + step * n AS start_time",
+            "least(start_time + step * (n + 1) - INTERVAL 1 SECOND, end_time) AS end_time",
+        )
+        .where("start_time <= end_time")
+    )
 
 
 def land(answers: DataFrame, landing_dir: str) -> DataFrame:
@@ -78,20 +107,17 @@ def land(answers: DataFrame, landing_dir: str) -> DataFrame:
     last_id = 0
     if Location(spark, f"{landing_dir}/fetch_pages.parquet").exists():
         last_id = Inputs(spark, landing_dir)["fetch_pages"].agg(F.max("page_id")).first()[0] or 0
-    numbered = with_position(answers, [*TARGET, "number"], "position")
+    numbered = with_position(answers, [*_REQUEST, "number"], "position")
     parsed = numbered.withColumns(
         {"page_id": F.col("position") + last_id, "page": F.from_json("body", _PAGE)}
     )
     headers = parsed.select("*", "page.meta.*").fillna({"result_count": 0})
     posts = parsed.select(F.inline("page.data"), "page_id", "fetched_at")
-    ids = ("id", "author_id", "conversation_id", "in_reply_to_user_id")
-    created_at = F.regexp_replace("created_at", r"T(.{8})(\.\d+)?Z", " $1+00:00")
-    posts = posts.withColumns(
-        {name: parse_id(name) for name in ids} | {"created_at": parse_instant(created_at)}
-    ).dropna(subset="id")
+    created_at = parse_instant(r"regexp_replace(created_at, r'T(.{8})(\.\d+)?Z', ' $1+00:00')")
+    posts = posts.withColumns({"id": parse_id("id"), "created_at": created_at}).dropna(subset="id")
     for name, rows in (("fetch_pages", headers), ("fetched_posts", posts)):
-        typed = rows.select(*(F.col(column).try_cast(kind) for column, kind in INPUTS[name].items()))
-        typed.write.parquet(f"{landing_dir}/{name}.parquet", mode="append")
+        typed = (f"try_cast({column} AS {kind})" for column, kind in INPUTS[name].items())
+        rows.selectExpr(*typed).write.parquet(f"{landing_dir}/{name}.parquet", mode="append")
     return headers.select("page_id", *TARGET, "page_token", "next_token", "result_count")
 
 

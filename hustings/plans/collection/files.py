@@ -62,4 +62,6 @@ def archive_index(spark: SparkSession, input_dir: str) -> DataFrame:
     owners = inputs["candidats"].select(owner.alias("owner"))
     files = with_membership(files, owners, "is_current", ["file_name"])
     files = with_membership(files, inputs["posts"].select("file_name"), "is_used", ["file_name"])
-    return files.selectExpr("file_name", "account", "period", "is_current", "NOT is_used AS is_empty")
+    return files.selectExpr(
+        "file_name", "account", "period", "is_current", "NOT is_used AS is_empty"
+    )

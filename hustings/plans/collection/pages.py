@@ -39,3 +39,34 @@ def follow_page_chains(spark: SparkSession, input_dir: str) -> DataFrame:
     A page that no first page leads to gets nulls: one before it was lost and must be asked again.
     """
     return page_positions(Inputs(spark, input_dir)["fetch_pages"])
+
+
+def pages_to_refetch(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The tokens to ask the service with again, so that every chain is whole and complete.
+
+    ``reason`` is ``lost`` if the page ``page_id`` announced the token but no answer to it landed,
+    and ``short`` if every answer, the first being ``page_id``, lacks some of its posts. A first
+    page has no token, so each is judged on its own.
+    """
+    inputs = Inputs(spark, input_dir)
+    landed = inputs["fetched_posts"].groupBy("page_id").agg(F.expr("count(DISTINCT id) AS n"))
+    pages = inputs["fetch_pages"].distinct().join(landed, "page_id", "left")
+    answers = pages.selectExpr(
+        "account",
+        "page_token",
+        "IF(page_token IS NULL, page_id, NULL) AS first_page",
+        "page_id AS answer",
+        "coalesce(n, 0) >= result_count AS is_complete",
+    )
+    announcements = pages.selectExpr("account", "next_token AS page_token", "page_id").dropna()
+    return (
+        answers.unionByName(announcements, allowMissingColumns=True)
+        .groupBy("account", "page_token", "first_page")
+        .agg(
+            F.expr("IF(count(answer) = 0, 'lost', 'short') AS reason"),
+            F.expr("coalesce(min(answer), min(page_id)) AS page_id"),
+            F.expr("count_if(is_complete) AS n_complete"),
+        )
+        .where("n_complete = 0")
+        .select("account", "page_token", "reason", "page_id")
+    )

@@ -8,18 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hustings.functions.dates import years_spanned
-from hustings.functions.parsing import whole_second
 from hustings.operators.joins import spread_join, with_membership
-from hustings.plans.collection.archive import ARCHIVED_KEY, catalog, in_archives
+from hustings.plans.collection.archive import catalog
 from hustings.plans.collection.roster import TARGET, in_batches, known_targets
-from hustings.plans.loading.posts import archived_copies, fetched_copies, latest_fetched
+from hustings.plans.loading.posts import fetched_copies, latest_fetched
 from hustings.sources.inputs import Inputs
 
 WINDOW_COLUMNS = ("period", "start_time", "end_time")
 
 
 def resume_from() -> Column:
-    """One second after ``newest`` if that is strictly inside the window, else the window's start."""
+    """One second after ``newest`` if that is strictly inside the window, else its start."""
     return F.expr(
         "IF(newest > start_time AND newest < end_time, newest + INTERVAL 1 SECOND, start_time)"
     ).alias("resume_from")
@@ -33,14 +32,15 @@ def plan_targets(inputs: Inputs, archives: DataFrame, batch: int | None = None)
     roster = inputs["candidats"]
     if batch is not None:
         roster = in_batches(roster).where(F.col("batch") == batch)
-    targets = known_targets(roster, inputs["collection_targets"]).join(archives, list(TARGET), "left")
+    targets = known_targets(roster, inputs["collection_targets"])
+    marked = targets.join(archives, list(TARGET), "left")
     windows = inputs["collection_windows"].select(*WINDOW_COLUMNS)
-    planned = spread_join(targets, windows, ["period"], "left", ["account"])
+    planned = spread_join(marked, windows, ["period"], "left", ["account"])
     return planned.fillna(False, ["has_archive", "has_posts"]).select("*", resume_from())
 
 
 def posts_by_target(plan: DataFrame, fetched: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """The latest copy of each fetched post, with every target of its author whose window holds it."""
+    """Each fetched post's latest copy, with every target of its author whose window holds it."""
     copies = fetched_copies(fetched).withColumn("account", F.col("author_id"))
     posts = latest_fetched(copies, ["account", "posted_at", *columns])
     paired = spread_join(posts, plan, ["account"], "inner", ["tweet_id"])
@@ -75,18 +75,3 @@ def assign_period(spark: SparkSession, input_dir: str) -> DataFrame:
     return with_membership(routed, targets, "is_targeted", ["tweet_id"]).selectExpr(
         "tweet_id", "period", "author_id", "posted_at AS created_at", "is_targeted"
     )
-
-
-def missed_late_posts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Fetched posts that are not stored and never will be, as collection has resumed past them.
-
-    ``seconds_behind`` tells how far a backfill has to reach back from the newest stored post.
-    """
-    inputs = Inputs(spark, input_dir)
-    plan = plan_targets(inputs, catalog(inputs))
-    skipped = posts_by_target(plan, inputs["fetched_posts"]).where("posted_at < resume_from")
-    stored = in_archives(archived_copies(inputs["posts"])).select(*ARCHIVED_KEY).distinct()
-    behind = (F.col("newest") - whole_second("posted_at")).cast("bigint")
-    return skipped.join(stored, list(ARCHIVED_KEY), "left_anti").select(
-        *ARCHIVED_KEY, F.col("posted_at").alias("created_at"), behind.alias("seconds_behind")
-    )

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hustings.functions.parsing import format_instant, whole_second
-from hustings.operators.frames import source_bytes
 from hustings.plans.collection.archive import (
     POST_SUMMARY,
+    all_copies,
     archive_store,
     catalog,
     current_posts,
@@ -37,11 +37,16 @@ def accepted_posts(plan: DataFrame, fetched: DataFrame, columns: Sequence[str] =
     return posts_by_target(plan, fetched, columns).where("posted_at >= resume_from")
 
 
-def as_records(fetched: DataFrame) -> DataFrame:
-    """Fetched posts with ``id`` and ``created_at`` as text, the way the archive keeps them."""
-    return fetched.withColumns(
-        {"id": F.col("id").cast("string"), "created_at": format_instant("created_at")}
+def add_layer(
+    store: ArchiveStore, known: DataFrame, posts: DataFrame, **reports: DataFrame
+) -> None:
+    """Store fetched ``posts`` as archive records, with the catalog ``known`` brought up to date."""
+    grown = posts.select(
+        *TARGET, F.lit(True).alias("has_posts"), whole_second("posted_at").alias("newest")
     )
+    as_text = {"id": F.col("id").cast("string"), "created_at": format_instant("created_at")}
+    records = posts.withColumns(as_text).withColumn("n_copies", F.lit(1))
+    store.add(records, {"catalog": merged_catalog(known, grown), **reports})
 
 
 def run_report(plan: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -70,17 +75,14 @@ def collect(inputs: Inputs, store: ArchiveStore, batch: int | None = None) -> No
     known = written(catalog(inputs, store))
     plan = written(plan_targets(inputs, known, batch))
     accepted = written(accepted_posts(plan, inputs["fetched_posts"], list(POST_RECORD)))
-    grown = accepted.select(
-        *TARGET, F.lit(True).alias("has_posts"), whole_second("posted_at").alias("newest")
-    )
     visited = plan.selectExpr(*TARGET, "true AS has_archive")
-    tables = {
-        "catalog": merged_catalog(known, grown.unionByName(visited, allowMissingColumns=True)),
-        "report": run_report(plan, accepted),
-        "untargeted": untargeted(inputs["candidats"], inputs["collection_targets"]),
-    }
-    records = as_records(accepted).withColumn("n_copies", F.lit(1))
-    store.add(records, source_bytes(inputs["fetched_posts"]), tables)
+    add_layer(
+        store,
+        known.unionByName(visited, allowMissingColumns=True),
+        accepted,
+        report=run_report(plan, accepted),
+        untargeted=untargeted(inputs["candidats"], inputs["collection_targets"]),
+    )
 
 
 def collect_posts(
@@ -99,16 +101,16 @@ def collect_posts(
     ``input_dir`` unless given. Returns the whole archive afterwards; ``origin`` tells whether a
     post was already ``stored``, is ``new`` in this run, or was ``refetched`` and replaced.
     """
-    inputs = Inputs(
-        spark, input_dir, candidats=roster, collection_targets=targets, fetched_posts=pages, posts=archive
-    )
+    lists = {"candidats": roster, "collection_targets": targets}
+    inputs = Inputs(spark, input_dir, **lists, fetched_posts=pages, posts=archive)
     store = archive_store(spark, output_dir or new_folder(spark, "collection"))
     collect(inputs, store, batch)
     origin = F.expr(
         """CASE count_if(age = 0) WHEN 0 THEN 'stored' WHEN count(*) THEN 'new' ELSE 'refetched' END
            AS origin"""
     )
-    posts = current_posts(inputs, store, ["posted_at", "text", "public_metrics"], origin)
+    copies = all_copies(inputs, store)
+    posts = current_posts(copies, ["posted_at", "text", "public_metrics"], origin)
     return posts.selectExpr(*POST_SUMMARY, "origin")
 
 

@@ -1,5 +1,5 @@
--- The first request for each target that has time left to collect.
-SELECT account, period, strftime(resume_from, '%Y-%m-%dT%H:%M:%SZ') AS start_time,
-    strftime(plan.end_time, '%Y-%m-%dT%H:%M:%SZ') AS end_time, 100 AS max_results
+-- The time span to ask for, per target that has time left to collect.
+SELECT account, period, date_trunc('second', resume_from) AS start_time,
+    date_trunc('second', plan.end_time) AS end_time
 FROM {collection_plan} AS plan
 WHERE resume_from <= plan.end_time

@@ -14,10 +14,10 @@ from hustings.plans.modelling.frame import TEST_YEAR, split_by_year
 CATEGORY_COLUMNS = ("sexe", "compte_verifie", "sortant", "dissident", "resultat_election")
 
 
-def column_profile(rows: DataFrame, *by: str) -> DataFrame:
-    """Each column's type and its numbers of filled and missing values, overall or per ``by``."""
-    kinds = {name: kind for name, kind in rows.dtypes if name not in by}
-    counts = rows.groupBy(*by).agg(
+def column_profile(rows: DataFrame) -> DataFrame:
+    """Each column's type and its numbers of filled and missing values."""
+    kinds = dict(rows.dtypes)
+    counts = rows.agg(
         F.count("*").alias("n_rows"),
         F.expr(f"array({', '.join(f'count(`{name}`)' for name in kinds)}) AS filled"),
     )
@@ -26,7 +26,7 @@ def column_profile(rows: DataFrame, *by: str) -> DataFrame:
         for place, (name, kind) in enumerate(kinds.items())
     )
     return counts.selectExpr(
-        *by, f"stack({len(kinds)}, {cells}) AS (column_name, data_type, n_rows, n_filled, n_missing)"
+        f"stack({len(kinds)}, {cells}) AS (column_name, data_type, n_rows, n_filled, n_missing)"
     )
 
 
@@ -49,6 +49,8 @@ def category_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     return count_categories(candidacy_view(spark, input_dir))
 
 
-def missing_value_matrix(spark: SparkSession, input_dir: str, test_year: int = TEST_YEAR) -> DataFrame:
+def missing_value_matrix(
+    spark: SparkSession, input_dir: str, test_year: int = TEST_YEAR
+) -> DataFrame:
     """Every missing cell of the feature table, marked as training or test data."""
     return missing_cells(candidacy_view(spark, input_dir), test_year)

@@ -15,7 +15,9 @@ from hustings.plans.features.windows import CONCERN_WINDOWS, TIME_WINDOWS
 # Above these values a candidacy counts as active or popular.
 LEVELS = {"nb_tweets": 100, "sum_likes": 400, "max_likes": 15, "sum_retweets": 40}
 THRESHOLDS = {
-    f"{measure}_{window.name}": level for measure, level in LEVELS.items() for window in TIME_WINDOWS
+    f"{measure}_{window.name}": level
+    for measure, level in LEVELS.items()
+    for window in TIME_WINDOWS
 } | {f"nb_tweets_{window.name}": LEVELS["nb_tweets"] for window in CONCERN_WINDOWS}
 
 
@@ -33,7 +35,7 @@ def count_above(rows: DataFrame, thresholds: Mapping[str, int] = THRESHOLDS) ->
 def survival_curves(rows: DataFrame, columns: Sequence[str] = tuple(THRESHOLDS)) -> DataFrame:
     """Per column and non-zero value ``x``, how many rows equal it and how many exceed it."""
     cells = long_form(rows, columns, "bigint({})").where("value != 0")
-    steps = cells.groupBy("column_name", F.col("value").alias("x")).agg(F.count("*").alias("n_equal"))
+    steps = cells.groupBy("column_name", "value").count().toDF("column_name", "x", "n_equal")
     return with_total_before(steps, ["column_name"], F.desc("x"), "n_equal", "n_above")
 
 

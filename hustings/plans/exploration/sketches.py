@@ -65,7 +65,7 @@ def approx_feature_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def approx_daily_distincts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Records per day in the raw archive, with estimates of its distinct posts, authors and tags."""
+    """Records per day in the raw archive, with estimated distinct posts, authors and tags."""
 
     def distinct(name: str) -> Column:
         # The sketch ignores empty texts, so it is given their hashes.

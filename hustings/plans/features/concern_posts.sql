@@ -6,7 +6,8 @@ WITH keywords AS (
 ),
 patterns AS (
     SELECT *, array_to_string(
-        [if(token = '\', '\\', token) FOR token IN regexp_extract_all(keyword, '(?s)\\[%_\\]|.')], ''
+        [if(token = '\', '\\', token) FOR token IN regexp_extract_all(keyword, '(?s)\\[%_\\]|.')],
+        ''
     ) AS pattern
     FROM keywords
     WHERE keyword <> ''

@@ -15,7 +15,7 @@ CONCERN_FLAGS = {number: f"concern_{number}" for number in KEYWORD_COLUMNS}
 
 
 def with_concern_flags(posts: DataFrame, elections: DataFrame, spread_by: list[str]) -> DataFrame:
-    """Add ``concern_1`` to ``concern_3``: whether ``content`` holds that keyword of the post's year.
+    """Add ``concern_1`` to ``concern_3``: whether ``content`` holds that keyword of its year.
 
     Flags are set as the posts are read, so that no later shuffle has to carry their text.
     """

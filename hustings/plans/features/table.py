@@ -130,4 +130,5 @@ def window_features_long(
     lists = typed_lists(inputs)
     elections = lists["contexte_elections"]
     facts = archived_facts(inputs["posts"], elections)
-    return long_statistics(campaigns(joined_candidacies(lists)), facts, elections, windows, counters)
+    runs = campaigns(joined_candidacies(lists))
+    return long_statistics(runs, facts, elections, windows, counters)

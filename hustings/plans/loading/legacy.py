@@ -7,15 +7,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hustings.functions.parsing import parse_id
+from hustings.functions.parsing import parse_id, parse_ids
 from hustings.functions.text import hashtags, strip_punctuation
 from hustings.operators.frames import concurrently
-from hustings.plans.loading.posts import POST_COLUMNS, archived_copies, first_archived, post_store
+from hustings.plans.loading.posts import POST_COLUMNS, archived_copies, first_archived
 from hustings.plans.tags.dictionary import add_tags, tag_store
 from hustings.sources.inputs import Inputs
 from hustings.sources.post_files import broken_files, parse_records, split_bodies
 from hustings.sources.schemas import SCORED_RECORD
-from hustings.sources.tables import write_reports
+from hustings.sources.tables import KeyedTable, write_reports
 from hustings.sources.workspace import new_folder, written
 
 SCORED_POST_COLUMNS = (*POST_COLUMNS[:-1], "label", "polarity", "content")
@@ -35,7 +35,7 @@ def audit_post_files(spark: SparkSession, input_dir: str) -> DataFrame:
     files = split_bodies(Inputs(spark, input_dir)["legacy_files"])
     records = F.transform("elements", lambda text: F.from_json(text, "id string, polarity double"))
     size = F.array_size("records")
-    post_ids = F.array_compact(F.transform("records.id", lambda text: parse_id(text)))
+    post_ids = F.array_compact(parse_ids("records.id"))
     return files.select("file_name", records.alias("records")).select(
         "file_name",
         F.when(size > 0, "ok").when(size == 0, "empty").otherwise("broken").alias("status"),
@@ -56,7 +56,7 @@ def load_legacy_posts(
     output_dir = output_dir or new_folder(spark, "legacy")
     files = split_bodies(Inputs(spark, input_dir)["legacy_files"])
     records = written(parse_records(files, SCORED_RECORD))
-    posts = post_store(spark, output_dir)
+    posts = KeyedTable(spark, f"{output_dir}/scored_tweets", ["tweet_id"])
     tags = records.select(F.explode(hashtags("entities")).alias("tag"))
     set_aside = {
         "files": broken_files(files),

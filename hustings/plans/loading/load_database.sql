@@ -11,7 +11,8 @@ sizes(input, table_name, n_rows) AS (
 uses AS (
     SELECT DISTINCT tweet_id, unnest(tags) AS tag
     FROM {first_copies}
-    WHERE file_name || '#' || file_pos NOT IN (SELECT row_ref FROM refused WHERE table_name = 'posts')
+    WHERE file_name || '#' || file_pos
+        NOT IN (SELECT row_ref FROM refused WHERE table_name = 'posts')
 )
 SELECT sizes.table_name, n_rows - count(row_ref) AS rows_loaded, count(row_ref) AS rows_rejected
 FROM sizes LEFT JOIN refused ON refused.table_name = sizes.input

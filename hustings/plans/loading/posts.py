@@ -42,14 +42,16 @@ FETCH_ORDER = ("fetched_at", "page_id")
 
 
 def _with_post_columns(records: DataFrame, tweet_id: Column, posted_at: Column) -> DataFrame:
-    counters = {name: F.col(f"public_metrics.{name.removesuffix('s')}") for name in COUNTERS.values()}
     return records.withColumns(
         {
             "tweet_id": tweet_id,
             "posted_at": posted_at,
             "publication_date": posted_at.cast("date"),
             "content": F.col("text"),
-            **counters,
+            "like_counts": F.col("public_metrics.like_count"),
+            "reply_counts": F.col("public_metrics.reply_count"),
+            "retweet_counts": F.col("public_metrics.retweet_count"),
+            "quote_counts": F.col("public_metrics.quote_count"),
         }
     )
 

@@ -109,7 +109,9 @@ def _refuse_orphans(rows: DataFrame, known: DataFrame, identity: tuple[str, ...]
     return _refuse(marked, F.col(key).isNotNull() & ~F.col("is_known"), "orphan").drop("is_known")
 
 
-def quarantine_rows(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def quarantine_rows(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """A dry run of the load: store the rows it would refuse, and list them with the reason."""
     store = TableSet(spark, f"{output_dir or new_folder(spark, 'quarantine')}/rejected")
     verdicts = judge(Inputs(spark, input_dir))

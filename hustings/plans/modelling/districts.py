@@ -1,31 +1,61 @@
-"""The forecast that all the rest leads up to: one winner for each district."""
+"""The forecast that all the rest leads up to: a winner for each district, seats for each party."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hustings.operators.copies import keep_first
+from hustings.operators.joins import spread_join
 from hustings.plans.features.table import build_features
-from hustings.plans.modelling.frame import TEST_YEAR, prepare, training_rows
-from hustings.plans.modelling.models import Learner
-from hustings.plans.modelling.settings import DEFAULT_FOREST
+from hustings.plans.modelling.frame import TEST_YEAR
+from hustings.plans.modelling.models import forecast
 from hustings.sources.workspace import checkpointed
 
 DISTRICT = "code_circonscription"
 
 
-def favourites(scored: DataFrame) -> DataFrame:
-    """Each district's candidacy with the greatest ``probability``; on a tie, the first listed."""
-    columns = ["candidacy_id", "probability", "label"]
-    leaders = keep_first(
+def favourites(scored: DataFrame, *also: Column) -> DataFrame:
+    """Each district's candidacy with the greatest ``probability``; on a tie, the first listed.
+
+    It comes with the district's ``n_candidacies`` and the aggregates ``also``.
+    """
+    return keep_first(
         scored.withColumn("place", -F.col("probability")),
         [DISTRICT],
         ["place", "candidacy_id"],
-        columns,
+        ["candidacy_id", "probability", "label"],
         F.count("*").alias("n_candidacies"),
+        *also,
+    )
+
+
+def party_seats(scored: DataFrame) -> DataFrame:
+    """Per party, the districts it is favoured in, the seats to expect, and those it did win.
+
+    Each district's one seat is shared out in proportion to its rivals' ``probability``, or evenly
+    if none has any. Shares are added as decimals, so that sums are the same in any order.
+    """
+    races = favourites(scored, F.expr("sum(CAST(probability AS decimal(16, 15))) AS total"))
+    races = races.selectExpr(DISTRICT, "candidacy_id AS favourite", "n_candidacies AS n", "total")
+    share = "coalesce(try_divide(probability, total), 1 / n)"
+    return (
+        spread_join(scored, races, [DISTRICT], "inner", ["candidacy_id"])
+        .groupBy("nom_derniere_election")
+        .agg(
+            F.expr("count(*) AS n_candidacies"),
+            F.expr("count_if(candidacy_id = favourite) AS n_favourites"),
+            F.expr(f"double(sum(CAST({share} AS decimal(28, 15)))) AS expected_seats"),
+            F.expr("count_if(label = 1) AS n_won"),
+        )
+    )
+
+
+def _scored_rivals(spark: SparkSession, input_dir: str, test_year: int) -> DataFrame:
+    scored = forecast(build_features(spark, input_dir, DISTRICT), test_year, DISTRICT)
+    return scored.dropna(subset=DISTRICT).select(
+        DISTRICT, "candidacy_id", "nom_derniere_election", "probability", "label"
     )
-    return leaders.select(DISTRICT, "n_candidacies", *columns)
 
 
 def predict_district_winners(
@@ -35,7 +65,15 @@ def predict_district_winners(
 
     A district has exactly one winner, even where nobody's own chance exceeds a half.
     """
-    features = build_features(spark, input_dir, DISTRICT)
-    frame = checkpointed(prepare(features, DISTRICT, test_year=test_year))
-    model = Learner(training_rows(frame)).fit(DEFAULT_FOREST)
-    return favourites(model.predict(frame.where("split = 'test'").dropna(subset=DISTRICT)))
+    leaders = favourites(_scored_rivals(spark, input_dir, test_year))
+    return leaders.select(DISTRICT, "n_candidacies", "candidacy_id", "probability", "label")
+
+
+def party_seat_forecast(
+    spark: SparkSession, input_dir: str, test_year: int = TEST_YEAR
+) -> DataFrame:
+    """The make-up of the next parliament: each party's expected seats next to those it won.
+
+    Counting favourites alone gives nothing to a party that comes a close second everywhere.
+    """
+    return party_seats(checkpointed(_scored_rivals(spark, input_dir, test_year)))

@@ -44,7 +44,9 @@ def model_metrics(spark: SparkSession, input_dir: str, test_year: int = TEST_YEA
     return classification_metrics(predictions, groups)
 
 
-def feature_importances(spark: SparkSession, input_dir: str, test_year: int = TEST_YEAR) -> DataFrame:
+def feature_importances(
+    spark: SparkSession, input_dir: str, test_year: int = TEST_YEAR
+) -> DataFrame:
     """How much a decision tree and a random forest each rely on every feature."""
     frame = checkpointed(training_rows(model_frame(spark, input_dir, test_year)))
     return union_all(
@@ -69,7 +71,8 @@ def backtest_post_features(spark: SparkSession, input_dir: str) -> DataFrame:
 
     If ``all`` does no better than ``no_posts``, posts add nothing to personal and party data.
     """
-    frame = checkpointed(prepare(feature_table(spark, input_dir), "annee_election").dropna(subset="label"))
+    frame = prepare(feature_table(spark, input_dir), "annee_election")
+    frame = checkpointed(frame.dropna(subset="label"))
     sizes = dict(frame.groupBy("annee_election").count().collect())
     trials = [
         (year, feature_set, sum(size for earlier, size in sizes.items() if earlier < year))

@@ -7,5 +7,6 @@ SELECT
     avg(value) FILTER (split = 'test' AND label IS NOT NULL) AS mean_test,
     nullif(corr(value, label) FILTER (split = 'train'), 'NaN') AS label_correlation
 FROM {numeric_inputs}
-WHERE column_name NOT IN ('compte_twitter', 'sortant', 'dissident', 'parti_vainqueur_presidentielles')
+WHERE column_name
+    NOT IN ('compte_twitter', 'sortant', 'dissident', 'parti_vainqueur_presidentielles')
 GROUP BY column_name

@@ -12,6 +12,7 @@ features AS (
     UNION
     SELECT 2, column_name, column_name, NULL FROM {numeric_inputs}
 )
-SELECT row_number() OVER (ORDER BY part, source_column, category NULLS LAST)::INTEGER - 1 AS position,
+SELECT
+    row_number() OVER (ORDER BY part, source_column, category NULLS LAST)::INTEGER - 1 AS position,
     feature_name, source_column, category
 FROM features

@@ -63,7 +63,7 @@ def prepare(
 
 
 def with_folds(training: DataFrame) -> DataFrame:
-    """Add ``fold``. Shuffled by a hash of their id, the rows of each label are dealt out in turn."""
+    """Add ``fold``. The rows of each label are shuffled by a hash of their id and dealt out."""
     order = ["label", F.xxhash64("candidacy_id"), "candidacy_id"]
     dealt = with_position(training, order, "position")
     return dealt.withColumn("fold", (F.col("position") % N_FOLDS).cast("int")).drop("position")

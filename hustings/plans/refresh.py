@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hustings.operators.copies import keep_first
 from hustings.plans.collection.archive import archive_store
@@ -12,15 +11,24 @@ from hustings.plans.features.table import export_features, exported_features, fe
 from hustings.plans.loading.database import database, load
 from hustings.plans.loading.lists import LISTS
 from hustings.plans.loading.posts import ARCHIVE_ORDER, archived_copies
-from hustings.plans.modelling.frame import TEST_YEAR, prepare, training_rows
-from hustings.plans.modelling.models import Learner
-from hustings.plans.modelling.settings import DEFAULT_FOREST
+from hustings.plans.modelling.frame import TEST_YEAR
+from hustings.plans.modelling.models import forecast
 from hustings.sources.archive import ArchiveStore
 from hustings.sources.commits import Commits
 from hustings.sources.inputs import Inputs
 from hustings.sources.schemas import INPUTS
 from hustings.sources.tables import KeyedTable
-from hustings.sources.workspace import checkpointed, new_folder, written
+from hustings.sources.workspace import new_folder, written
+
+PREDICTION_COLUMNS = (
+    "candidacy_id",
+    "id_candidat",
+    "nb_tweets_elec_period",
+    "sum_likes_reserve_period",
+    "label",
+    "probability",
+    "prediction",
+)
 
 
 def posts_to_load(records: DataFrame, archive: ArchiveStore) -> DataFrame:
@@ -37,21 +45,6 @@ def posts_to_load(records: DataFrame, archive: ArchiveStore) -> DataFrame:
     return keep_first(copies, ["tweet_id"], order, list(INPUTS["posts"])).drop("tweet_id")
 
 
-def forecast(features: DataFrame, test_year: int) -> DataFrame:
-    """The test year's candidacies, scored by a forest fitted on the other years."""
-    frame = checkpointed(prepare(features, "id_candidat", test_year=test_year))
-    model = Learner(training_rows(frame)).fit(DEFAULT_FOREST)
-    return model.predict(frame.where(F.col("split") == "test")).select(
-        "candidacy_id",
-        "id_candidat",
-        "nb_tweets_elec_period",
-        "sum_likes_reserve_period",
-        "label",
-        "probability",
-        "prediction",
-    )
-
-
 def refresh_end_to_end(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, test_year: int = TEST_YEAR
 ) -> DataFrame:
@@ -70,11 +63,15 @@ def refresh_end_to_end(
         raw = {name: inputs[name] for name in LISTS} | {"posts": posts}
         load(raw, tables, broken_files=inputs.broken_post_files())
 
+    def predict() -> None:
+        scored = forecast(exported_features(spark, output_dir), test_year, "id_candidat")
+        predictions.replace(scored.select(*PREDICTION_COLUMNS))
+
     stages = {
         "collect": lambda: collect(inputs, archive),
         "load": reload,
         "extract": lambda: export_features(features_of_database(tables.read()), output_dir),
-        "predict": lambda: predictions.replace(forecast(exported_features(spark, output_dir), test_year)),
+        "predict": predict,
     }
     progress = Commits(spark, f"{output_dir}/refresh")
     pending = (progress.latest()["pending"] if progress.exist() else None) or list(stages)

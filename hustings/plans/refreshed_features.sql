@@ -1,7 +1,9 @@
 -- The test year's features after collecting and loading: all of a refresh that is not a forecast.
 WITH collected AS (
     SELECT
-        * REPLACE (id::VARCHAR AS id, strftime(created_at, '%Y-%m-%d %H:%M:%S+00:00') AS created_at),
+        * REPLACE (
+            id::VARCHAR AS id, strftime(created_at, '%Y-%m-%d %H:%M:%S+00:00') AS created_at
+        ),
         'collected' AS file_name,
         tweet_id AS file_pos
     FROM {latest_copies}

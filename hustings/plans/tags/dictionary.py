@@ -39,7 +39,8 @@ def add_tags(store: KeyedTable, uses: DataFrame) -> None:
 
 def bridge_rows(uses: DataFrame, dictionary: DataFrame) -> DataFrame:
     """``tweet_id`` and ``tag_id`` for each use of a tag."""
-    return spread_join(uses, dictionary, ["tag"], "inner", ["tweet_id"]).select("tweet_id", "tag_id")
+    numbered = spread_join(uses, dictionary, ["tag"], "inner", ["tweet_id"])
+    return numbered.select("tweet_id", "tag_id")
 
 
 def spelled_out(bridge: DataFrame, dictionary: DataFrame) -> DataFrame:

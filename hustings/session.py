@@ -17,6 +17,9 @@ SETTINGS = {
 }
 
 
-def build_session(name: str = "hustings", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "hustings", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start a session. Master, memory and the shared folder are left to the cluster."""
-    return SparkSession.builder.appName(name).config(map=SETTINGS | dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(name)
+    return builder.config(map=SETTINGS | dict(settings or {})).getOrCreate()

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hustings.operators.frames import concurrently, union_all
+from hustings.operators.frames import concurrently, small_table, source_bytes, union_all
 from hustings.sources.commits import Commits
 from hustings.sources.schemas import POST_RECORD, ddl
 
@@ -23,6 +23,7 @@ ARCHIVED_POST = {
     "posted_at": "timestamp_ntz",
     "n_copies": "bigint",
 }
+# A layer gets one bucket for this many bytes of the compressed input it is made from.
 BYTES_PER_BUCKET = 1 << 30
 
 
@@ -34,7 +35,7 @@ class ArchiveStore:
     """Posts by account and period, in layers: every run adds one and leaves the others alone.
 
     A layer is partitioned by period and by a hash bucket of the account, with more buckets the
-    larger it is. Reading one archive therefore opens about a gigabyte at most besides its own
+    larger it is. Reading one archive therefore opens a bounded amount besides its own
     posts, yet there is no folder per account, and a busy account is written by several tasks.
     """
 
@@ -45,13 +46,13 @@ class ArchiveStore:
     def exists(self) -> bool:
         return self._commits.exist()
 
-    def add(self, posts: DataFrame, size: int, tables: Mapping[str, DataFrame]) -> None:
-        """Publish ``posts``, of about ``size`` bytes, as the newest layer, with side ``tables``."""
-        self._publish(self._layers(), posts, size, tables)
+    def add(self, posts: DataFrame, tables: Mapping[str, DataFrame]) -> None:
+        """Publish ``posts`` as the newest layer, with side ``tables``."""
+        self._publish(self._layers(), posts, tables)
 
-    def replace(self, posts: DataFrame, size: int, tables: Mapping[str, DataFrame]) -> None:
+    def replace(self, posts: DataFrame, tables: Mapping[str, DataFrame]) -> None:
         """Like :meth:`add`, but the new layer is the only one from now on."""
-        self._publish([], posts, size, tables)
+        self._publish([], posts, tables)
 
     def table(self, name: str) -> DataFrame:
         """A side table of the newest layer."""
@@ -60,7 +61,7 @@ class ArchiveStore:
     def copies(self, account: int | None = None, period: str | None = None) -> DataFrame:
         """The posts of all layers, or of one account or period, with the layer's ``age`` from 0."""
         schema = ddl(ARCHIVED_POST | {"posted_at": "string", "bucket": "bigint"})
-        layers = [self._spark.createDataFrame([], ddl(ARCHIVED_POST | {"age": "int"})).limit(0)]
+        layers = [small_table(self._spark, [], ddl(ARCHIVED_POST | {"age": "int"}))]
         for age, layer in enumerate(self._layers()):
             rows = self._spark.read.json(self._commits.path(layer["part"], "posts"), schema)
             if account is not None:
@@ -80,9 +81,9 @@ class ArchiveStore:
         return self._commits.latest()["layers"] if self.exists() else []
 
     def _publish(
-        self, kept: list[dict[str, Any]], posts: DataFrame, size: int, tables: Mapping[str, DataFrame]
+        self, kept: list[dict[str, Any]], posts: DataFrame, tables: Mapping[str, DataFrame]
     ) -> None:
-        part, buckets = self._commits.new_part(), size // BYTES_PER_BUCKET + 1
+        part, buckets = self._commits.new_part(), source_bytes(posts) // BYTES_PER_BUCKET + 1
         lines = posts.select(*ARCHIVED_POST).withColumns(
             {
                 "posted_at": F.col("posted_at").cast("string"),

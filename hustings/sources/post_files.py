@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -23,7 +23,9 @@ def _directly_in(folder: Location, files: DataFrame, uri: str, *further: str) ->
 
 
 def _bodies(reader: DataFrameReader | DataStreamReader, folder: Location) -> DataFrame:
-    files = reader.text(folder.path, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
+    files = reader.text(
+        folder.path, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True
+    )
     return _directly_in(folder, files, "_metadata.file_path", "value").toDF("file_name", "body")
 
 

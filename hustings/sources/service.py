@@ -6,8 +6,9 @@ import json
 import sys
 import time
 import urllib.request
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from pathlib import Path
 from urllib.error import HTTPError
 from urllib.parse import urlencode
@@ -21,6 +22,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # {"data": [post, ...], "meta": {"result_count": ..., "next_token": ...}}
 Service = Callable[[int, Mapping[str, str]], str]
 
+PAGE_SIZE = 100
+
 _TOO_MANY_REQUESTS = 429
 _LONGEST_PAUSE = 900
 
@@ -39,14 +42,16 @@ class HttpService:
     timeout: float = 60
 
     def __call__(self, account: int, parameters: Mapping[str, str]) -> str:
-        request = urllib.request.Request(f"{self.url.format(account=account)}?{urlencode(parameters)}")
+        url = self.url.format(account=account)
+        request = urllib.request.Request(f"{url}?{urlencode(parameters)}")
         token = Path(self.token_file).read_text().strip()
         request.add_unredirected_header("Authorization", f"Bearer {token}")
         for attempt in range(1, self.attempts):
             try:
                 return self._get(request)
             except OSError as fault:
-                if isinstance(fault, HTTPError) and _TOO_MANY_REQUESTS != fault.code < 500:
+                refused = isinstance(fault, HTTPError) and fault.code < 500
+                if refused and fault.code != _TOO_MANY_REQUESTS:
                     raise
                 time.sleep(min(2**attempt, _LONGEST_PAUSE))
         return self._get(request)
@@ -57,12 +62,21 @@ class HttpService:
 
 
 def pages(
-    service: Service, account: int, parameters: Mapping[str, str]
+    service: Service, account: int, start: datetime, end: datetime, fields: Sequence[str]
 ) -> Iterator[tuple[str | None, str]]:
-    """Each page of a request with the token it was asked by, until no new token follows."""
+    """The account's posts from ``start`` through ``end`` (UTC), until no new token follows.
+
+    Yields each page with the token it was asked by.
+    """
+    parameters = {
+        "start_time": f"{start.isoformat()}Z",
+        "end_time": f"{end.isoformat()}Z",
+        "max_results": str(PAGE_SIZE),
+        "tweet.fields": ",".join(fields),
+    }
     token, asked = None, set()
     while token not in asked:
         asked.add(token)
-        body = service(account, {**parameters, "pagination_token": token} if token else parameters)
+        body = service(account, parameters | ({"pagination_token": token} if token else {}))
         yield token, body
         token = json.loads(body).get("meta", {}).get("next_token") or None

@@ -61,7 +61,8 @@ class KeyedTable:
 
     def _publish(self, kept_parts: list[str], rows: DataFrame) -> None:
         if kept_parts:
-            rows = rows.to(StructType.fromJson(self._commits.latest()["schema"]))
+            stored = StructType.fromJson(self._commits.latest()["schema"])
+            rows = rows.select(stored.names).to(stored)
         part = self._commits.new_part()
         rows.write.parquet(self._commits.path(part))
         schema = rows.schema.toNullable().jsonValue()

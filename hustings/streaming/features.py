@@ -68,7 +68,8 @@ def stream_rescore_candidates(
     else:
         candidacies = joined_candidacies(typed_lists(inputs))
         features = spread_join(candidacies, aggregates.read(), CAMPAIGN, "inner", ["candidacy_id"])
-        model = _first_forecast(prepare(features, *CAMPAIGN, test_year=test_year), models, forecasts)
+        frame = prepare(features, *CAMPAIGN, test_year=test_year)
+        model = _first_forecast(frame, models, forecasts)
 
     def store(batch: DataFrame) -> None:
         update = aggregates.update_for_fetch(batch)

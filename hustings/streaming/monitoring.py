@@ -64,7 +64,8 @@ def stream_high_water_marks(
     that have landed in the target's window.
     """
     inputs = Inputs(spark, input_dir)
-    marks = KeyedTable(spark, f"{output_dir or new_folder(spark, 'marks')}/high_water_marks", TARGET)
+    output_dir = output_dir or new_folder(spark, "marks")
+    marks = KeyedTable(spark, f"{output_dir}/high_water_marks", TARGET)
     window = ["start_time", "end_time"]
     if not marks.exists():
         plan = plan_targets(inputs, catalog(inputs))

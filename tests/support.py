@@ -80,7 +80,9 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def evaluate(spark: SparkSession, function: Callable[[str], Column], values: list, kind: str) -> list:
+def evaluate(
+    spark: SparkSession, function: Callable[[str], Column], values: list, kind: str
+) -> list:
     """``function`` applied to each of ``values``, which have the SQL type ``kind``."""
     rows = small_table(spark, enumerate(values), f"place int, value {kind}")
     return [value for _, value in rows_of(rows.select("place", function("value")))]
@@ -100,12 +102,16 @@ def stopped_at(owner: object, name: str, call: int = 1) -> Iterator[None]:
             raise Stop("stopped by the test")
         return original(*args, **kwargs)
 
-    with mock.patch.object(owner, name, failing), pytest.raises(Exception, match="stopped by the test"):
+    with mock.patch.object(owner, name, failing), pytest.raises(
+        Exception, match="stopped by the test"
+    ):
         yield
 
 
 def plain_pagerank(nodes: Sequence[int], links: list[tuple], iterations: int) -> dict[int, float]:
-    outgoing = {node: sum(weight for source, _, weight in links if source == node) for node in nodes}
+    outgoing = {
+        node: sum(weight for source, _, weight in links if source == node) for node in nodes
+    }
     scores = dict.fromkeys(nodes, 1 / len(nodes))
     for _ in range(iterations):
         spread = sum(scores[node] for node in nodes if not outgoing[node]) / len(nodes)

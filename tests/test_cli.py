@@ -30,7 +30,8 @@ def test_from_raw_files_to_a_trained_tree(spark, tmp_path, capsys):
     main(["load_database", raw, "--output-dir", out])
     assert "tweets_tags" in capsys.readouterr().out
     main(["extract_feature_table", out, "--output-dir", out])
-    main(["train_decision_tree", out, "--output-dir", out, "--seed", "4", "--grid", '{"max_depth": [4]}'])
+    search = ["--seed", "4", "--grid", '{"max_depth": [4]}']
+    main(["train_decision_tree", out, "--output-dir", out, *search])
     searched = spark.read.parquet(f"{out}/reports/grid_scores")
     assert rows_of(searched.groupBy("max_depth").count()) == [(4, 120)]
 

@@ -9,14 +9,17 @@ from unittest import mock
 
 import pytest
 
+from hustings.plans.collection import fetching
 from hustings.plans.collection.archive import archive_store, compact_archive, read_archive
 from hustings.plans.collection.fetching import fetch_timelines
 from hustings.plans.collection.pages import follow_page_chains
+from hustings.plans.collection.repairs import backfill_late_posts
 from hustings.plans.collection.runs import collect_posts
 from hustings.sources import archive
 from hustings.sources.commits import Commits
 from hustings.sources.inputs import Inputs
 from hustings.sources.schemas import POST_RECORD
+from hustings.sources.service import Service
 from tests.made_up import land, listed, post, write_inputs, write_raw_files
 from tests.support import assert_matches_sql, assert_same, rows_of, sample_dir, stopped_at
 
@@ -44,7 +47,9 @@ def folder(spark, tmp_path) -> Path:
 
 
 def _collect(spark, folder: Path, **options) -> list[tuple]:
-    return rows_of(collect_posts(spark, str(folder), str(folder), **options).select("tweet_id", "origin"))
+    return rows_of(
+        collect_posts(spark, str(folder), str(folder), **options).select("tweet_id", "origin")
+    )
 
 
 def test_runs_resume_where_the_last_finished_one_ended(spark, folder):
@@ -59,7 +64,8 @@ def test_runs_resume_where_the_last_finished_one_ended(spark, folder):
         (2, "1999", True, None, None),
         (2, "2022", True, None, None),
     ]
-    assert rows_of(store.table("report").where("level = 'total'")) == [("total", None, None, 3, 2, 2, 1, 2)]
+    total = store.table("report").where("level = 'total'")
+    assert rows_of(total) == [("total", None, None, 3, 2, 2, 1, 2)]
     assert rows_of(store.table("untargeted").select("id_twitter")) == [(3,)]
 
     written = {path: path.read_bytes() for path in (folder / "archive").rglob("part-*.json")}
@@ -77,6 +83,16 @@ def test_runs_resume_where_the_last_finished_one_ended(spark, folder):
         ]
 
 
+def test_a_backfill_adds_once_what_the_runs_have_passed(spark, folder):
+    land(folder, "fetched_posts", [_fetched(9, 5), _fetched(10, 10), _fetched(12, 30)])
+    _collect(spark, folder)
+    land(folder, "fetched_posts", [_fetched(11, 20, page=2), _fetched(13, 40, page=2)])
+    for added in ([(9,), (11,)], []):
+        backfilled = backfill_late_posts(spark, str(folder), str(folder))
+        assert rows_of(backfilled.select("tweet_id")) == added
+    assert _collect(spark, folder) == [*((n, "stored") for n in (9, 10, 11, 12)), (13, "new")]
+
+
 def test_a_run_can_be_limited_to_a_batch_and_take_inputs_from_elsewhere(spark, folder):
     land(folder / "elsewhere", "fetched_posts", [_fetched(11, 11)])
     pages = str(folder / "elsewhere/fetched_posts.parquet")
@@ -91,27 +107,46 @@ def test_one_compacted_archive_reads_back_with_all_its_nesting(spark, tmp_path):
     records = Inputs(spark, sample)["posts"]
     sizes = rows_of(records.groupBy("file_name").count().select("count", "file_name"))
     name = sizes[len(sizes) // 2][1]
-    store, account, period = archive_store(spark, str(tmp_path)), int(name.split("__")[0]), name[-9:-5]
+    store = archive_store(spark, str(tmp_path))
+    account, period = int(name.split("__")[0]), name[-9:-5]
     original = records.where(records.file_name == name).select(*POST_RECORD)
     assert_same(read_archive(store, account, period), original)
-    assert read_archive(store, account, "1900").count() == read_archive(store, 5, period).count() == 0
+    assert read_archive(store, account, "1900").isEmpty()
+    assert read_archive(store, 5, period).isEmpty()
     assert len(list(tmp_path.glob(f"archive/*/posts/period={period}/bucket=*"))) > 1
 
 
-def test_fetched_pages_land_chained_and_are_not_asked_for_again(spark, folder):
+def _service(seconds: list[int]) -> Service:
+    """Account 1 made its post number ``n`` at ``seconds[n]`` into the window."""
+    times = [(START + timedelta(seconds=second)).isoformat() for second in seconds]
+
     def service(account: int, asked: dict) -> str:
-        """Account 1 has made a post every second for 260 seconds."""
-        times = {n: f"2022-04-11T00:{n // 60:02}:{n % 60:02}" for n in range(260 if account == 1 else 0)}
         posts = [
             {"id": str(n), "author_id": "1", "created_at": f"{time}.000Z"}
-            for n, time in times.items()
+            for n, time in enumerate(times if account == 1 else [])
             if asked["start_time"] <= f"{time}Z" <= asked["end_time"]
         ]
         first = int(asked.get("pagination_token", 0))
-        page, end = posts[first:][: asked["max_results"]], first + asked["max_results"]
+        end = first + int(asked["max_results"])
+        page = posts[first:end]
         meta = {"result_count": len(page)} | ({"next_token": str(end)} if end < len(posts) else {})
         return json.dumps({"data": page, "meta": meta} if page else {"meta": meta})
 
+    return service
+
+
+def test_a_busy_timeline_is_fetched_in_shorter_spans_without_gap_or_overlap(spark, folder):
+    seconds = [*range(11, 700), *[5000] * 350, *range(6000, 60 * 86_400, 9973), 60 * 86_400]
+    with mock.patch.object(fetching, "MAX_PAGES", 2):
+        headers = fetch_timelines(spark, str(folder), str(folder), _service(seconds))
+    landed = Inputs(spark, str(folder))["fetched_posts"]
+    assert rows_of(landed.select("id")) == list(zip(range(len(seconds))))
+    assert rows_of(headers.where("page_token > '100'").select("page_token")) == [("200",), ("300",)]
+
+
+def test_fetched_pages_land_chained_and_are_not_asked_for_again(spark, folder):
+    service = _service(list(range(260)))
+
     def fetch() -> list[tuple]:
         headers = fetch_timelines(spark, str(folder), str(folder), service)
         return rows_of(headers.select("page_id", "account", "result_count"))

@@ -6,7 +6,6 @@ import string
 from datetime import date, datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from hustings.functions import parsing
 from hustings.functions.dates import age_on, days_elapsed
@@ -57,7 +56,9 @@ def test_an_instant_is_written_to_the_second_even_in_the_hour_that_summer_time_s
 
 def test_archive_names_are_read_from_both_ends(spark):
     names = ["12__a__b__2012__c d__2017.json", "012____0217.json"]
-    strays = ["12___2017.json", "12__a__2017.JSON", "12__a__2017 (1).json", f"{2**63}__a__2017.json"]
+    strays = [
+        "12___2017.json", "12__a__2017.JSON", "12__a__2017 (1).json", f"{2**63}__a__2017.json"
+    ]
     accounts = evaluate(spark, parsing.archive_account, names + strays, "string")
     assert accounts == [12, 12, None, None, None, None]
     assert evaluate(spark, parsing.archive_period, names, "string") == ["2017", "0217"]
@@ -89,7 +90,9 @@ def _matches(spark, cases: list[tuple]) -> list[tuple]:
 def test_keywords_match_like_a_backtracking_search(spark):
     def search(text: str, keyword: str) -> bool:
         tokens = re.findall(r"\\[%_\\]|.", keyword.upper(), re.DOTALL)
-        pattern = "".join({"%": ".*", "_": "."}.get(token, re.escape(token[-1])) for token in tokens)
+        pattern = "".join(
+            {"%": ".*", "_": "."}.get(token, re.escape(token[-1])) for token in tokens
+        )
         return bool(keyword and re.search(pattern, text.upper(), re.DOTALL))
 
     chance = random.Random(1)
@@ -98,7 +101,9 @@ def test_keywords_match_like_a_backtracking_search(spark):
         return "".join(chance.choices("aAésß%%__\\\n.(😀", k=chance.randrange(longest)))
 
     results = _matches(spark, [(word(12), word(5)) for _ in range(4000)])
-    assert [found for *_, found in results] == [search(text, keyword) for text, keyword, _ in results]
+    assert [found for *_, found in results] == [
+        search(text, keyword) for text, keyword, _ in results
+    ]
     assert 500 < sum(found for *_, found in results) < 3500
 
 

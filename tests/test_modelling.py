@@ -10,14 +10,12 @@ from pyspark.sql import functions as F
 
 from hustings.operators.frames import small_table
 from hustings.plans.features.table import extract_feature_table
-from hustings.plans.modelling import evaluation, training
-from hustings.plans.modelling.districts import favourites, predict_district_winners
+from hustings.plans.modelling import districts, evaluation, training
 from hustings.plans.modelling.encoding import encode_features, fit_categories
 from hustings.plans.modelling.frame import model_frame, stratified_folds, training_rows, with_folds
-from hustings.plans.modelling.models import Model
 from hustings.plans.modelling.settings import FOREST_GRID, narrowed
-from hustings.sources.tables import TableSet
-from tests.support import assert_matches_sql, assert_same, rows_of, sample_dir, settings
+from hustings.statements import statement
+from tests.support import assert_matches_sql, assert_same, rows_of, run_sql, sample_dir, settings
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +44,9 @@ def test_folds_are_even_within_each_label_and_ignore_row_order(spark, small):
     assert_same(with_folds(folds.drop("fold").repartition(7)), folds)
 
 
-@pytest.mark.parametrize("search, size", [(training.tree_grid_scores, 840), (training.forest_grid_scores, 160)])
+@pytest.mark.parametrize(
+    "search, size", [(training.tree_grid_scores, 840), (training.forest_grid_scores, 160)]
+)
 def test_a_search_scores_its_whole_grid_and_beats_guessing(spark, small, search, size):
     scores = rows_of(search(spark, small))
     assert len({row[:-2] for row in scores}) == len(scores) == size
@@ -62,18 +62,22 @@ def test_a_tuned_tree_beats_guessing_on_the_test_year_and_is_stored(spark, expor
     def report(name: str) -> list:
         return spark.read.parquet(str(tmp_path / "reports" / name)).collect()
 
-    assert [row.f1_score > _f1_of_always_yes(row.n_won, row.n_rows) for row in report("metrics")] == [True] * 2
+    assert [
+        row.f1_score > _f1_of_always_yes(row.n_won, row.n_rows) for row in report("metrics")
+    ] == [True] * 2
     assert len(report("best_setting")) == 1
     assert sum(row.importance for row in report("importances")) == pytest.approx(1)
-    again = Model.load(TableSet(spark, str(tmp_path / "model"))).predict(model_frame(spark, export))
-    assert_same(again.select(predictions.columns), predictions)
+    again = training.predict_with_model(spark, export, str(tmp_path))
+    assert_same(again.drop("probability"), predictions.drop("split"))
     assert predictions.count() == model_frame(spark, export).count()
 
 
 def test_a_tuned_forest_ranks_the_test_years_winners_high(spark, small):
     rows = training.train_random_forest(spark, small).toPandas()
     assert (rows.prediction == (rows.probability > 0.5)).all()
-    lost, won = (rows.query(f"split == 'test' and label == {n}").probability.to_numpy() for n in (0, 1))
+    lost, won = (
+        rows.query(f"split == 'test' and label == {n}").probability.to_numpy() for n in (0, 1)
+    )
     assert (1 + np.sign(won[:, None] - lost).mean()) / 2 > 0.75
 
 
@@ -98,7 +102,9 @@ def test_both_default_models_beat_guessing_on_both_splits(spark, export):
 
 def test_each_model_has_importances_of_its_own(spark, small):
     rows = evaluation.feature_importances(spark, small).toPandas().sort_values("position")
-    names = [name for _, name in rows_of(fit_categories(spark, small).select("position", "feature_name"))]
+    names = [
+        name for _, name in rows_of(fit_categories(spark, small).select("position", "feature_name"))
+    ]
     tree, forest = (rows[rows.model == model] for model in ("tree", "forest"))
     assert list(tree.feature_name) == list(forest.feature_name) == names
     assert [tree.importance.sum(), forest.importance.sum()] == pytest.approx([1, 1])
@@ -127,15 +133,30 @@ def test_a_trees_rules_lead_to_the_rows_it_reports(spark, request, inputs):
 
 
 def test_most_predicted_district_winners_did_win(spark, small):
-    winners = predict_district_winners(spark, small)
+    winners = districts.predict_district_winners(spark, small)
     assert_matches_sql(winners.select(winners.columns[:2]), "district_sizes", small)
     assert winners.agg(F.avg("label")).first()[0] > 0.5
 
 
-def test_a_tie_in_a_district_goes_to_the_first_candidacy(spark):
-    rows = [("d", 9, 0.4, 1), ("d", 3, 0.4, None), ("d", 1, 0.0, 0)]
-    schema = "code_circonscription string, candidacy_id bigint, probability double, label int"
-    assert rows_of(favourites(small_table(spark, rows, schema))) == [("d", 3, 3, 0.4, None)]
+def test_expected_seats_add_up_and_follow_the_result(spark, small):
+    seats = districts.party_seat_forecast(spark, small).toPandas()
+    n_districts = run_sql(statement("district_sizes"), small).num_rows
+    assert seats.n_favourites.sum() == n_districts == pytest.approx(seats.expected_seats.sum())
+    by_size = seats.n_candidacies * n_districts / seats.n_candidacies.sum()
+    assert (seats.expected_seats - seats.n_won).abs().sum() < (by_size - seats.n_won).abs().sum()
+
+
+def test_ties_go_to_the_first_candidacy_and_a_hopeless_race_is_shared(spark):
+    rows = [("d", 9, "B", 0.4, 1), ("d", 3, "A", 0.4, None), ("d", 1, None, 0.2, 0)]
+    rows += [("e", 4, "B", 0.0, 0), ("e", 5, "A", 0.0, 1)]
+    schema = "code_circonscription string, candidacy_id bigint, nom_derniere_election string"
+    scored = small_table(spark, rows, f"{schema}, probability double, label int")
+    assert rows_of(districts.favourites(scored)) == [("d", 3, 0.4, None, 3), ("e", 4, 0.0, 0, 2)]
+    assert rows_of(districts.party_seats(scored)) == [
+        ("A", 2, 1, 0.9, 1),
+        ("B", 2, 1, 0.9, 1),
+        (None, 1, 0, 0.2, 0),
+    ]
 
 
 def test_a_backtest_learns_from_earlier_years_only(spark, small):

@@ -20,9 +20,8 @@ from tests.support import assert_same, physical_plan, plain_pagerank, rows_of, s
 
 
 def test_one_copy_supplies_every_column_even_its_nulls(spark):
-    copies = small_table(
-        spark, [(1, 2, "b", 5), (1, 1, None, 4), (1, 3, "c", None)], "key int, place int, x string, y int"
-    )
+    rows = [(1, 2, "b", 5), (1, 1, None, 4), (1, 3, "c", None)]
+    copies = small_table(spark, rows, "key int, place int, x string, y int")
     assert rows_of(keep_first(copies, ["key"], ["place"], ["x", "y"])) == [(1, None, 4)]
     last = keep_last(copies, ["key"], ["place"], ["x", "y"], F.count("*").alias("n"))
     assert rows_of(last) == [(1, "c", None, 3)]
@@ -56,7 +55,9 @@ def test_a_hot_key_is_split_where_a_plain_join_would_leave_it_whole(spark, no_br
     }
 
     def largest_task(joined) -> int:
-        return max(Counter(row[0] for row in rows_of(joined.select(F.spark_partition_id(), "*"))).values())
+        return max(
+            Counter(row[0] for row in rows_of(joined.select(F.spark_partition_id(), "*"))).values()
+        )
 
     rows, other = _hot_rows(spark), _aggregated(spark)
     for adaptive in ("true", "false"):
@@ -143,7 +144,9 @@ def test_nearest_start_in_tangled_graphs(spark, seed):
         nodes = range(base, base + 40)
         edges += [(node, node + 1, 0) for node in nodes[:-1] if chance.random() < 0.93]
         edges += [(*chance.choices(nodes, k=2), 0) for _ in range(chance.randrange(20))]
-        edges += [(None, chance.choice(nodes), chance.randrange(99)) for _ in range(chance.randrange(4))]
+        edges += [
+            (None, chance.choice(nodes), chance.randrange(99)) for _ in range(chance.randrange(4))
+        ]
     assert _nearest(spark, edges) == _breadth_first(edges)
 
 

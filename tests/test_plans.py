@@ -33,7 +33,9 @@ def test_posts_are_read_once_and_their_text_is_never_shuffled(spark, capsys, que
     assert "tweet_id" in shuffled and not shuffled & {"text", "content"}
 
 
-@pytest.mark.parametrize("query", [check_required_values, check_text_lengths, check_formats, audit_post_files])
+@pytest.mark.parametrize(
+    "query", [check_required_values, check_text_lengths, check_formats, audit_post_files]
+)
 def test_row_checks_need_no_shuffle(spark, query):
     assert "Exchange" not in physical_plan(query(spark, sample_dir("sf0.001")))
 
@@ -44,7 +46,9 @@ def test_only_the_hashtags_of_the_nested_entities_are_read(spark, capsys):
 
 
 def test_the_range_join_has_an_equality_key(spark, no_broadcast):
-    assert not re.search("NestedLoop|Cartesian", physical_plan(assign_period(spark, sample_dir("sf0.001"))))
+    assert not re.search(
+        "NestedLoop|Cartesian", physical_plan(assign_period(spark, sample_dir("sf0.001")))
+    )
 
 
 def test_a_top_ten_is_cut_before_its_shuffle(spark):

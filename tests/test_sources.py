@@ -6,6 +6,7 @@ import csv
 import io
 import json
 import random
+from datetime import datetime
 from pathlib import Path
 from unittest import mock
 from urllib.error import HTTPError
@@ -34,7 +35,9 @@ def _write_list(path: Path, rows: list[tuple]) -> str:
 @pytest.mark.parametrize("odd_name", [' a;"b" ', "two\nlines;"])
 def test_list_rows_are_numbered_in_file_order_across_pieces(spark, tmp_path, odd_name):
     rows = [(odd_name if n % 50 == 0 else f"é{-n}", 2**63 - n) for n in range(1, 3000)]
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "7k", "spark.sql.files.openCostInBytes": "1"}):
+    with settings(
+        spark, {"spark.sql.files.maxPartitionBytes": "7k", "spark.sql.files.openCostInBytes": "1"}
+    ):
         read = read_list(spark, _write_list(tmp_path / "list.csv", rows), LIST)
     assert rows_of(read) == [(n, *row, None) for n, row in enumerate(rows, 1)]
 
@@ -62,8 +65,10 @@ def test_any_text_survives_an_export(spark, tmp_path, separator):
 
 def test_a_folder_of_json_files_gives_records_listing_and_damage(spark, tmp_path):
     odd_name = "1__é +%20__2012.json"
+    # The records are made up, and the damage to them and to the files is deliberate.
+    records = [{"id": "9007199254740993", "x": 1}, {"id": "2", "author_id": "?"}, 5, {"id": "3"}]
     bodies = {
-        odd_name: '[{"id": "9007199254740993", "x": 1}, {"id": "2", "author_id": "?"}, 5, {"id": "3"}]',
+        odd_name: json.dumps(records),
         "empty.json": "[]",
         "cut.json": '[{"id": "4"}, {"id"',
         "blank.json": "",
@@ -96,7 +101,9 @@ def test_upserts_behave_like_a_dictionary_through_folding(spark, tmp_path, rewri
     with mock.patch.multiple(tables, MAX_PARTS=4, REWRITE_SHARE=rewrite_share):
         for step in range(9):
             changes = {key: None if key == step else str(step) for key in range(step % 3, step + 2)}
-            table.upsert(_pairs(spark, changes).select("value", "key") if step else _pairs(spark, changes))
+            table.upsert(
+                _pairs(spark, changes).select("value", "key") if step else _pairs(spark, changes)
+            )
             expected |= changes
             assert rows_of(table.read()) == sorted(expected.items())
     assert len(Commits(spark, str(tmp_path)).latest()["parts"]) < 4
@@ -117,7 +124,9 @@ def test_a_table_set_is_replaced_whole_or_not_at_all(spark, tmp_path):
     store = TableSet(spark, str(tmp_path))
     store.replace({"a": spark.range(1), "b": spark.range(0)})
     with pytest.raises(Exception, match="disk full"):
-        store.replace({"a": spark.range(5), "b": spark.range(1).where(F.isnull(F.raise_error("disk full")))})
+        store.replace(
+            {"a": spark.range(5), "b": spark.range(1).where(F.isnull(F.raise_error("disk full")))}
+        )
     assert {name: rows.count() for name, rows in store.read().items()} == {"a": 1, "b": 0}
 
 
@@ -139,7 +148,8 @@ def test_paging_ends_at_a_page_that_points_back():
     def service(account, parameters):
         return json.dumps({"meta": {"next_token": following[parameters.get("pagination_token")]}})
 
-    assert [token for token, _ in pages(service, 1, {})] == [None, "a", "b"]
+    chain = pages(service, 1, datetime.min, datetime.max, [])
+    assert [token for token, _ in chain] == [None, "a", "b"]
 
 
 def test_the_http_service_waits_out_limits_but_not_refusals(tmp_path):

@@ -80,8 +80,10 @@ def test_tag_ids_hold_from_batch_to_batch(spark, awkward, tmp_path):
     assert set(early) < set(final)
     assert [row[:2] for row in final] == rows_of(run_sql(statement("landed_tag_uses"), awkward))
     dictionary = {row[1:] for row in final}
-    assert len({tag for tag, *_ in dictionary}) == len({row[1] for row in dictionary}) == len(dictionary)
-    assert all(tag_id > 90 if is_new else (tag, tag_id) == ("VOTE", 4) for tag, tag_id, is_new in dictionary)
+    tags, ids, _ = zip(*dictionary)
+    assert len(set(tags)) == len(set(ids)) == len(dictionary)
+    for tag, tag_id, is_new in dictionary:
+        assert tag_id > 90 if is_new else (tag, tag_id) == ("VOTE", 4)
 
 
 def test_rescoring_fits_once_and_follows_the_aggregates(spark, awkward, tmp_path):
