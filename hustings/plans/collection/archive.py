@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,16 +33,18 @@ def in_archives(rows: DataFrame) -> DataFrame:
     return rows.withColumns(key).where("account IS NOT NULL")
 
 
-def merged_catalog(first: DataFrame, second: DataFrame) -> DataFrame:
-    """What two catalogs know together. Facts only ever rise, so merging twice does no harm."""
-    entries = first.unionByName(second, allowMissingColumns=True)
+def merged_catalog(*catalogs: DataFrame) -> DataFrame:
+    """What the catalogs know together. Facts only ever rise, so merging twice does no harm."""
+    entries = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), catalogs)
     return entries.groupBy(*TARGET).agg(*(F.max(name).alias(name) for name in CATALOG_FACTS))
 
 
-def catalog(inputs: Inputs, store: ArchiveStore | None = None) -> DataFrame:
+def catalog(
+    inputs: Inputs, store: ArchiveStore | None = None, listing: str = "archive_files"
+) -> DataFrame:
     """Per account and period: ``has_archive``, ``has_posts`` and the ``newest`` time stored.
 
-    A flag that is not true may be null.
+    The input ``listing`` tells which files exist. A flag that is not true may be null.
     """
     files = (
         inputs["posts"]
@@ -51,9 +54,9 @@ def catalog(inputs: Inputs, store: ArchiveStore | None = None) -> DataFrame:
             F.max(parse_instant("created_at")).alias("newest"),
         )
     )
-    listed = inputs["archive_files"].selectExpr("file_name", "true AS has_archive")
-    found = merged_catalog(in_archives(files), in_archives(listed))
-    return merged_catalog(found, store.table("catalog")) if store and store.exists() else found
+    listed = inputs[listing].selectExpr("file_name", "true AS has_archive")
+    stored = [store.table("catalog")] if store and store.exists() else []
+    return merged_catalog(in_archives(files), in_archives(listed), *stored)
 
 
 def all_copies(inputs: Inputs, store: ArchiveStore | None = None) -> DataFrame:
@@ -94,5 +97,5 @@ def compact_archive(
     n_copies = F.expr("greatest(count_if(age IS NULL), max(n_copies)) AS n_copies")
     fields = [name for name in ARCHIVED_POST if name != "n_copies"]
     posts = current_posts(all_copies(inputs, store), fields, n_copies)
-    store.replace(posts, {"catalog": catalog(inputs, store)})
+    store.replace(posts, {"catalog": catalog(inputs, store, listing="posts")})
     return store.copies().selectExpr(*POST_SUMMARY, "n_copies")

@@ -10,13 +10,14 @@ from hustings.operators.joins import spread_join, with_membership
 from hustings.plans.collection.archive import in_archives
 from hustings.plans.collection.roster import TARGET
 from hustings.plans.features.candidacies import joined_candidacies
-from hustings.plans.loading.lists import roster_accounts, typed_lists
+from hustings.plans.loading.lists import roster_accounts
+from hustings.plans.loading.typed import TypedTables
 from hustings.sources.inputs import Inputs
 
 
-def _with_target(inputs: Inputs) -> DataFrame:
+def _with_target(lists: TypedTables) -> DataFrame:
     """The candidacies with the ``account`` and ``period`` that their features draw on."""
-    candidacies = joined_candidacies(typed_lists(inputs))
+    candidacies = joined_candidacies(lists)
     return candidacies.selectExpr("*", "id_twitter AS account", "string(annee_election) AS period")
 
 
@@ -39,7 +40,7 @@ def collection_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     progress = traces.groupBy(*TARGET).agg(
         F.sum("n_records").alias("n_records"), F.max("is_listed").alias("is_listed")
     )
-    candidacies = _with_target(inputs)
+    candidacies = _with_target(TypedTables(spark, input_dir))
     return spread_join(candidacies, progress, TARGET, "left", ["candidacy_id"]).selectExpr(
         "candidacy_id",
         "annee_election",
@@ -60,7 +61,8 @@ def reconcile_targets(spark: SparkSession, input_dir: str) -> DataFrame:
     the person ``did_not_stand``, which wastes requests.
     """
     inputs = Inputs(spark, input_dir)
-    stood = _with_target(inputs).selectExpr(*TARGET, "true AS stood").dropna().distinct()
+    candidacies = _with_target(TypedTables(spark, input_dir))
+    stood = candidacies.selectExpr(*TARGET, "true AS stood").dropna().distinct()
     listed = inputs["collection_targets"].selectExpr(*TARGET, "true AS is_listed").distinct()
     pairs = stood.join(listed, list(TARGET), "full")
     pairs = with_membership(pairs, roster_accounts(inputs["candidats"]), "is_known", TARGET)

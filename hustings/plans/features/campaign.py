@@ -9,21 +9,17 @@ from hustings.operators.joins import spread_join
 from hustings.operators.ordering import with_total_before
 from hustings.plans.features.candidacies import CAMPAIGN, PARTY, campaigns, joined_candidacies
 from hustings.plans.features.windows import ACCOUNT_ELECTION, CAMPAIGN_DAYS, posts_by_election
-from hustings.plans.loading.lists import typed_list, typed_lists
-from hustings.plans.loading.posts import archived_copies, first_archived
-from hustings.sources.inputs import Inputs
+from hustings.plans.loading.typed import TypedTables
 from hustings.sources.workspace import checkpointed
 
 RACE = ("annee_election", "code_circonscription")
 
 
-def _campaign_activity(inputs: Inputs, *by: str) -> DataFrame:
+def _campaign_activity(tables: TypedTables, *by: str) -> DataFrame:
     """Posts, likes and reposts during the campaign, per account, election and ``by``."""
-    columns = ["author_id", "publication_date", "like_counts", "retweet_counts"]
-    posts = first_archived(archived_copies(inputs["posts"]), columns)
-    elections = typed_list("contexte_elections", inputs["contexte_elections"])
+    posts = tables.posts(["author_id", "publication_date", "like_counts", "retweet_counts"])
     return (
-        posts_by_election(posts, elections, CAMPAIGN_DAYS)
+        posts_by_election(posts, tables.elections, CAMPAIGN_DAYS)
         .where(F.col("days_before").between(0, CAMPAIGN_DAYS))
         .groupBy(*ACCOUNT_ELECTION, *by)
         .agg(
@@ -40,12 +36,12 @@ def countdown_features(spark: SparkSession, input_dir: str) -> DataFrame:
 
     No row uses a later post, so the rows show how early a forecast could have been made.
     """
-    inputs = Inputs(spark, input_dir)
+    tables = TypedTables(spark, input_dir)
     days = F.explode(F.sequence(F.lit(CAMPAIGN_DAYS), F.lit(0))).alias("days_before")
-    runs = campaigns(joined_candidacies(typed_lists(inputs)), "date_premier_tour").dropna()
+    runs = campaigns(joined_candidacies(tables), "date_premier_tour").dropna()
     calendar = spread_join(
         runs.select("*", days),
-        _campaign_activity(inputs, "days_before"),
+        _campaign_activity(tables, "days_before"),
         [*ACCOUNT_ELECTION, "days_before"],
         "left",
         CAMPAIGN,
@@ -65,13 +61,13 @@ def party_engagement(spark: SparkSession, input_dir: str) -> DataFrame:
 
     An account counts once for a party, however many of its candidacies share it.
     """
-    inputs = Inputs(spark, input_dir)
+    tables = TypedTables(spark, input_dir)
     members = (
-        joined_candidacies(typed_lists(inputs))
+        joined_candidacies(tables)
         .groupBy(*PARTY, "id_twitter")
         .agg(F.count("*").alias("stood"), F.count_if("resultat_election").alias("won"))
     )
-    active = spread_join(members, _campaign_activity(inputs), ACCOUNT_ELECTION, "left", PARTY)
+    active = spread_join(members, _campaign_activity(tables), ACCOUNT_ELECTION, "left", PARTY)
     return active.groupBy(*PARTY).agg(
         F.sum("stood").alias("n_candidacies"),
         F.sum("won").alias("n_winners"),
@@ -89,10 +85,10 @@ def district_popularity_rank(spark: SparkSession, input_dir: str) -> DataFrame:
     Ranks are worked out on a race's distinct numbers of likes, in ranges, so that one code which
     has gathered a large part of the candidacies is not sorted by a single task.
     """
-    inputs = Inputs(spark, input_dir)
-    stood = joined_candidacies(typed_lists(inputs), "code_circonscription").dropna(subset=RACE)
+    tables = TypedTables(spark, input_dir)
+    stood = joined_candidacies(tables, "code_circonscription").dropna(subset=RACE)
     active = spread_join(
-        stood, _campaign_activity(inputs), ACCOUNT_ELECTION, "left", ["candidacy_id"]
+        stood, _campaign_activity(tables), ACCOUNT_ELECTION, "left", ["candidacy_id"]
     )
     rivals = checkpointed(
         active.selectExpr(

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hustings.operators.joins import spread_join
-from hustings.plans.loading.lists import typed_lists
-from hustings.sources.inputs import Inputs
+from hustings.plans.loading.typed import TypedTables
 
 CANDIDACY_SCHEMA = {
     "candidacy_id": "bigint",
@@ -36,8 +33,8 @@ PARTY = ("annee_election", "nom_derniere_election")
 CAMPAIGN = ("id_candidat", "annee_election")
 
 
-def joined_candidacies(lists: Mapping[str, DataFrame], *further: str) -> DataFrame:
-    """The candidacies whose person, party code and election the typed ``lists`` all know.
+def joined_candidacies(lists: TypedTables, *further: str) -> DataFrame:
+    """The candidacies whose person, party code and election the ``lists`` all know.
 
     ``parti_vainqueur_presidentielles`` becomes 1 for candidates of the president's party, else 0.
     ``further`` names list columns to keep besides those of :data:`CANDIDACY_SCHEMA`.
@@ -62,4 +59,4 @@ def campaigns(candidacies: DataFrame, *further: str) -> DataFrame:
 
 def candidacy_view(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each candidacy with its person, its party's present name and its election."""
-    return joined_candidacies(typed_lists(Inputs(spark, input_dir)))
+    return joined_candidacies(TypedTables(spark, input_dir))

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hustings.functions.text import keyword_matcher, matches_keyword
 from hustings.operators.joins import spread_join
-from hustings.plans.loading.posts import archived_copies, first_archived
-from hustings.sources.inputs import Inputs
+from hustings.plans.loading.typed import TypedTables
 
 KEYWORD_COLUMNS = {1: "preoccupation1", 2: "preoccupation2", 3: "preoccupation3"}
 CONCERN_FLAGS = {number: f"concern_{number}" for number in KEYWORD_COLUMNS}
 
 
-def with_concern_flags(posts: DataFrame, elections: DataFrame, spread_by: list[str]) -> DataFrame:
+def with_concern_flags(posts: DataFrame, elections: DataFrame) -> DataFrame:
     """Add ``concern_1`` to ``concern_3``: whether ``content`` holds that keyword of its year.
 
     Flags are set as the posts are read, so that no later shuffle has to carry their text.
@@ -24,7 +25,7 @@ def with_concern_flags(posts: DataFrame, elections: DataFrame, spread_by: list[s
         *(keyword_matcher(name).alias(name) for name in KEYWORD_COLUMNS.values()),
     )
     dated = posts.withColumn("_year", F.year("publication_date").cast("bigint"))
-    paired = spread_join(dated, matchers, ["_year"], "left", spread_by)
+    paired = spread_join(dated, matchers, ["_year"], "left", ["tweet_id"])
     flags = (
         matches_keyword("_upper", name).alias(CONCERN_FLAGS[number])
         for number, name in KEYWORD_COLUMNS.items()
@@ -32,14 +33,16 @@ def with_concern_flags(posts: DataFrame, elections: DataFrame, spread_by: list[s
     return paired.withColumn("_upper", F.upper("content")).select(*posts.columns, *flags)
 
 
+def flagged_posts(tables: TypedTables, *columns: str) -> DataFrame:
+    """``tweet_id``, ``columns`` and the three concern flags of each post."""
+    flagged = partial(with_concern_flags, elections=tables.elections)
+    return tables.posts([*columns, *CONCERN_FLAGS.values()], flagged)
+
+
 def concern_posts(spark: SparkSession, input_dir: str) -> DataFrame:
     """One row per post and voter concern of its year whose keyword the post's text holds."""
-    inputs = Inputs(spark, input_dir)
-    elections = inputs["contexte_elections"]
-    copies = with_concern_flags(
-        archived_copies(inputs["posts"]), elections, ["file_name", "file_pos"]
-    )
-    posts = first_archived(copies, ["author_id", "publication_date", *CONCERN_FLAGS.values()])
+    tables = TypedTables(spark, input_dir)
+    posts = flagged_posts(tables, "author_id", "publication_date")
     concerns = F.array(*(F.when(F.col(flag), number) for number, flag in CONCERN_FLAGS.items()))
     matches = posts.select(
         "tweet_id",
@@ -48,5 +51,5 @@ def concern_posts(spark: SparkSession, input_dir: str) -> DataFrame:
         F.explode(F.array_compact(concerns)).alias("concern"),
     )
     keyword = F.elt("concern", *KEYWORD_COLUMNS.values()).alias("keyword")
-    named = spread_join(matches, elections, ["annee"], "inner", ["tweet_id"])
+    named = spread_join(matches, tables.elections, ["annee"], "inner", ["tweet_id"])
     return named.select("tweet_id", "concern", "annee", keyword, "author_id")

@@ -14,14 +14,23 @@ from pyspark.sql import functions as F
 
 from hustings.operators.joins import spread_join
 from hustings.plans.features.candidacies import CAMPAIGN, campaigns, joined_candidacies
-from hustings.plans.features.table import AGGREGATES, with_aggregates
-from hustings.plans.features.windows import archived_facts, fetched_facts
-from hustings.plans.loading.lists import typed_lists
-from hustings.plans.loading.posts import ARCHIVE_ORDER, FETCH_ORDER
+from hustings.plans.features.concerns import CONCERN_FLAGS, with_concern_flags
+from hustings.plans.features.table import AGGREGATES, FACT_COLUMNS, with_aggregates
+from hustings.plans.loading.posts import (
+    ARCHIVE_ORDER,
+    FETCH_ORDER,
+    archived_copies,
+    fetched_copies,
+    first_archived,
+    latest_fetched,
+)
+from hustings.plans.loading.typed import TypedTables
 from hustings.sources.inputs import Inputs
 from hustings.sources.tables import KeyedTable
 from hustings.sources.workspace import new_folder, written
 
+_FACTS = (*FACT_COLUMNS, *CONCERN_FLAGS.values())
+
 
 @dataclass(frozen=True)
 class Update:
@@ -32,18 +41,17 @@ class Update:
 
 
 class AggregateStore:
-    """The 42 aggregates per person and election, for the four lists of ``inputs``.
+    """The 42 aggregates per person and election, for fixed ``lists``.
 
     A fetched copy outranks any archived one and any fetched before it; among archived copies the
     first counts. So the order in which copies are applied makes no difference.
     """
 
-    def __init__(self, inputs: Inputs, folder: str):
-        lists = typed_lists(inputs)
-        self._elections = lists["contexte_elections"]
+    def __init__(self, spark: SparkSession, lists: TypedTables, folder: str):
+        self._elections = lists.elections
         self._campaigns = campaigns(joined_candidacies(lists))
-        self._facts = KeyedTable(inputs.spark, f"{folder}/post_facts", ["tweet_id"])
-        self.table = KeyedTable(inputs.spark, f"{folder}/post_aggregates", CAMPAIGN)
+        self._facts = KeyedTable(spark, f"{folder}/post_facts", ["tweet_id"])
+        self.table = KeyedTable(spark, f"{folder}/post_aggregates", CAMPAIGN)
 
     def start_from(self, records: DataFrame) -> None:
         """Fill the store from archive records, unless an earlier run has done so."""
@@ -59,7 +67,8 @@ class AggregateStore:
         return self._update(self._archived(records))
 
     def update_for_fetch(self, fetched: DataFrame) -> Update:
-        facts = fetched_facts(fetched, self._elections, *FETCH_ORDER)
+        copies = with_concern_flags(fetched_copies(fetched), self._elections)
+        facts = latest_fetched(copies, [*_FACTS, *FETCH_ORDER])
         return self._update(
             facts.selectExpr("*", "string(NULL) AS file_name", "bigint(NULL) AS file_pos")
         )
@@ -70,7 +79,8 @@ class AggregateStore:
         self._facts.upsert(update.facts)
 
     def _archived(self, records: DataFrame) -> DataFrame:
-        return archived_facts(records, self._elections, *ARCHIVE_ORDER).selectExpr(
+        copies = with_concern_flags(archived_copies(records), self._elections)
+        return first_archived(copies, [*_FACTS, *ARCHIVE_ORDER]).selectExpr(
             "*", "CAST(NULL AS timestamp_ntz) AS fetched_at", "bigint(NULL) AS page_id"
         )
 
@@ -113,8 +123,8 @@ def refresh_features_incremental(
     The store is first filled from the archive if it does not exist. Returns all of it, with
     ``changed`` telling where this run moved an aggregate.
     """
-    inputs = Inputs(spark, input_dir)
-    store = AggregateStore(inputs, output_dir or new_folder(spark, "aggregates"))
+    inputs, lists = Inputs(spark, input_dir), TypedTables(spark, input_dir)
+    store = AggregateStore(spark, lists, output_dir or new_folder(spark, "aggregates"))
     store.start_from(inputs["posts"])
     values = F.expr(f"struct({', '.join(AGGREGATES)})")
     before = store.read().select(*CAMPAIGN, values.alias("before"))

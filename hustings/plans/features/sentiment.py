@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from hustings.operators.joins import spread_join
 from hustings.plans.features.candidacies import CAMPAIGN, campaigns, joined_candidacies
 from hustings.plans.features.windows import ACCOUNT_ELECTION
-from hustings.plans.loading.lists import typed_lists
 from hustings.plans.loading.posts import archived_copies, first_archived
+from hustings.plans.loading.typed import TypedTables
 from hustings.sources.inputs import Inputs
 from hustings.sources.post_files import parse_records, split_bodies
 from hustings.sources.schemas import SCORED_RECORD
@@ -29,14 +29,14 @@ def campaign_sentiment(spark: SparkSession, input_dir: str) -> DataFrame:
     There is a row for every person and election with a post in the older files. ``n_scored``
     against ``n_posts`` shows how much the mean rests on.
     """
-    inputs = Inputs(spark, input_dir)
-    copies = archived_copies(parse_records(split_bodies(inputs["legacy_files"]), SCORED_RECORD))
+    files = split_bodies(Inputs(spark, input_dir)["legacy_files"])
+    copies = archived_copies(parse_records(files, SCORED_RECORD))
     posts = first_archived(copies, ["author_id", "publication_date", "polarity"]).selectExpr(
         "author_id AS id_twitter", "bigint(year(publication_date)) AS annee_election", "polarity"
     )
     tones = posts.groupBy(*ACCOUNT_ELECTION).agg(
         *(F.expr(f"{formula} AS {name}") for name, formula in _MEASURES.items())
     )
-    runs = campaigns(joined_candidacies(typed_lists(inputs)))
+    runs = campaigns(joined_candidacies(TypedTables(spark, input_dir)))
     scored = spread_join(runs, tones, ACCOUNT_ELECTION, "inner", CAMPAIGN)
     return scored.select(*CAMPAIGN, *_MEASURES)

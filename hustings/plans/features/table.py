@@ -9,25 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hustings.operators.joins import spread_join
 from hustings.plans.features.candidacies import CANDIDACY_SCHEMA, campaigns, joined_candidacies
-from hustings.plans.features.concerns import with_concern_flags
+from hustings.plans.features.concerns import flagged_posts
 from hustings.plans.features.windows import (
     ACCOUNT_ELECTION,
     WINDOWS,
     PostWindow,
-    archived_facts,
     long_statistics,
     window_totals,
 )
-from hustings.plans.loading.database import database
-from hustings.plans.loading.lists import typed_lists
 from hustings.plans.loading.posts import COUNTERS
+from hustings.plans.loading.typed import TypedTables
 from hustings.sources.delimited import read_export, write_export
 from hustings.sources.folders import Location
-from hustings.sources.inputs import Inputs
 from hustings.sources.workspace import new_folder
 
 EXPORT = "feature_table"
 FEATURE_COUNTERS = {metric: COUNTERS[metric] for metric in ("likes", "retweets")}
+# All that the aggregates need to know of a post, besides its concern flags.
+FACT_COLUMNS = ("author_id", "publication_date", *FEATURE_COUNTERS.values())
 
 
 class Aggregate(NamedTuple):
@@ -64,27 +63,11 @@ def with_aggregates(rows: DataFrame, facts: DataFrame, elections: DataFrame) ->
     return joined.selectExpr(*rows.columns, *filled)
 
 
-def features_of_inputs(inputs: Inputs, *further: str) -> DataFrame:
-    """The feature table straight from the raw inputs, with ``further`` candidacy columns."""
-    lists = typed_lists(inputs)
-    elections = lists["contexte_elections"]
-    facts = archived_facts(inputs["posts"], elections)
-    return with_aggregates(joined_candidacies(lists, *further), facts, elections)
-
-
-def features_of_database(tables: Mapping[str, DataFrame], *further: str) -> DataFrame:
-    """The feature table from the tables of a load, and so without the rows that it refused."""
-    elections = tables["contexte_elections"]
-    facts = with_concern_flags(tables["tweets"], elections, ["tweet_id"])
-    return with_aggregates(joined_candidacies(tables, *further), facts, elections)
-
-
 def build_features(spark: SparkSession, folder: str, *further: str) -> DataFrame:
-    """The feature table of ``folder``: the output folder of a load, or one with raw inputs."""
-    loaded = database(spark, folder)
-    if loaded.exists():
-        return features_of_database(loaded.read(), *further)
-    return features_of_inputs(Inputs(spark, folder), *further)
+    """The feature table of raw inputs or of a load, with ``further`` candidacy columns."""
+    tables = TypedTables(spark, folder)
+    facts = flagged_posts(tables, *FACT_COLUMNS)
+    return with_aggregates(joined_candidacies(tables, *further), facts, tables.elections)
 
 
 def export_features(features: DataFrame, folder: str) -> None:
@@ -126,9 +109,7 @@ def window_features_long(
     counters: Mapping[str, str] = COUNTERS,
 ) -> DataFrame:
     """Count, total, maximum and mean of any counters in any windows, one row for each."""
-    inputs = Inputs(spark, input_dir)
-    lists = typed_lists(inputs)
-    elections = lists["contexte_elections"]
-    facts = archived_facts(inputs["posts"], elections)
-    runs = campaigns(joined_candidacies(lists))
-    return long_statistics(runs, facts, elections, windows, counters)
+    tables = TypedTables(spark, input_dir)
+    columns = dict.fromkeys([*FACT_COLUMNS, *COUNTERS.values(), *counters.values()])
+    runs, posts = campaigns(joined_candidacies(tables)), flagged_posts(tables, *columns)
+    return long_statistics(runs, posts, tables.elections, windows, counters)

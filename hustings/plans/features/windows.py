@@ -14,36 +14,20 @@ from pyspark.sql import functions as F
 
 from hustings.functions.dates import years_spanned
 from hustings.operators.joins import spread_join
-from hustings.plans.features.concerns import CONCERN_FLAGS, with_concern_flags
-from hustings.plans.loading.posts import (
-    ARCHIVE_ORDER,
-    COUNTERS,
-    FETCH_ORDER,
-    archived_copies,
-    fetched_copies,
-    first_archived,
-    latest_fetched,
-)
+from hustings.plans.features.concerns import CONCERN_FLAGS
 
 # The days before a poll that make up the official campaign.
 CAMPAIGN_DAYS = 21
 ACCOUNT_ELECTION = ("id_twitter", "annee_election")
-# All that aggregates need to know of a post.
-FACT_COLUMNS = (
-    "tweet_id",
-    "author_id",
-    "publication_date",
-    *COUNTERS.values(),
-    *CONCERN_FLAGS.values(),
-)
 
 
 @dataclass(frozen=True)
 class PostWindow:
     """A named selection of posts, relative to an election.
 
-    ``condition`` is SQL over a post's columns, ``in_election_year`` and ``days_before`` the poll.
-    ``reach`` is how many days before the poll it looks, should that be outside the election year.
+    ``condition`` is SQL over a post's date, counters and concern flags, ``in_election_year``, and
+    ``days_before`` the poll. ``reach`` is how many days before the poll it looks, should that be
+    outside the election year.
     """
 
     name: str
@@ -78,18 +62,6 @@ CONCERN_WINDOWS = (
 WINDOWS = TIME_WINDOWS + CONCERN_WINDOWS
 
 
-def archived_facts(records: DataFrame, elections: DataFrame, *further: str) -> DataFrame:
-    """:data:`FACT_COLUMNS` and ``further`` columns of each post's first archived copy."""
-    copies = with_concern_flags(archived_copies(records), elections, list(ARCHIVE_ORDER))
-    return first_archived(copies, [*FACT_COLUMNS, *further])
-
-
-def fetched_facts(fetched: DataFrame, elections: DataFrame, *further: str) -> DataFrame:
-    """:data:`FACT_COLUMNS` and ``further`` columns of each post's latest fetched copy."""
-    copies = with_concern_flags(fetched_copies(fetched), elections, [*FETCH_ORDER, "tweet_id"])
-    return latest_fetched(copies, [*FACT_COLUMNS, *further])
-
-
 def posts_by_election(posts: DataFrame, elections: DataFrame, reach: int) -> DataFrame:
     """Each post with every election of its year or with a poll at most ``reach`` days after it.
 
@@ -139,8 +111,8 @@ def long_statistics(
     campaigns: DataFrame,
     posts: DataFrame,
     elections: DataFrame,
-    windows: Sequence[PostWindow] = WINDOWS,
-    counters: Mapping[str, str] = COUNTERS,
+    windows: Sequence[PostWindow],
+    counters: Mapping[str, str],
 ) -> DataFrame:
     """One row per campaign, window that holds a post of it, and metric."""
     totals = window_totals(posts, elections, windows, counters)

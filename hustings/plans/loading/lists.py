@@ -43,11 +43,6 @@ def typed_list(name: str, raw: DataFrame) -> DataFrame:
     return raw.select(*(typed(column, kind) for column, kind in INPUTS[name].items()))
 
 
-def typed_lists(inputs: Inputs) -> dict[str, DataFrame]:
-    """All four lists by name."""
-    return {name: typed_list(name, inputs[name]) for name in LISTS}
-
-
 def roster_accounts(roster: DataFrame) -> DataFrame:
     """The distinct accounts of the people on the roster, as ``account``."""
     return roster.select(F.col("id_twitter").alias("account")).dropna().distinct()

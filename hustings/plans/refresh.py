@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hustings.operators.copies import keep_first
 from hustings.plans.collection.archive import archive_store
 from hustings.plans.collection.runs import collect
-from hustings.plans.features.table import export_features, exported_features, features_of_database
+from hustings.plans.features.table import build_features, export_features, exported_features
 from hustings.plans.loading.database import database, load
 from hustings.plans.loading.lists import LISTS
 from hustings.plans.loading.posts import ARCHIVE_ORDER, archived_copies
@@ -70,7 +70,7 @@ def refresh_end_to_end(
     stages = {
         "collect": lambda: collect(inputs, archive),
         "load": reload,
-        "extract": lambda: export_features(features_of_database(tables.read()), output_dir),
+        "extract": lambda: export_features(build_features(spark, output_dir), output_dir),
         "predict": predict,
     }
     progress = Commits(spark, f"{output_dir}/refresh")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hustings.operators.joins import spread_join
 from hustings.plans.features.candidacies import PARTY, joined_candidacies
-from hustings.plans.loading.lists import typed_lists
+from hustings.plans.loading.typed import TypedTables
 from hustings.plans.tags.usage import tag_uses, tagged_posts
 from hustings.sources.inputs import Inputs
 
@@ -44,7 +44,7 @@ def top_tags_by_party(spark: SparkSession, input_dir: str, top: int = 10) -> Dat
     )
     account_year = ["id_twitter", "annee_election"]
     by_account = tag_uses(posts, *account_year).groupBy(*account_year, "tag").count()
-    members = joined_candidacies(typed_lists(inputs)).select(*PARTY, "id_twitter")
+    members = joined_candidacies(TypedTables(spark, input_dir)).select(*PARTY, "id_twitter")
     by_party = (
         spread_join(by_account, members.dropna().distinct(), account_year, "inner", ["tag"])
         .groupBy(*PARTY, "tag")

@@ -10,7 +10,7 @@ from hustings.operators.joins import spread_join
 from hustings.plans.features.candidacies import CAMPAIGN, joined_candidacies
 from hustings.plans.features.incremental import AggregateStore
 from hustings.plans.features.table import AGGREGATES
-from hustings.plans.loading.lists import typed_lists
+from hustings.plans.loading.typed import TypedTables
 from hustings.plans.modelling.frame import PERSONAL_INPUTS, TEST_YEAR, prepare, training_rows
 from hustings.plans.modelling.models import Learner, Model
 from hustings.plans.modelling.settings import DEFAULT_FOREST
@@ -32,8 +32,8 @@ def stream_window_features(
 
     The four lists are taken as fixed. A batch recomputes only the accounts it touches.
     """
-    inputs = Inputs(spark, input_dir)
-    aggregates = AggregateStore(inputs, output_dir or new_folder(spark, "aggregates"))
+    inputs, lists = Inputs(spark, input_dir), TypedTables(spark, input_dir)
+    aggregates = AggregateStore(spark, lists, output_dir or new_folder(spark, "aggregates"))
     records = inputs.stream("posts", pace.files_per_batch)
     aggregates.start_from(spark.createDataFrame([], records.schema).limit(0))
 
@@ -57,16 +57,16 @@ def stream_rescore_candidates(
     candidacies whose account it touches. Returns every chance before and after, and whether any
     of the candidacy's aggregates has ``changed``.
     """
-    inputs = Inputs(spark, input_dir)
+    inputs, lists = Inputs(spark, input_dir), TypedTables(spark, input_dir)
     output_dir = output_dir or new_folder(spark, "rescoring")
-    aggregates = AggregateStore(inputs, f"{output_dir}/rescoring")
+    aggregates = AggregateStore(spark, lists, f"{output_dir}/rescoring")
     models = TableSet(spark, f"{output_dir}/rescoring/model")
     forecasts = KeyedTable(spark, f"{output_dir}/rescoring/forecasts", ["candidacy_id"])
     aggregates.start_from(inputs["posts"])
     if forecasts.exists():
         model = Model.load(models)
     else:
-        candidacies = joined_candidacies(typed_lists(inputs))
+        candidacies = joined_candidacies(lists)
         features = spread_join(candidacies, aggregates.read(), CAMPAIGN, "inner", ["candidacy_id"])
         frame = prepare(features, *CAMPAIGN, test_year=test_year)
         model = _first_forecast(frame, models, forecasts)
