@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hustings.operators.joins import spread_join
-from hustings.sources.workspace import checkpointed
+from hustings.sources.workspace import written
 
 # Longer than any path: a pointer that gets this long is circling in a loop that nothing enters.
 _ENDLESS = 1 << 60
@@ -64,5 +64,6 @@ def _shortest(candidates: DataFrame) -> tuple[DataFrame, bool]:
     )
     progress = Observation()
     counts = [F.expr("count_if(is_new AND via IS NULL) AS new_paths"), F.expr("count(via) AS open")]
-    state = checkpointed(best.observe(progress, *counts).drop("is_new"))
+    # A checkpoint would carry Spark's size estimate along, which the self-join squares every pass.
+    state = written(best.observe(progress, *counts).drop("is_new"))
     return state, all(progress.get.values())

@@ -6,13 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hustings.plans.exploration.columns import column_profile, count_categories, missing_cells
 from hustings.plans.exploration.distributions import count_above, survival_curves
-from hustings.plans.features.table import (
-    exported_features,
-    extract_feature_table,
-    feature_table,
-    holds_export,
-)
-from hustings.sources.tables import write_reports
+from hustings.plans.features.table import extract_feature_table, feature_export, feature_table
+from hustings.sources.tables import TableSet
 from hustings.sources.workspace import new_folder, written
 
 PREVIEW_ROWS = 5
@@ -22,10 +17,10 @@ def preview(features: DataFrame) -> DataFrame:
     return features.orderBy("candidacy_id").limit(PREVIEW_ROWS)
 
 
-def explore(features: DataFrame, report_dir: str) -> DataFrame:
-    """Write six reports on the feature table to ``report_dir``; return the column profile."""
+def exploration_reports(features: DataFrame) -> dict[str, DataFrame]:
+    """The six reports on a feature table, by name."""
     features = written(features)
-    reports = {
+    return {
         "column_profile": column_profile(features.drop("candidacy_id")),
         "preview": preview(features),
         "category_counts": count_categories(features),
@@ -33,9 +28,6 @@ def explore(features: DataFrame, report_dir: str) -> DataFrame:
         "survival_counts": survival_curves(features),
         "missing_value_matrix": missing_cells(features),
     }
-    write_reports(reports, report_dir)
-    reader = features.sparkSession.read.schema(reports["column_profile"].schema)
-    return reader.parquet(f"{report_dir}/column_profile")
 
 
 def explore_features(
@@ -43,14 +35,18 @@ def explore_features(
 ) -> DataFrame:
     """Read the feature export back, write the exploration reports, and profile every column.
 
-    ``input_dir`` is the output folder of an extraction. Given raw inputs, one is run first.
+    ``input_dir`` is the output folder of an extraction; given raw inputs, one is run first. The
+    reports go to ``output_dir/exploration``.
     """
     output_dir = output_dir or new_folder(spark, "exploration")
-    if holds_export(spark, input_dir):
-        features = exported_features(spark, input_dir)
+    export = feature_export(spark, input_dir)
+    if export.exists():
+        features = export.read()
     else:
         features = extract_feature_table(spark, input_dir, output_dir)
-    return explore(features, f"{output_dir}/reports")
+    reports = TableSet(spark, f"{output_dir}/exploration")
+    reports.replace(exploration_reports(features))
+    return reports.read()["column_profile"]
 
 
 def feature_preview(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -19,11 +19,9 @@ from hustings.plans.features.windows import (
 )
 from hustings.plans.loading.posts import COUNTERS
 from hustings.plans.loading.typed import TypedTables
-from hustings.sources.delimited import read_export, write_export
-from hustings.sources.folders import Location
+from hustings.sources.delimited import Export
 from hustings.sources.workspace import new_folder
 
-EXPORT = "feature_table"
 FEATURE_COUNTERS = {metric: COUNTERS[metric] for metric in ("likes", "retweets")}
 # All that the aggregates need to know of a post, besides its concern flags.
 FACT_COLUMNS = ("author_id", "publication_date", *FEATURE_COUNTERS.values())
@@ -70,23 +68,15 @@ def build_features(spark: SparkSession, folder: str, *further: str) -> DataFrame
     return with_aggregates(joined_candidacies(tables, *further), facts, tables.elections)
 
 
-def export_features(features: DataFrame, folder: str) -> None:
-    write_export(features, f"{folder}/{EXPORT}", ";")
-
-
-def holds_export(spark: SparkSession, folder: str) -> bool:
-    """Whether an extraction has finished in ``folder``."""
-    return Location(spark, f"{folder}/{EXPORT}/_SUCCESS").exists()
-
-
-def exported_features(spark: SparkSession, folder: str) -> DataFrame:
-    return read_export(spark, f"{folder}/{EXPORT}", FEATURE_SCHEMA, ";")
+def feature_export(spark: SparkSession, folder: str) -> Export:
+    """The feature table as ``;`` files in an extraction's output folder."""
+    return Export(spark, f"{folder}/feature_table", FEATURE_SCHEMA, ";")
 
 
 def feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """The export in ``folder`` if there is one, else the table built from what it holds."""
-    read = exported_features if holds_export(spark, folder) else build_features
-    return read(spark, folder)
+    export = feature_export(spark, folder)
+    return export.read() if export.exists() else build_features(spark, folder)
 
 
 def extract_feature_table(
@@ -97,9 +87,9 @@ def extract_feature_table(
     ``input_dir`` holds raw inputs or the tables of a load. Returns the ``;`` files in
     ``output_dir/feature_table`` as read back.
     """
-    output_dir = output_dir or new_folder(spark, "features")
-    export_features(build_features(spark, input_dir), output_dir)
-    return exported_features(spark, output_dir)
+    export = feature_export(spark, output_dir or new_folder(spark, "features"))
+    export.replace(build_features(spark, input_dir))
+    return export.read()
 
 
 def window_features_long(

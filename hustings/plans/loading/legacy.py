@@ -15,7 +15,7 @@ from hustings.plans.tags.dictionary import add_tags, tag_store
 from hustings.sources.inputs import Inputs
 from hustings.sources.post_files import broken_files, parse_records, split_bodies
 from hustings.sources.schemas import SCORED_RECORD
-from hustings.sources.tables import KeyedTable, write_reports
+from hustings.sources.tables import KeyedTable, TableSet
 from hustings.sources.workspace import new_folder, written
 
 SCORED_POST_COLUMNS = (*POST_COLUMNS[:-1], "label", "polarity", "content")
@@ -66,7 +66,7 @@ def load_legacy_posts(
         [
             partial(posts.insert_absent, scored_posts(records)),
             partial(add_tags, tag_store(spark, output_dir), tags),
-            partial(write_reports, set_aside, f"{output_dir}/set_aside"),
+            partial(TableSet(spark, f"{output_dir}/set_aside").replace, set_aside),
         ]
     )
     return posts.read()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hustings.functions.parsing import parse_id, parse_instant
 from hustings.operators.copies import keep_first, keep_last
-from hustings.sources.delimited import read_export, write_export
+from hustings.sources.delimited import Export
 from hustings.sources.inputs import Inputs
 from hustings.sources.tables import KeyedTable
 from hustings.sources.workspace import new_folder, written
@@ -123,7 +123,8 @@ def export_post_text(
     Returns the files in ``output_dir/post_text`` as read back.
     """
     folder = f"{output_dir or new_folder(spark, 'export')}/post_text"
+    export = Export(spark, folder, {"Time": "string", "Text": "string"}, ",")
     copies = archived_copies(Inputs(spark, input_dir)["posts"])
     posts = first_archived(copies, ["created_at", "text"])
-    write_export(posts.selectExpr("created_at AS Time", "text AS Text"), folder, ",")
-    return read_export(spark, folder, {"Time": "string", "Text": "string"}, ",")
+    export.replace(posts.selectExpr("created_at AS Time", "text AS Text"))
+    return export.read()

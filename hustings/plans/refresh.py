@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hustings.operators.copies import keep_first
 from hustings.plans.collection.archive import archive_store
 from hustings.plans.collection.runs import collect
-from hustings.plans.features.table import build_features, export_features, exported_features
+from hustings.plans.features.table import build_features, feature_export
 from hustings.plans.loading.database import database, load
 from hustings.plans.loading.lists import LISTS
 from hustings.plans.loading.posts import ARCHIVE_ORDER, archived_copies
@@ -56,6 +56,7 @@ def refresh_end_to_end(
     inputs = Inputs(spark, input_dir)
     output_dir = output_dir or new_folder(spark, "refresh")
     archive, tables = archive_store(spark, output_dir), database(spark, output_dir)
+    features = feature_export(spark, output_dir)
     predictions = KeyedTable(spark, f"{output_dir}/predictions", ["candidacy_id"])
 
     def reload() -> None:
@@ -64,13 +65,13 @@ def refresh_end_to_end(
         load(raw, tables, broken_files=inputs.broken_post_files())
 
     def predict() -> None:
-        scored = forecast(exported_features(spark, output_dir), test_year, "id_candidat")
+        scored = forecast(features.read(), test_year, "id_candidat")
         predictions.replace(scored.select(*PREDICTION_COLUMNS))
 
     stages = {
         "collect": lambda: collect(inputs, archive),
         "load": reload,
-        "extract": lambda: export_features(build_features(spark, output_dir), output_dir),
+        "extract": lambda: features.replace(build_features(spark, output_dir)),
         "predict": predict,
     }
     progress = Commits(spark, f"{output_dir}/refresh")

@@ -1,15 +1,16 @@
 """All-or-nothing publication of plain Spark output.
 
-Overwriting a folder leaves it half empty if the job stops. So stored results are written to new
-sub-folders, called parts, and a numbered JSON note then names the parts that count. Readers follow
-the latest note; whatever a stopped job left behind is named by none. Nothing is ever deleted.
+Overwriting a folder leaves it half empty if the job stops. So results are written to new
+sub-folders ``v000001``, ``v000002`` and so on, called parts, and a numbered JSON note then names
+the parts that count. Readers follow the latest note; whatever a stopped job left behind is named by
+none. Nothing is ever deleted.
 """
 
 from __future__ import annotations
 
 import bisect
 import json
-import uuid
+from itertools import chain, count
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -23,9 +24,11 @@ class Commits:
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = Location(spark, folder)
 
-    @staticmethod
-    def new_part() -> str:
-        return f"part-{uuid.uuid4().hex}"
+    def new_part(self) -> str:
+        """An unused folder name that sorts after those of all earlier parts."""
+        version = f"v{self._count() + 1:06d}"
+        names = chain([version], (f"{version}-retry{number:03d}" for number in count(1)))
+        return next(name for name in names if not (self._folder / name).exists())
 
     def path(self, *names: str) -> str:
         return (self._folder / "/".join(names)).path

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hustings.operators.ordering import with_position
+from hustings.sources.commits import Commits
 from hustings.sources.schemas import Schema, ddl
 from hustings.sources.workspace import checkpointed
 
@@ -53,19 +54,32 @@ def read_list(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return numbered.select(*schema, MALFORMED_LINE)
 
 
-def write_export(rows: DataFrame, folder: str, separator: str) -> None:
-    """Write UTF-8 files with a header each, in place of an earlier export."""
-    rows.write.options(**_DIALECT).csv(folder, mode="overwrite", sep=separator, lineSep="\n")
+class Export:
+    """UTF-8 text files with a header each. A new export takes the place of the one before.
 
+    Other tools find the current files in the folder's last sub-folder that holds ``_SUCCESS``.
+    """
 
-def read_export(spark: SparkSession, folder: str, schema: Schema, separator: str) -> DataFrame:
-    """Read what :func:`write_export` wrote; a wrong header or a damaged row is an error."""
-    return spark.read.options(**_DIALECT).csv(
-        folder,
-        ddl(schema),
-        sep=separator,
-        lineSep="\n",
-        multiLine=True,
-        enforceSchema=False,
-        mode="FAILFAST",
-    )
+    def __init__(self, spark: SparkSession, folder: str, schema: Schema, separator: str):
+        self._spark = spark
+        self._commits = Commits(spark, folder)
+        self._schema = schema
+        self._dialect = _DIALECT | {"sep": separator, "lineSep": "\n"}
+
+    def exists(self) -> bool:
+        return self._commits.exist()
+
+    def replace(self, rows: DataFrame) -> None:
+        part = self._commits.new_part()
+        rows.selectExpr(*self._schema).write.options(**self._dialect).csv(self._commits.path(part))
+        self._commits.publish(part=part)
+
+    def read(self) -> DataFrame:
+        """The rows of the current files; a wrong header or a damaged row is an error."""
+        return self._spark.read.options(**self._dialect).csv(
+            self._commits.path(self._commits.latest()["part"]),
+            ddl(self._schema),
+            multiLine=True,
+            enforceSchema=False,
+            mode="FAILFAST",
+        )

@@ -74,6 +74,8 @@ def parse_records(split: DataFrame, schema: Schema) -> DataFrame:
 
     Elements are parsed one by one, so a value of the wrong type spoils no other record.
     """
-    elements = split.select("file_name", F.posexplode("elements").alias("file_pos", "element"))
+    # An inner explode would make Spark parse each body once more, to filter out the empty ones.
+    numbered = F.posexplode_outer("elements").alias("file_pos", "element")
+    elements = split.select("file_name", numbered).where("file_pos IS NOT NULL")
     records = elements.withColumn("record", F.from_json("element", ddl(schema)))
     return records.select("record.*", "file_name", F.col("file_pos").cast("bigint"))

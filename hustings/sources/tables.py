@@ -88,7 +88,7 @@ class KeyedTable:
 
 
 class TableSet:
-    """Tables that refer to each other and are therefore replaced together."""
+    """Tables or reports that belong together and are therefore replaced together."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
@@ -115,11 +115,3 @@ class TableSet:
         )
         schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
         self._commits.publish(part=part, schemas=schemas)
-
-
-def write_reports(reports: Mapping[str, DataFrame], folder: str) -> None:
-    """Write each report as Parquet to ``folder/NAME``, where any tool can pick it up."""
-    concurrently(
-        partial(rows.write.parquet, f"{folder}/{name}", mode="overwrite")
-        for name, rows in reports.items()
-    )

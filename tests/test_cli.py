@@ -32,7 +32,7 @@ def test_from_raw_files_to_a_trained_tree(spark, tmp_path, capsys):
     main(["extract_feature_table", out, "--output-dir", out])
     search = ["--seed", "4", "--grid", '{"max_depth": [4]}']
     main(["train_decision_tree", out, "--output-dir", out, *search])
-    searched = spark.read.parquet(f"{out}/reports/grid_scores")
+    searched = spark.read.parquet(f"{out}/reports/v000001/grid_scores")
     assert rows_of(searched.groupBy("max_depth").count()) == [(4, 120)]
 
 

@@ -60,7 +60,7 @@ def test_a_tuned_tree_beats_guessing_on_the_test_year_and_is_stored(spark, expor
     predictions = training.train_decision_tree(spark, export, str(tmp_path))
 
     def report(name: str) -> list:
-        return spark.read.parquet(str(tmp_path / "reports" / name)).collect()
+        return spark.read.parquet(str(tmp_path / "reports/v000001" / name)).collect()
 
     assert [
         row.f1_score > _f1_of_always_yes(row.n_won, row.n_rows) for row in report("metrics")

@@ -157,3 +157,8 @@ def test_a_long_chain_with_detours_takes_few_passes(spark):
     with mock.patch.object(paths, "_jumped", wraps=paths._jumped) as passes:
         assert _nearest(spark, edges) == _breadth_first(edges)
     assert passes.call_count <= 15
+
+
+def test_a_graph_without_chains_to_jump_is_walked_to_its_end(spark):
+    edges = [(None, 0, 1), *((node, node + step, 0) for node in range(35) for step in (1, -1))]
+    assert _nearest(spark, edges) == _breadth_first(edges)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hustings.operators.frames import small_table
 from hustings.sources import tables, workspace
 from hustings.sources.commits import Commits
-from hustings.sources.delimited import read_export, read_list, write_export
+from hustings.sources.delimited import Export, read_list
 from hustings.sources.inputs import Inputs
 from hustings.sources.service import HttpService, pages
 from hustings.sources.tables import KeyedTable, TableSet
@@ -58,8 +58,9 @@ def test_any_text_survives_an_export(spark, tmp_path, separator):
     letters = ' \t\r\n",;\\#\'a😀\x00\x01\x85\ufeff\u2028'
     texts = ["".join(chance.choices(letters, k=chance.randrange(5))) for _ in range(20_000)]
     rows = [*zip(texts, reversed(texts)), (None, None), ("x", "y"), ("null", "é" * 50_000)]
-    write_export(small_table(spark, rows, "x string, y string"), str(tmp_path / "out"), separator)
-    read = read_export(spark, str(tmp_path / "out"), {"x": "string", "y": "string"}, separator)
+    export = Export(spark, str(tmp_path), {"x": "string", "y": "string"}, separator)
+    export.replace(small_table(spark, rows, "x string, y string"))
+    read = export.read()
     assert sorted(map(repr, rows_of(read))) == sorted(repr((x or None, y or None)) for x, y in rows)
 
 

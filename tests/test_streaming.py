@@ -65,9 +65,9 @@ def test_unknown_authors_are_quarantined_and_an_idle_run_writes_nothing(spark, a
     unknown = [row for row in awkward_inputs()["fetched_posts"] if row["author_id"] == 999]
     expected = {(row["id"], row["page_id"]) for row in unknown}
     assert rows_of(refused.select("id", "page_id")) == sorted(expected)
-    parts = sorted(tmp_path.glob("*/part-*"))
+    parts = sorted(tmp_path.glob("*/v*"))
     stream_ingest_posts(spark, awkward, str(tmp_path))
-    assert sorted(tmp_path.glob("*/part-*")) == parts
+    assert sorted(tmp_path.glob("*/v*")) == parts != []
 
 
 def test_a_stream_to_which_nothing_has_landed_gives_an_empty_table(spark, tmp_path):
