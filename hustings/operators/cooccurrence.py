@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hustings.operators.frames import shuffle_partitions
 from hustings.operators.joins import spread_join
+from hustings.session import fixed_partitions
 from hustings.sources.workspace import checkpointed
 
 # A task pairs up this many of a basket's items; the rest of a larger basket goes to other tasks.
@@ -49,7 +49,7 @@ def _pair_counts(baskets: DataFrame) -> DataFrame:
         "*", f"explode(sequence(1, size(items) - 1, {ITEMS_PER_TASK})) AS first"
     )
     return (
-        pieces.repartition(shuffle_partitions(baskets), "basket", "first")
+        pieces.repartition(fixed_partitions(baskets.sparkSession), "basket", "first")
         .selectExpr("*", f"posexplode(slice(items, first, {ITEMS_PER_TASK})) AS (place, a)")
         .selectExpr("weight", "a", "explode(slice(items, first + place + 1, size(items))) AS b")
         .groupBy("a", "b")

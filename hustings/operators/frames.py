@@ -31,11 +31,6 @@ def concurrently(actions: Iterable[Callable[[], T]]) -> list[T]:
         return [action.result() for action in running]
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions, for a shuffle that must not be coalesced."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def source_bytes(rows: DataFrame) -> int:
     """Total size of what ``rows`` reads, as known without running a job."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from hustings.operators.frames import shuffle_partitions
 from hustings.operators.joins import spread_join
+from hustings.session import fixed_partitions
 from hustings.sources.workspace import checkpointed
 
 DAMPING = 0.85
@@ -25,7 +25,8 @@ def pagerank(nodes: DataFrame, links: DataFrame, iterations: int) -> DataFrame:
     The links are partitioned once, and only scores move from then on.
     """
     n_nodes = max(nodes.count(), 1)
-    shares = checkpointed(_shares(links)).repartition(shuffle_partitions(links), *_SENDER)
+    shares = checkpointed(_shares(links))
+    shares = shares.repartition(fixed_partitions(links.sparkSession), *_SENDER)
     shares = shares.sortWithinPartitions(_SENDER).persist()
     received = links.selectExpr("target", "1L AS slices", "0D AS amount").limit(0)
     floor = 1 / n_nodes

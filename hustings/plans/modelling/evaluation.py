@@ -80,12 +80,13 @@ def backtest_post_features(spark: SparkSession, input_dir: str) -> DataFrame:
     ]
     groups = small_table(spark, trials, "test_year bigint, feature_set string, n_train bigint")
 
-    def forecast(year: int, feature_set: str, n_train: int) -> DataFrame:
+    def outcomes(year: int, feature_set: str, n_train: int) -> DataFrame:
         learner = Learner(frame.where(F.col("annee_election") < year), FEATURE_SETS[feature_set])
         scored = learner.fit(DEFAULT_FOREST).predict(frame.where(F.col("annee_election") == year))
-        trial = map(F.lit, (year, feature_set, n_train))
-        return checkpointed(scored.select(*trial, "label", "prediction")).toDF(*no_trial.columns)
+        trial = dict(zip(groups.columns, map(F.lit, (year, feature_set, n_train))))
+        return checkpointed(scored.select("label", "prediction")).withColumns(trial)
 
-    no_trial = groups.selectExpr("*", "0 AS label", "0 AS prediction").limit(0)
-    forecasts = concurrently(partial(forecast, *trial) for trial in trials)
-    return classification_metrics(union_all([no_trial, *forecasts]), groups)
+    # With fewer than two elections there is no trial, and the result has its columns from this.
+    no_outcome = groups.selectExpr("*", "0 AS label", "0 AS prediction").limit(0)
+    tried = concurrently(partial(outcomes, *trial) for trial in trials)
+    return classification_metrics(union_all([no_outcome, *tried]), groups)

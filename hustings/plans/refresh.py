@@ -58,6 +58,12 @@ def refresh_end_to_end(
     archive, tables = archive_store(spark, output_dir), database(spark, output_dir)
     features = feature_export(spark, output_dir)
     predictions = KeyedTable(spark, f"{output_dir}/predictions", ["candidacy_id"])
+    progress = Commits(spark, f"{output_dir}/refresh")
+
+    def collect_once() -> None:
+        # The other stages can be repeated freely, but a second collection starts from new marks.
+        if archive.version() == progress.latest()["archive_version"]:
+            collect(inputs, archive)
 
     def reload() -> None:
         posts = written(posts_to_load(inputs["posts"], archive))
@@ -69,14 +75,15 @@ def refresh_end_to_end(
         predictions.replace(scored.select(*PREDICTION_COLUMNS))
 
     stages = {
-        "collect": lambda: collect(inputs, archive),
+        "collect": collect_once,
         "load": reload,
         "extract": lambda: features.replace(build_features(spark, output_dir)),
         "predict": predict,
     }
-    progress = Commits(spark, f"{output_dir}/refresh")
-    pending = (progress.latest()["pending"] if progress.exist() else None) or list(stages)
-    while pending:
-        stages[pending.pop(0)]()
-        progress.publish(pending=pending)
+    if not progress.exist() or not progress.latest()["pending"]:
+        progress.publish(pending=list(stages), archive_version=archive.version())
+    run = progress.latest()
+    while run["pending"]:
+        stages[run["pending"].pop(0)]()
+        progress.publish(**run)
     return predictions.read()

@@ -1,4 +1,4 @@
-"""The Spark session that the command line starts."""
+"""Starting a Spark session, and what jobs need to know about the one they are given."""
 
 from __future__ import annotations
 
@@ -6,14 +6,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+PARTITIONS = "spark.sql.shuffle.partitions"
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs of many steps: keep their generated code, and do not record where each column was built.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -23,3 +26,18 @@ def build_session(
     """Start a session. Master, memory and the shared folder are left to the cluster."""
     builder = SparkSession.builder.appName(name)
     return builder.config(map=SETTINGS | dict(settings or {})).getOrCreate()
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def fixed_partitions(spark: SparkSession) -> int:
+    """The number of partitions for a shuffle that adaptive execution does not resize.
+
+    This is the session's setting. A single machine that left it unset gets one per core instead
+    of Spark's 200.
+    """
+    if is_single_machine(spark) and spark.conf.get(PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(PARTITIONS))

@@ -37,6 +37,7 @@ class ArchiveStore:
     A layer is partitioned by period and by a hash bucket of the account, with more buckets the
     larger it is. Reading one archive therefore opens a bounded amount besides its own
     posts, yet there is no folder per account, and a busy account is written by several tasks.
+    Readers go through all layers, so compact the archive when many have piled up.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -46,6 +47,10 @@ class ArchiveStore:
     def exists(self) -> bool:
         return self._commits.exist()
 
+    def version(self) -> int:
+        """A number that rises whenever a layer is published."""
+        return self._commits.version()
+
     def add(self, posts: DataFrame, tables: Mapping[str, DataFrame]) -> None:
         """Publish ``posts`` as the newest layer, with side ``tables``."""
         self._publish(self._layers(), posts, tables)

@@ -26,7 +26,7 @@ class Commits:
 
     def new_part(self) -> str:
         """An unused folder name that sorts after those of all earlier parts."""
-        version = f"v{self._count() + 1:06d}"
+        version = f"v{self.version() + 1:06d}"
         names = chain([version], (f"{version}-retry{number:03d}" for number in count(1)))
         return next(name for name in names if not (self._folder / name).exists())
 
@@ -37,22 +37,22 @@ class Commits:
         return self._note(0).exists()
 
     def latest(self) -> dict[str, Any]:
-        count = self._count()
-        if count == 0:
+        version = self.version()
+        if version == 0:
             raise FileNotFoundError(f"nothing has been published in {self._folder.path}")
-        return json.loads(self._note(count - 1).read_text())
+        return json.loads(self._note(version - 1).read_text())
 
     def publish(self, **note: Any) -> None:
-        self._note(self._count()).create_text(json.dumps(note))
+        self._note(self.version()).create_text(json.dumps(note))
 
-    def _note(self, number: int) -> Location:
-        return self._folder / f"_commits/{number:010d}.json"
-
-    def _count(self) -> int:
-        """Notes are numbered without gaps, so a few probes find the end of a long history."""
+    def version(self) -> int:
+        """How many notes there are. They have no gaps, so a few probes find the last of many."""
         bound = 1
         while self._note(bound).exists():
             bound *= 2
         return bisect.bisect_left(
             range(bound), True, lo=bound // 2, key=lambda number: not self._note(number).exists()
         )
+
+    def _note(self, number: int) -> Location:
+        return self._folder / f"_commits/{number:010d}.json"

@@ -8,11 +8,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hustings.session import PARTITIONS, fixed_partitions
 from hustings.sources.tables import KeyedTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = {
-    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -32,12 +34,15 @@ CATCH_UP = Pace()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State grows with the posts seen, so it goes to RocksDB unless the session chose a store."""
-    chosen = spark.conf.get(_STATE_STORE, None) is not None
-    added = [] if chosen else [name for name in _ROCKSDB if spark.conf.get(name, None) is None]
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Defaults for a stream that starts within; what the session has set itself stays.
+
+    State grows with the posts seen, so it is kept on disk by RocksDB rather than on the heap.
+    """
+    defaults = _ROCKSDB | {PARTITIONS: str(fixed_partitions(spark))}
+    added = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in added:
-        spark.conf.set(name, _ROCKSDB[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
@@ -65,7 +70,7 @@ def run_stream(
         .option("checkpointLocation", f"{table.folder}/_progress")
         .trigger(**trigger)
     )
-    with _state_on_disk(spark):
+    with _state_settings(spark):
         query = writer.start()
     try:
         query.awaitTermination()
