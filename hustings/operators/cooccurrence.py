@@ -1,4 +1,11 @@
-"""Exact counts of the items that occur together."""
+"""Exact counts of the items that occur together, without listing every pair of a long basket.
+
+Baskets are never paired with each other, so a popular item costs nothing extra, and equal baskets
+are merged into one with a weight. Items that have company too seldom to be in any result are taken
+out first. Within a long basket, pairs are formed only among the items that long baskets share often
+enough. A pair with any other item needs a short basket to qualify, so it is found there and then
+looked up in the long ones.
+"""
 
 from __future__ import annotations
 
@@ -7,51 +14,67 @@ from pyspark.sql import functions as F
 
 from hustings.operators.joins import spread_join
 from hustings.session import fixed_partitions
-from hustings.sources.workspace import checkpointed
+from hustings.sources.workspace import checkpointed, written
 
-# A task pairs up this many of a basket's items; the rest of a larger basket goes to other tasks.
-ITEMS_PER_TASK = 64
+# A basket with more items than this is long.
+SHORT = 64
 
 
 def frequent_pairs(baskets: DataFrame, items: str, min_count: int) -> DataFrame:
     """Pairs ``a`` < ``b`` found together in at least ``min_count`` of the arrays ``items``.
 
     ``n_both`` counts the baskets with both items, ``n_a`` and ``n_b`` those with either one.
-
-    Baskets are never paired with each other, so a popular item costs nothing extra. Equal baskets
-    are merged into one with a weight. Items that have company too seldom to be in any result are
-    taken out before pairs are formed, which shrinks a long list of one-off items to nothing.
     """
     contents = F.array_sort(F.array_distinct(items)).alias("items")
     merged = baskets.where(F.size(items) > 0).groupBy(contents).agg(F.count("*").alias("weight"))
-    members = checkpointed(merged.withColumn("basket", F.monotonically_increasing_id())).selectExpr(
-        "basket", "weight", "size(items) > 1 AS in_company", "explode(items) AS item"
+    merged = checkpointed(
+        merged.selectExpr("*", "size(items) AS size", "monotonically_increasing_id() AS basket")
     )
-    counts = (
+    members = merged.selectExpr("basket", "weight", "size", "explode(items) AS item")
+    counts = written(
         members.groupBy("item")
-        .agg(F.expr("sum(weight) AS n"), F.expr("sum(weight) FILTER (WHERE in_company) AS paired"))
-        .where(F.col("paired") >= min_count)
-        .drop("paired")
-    )
-    pruned = (
-        spread_join(members.where("in_company"), counts, ["item"], "left_semi", ["basket"])
-        .groupBy("basket", "weight")
-        .agg(F.array_sort(F.collect_list("item")).alias("items"))
+        .agg(
+            F.expr("sum(weight) AS n"),
+            F.expr("sum(IF(size > 1, weight, 0)) AS in_company"),
+            F.expr(f"sum(IF(size > {SHORT}, weight, 0)) AS in_long"),
+        )
+        .where(f"in_company >= {min_count}")
     )
-    pairs = _pair_counts(pruned).where(F.col("n_both") >= min_count)
-    pairs = spread_join(pairs, counts.toDF("a", "n_a"), ["a"], "inner", ["b"])
-    pairs = spread_join(pairs, counts.toDF("b", "n_b"), ["b"], "inner", ["a"])
-    return pairs.select("a", "b", "n_both", "n_a", "n_b")
+    members = spread_join(members.where("size > 1"), counts, ["item"], "inner", ["basket"])
+    left_to_lookup = F.expr(f"size > {SHORT} AND in_long < {min_count}")
+    pairs = _summed(_formed_pairs(members.where(~left_to_lookup)))
+    if not merged.where(f"size > {SHORT}").isEmpty():
+        found = _looked_up(pairs, members.where(left_to_lookup), members.where(f"size > {SHORT}"))
+        pairs = _summed(pairs.unionByName(found))
 
+    pairs = pairs.where(f"weight >= {min_count}")
+    for one, other in ("ab", "ba"):
+        totals = counts.selectExpr(f"item AS {one}", f"n AS n_{one}")
+        pairs = spread_join(pairs, totals, [one], "inner", [other])
+    return pairs.selectExpr("a", "b", "weight AS n_both", "n_a", "n_b")
 
-def _pair_counts(baskets: DataFrame) -> DataFrame:
-    pieces = baskets.where("size(items) > 1").selectExpr(
-        "*", f"explode(sequence(1, size(items) - 1, {ITEMS_PER_TASK})) AS first"
-    )
+
+def _summed(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("a", "b").agg(F.sum("weight").alias("weight"))
+
+
+def _formed_pairs(members: DataFrame) -> DataFrame:
+    """The pairs within each basket. What is left of a long one is shared among several tasks."""
     return (
-        pieces.repartition(fixed_partitions(baskets.sparkSession), "basket", "first")
-        .selectExpr("*", f"posexplode(slice(items, first, {ITEMS_PER_TASK})) AS (place, a)")
-        .selectExpr("weight", "a", "explode(slice(items, first + place + 1, size(items))) AS b")
-        .groupBy("a", "b")
-        .agg(F.sum("weight").alias("n_both"))
+        members.groupBy("basket", "weight")
+        .agg(F.array_sort(F.collect_list("item")).alias("items"))
+        .where("size(items) > 1")
+        .selectExpr("*", f"explode(sequence(1, size(items) - 1, {SHORT})) AS first")
+        .repartition(fixed_partitions(members.sparkSession), "basket", "first")
+        .selectExpr("*", f"posexplode(slice(items, first, {SHORT})) AS (place, a)")
+        .selectExpr("a", "explode(slice(items, first + place + 1, size(items))) AS b", "weight")
     )
+
+
+def _looked_up(pairs: DataFrame, skipped: DataFrame, members: DataFrame) -> DataFrame:
+    """Each pair once for every basket that holds both its items, at least one as ``skipped``."""
+    ends = pairs.selectExpr("a", "b", "stack(2, a, b, b, a) AS (item, partner)")
+    asked = spread_join(ends, skipped, ["item"], "inner", ["partner"])
+    present = members.selectExpr("basket", "item AS partner")
+    held = spread_join(asked, present, ["basket", "partner"], "left_semi", ["item"])
+    return held.select("a", "b", "basket", "weight").distinct().drop("basket")

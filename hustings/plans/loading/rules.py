@@ -59,7 +59,7 @@ class Rules:
         return self.formats[column](column) if column in self.formats else self.value(column)
 
 
-# Every table comes after the tables it refers to.
+# The stored tables' required columns, text lengths and keys. Each follows those it refers to.
 RULES = (
     Rules(
         "candidats",

@@ -90,22 +90,30 @@ def test_running_totals_carry_over_the_ranges_of_a_large_group(spark):
     )
 
 
-def test_frequent_pairs_are_counted_exactly(spark):
+def _pairs(spark, baskets: list[list[int]], min_count: int) -> list[tuple]:
+    table = small_table(spark, zip(baskets), "items array<int>")
+    return rows_of(frequent_pairs(table, "items", min_count))
+
+
+@pytest.mark.parametrize("min_count", [2, 3])
+def test_frequent_pairs_are_counted_exactly(spark, min_count):
     chance = random.Random(3)
-    baskets = [chance.choices("aaaabbcdefghé", k=chance.randrange(6)) for _ in range(300)]
-    one_offs = [f"rare{n}" for n in range(20_000)]
-    shared = [f"shared{n}" for n in range(150)]
-    baskets += [[*one_offs, "a", "b"], [*shared, "a"], [*shared[:100], "c"]]
+    popular = [int(chance.paretovariate(0.4)) % 400 for _ in range(3000)]
+    baskets = [chance.choices(popular, k=chance.randrange(9)) for _ in range(600)]
+    baskets += [chance.sample(range(400), size) for size in (64, 65, 90, 150, 200)]
+    baskets += [baskets[-3]]
     singles = Counter(item for basket in baskets for item in set(basket))
-    pairs = Counter(
-        pair for basket in baskets for pair in combinations(sorted(set(basket) - set(one_offs)), 2)
-    )
-    found = frequent_pairs(small_table(spark, zip(baskets), "items array<string>"), "items", 2)
-    assert rows_of(found) == sorted(
-        (a, b, n, singles[a], singles[b]) for (a, b), n in pairs.items() if n >= 2
+    pairs = Counter(pair for basket in baskets for pair in combinations(sorted(set(basket)), 2))
+    assert _pairs(spark, baskets, min_count) == sorted(
+        (a, b, n, singles[a], singles[b]) for (a, b), n in pairs.items() if n >= min_count
     )
 
 
+def test_a_basket_that_holds_every_item_is_not_paired_out(spark):
+    baskets = [list(range(100_000)), *([n, n + 1] for n in range(0, 100_000, 2))]
+    assert _pairs(spark, baskets, 2) == [(n, n + 1, 2, 2, 2) for n in range(0, 100_000, 2)]
+
+
 @pytest.mark.parametrize("n_links", [0, 150])
 def test_pagerank_with_a_hub_and_dead_ends(spark, n_links):
     chance = random.Random(5)
