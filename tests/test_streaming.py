@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import random
+import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from pathlib import Path
 from unittest import mock
 
@@ -109,3 +112,26 @@ def test_json_files_can_be_streamed_as_they_land(spark, tmp_path):
     assert posts_per_person() == [(1, 3), (2, 0), (3, 0)]
     hidden.rename(late)
     assert posts_per_person() == [(1, 3), (2, 1), (3, 0)]
+
+
+def test_a_stream_with_an_interval_takes_in_files_while_it_runs(spark, tmp_path):
+    def counted() -> int:
+        return table.read().groupBy().sum("n_posts").first()[0] if table.exists() else 0
+
+    day = datetime(2023, 1, 9)
+    table = KeyedTable(spark, str(tmp_path / "daily_counts"), ["author_id", "post_date"])
+    (tmp_path / "fetched_posts.parquet").mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        folder, pace = str(tmp_path), Pace(interval="1 second")
+        job = pool.submit(stream_daily_counts, spark, folder, folder, pace)
+        try:
+            for number in (1, 2):
+                land(tmp_path, "fetched_posts", [{"id": number, "author_id": 1, "created_at": day}])
+                deadline = time.monotonic() + 120
+                while counted() < number and not job.done() and time.monotonic() < deadline:
+                    time.sleep(0.3)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert rows_of(job.result().select("n_posts")) == [(2,)]
