@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import reduce
 from typing import TypeVar
 
@@ -25,9 +26,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def concurrently(actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions together, so small ones do not idle the cluster."""
-    spark = SparkSession.active()
+    inheriting = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheriting(action)) for action in actions]
         return [action.result() for action in running]
 
 

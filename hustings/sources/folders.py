@@ -54,3 +54,8 @@ class Location:
             stream.close()
         if file_system.exists(path) or not file_system.rename(draft, path):
             raise FileExistsError(self.path)
+
+    def remove(self) -> None:
+        """Delete a folder that this run has made for itself."""
+        file_system, path = self._resolve()
+        file_system.delete(path, True)

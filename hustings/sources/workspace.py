@@ -4,13 +4,21 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hustings.session import is_single_machine
+from hustings.sources.folders import Location
 
 SETTING = "spark.checkpoint.dir"
 
+# The folders written so far inside the innermost temporary_steps().
+_temporary: ContextVar[list[Location] | None] = ContextVar("temporary", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``.
@@ -46,6 +54,29 @@ def written(rows: DataFrame) -> DataFrame:
     Later steps then read only the columns they need, and joins are planned on the true size: a
     small result is broadcast before the large side has been shuffled for nothing.
     """
-    folder = new_folder(rows.sparkSession, "step")
+    return _written(rows, _temporary.get())
+
+
+@contextmanager
+def temporary_steps() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """On leaving, remove the folders that :func:`written` has made inside the block.
+
+    The block is given a function like :func:`written` for the results that must outlive it.
+    """
+    keep, folders = partial(_written, made=_temporary.get()), []
+    token = _temporary.set(folders)
+    try:
+        yield keep
+    finally:
+        _temporary.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
+def _written(rows: DataFrame, made: list[Location] | None) -> DataFrame:
+    spark = rows.sparkSession
+    folder = new_folder(spark, "step")
+    if made is not None:
+        made.append(Location(spark, folder))
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
