@@ -36,7 +36,7 @@ _LOOK_ALIKES = {
     "αβεηικνορτυχωϲ": "abenikvoptuxwc",
     "ıɡɑøđłħ": "igaodlh",
 }
-# Combining accents and characters without width are dropped; other punctuation parts words.
+# Stray accents and characters without width are dropped; other punctuation parts words.
 _SKELETON = (
     dict.fromkeys([*range(0x80, 0xC0), *range(0x2000, 0x2070), *range(0x3000, 0x3040)], " ")
     | dict.fromkeys([*range(0x2600, 0x27C0), *range(0x1F300, 0x1FB00)], " ")
@@ -57,8 +57,8 @@ PADDING_WORDS = 30
 
 
 def folded_words(text: bytes) -> list[bytes]:
-    """The words of a text without case, accents, look-alike letters and digits used as letters."""
-    plain = unicodedata.normalize("NFKD", text.decode(errors="replace")).casefold()
+    """The words of a text without case, look-alike letters and digits used as letters."""
+    plain = unicodedata.normalize("NFKC", text.decode(errors="replace")).casefold()
     data = (plain if plain.isascii() else plain.translate(_SKELETON)).encode()
     if any(byte in data for byte in b"0123456789@$!"):
         data = _LITERAL.sub(b" ", data)

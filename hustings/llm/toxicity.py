@@ -39,7 +39,7 @@ class Learning:
 
     max_labels: int = 20_000
     min_documents: int = 2
-    min_lift: float = 20.0
+    min_lift: float = 5.0
     min_evidence: float = 20.0
     max_terms: int = 50_000
 
