@@ -60,8 +60,7 @@ class Template:
         children = defaultdict(list)
         for valid in known.get("classes", ()):
             children[valid.get("parent")].append(valid["group"])
-        self._frame = set(children[None])
-        nested = children.pop(None)
+        nested = children.pop(None, [])
         for group in nested:
             nested.extend(children.pop(group, ()))
         self._nested = set(nested)
@@ -125,8 +124,10 @@ class Template:
         known = [p.role for _, p in page if p.role in self._article_slots and p.group in self._nested]
         slot = max(known or weights, key=weights.__getitem__)
 
-        boxes = [t.element for t, p in page if t.size == OPEN and p.role == slot]
-        framing = {t.element for t, p in page if t.size == OPEN and p.group in self._frame}
+        containers = {token.element: placed for token, placed in page if token.size == OPEN}
+        boxes = [box for box, placed in containers.items() if placed.role == slot]
+        layout = {containers[boxes[0]].group} & self._nested
+        framing = {box for box, placed in containers.items() if placed.group in layout}
         return "\n".join(_article([token for token, _ in page], boxes, framing))
 
 
@@ -144,7 +145,10 @@ def _slot_weights(page: Iterable[Placed]) -> Counter[int]:
 
 
 def _article(tokens: list[Token], boxes: list[Element], framing: set[Element]) -> Iterator[str]:
-    """The blocks in and around the slot's containers ``boxes``, led by their headline."""
+    """The blocks in and around the slot's containers ``boxes``, led by their headline.
+
+    ``framing`` are the containers of the slot's own class, which come with it on every page.
+    """
     region = boxes[0].parent.box if len(boxes) > 1 else boxes[0]
     ancestor = region
     while ancestor is not None and ancestor.tag != "article":
