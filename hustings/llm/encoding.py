@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import codecs
 import json
+import re
 from array import array
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 # What a task remembers: so many pieces at most, of up to so many bytes each.
 MEMO_PIECES = 1_000_000
@@ -19,6 +22,12 @@ _STARTS_VISIBLE = np.ones(256, bool)
 _STARTS_VISIBLE[[*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]] = False
 _ASCII_LETTER = np.array([chr(byte).isalpha() and byte < 0x80 for byte in range(256)])
 _AFTER_WORD = ".,\n"
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+")
+# How byte-level vocabularies spell bytes: visible ones as in Latin-1, the others from U+0100 on.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_ALPHABET = "".join(
+    chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256)
+)
 
 
 class Encoder:
@@ -42,6 +51,10 @@ class Encoder:
         tokenizer.encode_special_tokens = self._special_tokens_as_text
         return tokenizer
 
+    @cached_property
+    def _model(self) -> Model:
+        return self._tokenizer.model
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """One list of ids per text. ``texts`` is binary and without nulls."""
         _, offsets, data = texts.cast(pa.binary()).buffers()
@@ -64,18 +77,21 @@ class Encoder:
         """Each piece's ids, as the bytes of 32-bit integers."""
         pieces = distinct.to_numpy(zero_copy_only=False).tolist()
         ids = list(map(self._memo.get, pieces))
-        new = [place for place, known in enumerate(ids) if known is None]
-        for first in range(0, len(new), 4096):
-            places = new[first : first + 4096]
-            texts = [pieces[place].decode(errors="replace") for place in places]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for place, encoding in zip(places, encodings):
-                ids[place] = array("i", encoding.ids).tobytes()
-        short = [place for place in new if len(pieces[place]) <= _MEMO_PIECE_BYTES]
-        room = max(0, MEMO_PIECES - len(self._memo))
-        self._memo.update((pieces[place], ids[place]) for place in short[:room])
+        for place in [place for place, known in enumerate(ids) if known is None]:
+            piece = pieces[place]
+            ids[place] = array("i", self._encode_piece(piece)).tobytes()
+            if len(piece) <= _MEMO_PIECE_BYTES and len(self._memo) < MEMO_PIECES:
+                self._memo[piece] = ids[place]
         return pa.array(ids, pa.binary())
 
+    def _encode_piece(self, piece: bytes) -> list[int]:
+        text = piece.decode(errors="replace")
+        if self._by_pieces and _PLAIN_WORD.fullmatch(text):
+            # There is nothing to split in one word, so it can go straight to the merges.
+            spelled = codecs.charmap_decode(piece, "strict", _BYTE_ALPHABET)[0]
+            return [token.id for token in self._model.tokenize(spelled)]
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
 
 def _word_edges(content: np.ndarray) -> np.ndarray:
     """Marks the space before a word, and the full stop, comma or line break after one."""
@@ -99,6 +115,7 @@ def _never_merges_words(definition: dict) -> bool:
             token["lstrip"]
             or token["rstrip"]
             or token["single_word"]
+            or token["content"].isalpha()
             or set(token["content"]) & set(f" {_AFTER_WORD}")
             for token in definition.get("added_tokens", [])
         )
