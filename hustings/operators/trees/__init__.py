@@ -2,9 +2,16 @@
 
 Spark ML's trees have neither random thresholds nor a minimum node size for splitting, and they fit
 one model at a time, which rules them out for a search over thousands of fits. These follow PLANET
-(Panda et al., VLDB 2009) instead: a node with many rows is split by an aggregation over the whole
-cluster, and the rows of a node that fits one task are shuffled there to finish its subtree.
+(Panda et al., VLDB 2009) instead: one pass over the rows splits a whole level of all trees, from
+histograms that are summed across the cluster.
 
 Every random choice is a hash of the seed, the tree and the row or node. A model therefore depends
 on neither row order, partitioning, retried tasks, nor where a node was split.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Code that runs in tasks travels with them, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hustings.operators.frames import long_form, small_table
+from hustings.operators.joins import spread_join
+from hustings.operators.ordering import with_position
 from hustings.plans.features.candidacies import candidacy_view
 from hustings.plans.modelling.frame import (
     MODEL_INPUTS,
@@ -19,72 +20,73 @@ from hustings.plans.modelling.frame import (
     with_split_and_label,
 )
 from hustings.sources.tables import KeyedTable
-from hustings.sources.workspace import new_folder
+from hustings.sources.workspace import new_folder, written
 
 CATEGORICAL = ("nom_derniere_election", "sexe")
-# Every category widens every row, so more than this points to a column that holds no categories.
-MAX_CATEGORIES = 2_000
 
-
-class Feature(NamedTuple):
-    """One element of an encoded row."""
-
-    source_column: str
-    category: str | None = None
-
-    @property
-    def name(self) -> str:
-        if self.source_column not in CATEGORICAL:
-            return self.source_column
-        return f"{self.source_column}_{'nan' if self.category is None else self.category}"
-
-    def value(self) -> Column:
-        if self.source_column not in CATEGORICAL:
-            return F.expr(f"double({self.source_column})")
-        return F.equal_null(self.source_column, F.lit(self.category)).cast("double")
+_TABLE_SCHEMA = "position int, feature_name string, source_column string, category string"
 
 
 @dataclass(frozen=True)
 class Encoding:
-    """The model's features in order: the categories seen in training, then the numbers.
+    """The model's features in order: the categories seen in training, then the ``numbers``.
 
+    ``table`` has each feature's ``position``, ``feature_name``, ``source_column`` and ``category``.
     Each column's first category has no feature of its own. It is all zeros, and so is any value
     that training never saw.
     """
 
-    features: tuple[Feature, ...]
+    table: DataFrame
+    n_indicators: int
+    numbers: tuple[str, ...]
 
     @classmethod
     def fit(cls, training: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> Encoding:
-        seen = long_form(training, CATEGORICAL, "{}").distinct().limit(MAX_CATEGORIES + 1).collect()
-        if len(seen) > MAX_CATEGORIES:
-            raise ValueError(f"{' and '.join(CATEGORICAL)} hold over {MAX_CATEGORIES} categories")
-        indicators = [
-            Feature(column, category)
-            for column in CATEGORICAL
-            for category in _nulls_last(value for name, value in seen if name == column)[1:]
-        ]
-        numbers = [Feature(column) for column in sorted(inputs) if column not in CATEGORICAL]
-        return cls((*indicators, *numbers))
+        seen = long_form(training, CATEGORICAL, "{}").toDF("source_column", "category").distinct()
+        order = ["source_column", F.col("category").asc_nulls_last()]
+        numbered = with_position(seen, order, "place")
+        spans = numbered.groupBy("source_column").agg(F.min("place"), F.count("*")).collect()
+        firsts = [first for _, first, _ in spans]
+        n_dropped = sum((F.col("place") > first).cast("int") for first in firsts)
+        indicators = numbered.where(~F.col("place").isin(firsts)).select(
+            (F.col("place") - 1 - n_dropped).cast("int").alias("position"),
+            F.expr("concat(source_column, '_', coalesce(category, 'nan')) AS feature_name"),
+            "source_column",
+            "category",
+        )
+        n_indicators = sum(count - 1 for *_, count in spans)
+        numbers = tuple(column for column in sorted(inputs) if column not in CATEGORICAL)
+        rows = [(place, name, name, None) for place, name in enumerate(numbers, n_indicators)]
+        table = indicators.union(small_table(training.sparkSession, rows, _TABLE_SCHEMA))
+        return cls(written(table), n_indicators, numbers)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Encoding:
-        rows = sorted(table.select("position", *Feature._fields).collect())
-        return cls(tuple(Feature(column, category) for _, column, category in rows))
+        is_number = ~F.col("source_column").isin(*CATEGORICAL)
+        numbers = sorted(table.where(is_number).select("position", "source_column").collect())
+        return cls(table, table.count() - len(numbers), tuple(name for _, name in numbers))
 
-    def table(self, spark: SparkSession) -> DataFrame:
-        rows = [(place, feature.name, *feature) for place, feature in enumerate(self.features)]
-        return small_table(
-            spark, rows, "position int, feature_name string, source_column string, category string"
-        )
+    def __len__(self) -> int:
+        return self.n_indicators + len(self.numbers)
 
-    def vector(self) -> Column:
-        """``features``: a row of the model frame as doubles, null where a number is missing."""
-        return F.array(*(feature.value() for feature in self.features)).alias("features")
+    def encode(self, frame: DataFrame) -> DataFrame:
+        """Add ``features``: the row as doubles, null where a number is missing."""
+        rows = frame
+        for column in CATEGORICAL:
+            positions = self.table.where(F.col("source_column") == column).select(
+                _as_key("category").alias("_category"), F.col("position").alias(f"_{column}")
+            )
+            rows = rows.withColumn("_category", _as_key(column))
+            rows = spread_join(rows, positions, ["_category"], "left", ["candidacy_id"])
+        is_set = " OR ".join(f"place <=> _{column}" for column in CATEGORICAL)
+        indicators = f"transform(array_repeat(0, {self.n_indicators}), (_, place) -> double({is_set}))"
+        numbers = ", ".join(f"double({name})" for name in self.numbers)
+        return rows.selectExpr(*frame.columns, f"concat({indicators}, array({numbers})) AS features")
 
 
-def _nulls_last(values: Iterable[str | None]) -> list[str | None]:
-    return sorted(values, key=lambda value: (value is None, value))
+def _as_key(category: str) -> Column:
+    """A category as a join key under which null, too, matches itself."""
+    return F.coalesce(F.concat(F.lit("="), category), F.lit(""))
 
 
 def _fitted(spark: SparkSession, input_dir: str, test_year: int) -> Encoding:
@@ -101,15 +103,14 @@ def fit_categories(
     :meth:`Encoding.from_table` turns the result back into something to encode other rows with.
     """
     store = KeyedTable(spark, f"{output_dir or new_folder(spark, 'model')}/encoding", ["position"])
-    store.replace(_fitted(spark, input_dir, test_year).table(spark))
+    store.replace(_fitted(spark, input_dir, test_year).table)
     return store.read()
 
 
 def encode_features(spark: SparkSession, input_dir: str, test_year: int = TEST_YEAR) -> DataFrame:
     """Training and test rows as arrays of numbers, by the categories of the training rows."""
-    vector = _fitted(spark, input_dir, test_year).vector()
-    frame = model_frame(spark, input_dir, test_year)
-    return frame.select("candidacy_id", "split", "label", vector)
+    encoded = _fitted(spark, input_dir, test_year).encode(model_frame(spark, input_dir, test_year))
+    return encoded.select("candidacy_id", "split", "label", "features")
 
 
 def encoded_input_profile(
@@ -120,13 +121,14 @@ def encoded_input_profile(
     A feature that is constant in one split, such as a party that no longer stands, shows here.
     """
     encoding = _fitted(spark, input_dir, test_year)
-    frame = model_frame(spark, input_dir, test_year)
-    cells = frame.select("split", F.posexplode(encoding.vector()).alias("position", "value"))
-    names = F.lit([feature.name for feature in encoding.features])
-    return cells.groupBy("split", "position").agg(
-        F.get(names, "position").alias("feature_name"),
-        F.count("*").alias("n_rows"),
-        F.count_if(F.isnull("value")).alias("n_missing"),
-        F.min("value").alias("minimum"),
-        F.max("value").alias("maximum"),
-    )
+    encoded = encoding.encode(model_frame(spark, input_dir, test_year))
+    cells = encoded.select("split", F.posexplode("features").alias("position", "value"))
+    measures = {
+        "n_rows": F.count("*"),
+        "n_missing": F.count_if(F.isnull("value")),
+        "minimum": F.min("value"),
+        "maximum": F.max("value"),
+    }
+    profile = cells.groupBy("split", "position").agg(*(m.alias(n) for n, m in measures.items()))
+    named = profile.join(encoding.table, "position")
+    return named.select("split", "position", "feature_name", *measures)

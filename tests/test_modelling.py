@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hustings.operators.frames import small_table
 from hustings.plans.features.table import extract_feature_table
 from hustings.plans.modelling import districts, evaluation, training
-from hustings.plans.modelling.encoding import encode_features, fit_categories
+from hustings.plans.modelling.encoding import Encoding, encode_features, fit_categories
 from hustings.plans.modelling.frame import model_frame, stratified_folds, training_rows, with_folds
 from hustings.plans.modelling.settings import FOREST_GRID, narrowed
 from hustings.statements import statement
@@ -44,6 +44,22 @@ def test_folds_are_even_within_each_label_and_ignore_row_order(spark, small):
     assert_same(with_folds(folds.drop("fold").repartition(7)), folds)
 
 
+def test_thousands_of_categories_are_fitted_and_encoded(spark, no_broadcast):
+    frame = spark.range(3_000).selectExpr(
+        "id AS candidacy_id",
+        "IF(id = 7, NULL, 'A') AS nom_derniere_election",
+        "lpad(string(id), 4, '0') AS sexe",
+        "-id AS age",
+    )
+    encoding = Encoding.from_table(Encoding.fit(frame, frame.columns[1:]).table)
+    assert len(encoding) == 3_001
+    encoded = encoding.encode(frame.where("candidacy_id IN (0, 7, 2999)"))
+    assert [
+        {place: value for place, value in enumerate(features) if value}
+        for _, features in rows_of(encoded.select("candidacy_id", "features"))
+    ] == [{}, {0: 1, 7: 1, 3_000: -7}, {2_999: 1, 3_000: -2_999}]
+
+
 @pytest.mark.parametrize(
     "search, size", [(training.tree_grid_scores, 840), (training.forest_grid_scores, 160)]
 )
