@@ -15,6 +15,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from hustings.commands import COMMANDS
+from hustings.operators.trees.sample import Binning
 from hustings.plans.loading.database import RefusedInput
 from hustings.plans.modelling.settings import narrowed
 from hustings.session import build_session
@@ -26,6 +27,9 @@ Command = Callable[..., DataFrame]
 _OPTIONS: dict[str, dict[str, Any]] = {
     "output_dir": {"required": True, "help": "folder for the job's tables, reports and progress"},
     "model_dir": {"required": True, "help": "the output folder of a training run"},
+    "collection_dir": {"help": "output folder of the collection runs whose posts are to count"},
+    "legacy": {"help": "the older post files, if they are not in the input folder"},
+    "spans": {"type": int, "help": "requests into which each target's time is cut"},
     "strict": {"action": "store_true", "help": "fail instead of setting refused rows aside"},
     "roster": {"help": "the roster, if it is not in the input folder"},
     "targets": {"help": "the target list, if it is not in the input folder"},
@@ -36,18 +40,21 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "url": {"required": True, "help": "address of a timeline, with {account} for the account"},
     "token_file": {"required": True, "help": "file on the executors that holds the bearer token"},
     "size": {"type": int, "help": "account holders per batch"},
-    "top": {"type": int, "help": "hashtags per party and year"},
+    "top": {"type": int, "help": "how many of the best to list per group"},
     "iterations": {"type": int, "help": "PageRank steps"},
     "test_year": {"type": int, "help": "the election to predict rather than learn from"},
     "age_day": {"type": date.fromisoformat, "help": "day on which ages are taken, as YYYY-MM-DD"},
     "seed": {"type": int, "help": "seed of the trees' random choices"},
     "grid": {"type": json.loads, "help": 'other choices to search, like {"max_depth": [3, 5]}'},
+    "search_rows": {"type": int, "help": "most labelled rows on which settings are compared"},
+    "n_bins": {"type": int, "help": "most bins into which a feature is cut, up to 128"},
+    "precision": {"type": int, "help": "binary digits to which the bins' limits are exact"},
     "depth": {"type": int, "help": "deepest level to show"},
     "files_per_batch": {"type": int, "help": "most files in one batch of the stream"},
     "interval": {"help": "keep running and look for new files this often, like '5 minutes'"},
 }
 # Parameters whose value is built from several options.
-_COMPOUND = {"pace": Pace, "service": HttpService}
+_COMPOUND = {"binning": Binning, "pace": Pace, "service": HttpService}
 
 
 def _options_of(function: Callable) -> list[str]:

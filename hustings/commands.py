@@ -6,9 +6,11 @@ from hustings.plans.collection import (
     coverage,
     fetching,
     files,
+    loading,
     pages,
     planning,
     repairs,
+    replay,
     roster,
     runs,
 )
@@ -19,10 +21,21 @@ from hustings.plans.features import (
     concerns,
     incremental,
     influence,
+    keywords,
+    seats,
     sentiment,
     table,
 )
-from hustings.plans.loading import checks, database, duplicates, legacy, lists, posts, quarantine
+from hustings.plans.loading import (
+    checks,
+    database,
+    duplicates,
+    legacy,
+    lists,
+    merging,
+    posts,
+    quarantine,
+)
 from hustings.plans.modelling import districts, encoding, evaluation, frame, metrics, training
 from hustings.plans.tags import authors, dictionary, usage
 from hustings.streaming import features, ingest, monitoring
@@ -35,6 +48,7 @@ COMMANDS = (
     planning.collection_plan,
     fetching.timeline_requests,
     fetching.fetch_timelines,
+    replay.replay_timelines,
     pages.follow_page_chains,
     pages.pages_to_refetch,
     planning.assign_period,
@@ -58,10 +72,12 @@ COMMANDS = (
     duplicates.duplicate_candidates,
     quarantine.quarantine_rows,
     database.load_database,
+    loading.collect_and_load,
     posts.upsert_posts,
     posts.export_post_text,
     legacy.audit_post_files,
     legacy.load_legacy_posts,
+    merging.merge_legacy_posts,
     usage.post_tag_lists,
     usage.tag_occurrences,
     usage.tag_pairs,
@@ -70,7 +86,9 @@ COMMANDS = (
     authors.posts_with_tags,
     authors.top_tags_by_party,
     candidacies.candidacy_view,
+    seats.district_seat_history,
     concerns.concern_posts,
+    keywords.suggest_concern_keywords,
     table.extract_feature_table,
     table.window_features_long,
     incremental.refresh_features_incremental,

@@ -11,6 +11,12 @@ def strip_punctuation(text: str) -> Column:
     return F.regexp_replace(text, r"\p{Punct}+", "")
 
 
+def distinct_words(text: str) -> Column:
+    """Each run of letters, with their combining marks, in upper case and once; null for null."""
+    words = F.regexp_extract_all(text, F.lit(r"\p{L}[\p{L}\p{M}]*+"), 0)
+    return F.array_distinct(F.transform(words, lambda word: F.upper(word)))
+
+
 def hashtags(entities: str) -> Column:
     """A post's hashtags in upper case, in their order and with repeats; never null."""
     tags = f"transform(array_compact({entities}.hashtags.tag), tag -> upper(tag))"

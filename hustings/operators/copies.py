@@ -11,9 +11,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+Order = Sequence[str | Column]
+
 
 def keep_first(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], columns: Sequence[str], *also: Column
+    rows: DataFrame, key: Sequence[str], order: Order, columns: Sequence[str], *also: Column
 ) -> DataFrame:
     """Per key, ``columns`` of the copy that comes first in ``order``.
 
@@ -23,7 +25,7 @@ def keep_first(
 
 
 def keep_last(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], columns: Sequence[str], *also: Column
+    rows: DataFrame, key: Sequence[str], order: Order, columns: Sequence[str], *also: Column
 ) -> DataFrame:
     """Like :func:`keep_first`, for the copy that comes last."""
     return _keep(F.max_by, rows, key, order, columns, also)
@@ -33,7 +35,7 @@ def _keep(
     choose: Callable[[Column, Column], Column],
     rows: DataFrame,
     key: Sequence[str],
-    order: Sequence[str],
+    order: Order,
     columns: Sequence[str],
     also: Sequence[Column],
 ) -> DataFrame:

@@ -22,11 +22,6 @@ POST_SUMMARY = (*ARCHIVED_KEY, "posted_at AS created_at", "text", "public_metric
 CATALOG_FACTS = ("has_archive", "has_posts", "newest")
 
 
-def archive_store(spark: SparkSession, folder: str) -> ArchiveStore:
-    """The archive that collection and compaction keep in their output folder."""
-    return ArchiveStore(spark, f"{folder}/archive")
-
-
 def in_archives(rows: DataFrame) -> DataFrame:
     """The rows whose ``file_name`` is that of an archive, with its ``account`` and ``period``."""
     key = {"account": archive_account("file_name"), "period": archive_period("file_name")}
@@ -39,33 +34,31 @@ def merged_catalog(*catalogs: DataFrame) -> DataFrame:
     return entries.groupBy(*TARGET).agg(*(F.max(name).alias(name) for name in CATALOG_FACTS))
 
 
-def catalog(
-    inputs: Inputs, store: ArchiveStore | None = None, listing: str = "archive_files"
-) -> DataFrame:
+def catalog(inputs: Inputs, listing: str = "archive_files") -> DataFrame:
     """Per account and period: ``has_archive``, ``has_posts`` and the ``newest`` time stored.
 
     The input ``listing`` tells which files exist. A flag that is not true may be null.
     """
     files = (
-        inputs["posts"]
+        inputs.original("posts")
         .groupBy("file_name")
         .agg(
             F.max(parse_id("id").isNotNull()).alias("has_posts"),
             F.max(parse_instant("created_at")).alias("newest"),
         )
     )
-    listed = inputs[listing].selectExpr("file_name", "true AS has_archive")
-    stored = [store.table("catalog")] if store and store.exists() else []
+    listed = inputs.original(listing).selectExpr("file_name", "true AS has_archive")
+    stored = [inputs.archive.table("catalog")] if inputs.archive.exists() else []
     return merged_catalog(in_archives(files), in_archives(listed), *stored)
 
 
-def all_copies(inputs: Inputs, store: ArchiveStore | None = None) -> DataFrame:
+def all_copies(inputs: Inputs) -> DataFrame:
     """Every copy of a post in any archive, with its layer's ``age``: null in the original files."""
-    copies = in_archives(archived_copies(inputs["posts"])).selectExpr(
-        "*", "int(NULL) AS age", "1L AS n_copies"
+    copies = in_archives(archived_copies(inputs.original("posts"))).selectExpr(
+        "*", "int(NULL) AS age", "int(NULL) AS run", "1L AS n_copies"
     )
-    if store and store.exists():
-        return copies.unionByName(store.copies(), allowMissingColumns=True)
+    if inputs.archive.exists():
+        return copies.unionByName(inputs.archive.copies(), allowMissingColumns=True)
     return copies
 
 
@@ -92,10 +85,9 @@ def compact_archive(
     This merges the files that an account left under former usernames, and all collection runs so
     far. Returns the new archive as read back, with the number of copies merged into each post.
     """
-    inputs = Inputs(spark, input_dir)
-    store = archive_store(spark, output_dir or new_folder(spark, "archive"))
+    inputs = Inputs(spark, input_dir, output_dir or new_folder(spark, "archive"))
     n_copies = F.expr("greatest(count_if(age IS NULL), max(n_copies)) AS n_copies")
     fields = [name for name in ARCHIVED_POST if name != "n_copies"]
-    posts = current_posts(all_copies(inputs, store), fields, n_copies)
-    store.replace(posts, {"catalog": catalog(inputs, store, listing="posts")})
-    return store.copies().selectExpr(*POST_SUMMARY, "n_copies")
+    posts = current_posts(all_copies(inputs), fields, n_copies)
+    inputs.archive.replace(posts, {"catalog": catalog(inputs, listing="posts")})
+    return inputs.archive.copies().selectExpr(*POST_SUMMARY, "n_copies")

@@ -21,13 +21,15 @@ def _with_target(lists: TypedTables) -> DataFrame:
     return candidacies.selectExpr("*", "id_twitter AS account", "string(annee_election) AS period")
 
 
-def collection_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
+def collection_coverage(
+    spark: SparkSession, input_dir: str, collection_dir: str | None = None
+) -> DataFrame:
     """How far the collection got for each candidacy's account in its election year.
 
     ``status`` is ``no_account``; ``collected``; ``no_posts`` if its archive exists but is empty;
     ``pending`` if it is a target not yet visited; or ``not_targeted``.
     """
-    inputs = Inputs(spark, input_dir)
+    inputs = Inputs(spark, input_dir, collection_dir)
     files = in_archives(inputs["posts"].groupBy("file_name").count())
     no_records = (*TARGET, "0L AS n_records")
     traces = union_all(

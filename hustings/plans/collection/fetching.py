@@ -13,9 +13,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hustings.functions.parsing import parse_id, parse_instant, whole_second
-from hustings.operators.frames import union_all
+from hustings.operators.joins import spread_join
 from hustings.operators.ordering import with_position
-from hustings.plans.collection.archive import archive_store, catalog
+from hustings.plans.collection.archive import catalog
 from hustings.plans.collection.planning import plan_targets
 from hustings.plans.collection.roster import TARGET
 from hustings.sources.folders import Location
@@ -24,90 +24,83 @@ from hustings.sources.schemas import INPUTS, SERVED_POST, ddl
 from hustings.sources.service import Service, pages
 from hustings.sources.workspace import written
 
-# Pages follow one another, so a request is the work of one task. One that runs longer than this
-# is given up and asked again as so many shorter time spans, which all tasks can share.
-MAX_PAGES = 32
-SPANS_PER_SPLIT = 16
+REQUEST = (*TARGET, "start_time", "end_time")
 
-_REQUEST = (*TARGET, "start_time", "end_time")
 _ANSWER = (
     "account bigint, period string, start_time timestamp_ntz, end_time timestamp_ntz, "
-    "number int, page_token string, body string, fetched_at timestamp_ntz"
+    "number int, page_token string, body string, fetched_at timestamp_ntz, error string"
 )
 _PAGE = f"data array<struct<{ddl(SERVED_POST)}>>, meta struct<result_count int, next_token string>"
 _PAGES_PER_BATCH = 200
 
 
-def first_requests(plan: DataFrame) -> DataFrame:
-    """The time span to ask for per target, in whole seconds; no row if it has no window."""
-    return plan.where("resume_from <= end_time").select(
-        *TARGET,
-        whole_second("resume_from").alias("start_time"),
-        whole_second("end_time").alias("end_time"),
+def planned_requests(inputs: Inputs, batch: int | None = None, spans: int = 1) -> DataFrame:
+    """The time that each target lacks, in whole seconds, cut into that many ``spans``.
+
+    A request's pages follow one another, so only more spans let several tasks share a timeline.
+    """
+    plan = plan_targets(inputs, catalog(inputs), batch).where("resume_from <= end_time")
+    whole = plan.select(*TARGET, whole_second("resume_from"), whole_second("end_time"))
+    seconds = f"bigint(end_time - start_time) DIV {spans} + 1"
+    return (
+        whole.toDF(*REQUEST)
+        .selectExpr("*", f"make_dt_interval(0, 0, 0, {seconds}) AS step")
+        .selectExpr("*", f"explode(sequence(0, {spans - 1})) AS n")
+        .selectExpr(
+            *TARGET,
+            "start_time + step * n AS start_time",
+            "least(start_time + step * (n + 1) - INTERVAL 1 SECOND, end_time) AS end_time",
+        )
+        .where("start_time <= end_time")
     )
 
 
 def ask(service: Service, requests: DataFrame, connections: int) -> DataFrame:
-    """Pages that together answer all ``requests``, fetched over that many parallel connections.
+    """Every page of the ``requests``, fetched over that many parallel connections.
 
-    Answers are written down before anything reads them, so a later step that fails or is retried
-    never makes the service be asked again.
+    A request that fails ends in a row with its ``error``. Answers are written down before anything
+    reads them, so a later step that fails or is retried never makes the service be asked again.
     """
-    passes = []
-    while not passes or not requests.isEmpty():
-        passes.append(written(_answers(service, requests.repartition(connections))))
-        requests = _shorter_spans(passes[-1].where("body IS NULL"))
-    return union_all(passes).where("body IS NOT NULL")
-
-
-def _answers(service: Service, requests: DataFrame) -> DataFrame:
-    """Each request's pages, or one row without a ``body`` if there are too many of them."""
-    fields, max_pages = list(SERVED_POST), MAX_PAGES
-    schema = to_arrow_schema(StructType.fromDDL(_ANSWER))
+    fields, schema = list(SERVED_POST), to_arrow_schema(StructType.fromDDL(_ANSWER))
 
     def answers_to(request: dict) -> Iterator[dict]:
-        start, end = request["start_time"], request["end_time"]
-        chain = pages(service, request["account"], start, end, fields)
-        if start < end and len(chain := list(islice(chain, max_pages + 1))) > max_pages:
-            yield request
-            return
-        for number, (token, body) in enumerate(chain):
-            now = datetime.now(timezone.utc)
-            yield request | {"number": number, "page_token": token, "body": body, "fetched_at": now}
+        chain = pages(service, request["account"], request["start_time"], request["end_time"], fields)
+        try:
+            for number, (token, body) in enumerate(chain):
+                yield {"number": number, "page_token": token, "body": body}
+        except Exception as fault:
+            yield {"error": f"{type(fault).__name__}: {fault}"}
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        asked = (request for batch in batches for request in batch.to_pylist())
-        answers = (answer for request in asked for answer in answers_to(request))
+        answers = (
+            request | answer | {"fetched_at": datetime.now(timezone.utc)}
+            for batch in batches
+            for request in batch.to_pylist()
+            for answer in answers_to(request)
+        )
         while some := list(islice(answers, _PAGES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, schema)
 
-    return requests.mapInArrow(follow, _ANSWER)
-
-
-def _shorter_spans(requests: DataFrame) -> DataFrame:
-    seconds = f"bigint(end_time - start_time) DIV {SPANS_PER_SPLIT} + 1"
-    return (
-        requests.selectExpr(*_REQUEST, f"make_dt_interval(0, 0, 0, {seconds}) AS step")
-        .selectExpr("*", f"explode(sequence(0, {SPANS_PER_SPLIT - 1})) AS n")
-        .selectExpr(
-            *TARGET,
-            "start_time + step * n AS start_time",
-            "least(start_time + step * (n + 1) - INTERVAL 1 SECOND, end_time) AS end_time",
-        )
-        .where("start_time <= end_time")
-    )
+    return written(requests.repartition(connections).mapInArrow(follow, _ANSWER))
 
 
 def land(answers: DataFrame, landing_dir: str) -> DataFrame:
     """Append the answers to ``fetch_pages`` and ``fetched_posts``; return the new page headers.
 
+    A target with a failed request goes to ``fetch_failures``, and into the result, with its
+    ``error``. None of its pages land: the newest posts come first, and would move its high-water
+    mark past those still missing.
+
     Headers go first. A stop in between then shows in the page audit, and no page id is used twice.
     """
     spark = answers.sparkSession
     last_id = 0
     if Location(spark, f"{landing_dir}/fetch_pages.parquet").exists():
         last_id = Inputs(spark, landing_dir)["fetch_pages"].agg(F.max("page_id")).first()[0] or 0
-    numbered = with_position(answers, [*_REQUEST, "number"], "position")
+    failures = answers.where("error IS NOT NULL").select(*REQUEST, "fetched_at", "error")
+    failures.write.parquet(f"{landing_dir}/fetch_failures.parquet", mode="append")
+    complete = spread_join(answers, failures.select(*TARGET), TARGET, "left_anti", ["number"])
+    numbered = with_position(complete, [*REQUEST, "number"], "position")
     parsed = numbered.withColumns(
         {"page_id": F.col("position") + last_id, "page": F.from_json("body", _PAGE)}
     )
@@ -118,13 +111,19 @@ def land(answers: DataFrame, landing_dir: str) -> DataFrame:
     for name, rows in (("fetch_pages", headers), ("fetched_posts", posts)):
         typed = (f"try_cast({column} AS {kind})" for column, kind in INPUTS[name].items())
         rows.selectExpr(*typed).write.parquet(f"{landing_dir}/{name}.parquet", mode="append")
-    return headers.select("page_id", *TARGET, "page_token", "next_token", "result_count")
+    landed = headers.select("page_id", *TARGET, "page_token", "next_token", "result_count")
+    return landed.unionByName(failures.select(*TARGET, "error"), allowMissingColumns=True)
 
 
-def timeline_requests(spark: SparkSession, input_dir: str) -> DataFrame:
-    """What a fetch would ask the service for, target by target, without asking."""
-    inputs = Inputs(spark, input_dir)
-    return first_requests(plan_targets(inputs, catalog(inputs)))
+def timeline_requests(
+    spark: SparkSession,
+    input_dir: str,
+    collection_dir: str | None = None,
+    batch: int | None = None,
+    spans: int = 1,
+) -> DataFrame:
+    """What a fetch into ``collection_dir`` would ask the service for, without asking."""
+    return planned_requests(Inputs(spark, input_dir, collection_dir), batch, spans)
 
 
 def fetch_timelines(
@@ -133,13 +132,13 @@ def fetch_timelines(
     output_dir: str,
     service: Service,
     batch: int | None = None,
+    spans: int = 1,
     connections: int = 8,
 ) -> DataFrame:
     """Fetch what each target lacks, 100 posts a page, and land the pages in ``output_dir``.
 
     Collection runs with the same output folder count towards where a target resumes. Returns the
-    headers of the pages that were landed.
+    headers of the pages landed, and an ``error`` for each target that is left for the next fetch.
     """
-    inputs = Inputs(spark, input_dir)
-    plan = plan_targets(inputs, catalog(inputs, archive_store(spark, output_dir)), batch)
-    return land(ask(service, first_requests(plan), connections), output_dir)
+    requests = timeline_requests(spark, input_dir, output_dir, batch, spans)
+    return land(ask(service, requests, connections), output_dir)

@@ -20,15 +20,19 @@ def _file_days(records: DataFrame) -> DataFrame:
     )
 
 
-def daily_histogram(spark: SparkSession, input_dir: str) -> DataFrame:
+def daily_histogram(
+    spark: SparkSession, input_dir: str, collection_dir: str | None = None
+) -> DataFrame:
     """Each archive file's records per day, which shows gaps and bursts in the collection."""
-    days = _file_days(Inputs(spark, input_dir)["posts"])
+    days = _file_days(Inputs(spark, input_dir, collection_dir)["posts"])
     return days.dropna(subset="post_date").select("file_name", "post_date", "n_records")
 
 
-def inspect_archive(spark: SparkSession, input_dir: str) -> DataFrame:
+def inspect_archive(
+    spark: SparkSession, input_dir: str, collection_dir: str | None = None
+) -> DataFrame:
     """Size, oldest and newest post and active days of every JSON file, empty ones included."""
-    inputs = Inputs(spark, input_dir)
+    inputs = Inputs(spark, input_dir, collection_dir)
     contents = (
         _file_days(inputs["posts"])
         .groupBy("file_name")
@@ -43,12 +47,14 @@ def inspect_archive(spark: SparkSession, input_dir: str) -> DataFrame:
     return files.join(contents, "file_name", "left").fillna({"n_records": 0, "active_days": 0})
 
 
-def archive_index(spark: SparkSession, input_dir: str) -> DataFrame:
+def archive_index(
+    spark: SparkSession, input_dir: str, collection_dir: str | None = None
+) -> DataFrame:
     """Every file's account and period, null for a stray file, and whether it is current or empty.
 
     A file is current if the roster still spells its name: account, username, surname, first name.
     """
-    inputs = Inputs(spark, input_dir)
+    inputs = Inputs(spark, input_dir, collection_dir)
     files = inputs["archive_files"].withColumn("account", archive_account("file_name"))
     is_archive = F.col("account").isNotNull()
     files = files.withColumns(

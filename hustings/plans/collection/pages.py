@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from hustings.operators.joins import spread_join
 from hustings.operators.paths import nearest_start
+from hustings.plans.collection.planning import with_period
 from hustings.sources.inputs import Inputs
+from hustings.sources.workspace import written
 
 
 def page_positions(pages: DataFrame) -> DataFrame:
@@ -45,28 +47,58 @@ def pages_to_refetch(spark: SparkSession, input_dir: str) -> DataFrame:
     """The tokens to ask the service with again, so that every chain is whole and complete.
 
     ``reason`` is ``lost`` if the page ``page_id`` announced the token but no answer to it landed,
-    and ``short`` if every answer, the first being ``page_id``, lacks some of its posts. A first
-    page has no token, so each is judged on its own.
+    and ``short`` if every answer, the first being ``page_id``, lacks some of its posts.
+    ``start_time`` and ``end_time`` are the window to ask for, if that page's posts show it.
+
+    A first page has no token. A short one is listed until a later, complete first page of the
+    account has landed with one of its posts, or with any post if it has none.
     """
     inputs = Inputs(spark, input_dir)
-    landed = inputs["fetched_posts"].groupBy("page_id").agg(F.expr("count(DISTINCT id) AS n"))
+    posts = inputs["fetched_posts"].selectExpr("page_id", "id", "created_at AS posted_at")
+    landed = posts.groupBy("page_id").agg(F.expr("count(DISTINCT id) AS n"))
     pages = inputs["fetch_pages"].distinct().join(landed, "page_id", "left")
-    answers = pages.selectExpr(
-        "account",
-        "page_token",
-        "IF(page_token IS NULL, page_id, NULL) AS first_page",
-        "page_id AS answer",
-        "coalesce(n, 0) >= result_count AS is_complete",
+    pages = written(pages.withColumn("is_complete", F.expr("coalesce(n, 0) >= result_count")))
+    faulty = written(_faulty_tokens(pages).union(_short_first_pages(pages, posts)))
+
+    windows = inputs["collection_windows"]
+    theirs = spread_join(posts, faulty.select("page_id"), ["page_id"], "left_semi", ["id"])
+    periods = with_period(theirs, windows, "inner").select("page_id", "period").distinct()
+    spans = (
+        spread_join(periods, windows, ["period"], "inner", ["page_id"])
+        .groupBy("page_id")
+        .agg(F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"))
     )
-    announcements = pages.selectExpr("account", "next_token AS page_token", "page_id").dropna()
+    return faulty.join(spans, "page_id", "left").select(*faulty.columns, "start_time", "end_time")
+
+
+def _faulty_tokens(pages: DataFrame) -> DataFrame:
+    answers = pages.selectExpr("account", "page_token", "page_id AS answer", "is_complete")
+    announcements = pages.selectExpr("account", "next_token AS page_token", "page_id")
     return (
         answers.unionByName(announcements, allowMissingColumns=True)
-        .groupBy("account", "page_token", "first_page")
+        .dropna(subset="page_token")
+        .groupBy("account", "page_token")
         .agg(
             F.expr("IF(count(answer) = 0, 'lost', 'short') AS reason"),
             F.expr("coalesce(min(answer), min(page_id)) AS page_id"),
             F.expr("count_if(is_complete) AS n_complete"),
         )
         .where("n_complete = 0")
-        .select("account", "page_token", "reason", "page_id")
+        .drop("n_complete")
+    )
+
+
+def _short_first_pages(pages: DataFrame, posts: DataFrame) -> DataFrame:
+    firsts = pages.where("page_token IS NULL").withColumn("turn", F.struct("fetched_at", "page_id"))
+    # Pages are compared by their marks: each post's id, and one that stands for any post.
+    by_post = spread_join(posts, firsts, ["page_id"], "inner", ["id"])
+    by_any = firsts.where("is_complete = (n IS NOT NULL)")
+    facts = ["account", "page_id", "turn", "is_complete"]
+    marks = by_post.selectExpr(*facts, "string(id) AS mark").union(by_any.selectExpr(*facts, "''"))
+    good = marks.where("is_complete").groupBy("account", "mark").agg(F.max("turn").alias("latest"))
+    repaired = spread_join(marks, good, ["account", "mark"], "inner", ["page_id"])
+    return (
+        firsts.where("NOT is_complete")
+        .join(repaired.where("latest > turn").select("page_id").distinct(), "page_id", "left_anti")
+        .selectExpr("account", "page_token", "'short' AS reason", "page_id")
     )

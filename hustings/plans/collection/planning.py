@@ -58,9 +58,11 @@ def with_period(posts: DataFrame, windows: DataFrame, how: str) -> DataFrame:
     return joined.select(*posts.columns, "period")
 
 
-def collection_plan(spark: SparkSession, input_dir: str) -> DataFrame:
+def collection_plan(
+    spark: SparkSession, input_dir: str, collection_dir: str | None = None
+) -> DataFrame:
     """Each target's newest stored post and the time from which its collection resumes."""
-    inputs = Inputs(spark, input_dir)
+    inputs = Inputs(spark, input_dir, collection_dir)
     return plan_targets(inputs, catalog(inputs)).select(
         *TARGET, "has_archive", "newest", "start_time", "end_time", "resume_from"
     )

@@ -8,14 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hustings.functions.parsing import whole_second
-from hustings.plans.collection.archive import (
-    ARCHIVED_KEY,
-    POST_SUMMARY,
-    all_copies,
-    archive_store,
-    catalog,
-)
+from hustings.plans.collection.archive import ARCHIVED_KEY, POST_SUMMARY, all_copies, catalog
 from hustings.plans.collection.planning import plan_targets, posts_by_target
+from hustings.plans.collection.roster import TARGET
 from hustings.plans.collection.runs import add_layer
 from hustings.sources.inputs import Inputs
 from hustings.sources.schemas import POST_RECORD
@@ -30,12 +25,14 @@ def skipped_posts(
     return late.join(stored.select(*ARCHIVED_KEY).distinct(), list(ARCHIVED_KEY), "left_anti")
 
 
-def missed_late_posts(spark: SparkSession, input_dir: str) -> DataFrame:
+def missed_late_posts(
+    spark: SparkSession, input_dir: str, collection_dir: str | None = None
+) -> DataFrame:
     """Fetched posts that are not stored and never will be, as collection has resumed past them.
 
     ``seconds_behind`` tells how far a backfill has to reach back from the newest stored post.
     """
-    inputs = Inputs(spark, input_dir)
+    inputs = Inputs(spark, input_dir, collection_dir)
     plan = plan_targets(inputs, catalog(inputs))
     behind = (F.col("newest") - whole_second("posted_at")).cast("bigint")
     return skipped_posts(plan, inputs["fetched_posts"], all_copies(inputs)).select(
@@ -50,10 +47,9 @@ def backfill_late_posts(
 
     No high-water mark moves, and a second run finds nothing left to add.
     """
-    inputs = Inputs(spark, input_dir)
-    store = archive_store(spark, output_dir or new_folder(spark, "collection"))
-    known = written(catalog(inputs, store))
-    plan, stored = plan_targets(inputs, known), all_copies(inputs, store)
-    missed = skipped_posts(plan, inputs["fetched_posts"], stored, list(POST_RECORD))
-    add_layer(store, known, written(missed))
-    return store.copies().where("age = 0").selectExpr(*POST_SUMMARY)
+    inputs = Inputs(spark, input_dir, output_dir or new_folder(spark, "collection"))
+    known = written(catalog(inputs))
+    plan, stored = plan_targets(inputs, known), all_copies(inputs)
+    missed = written(skipped_posts(plan, inputs["fetched_posts"], stored, list(POST_RECORD)))
+    add_layer(inputs.archive, known, missed, opened=missed.select(*TARGET).limit(0))
+    return inputs.archive.copies().where("age = 0").selectExpr(*POST_SUMMARY)

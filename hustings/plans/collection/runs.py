@@ -11,7 +11,6 @@ from hustings.functions.parsing import format_instant, whole_second
 from hustings.plans.collection.archive import (
     POST_SUMMARY,
     all_copies,
-    archive_store,
     catalog,
     current_posts,
     merged_catalog,
@@ -38,15 +37,19 @@ def accepted_posts(plan: DataFrame, fetched: DataFrame, columns: Sequence[str] =
 
 
 def add_layer(
-    store: ArchiveStore, known: DataFrame, posts: DataFrame, **reports: DataFrame
+    store: ArchiveStore, known: DataFrame, posts: DataFrame, opened: DataFrame, **reports: DataFrame
 ) -> None:
-    """Store fetched ``posts`` as archive records, with the catalog ``known`` brought up to date."""
+    """Store fetched ``posts`` as archive records, with the catalog ``known`` brought up to date.
+
+    ``opened`` are the targets that have been visited for the first time.
+    """
     grown = posts.select(
         *TARGET, F.lit(True).alias("has_posts"), whole_second("posted_at").alias("newest")
     )
     as_text = {"id": F.col("id").cast("string"), "created_at": format_instant("created_at")}
     records = posts.withColumns(as_text).withColumn("n_copies", F.lit(1))
-    store.add(records, {"catalog": merged_catalog(known, grown), **reports})
+    listed = opened.withColumn("has_archive", F.lit(True))
+    store.add(records, opened, {"catalog": merged_catalog(known, listed, grown), **reports})
 
 
 def run_report(plan: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -65,26 +68,35 @@ def run_report(plan: DataFrame, accepted: DataFrame) -> DataFrame:
     return rows.groupBy("level", *TARGET).agg(*sums)
 
 
-def collect(inputs: Inputs, store: ArchiveStore, batch: int | None = None) -> None:
+def collect(inputs: Inputs, batch: int | None = None) -> None:
     """Add a layer with the accepted ``fetched_posts`` to the archive, for all targets or a batch.
 
     The layer's ``catalog`` marks every target as known, even without a post. It is published in
     one step with the posts and with the tables ``report`` and ``untargeted``, so a stopped run has
     moved no high-water mark and can simply be started again.
     """
-    known = written(catalog(inputs, store))
+    known = written(catalog(inputs))
     plan = written(plan_targets(inputs, known, batch))
     accepted = written(accepted_posts(plan, inputs["fetched_posts"], list(POST_RECORD)))
-    visited = plan.selectExpr(*TARGET, "true AS has_archive")
     add_layer(
-        store,
-        known.unionByName(visited, allowMissingColumns=True),
+        inputs.archive,
+        known,
         accepted,
+        plan.where("NOT has_archive").select(*TARGET),
         report=run_report(plan, accepted),
         untargeted=untargeted(inputs["candidats"], inputs["collection_targets"]),
     )
 
 
+def posts_after_run(inputs: Inputs, *columns: str) -> DataFrame:
+    """``columns`` of each archived post, and its ``origin`` as seen from the latest run."""
+    origin = F.expr(
+        """CASE count_if(age = 0) WHEN 0 THEN 'stored' WHEN count(*) THEN 'new' ELSE 'refetched' END
+           AS origin"""
+    )
+    return current_posts(all_copies(inputs), columns, origin)
+
+
 def collect_posts(
     spark: SparkSession,
     input_dir: str,
@@ -102,20 +114,17 @@ def collect_posts(
     post was already ``stored``, is ``new`` in this run, or was ``refetched`` and replaced.
     """
     lists = {"candidats": roster, "collection_targets": targets}
-    inputs = Inputs(spark, input_dir, **lists, fetched_posts=pages, posts=archive)
-    store = archive_store(spark, output_dir or new_folder(spark, "collection"))
-    collect(inputs, store, batch)
-    origin = F.expr(
-        """CASE count_if(age = 0) WHEN 0 THEN 'stored' WHEN count(*) THEN 'new' ELSE 'refetched' END
-           AS origin"""
-    )
-    copies = all_copies(inputs, store)
-    posts = current_posts(copies, ["posted_at", "text", "public_metrics"], origin)
+    output_dir = output_dir or new_folder(spark, "collection")
+    inputs = Inputs(spark, input_dir, output_dir, **lists, fetched_posts=pages, posts=archive)
+    collect(inputs, batch)
+    posts = posts_after_run(inputs, "posted_at", "text", "public_metrics")
     return posts.selectExpr(*POST_SUMMARY, "origin")
 
 
-def collection_report(spark: SparkSession, input_dir: str) -> DataFrame:
+def collection_report(
+    spark: SparkSession, input_dir: str, collection_dir: str | None = None
+) -> DataFrame:
     """What a collection run would bring per target, per period and in total; nothing is stored."""
-    inputs = Inputs(spark, input_dir)
+    inputs = Inputs(spark, input_dir, collection_dir)
     plan = written(plan_targets(inputs, catalog(inputs)))
     return run_report(plan, accepted_posts(plan, inputs["fetched_posts"]))

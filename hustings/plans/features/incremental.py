@@ -34,7 +34,7 @@ _FACTS = (*FACT_COLUMNS, *CONCERN_FLAGS.values())
 
 @dataclass(frozen=True)
 class Update:
-    """The posts that change, and the new aggregates of every campaign they touch."""
+    """The posts that change, each with its ``old_author``, and the aggregates that this gives."""
 
     facts: DataFrame
     aggregates: DataFrame
@@ -45,18 +45,23 @@ class AggregateStore:
 
     A fetched copy outranks any archived one and any fetched before it; among archived copies the
     first counts. So the order in which copies are applied makes no difference.
+
+    The numbers per post are kept twice, in order of post and in order of author, so that an update
+    reads only around the posts it brings and the accounts it touches.
     """
 
     def __init__(self, spark: SparkSession, lists: TypedTables, folder: str):
         self._elections = lists.elections
         self._campaigns = campaigns(joined_candidacies(lists))
         self._facts = KeyedTable(spark, f"{folder}/post_facts", ["tweet_id"])
-        self.table = KeyedTable(spark, f"{folder}/post_aggregates", CAMPAIGN)
+        self._by_author = KeyedTable(spark, f"{folder}/author_facts", ["author_id", "tweet_id"])
+        self.table = KeyedTable(spark, f"{folder}/post_aggregates", CAMPAIGN, "id_twitter")
 
     def start_from(self, records: DataFrame) -> None:
         """Fill the store from archive records, unless an earlier run has done so."""
         if not self.table.exists():
             self._facts.replace(self._archived(records))
+            self._by_author.replace(_authored(self._facts.read()))
             totals = with_aggregates(self._campaigns, self._facts.read(), self._elections)
             self.table.replace(totals)
 
@@ -76,6 +81,10 @@ class AggregateStore:
     def apply(self, update: Update) -> None:
         """Store the posts last: until they are in, a restart works out the same update again."""
         self.table.upsert(update.aggregates)
+        # A post that changes hands stays with its old author as a row without a date or numbers.
+        left = update.facts.where("NOT old_author <=> author_id AND old_author IS NOT NULL")
+        blanks = left.selectExpr("tweet_id", "old_author AS author_id")
+        self._by_author.upsert(_authored(update.facts).unionByName(blanks, allowMissingColumns=True))
         self._facts.upsert(update.facts)
 
     def _archived(self, records: DataFrame) -> DataFrame:
@@ -85,24 +94,24 @@ class AggregateStore:
         )
 
     def _update(self, incoming: DataFrame) -> Update:
-        stored, incoming = self._facts.read(), written(incoming)
+        incoming = written(incoming)
         rivals = self._facts.matching(incoming).select("tweet_id", F.struct("*").alias("old"))
         paired = incoming.join(rivals, "tweet_id", "left").where(_outranks_old_copy())
-        winners = written(paired.selectExpr(*stored.columns, "old.author_id AS old_author"))
+        winners = written(paired.selectExpr(*incoming.columns, "old.author_id AS old_author"))
         accounts = winners.selectExpr("explode(array(author_id, old_author))").dropna().distinct()
 
-        kept = spread_join(
-            stored, accounts.toDF("author_id"), ["author_id"], "left_semi", ["tweet_id"]
-        ).join(winners, "tweet_id", "left_anti")
-        touched = spread_join(
-            self.table.read().select(*CAMPAIGN, "id_twitter"),
-            accounts.toDF("id_twitter"),
-            ["id_twitter"],
-            "left_semi",
-            CAMPAIGN,
-        ).select(*CAMPAIGN, "id_twitter")
-        facts = winners.drop("old_author")
-        return Update(facts, with_aggregates(touched, kept.unionByName(facts), self._elections))
+        def of_accounts(table: KeyedTable, column: str, spread_by: str) -> DataFrame:
+            sought = accounts.toDF(column)
+            return spread_join(table.around(sought), sought, [column], "left_semi", [spread_by])
+
+        kept = of_accounts(self._by_author, "author_id", "tweet_id")
+        facts = kept.join(winners, "tweet_id", "left_anti").unionByName(_authored(winners))
+        touched = of_accounts(self.table, "id_twitter", "id_candidat").select(*CAMPAIGN, "id_twitter")
+        return Update(winners, with_aggregates(touched, facts, self._elections))
+
+
+def _authored(facts: DataFrame) -> DataFrame:
+    return facts.dropna(subset="author_id").select("tweet_id", *_FACTS)
 
 
 def _outranks_old_copy() -> Column:

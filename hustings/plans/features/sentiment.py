@@ -11,7 +11,7 @@ from hustings.plans.features.windows import ACCOUNT_ELECTION
 from hustings.plans.loading.posts import archived_copies, first_archived
 from hustings.plans.loading.typed import TypedTables
 from hustings.sources.inputs import Inputs
-from hustings.sources.post_files import parse_records, split_bodies
+from hustings.sources.post_files import ParsedFiles
 from hustings.sources.schemas import SCORED_RECORD
 
 _MEASURES = {
@@ -27,12 +27,14 @@ def campaign_sentiment(spark: SparkSession, input_dir: str) -> DataFrame:
     """How positive each candidate's posts of the election year were, as far as they have a score.
 
     There is a row for every person and election with a post in the older files. ``n_scored``
-    against ``n_posts`` shows how much the mean rests on.
+    against ``n_posts`` shows how much the mean rests on. Only a finite number is a score.
     """
-    files = split_bodies(Inputs(spark, input_dir)["legacy_files"])
-    copies = archived_copies(parse_records(files, SCORED_RECORD))
+    files = ParsedFiles.of(Inputs(spark, input_dir)["legacy_files"], SCORED_RECORD)
+    copies = archived_copies(files.records())
     posts = first_archived(copies, ["author_id", "publication_date", "polarity"]).selectExpr(
-        "author_id AS id_twitter", "bigint(year(publication_date)) AS annee_election", "polarity"
+        "author_id AS id_twitter",
+        "bigint(year(publication_date)) AS annee_election",
+        "IF(abs(polarity) < double('inf'), polarity, NULL) AS polarity",
     )
     tones = posts.groupBy(*ACCOUNT_ELECTION).agg(
         *(F.expr(f"{formula} AS {name}") for name, formula in _MEASURES.items())

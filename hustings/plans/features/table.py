@@ -19,6 +19,7 @@ from hustings.plans.features.windows import (
 )
 from hustings.plans.loading.posts import COUNTERS
 from hustings.plans.loading.typed import TypedTables
+from hustings.sources.archive import if_collected
 from hustings.sources.delimited import Export
 from hustings.sources.workspace import new_folder
 
@@ -61,9 +62,11 @@ def with_aggregates(rows: DataFrame, facts: DataFrame, elections: DataFrame) ->
     return joined.selectExpr(*rows.columns, *filled)
 
 
-def build_features(spark: SparkSession, folder: str, *further: str) -> DataFrame:
+def build_features(
+    spark: SparkSession, folder: str, *further: str, collection_dir: str | None = None
+) -> DataFrame:
     """The feature table of raw inputs or of a load, with ``further`` candidacy columns."""
-    tables = TypedTables(spark, folder)
+    tables = TypedTables(spark, folder, collection_dir)
     facts = flagged_posts(tables, *FACT_COLUMNS)
     return with_aggregates(joined_candidacies(tables, *further), facts, tables.elections)
 
@@ -80,15 +83,20 @@ def feature_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_feature_table(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    collection_dir: str | None = None,
 ) -> DataFrame:
     """Export every candidacy with its post counts, likes and reposts by time window and concern.
 
-    ``input_dir`` holds raw inputs or the tables of a load. Returns the ``;`` files in
+    ``input_dir`` holds raw inputs or the tables of a load. Raw inputs include the posts collected
+    into ``collection_dir``, or else into the output or input folder. Returns the ``;`` files in
     ``output_dir/feature_table`` as read back.
     """
     export = feature_export(spark, output_dir or new_folder(spark, "features"))
-    export.replace(build_features(spark, input_dir))
+    collection_dir = collection_dir or if_collected(spark, output_dir)
+    export.replace(build_features(spark, input_dir, collection_dir=collection_dir))
     return export.read()
 
 

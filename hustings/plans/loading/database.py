@@ -15,6 +15,7 @@ from hustings.plans.loading.posts import archived_copies
 from hustings.plans.loading.quarantine import judge
 from hustings.plans.tags.dictionary import bridge_rows, numbered_tags
 from hustings.plans.tags.usage import tag_uses
+from hustings.sources.archive import if_collected
 from hustings.sources.inputs import Inputs
 from hustings.sources.tables import TableSet
 from hustings.sources.workspace import checkpointed, new_folder
@@ -31,21 +32,18 @@ def database(spark: SparkSession, folder: str) -> TableSet:
     return TableSet(spark, f"{folder}/database")
 
 
-def load(
-    raw: Inputs | Mapping[str, DataFrame],
-    store: TableSet,
-    strict: bool = False,
-    broken_files: DataFrame | None = None,
-) -> None:
+def load(inputs: Inputs, store: TableSet, strict: bool = False) -> None:
     """Replace the stored tables by the accepted rows of the four lists and ``posts``.
 
-    Refused rows and ``broken_files`` are stored beside them. A ``strict`` load raises
+    Refused rows and broken files are stored beside them. A ``strict`` load raises
     :class:`RefusedInput` instead and leaves the stored tables as they were.
     """
-    verdicts = judge(raw)
+    verdicts = judge(inputs)
+    # Joining the posts to their verdicts is the one step that may have to shuffle their text.
+    verdicts["posts"] = verdicts["posts"].stored()
     rejected = {name: verdicts[name].rejected() for name in LISTS}
     rejected["tweets"] = verdicts["posts"].rejected()
-    if broken_files is not None:
+    if (broken_files := inputs.broken_post_files()) is not None:
         rejected["files"] = broken_files
     if strict:
         refused = _row_counts(rejected).where(F.col("n_rows") > 0).collect()
@@ -75,15 +73,20 @@ def _row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def load_database(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    strict: bool = False,
+    collection_dir: str | None = None,
 ) -> DataFrame:
     """Load the four lists and the archive into seven checked tables, replacing any earlier load.
 
+    Posts collected into ``collection_dir``, or else into the output or input folder, are included.
     Returns how many rows each stored table holds and how many of its input rows were refused.
     """
-    inputs = Inputs(spark, input_dir)
+    inputs = Inputs(spark, input_dir, collection_dir or if_collected(spark, output_dir))
     store = database(spark, output_dir or new_folder(spark, "load"))
-    load(inputs, store, strict, inputs.broken_post_files())
+    load(inputs, store, strict)
     stored = store.read()
     loaded = _row_counts({name: stored[name] for name in TABLES})
     rejected = _row_counts({name: stored[f"rejected_{name}"] for name in (*LISTS, "tweets")})

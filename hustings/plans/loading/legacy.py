@@ -13,7 +13,7 @@ from hustings.operators.frames import concurrently
 from hustings.plans.loading.posts import POST_COLUMNS, archived_copies, first_archived
 from hustings.plans.tags.dictionary import add_tags, tag_store
 from hustings.sources.inputs import Inputs
-from hustings.sources.post_files import broken_files, parse_records, split_bodies
+from hustings.sources.post_files import STRICT_JSON, ParsedFiles, split_bodies
 from hustings.sources.schemas import SCORED_RECORD
 from hustings.sources.tables import KeyedTable, TableSet
 from hustings.sources.workspace import new_folder, written
@@ -33,7 +33,8 @@ def audit_post_files(spark: SparkSession, input_dir: str) -> DataFrame:
     Counts each readable file's records, distinct posts and records with a sentiment score.
     """
     files = split_bodies(Inputs(spark, input_dir)["legacy_files"])
-    records = F.transform("elements", lambda text: F.from_json(text, "id string, polarity double"))
+    fields = "id string, polarity double"
+    records = F.transform("elements", lambda text: F.from_json(text, fields, STRICT_JSON))
     size = F.array_size("records")
     post_ids = F.array_compact(parse_ids("records.id"))
     return files.select("file_name", records.alias("records")).select(
@@ -54,12 +55,12 @@ def load_legacy_posts(
     without a readable id are set aside in ``output_dir/set_aside``.
     """
     output_dir = output_dir or new_folder(spark, "legacy")
-    files = split_bodies(Inputs(spark, input_dir)["legacy_files"])
-    records = written(parse_records(files, SCORED_RECORD))
+    files = ParsedFiles.of(Inputs(spark, input_dir)["legacy_files"], SCORED_RECORD).stored()
+    records = files.records()
     posts = KeyedTable(spark, f"{output_dir}/scored_tweets", ["tweet_id"])
     tags = records.select(F.explode(hashtags("entities")).alias("tag"))
     set_aside = {
-        "files": broken_files(files),
+        "files": files.broken_files(),
         "records": records.where(parse_id("id").isNull()),
     }
     concurrently(

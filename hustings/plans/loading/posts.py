@@ -1,8 +1,8 @@
 """The post table: nested records flattened, with one copy chosen per post.
 
 A post can be stored or fetched several times, with different counters. In the archive the first
-copy counts, and among fetched pages the latest. Callers name the columns they need when choosing,
-because those are what the choice has to shuffle.
+copy counts, unless a collection run has brought a newer one, and among fetched pages the latest.
+Callers name the columns they need when choosing, because those are what the choice has to shuffle.
 """
 
 from __future__ import annotations
@@ -67,9 +67,14 @@ def fetched_copies(fetched: DataFrame) -> DataFrame:
     return _with_post_columns(fetched, F.col("id"), F.col("created_at"))
 
 
+def newest_run_first(records: DataFrame) -> list[Column]:
+    """What to order by before file name and position, if some of the records were collected."""
+    return [F.expr("-coalesce(run, 0) AS precedence")] if "run" in records.columns else []
+
+
 def first_archived(copies: DataFrame, columns: Sequence[str] = POST_COLUMNS) -> DataFrame:
     """``tweet_id`` and ``columns`` of each post's first copy by file name and position."""
-    return keep_first(copies, ["tweet_id"], ARCHIVE_ORDER, columns)
+    return keep_first(copies, ["tweet_id"], [*newest_run_first(copies), *ARCHIVE_ORDER], columns)
 
 
 def latest_fetched(copies: DataFrame, columns: Sequence[str] = POST_COLUMNS) -> DataFrame:
@@ -96,9 +101,11 @@ def merge_posts(store: KeyedTable, posts: DataFrame) -> DataFrame:
     return changes.select("tweet_id", "action")
 
 
-def flatten_posts(spark: SparkSession, input_dir: str) -> DataFrame:
+def flatten_posts(
+    spark: SparkSession, input_dir: str, collection_dir: str | None = None
+) -> DataFrame:
     """The archive as a flat table with one row per post."""
-    return first_archived(archived_copies(Inputs(spark, input_dir)["posts"]))
+    return first_archived(archived_copies(Inputs(spark, input_dir, collection_dir)["posts"]))
 
 
 def upsert_posts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

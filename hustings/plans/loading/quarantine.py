@@ -13,7 +13,7 @@ A row is refused for the first reason that applies:
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from operator import or_
 
@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 
 from hustings.operators.frames import concurrently, union_all
 from hustings.operators.joins import spread_join, with_membership
+from hustings.plans.loading.posts import newest_run_first
 from hustings.plans.loading.rules import RULES, Rules
+from hustings.sources.archive import if_collected
 from hustings.sources.delimited import MALFORMED_LINE
 from hustings.sources.inputs import Inputs
 from hustings.sources.tables import TableSet
@@ -31,21 +33,23 @@ from hustings.sources.workspace import new_folder, written
 
 @dataclass(frozen=True)
 class Verdict:
-    """An input's rows, and the identity and ``reason`` of the refused ones."""
+    """An input's rows with their original values and ``reason``, which is null if accepted."""
 
     rules: Rules
     rows: DataFrame
-    refusals: DataFrame
+
+    def stored(self) -> Verdict:
+        """The same, with the rows and their reasons joined once however often it is read."""
+        return replace(self, rows=written(self.rows))
 
     def accepted(self) -> DataFrame:
-        return self.rows.join(self.refusals, list(self.rules.identity), "left_anti")
+        return self.rows.where("reason IS NULL").drop("reason")
 
     def rejected(self) -> DataFrame:
-        """The refused rows with their original values and ``reason``."""
-        return self.rows.join(self.refusals, list(self.rules.identity))
+        return self.rows.where("reason IS NOT NULL")
 
 
-def judge(raw: Inputs | Mapping[str, DataFrame]) -> dict[str, Verdict]:
+def judge(raw: Inputs) -> dict[str, Verdict]:
     """Judge the four lists and the posts.
 
     Only keys and flags are shuffled to reach a verdict. It is joined back by row identity, which
@@ -61,8 +65,12 @@ def judge(raw: Inputs | Mapping[str, DataFrame]) -> dict[str, Verdict]:
 
 
 def _judge(rules: Rules, rows: DataFrame, parents: Mapping[str, Verdict]) -> Verdict:
+    if MALFORMED_LINE in rows.columns and rules.identity != ("id",):
+        required, unique = rules.required + rules.identity, rules.unique + rules.identity
+        rules = replace(rules, identity=("id",), required=required, unique=unique)
     keys = rows.select(
         *rules.identity,
+        F.struct(*newest_run_first(rows), *rules.identity).alias("place"),
         F.when(_is_invalid(rules, rows), "invalid").alias("reason"),
         *(rules.stored_value(name).alias(f"{name}_key") for name in rules.unique),
         *(rules.value(name).alias(f"{name}_key") for name in rules.foreign_keys),
@@ -74,7 +82,7 @@ def _judge(rules: Rules, rows: DataFrame, parents: Mapping[str, Verdict]) -> Ver
         known = parents[parent.table].accepted().select(F.col(parent.column).alias(f"{name}_key"))
         judged = _refuse_orphans(judged, known, rules.identity)
     refusals = judged.where(F.col("reason").isNotNull()).select(*rules.identity, "reason")
-    return Verdict(rules, rows, written(refusals))
+    return Verdict(rules, rows.join(written(refusals), list(rules.identity), "left"))
 
 
 def _is_invalid(rules: Rules, rows: DataFrame) -> Column:
@@ -95,12 +103,11 @@ def _refuse(rows: DataFrame, condition: Column, reason: str) -> DataFrame:
 def _refuse_duplicates(
     rows: DataFrame, keys: DataFrame, key: str, identity: tuple[str, ...]
 ) -> DataFrame:
-    place = F.struct(*identity)
     holders = keys.dropna(subset=key).groupBy(key)
-    firsts = holders.agg(F.min(place).alias("first"), F.count("*").alias("holders"))
+    firsts = holders.agg(F.min("place").alias("first"), F.count("*").alias("holders"))
     repeated = firsts.where(F.col("holders") > 1).select(key, "first")
     marked = spread_join(rows, repeated, [key], "left", identity)
-    return _refuse(marked, place != F.col("first"), "duplicate").drop("first")
+    return _refuse(marked, F.expr("place != first"), "duplicate").drop("first")
 
 
 def _refuse_orphans(rows: DataFrame, known: DataFrame, identity: tuple[str, ...]) -> DataFrame:
@@ -110,11 +117,14 @@ def _refuse_orphans(rows: DataFrame, known: DataFrame, identity: tuple[str, ...]
 
 
 def quarantine_rows(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    collection_dir: str | None = None,
 ) -> DataFrame:
     """A dry run of the load: store the rows it would refuse, and list them with the reason."""
     store = TableSet(spark, f"{output_dir or new_folder(spark, 'quarantine')}/rejected")
-    verdicts = judge(Inputs(spark, input_dir))
+    verdicts = judge(Inputs(spark, input_dir, collection_dir or if_collected(spark, output_dir)))
     store.replace({name: verdict.rejected() for name, verdict in verdicts.items()})
     rejected = store.read()
     return union_all(rejected[rules.table].select(*rules.row_label(), "reason") for rules in RULES)

@@ -25,7 +25,10 @@ class Parent(NamedTuple):
 
 @dataclass(frozen=True)
 class Rules:
-    """The rules of one input. ``identity`` names a row and tells which of two came first."""
+    """The rules of one input. ``identity`` names a row and tells which of two came first.
+
+    A table can be trusted to have it filled and unique. In a ``;`` file it has to be checked.
+    """
 
     table: str
     identity: tuple[str, ...]

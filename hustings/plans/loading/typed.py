@@ -19,10 +19,10 @@ class TypedTables:
     Otherwise they are derived from the raw inputs as they are read, and nothing is refused.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, collection_dir: str | None = None):
         loaded = database(spark, folder)
         self._stored = loaded.read() if loaded.exists() else None
-        self._raw = Inputs(spark, folder)
+        self._raw = Inputs(spark, folder, collection_dir)
         self._lists = dict(self._stored or {})
 
     def __getitem__(self, name: str) -> DataFrame:

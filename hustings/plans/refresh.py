@@ -4,21 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hustings.operators.copies import keep_first
-from hustings.plans.collection.archive import archive_store
 from hustings.plans.collection.runs import collect
 from hustings.plans.features.table import build_features, feature_export
 from hustings.plans.loading.database import database, load
-from hustings.plans.loading.lists import LISTS
-from hustings.plans.loading.posts import ARCHIVE_ORDER, archived_copies
 from hustings.plans.modelling.frame import TEST_YEAR
 from hustings.plans.modelling.models import forecast
-from hustings.sources.archive import ArchiveStore
-from hustings.sources.commits import Commits
 from hustings.sources.inputs import Inputs
-from hustings.sources.schemas import INPUTS
+from hustings.sources.stages import run_stages
 from hustings.sources.tables import KeyedTable
-from hustings.sources.workspace import new_folder, written
+from hustings.sources.workspace import new_folder
 
 PREDICTION_COLUMNS = (
     "candidacy_id",
@@ -31,20 +25,6 @@ PREDICTION_COLUMNS = (
 )
 
 
-def posts_to_load(records: DataFrame, archive: ArchiveStore) -> DataFrame:
-    """One record per post: the one collected last, else the first in the archive's own files."""
-    originals = archived_copies(records).selectExpr("*", "true AS is_original")
-    collected = archive.copies().selectExpr(
-        "*",
-        "false AS is_original",
-        "concat_ws('/', 'collected', period, account) AS file_name",
-        "tweet_id AS file_pos",
-    )
-    copies = originals.unionByName(collected, allowMissingColumns=True)
-    order = ["is_original", "age", *ARCHIVE_ORDER]
-    return keep_first(copies, ["tweet_id"], order, list(INPUTS["posts"])).drop("tweet_id")
-
-
 def refresh_end_to_end(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, test_year: int = TEST_YEAR
 ) -> DataFrame:
@@ -53,37 +33,19 @@ def refresh_end_to_end(
     Each stage reads what the one before it stored in ``output_dir``. A run that was stopped goes
     on after its last finished stage; once all four are done, the next run starts afresh.
     """
-    inputs = Inputs(spark, input_dir)
     output_dir = output_dir or new_folder(spark, "refresh")
-    archive, tables = archive_store(spark, output_dir), database(spark, output_dir)
-    features = feature_export(spark, output_dir)
+    inputs, features = Inputs(spark, input_dir, output_dir), feature_export(spark, output_dir)
     predictions = KeyedTable(spark, f"{output_dir}/predictions", ["candidacy_id"])
-    progress = Commits(spark, f"{output_dir}/refresh")
-
-    def collect_once() -> None:
-        # The other stages can be repeated freely, but a second collection starts from new marks.
-        if archive.version() == progress.latest()["archive_version"]:
-            collect(inputs, archive)
-
-    def reload() -> None:
-        posts = written(posts_to_load(inputs["posts"], archive))
-        raw = {name: inputs[name] for name in LISTS} | {"posts": posts}
-        load(raw, tables, broken_files=inputs.broken_post_files())
 
     def predict() -> None:
         scored = forecast(features.read(), test_year, "id_candidat")
         predictions.replace(scored.select(*PREDICTION_COLUMNS))
 
     stages = {
-        "collect": collect_once,
-        "load": reload,
+        "collect": lambda: collect(inputs),
+        "load": lambda: load(inputs, database(spark, output_dir)),
         "extract": lambda: features.replace(build_features(spark, output_dir)),
         "predict": predict,
     }
-    if not progress.exist() or not progress.latest()["pending"]:
-        progress.publish(pending=list(stages), archive_version=archive.version())
-    run = progress.latest()
-    while run["pending"]:
-        stages[run["pending"].pop(0)]()
-        progress.publish(**run)
+    run_stages(spark, f"{output_dir}/refresh", stages, collect=inputs.archive.version)
     return predictions.read()

@@ -10,6 +10,7 @@ from hustings.plans.features.candidacies import PARTY, joined_candidacies
 from hustings.plans.loading.typed import TypedTables
 from hustings.plans.tags.usage import tag_uses, tagged_posts
 from hustings.sources.inputs import Inputs
+from hustings.sources.workspace import written
 
 
 def posts_with_tags(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -20,8 +21,8 @@ def posts_with_tags(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, input_dir)
     people = inputs["candidats"].selectExpr("id AS id_candidat", "id_twitter AS author_id")
-    posts = tagged_posts(inputs["posts"], "author_id", "publication_date")
-    written = spread_join(posts, people, ["author_id"], "inner", ["tweet_id"]).select(
+    posts = written(tagged_posts(inputs["posts"], "author_id", "publication_date"))
+    posted = spread_join(posts, people, ["author_id"], "inner", ["tweet_id"]).select(
         "id_candidat",
         "tweet_id",
         "publication_date",
@@ -29,7 +30,7 @@ def posts_with_tags(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     authors = posts.select("author_id").distinct()
     silent = spread_join(people, authors, ["author_id"], "left_anti", ["id_candidat"])
-    return written.unionByName(silent.select("id_candidat"), allowMissingColumns=True)
+    return posted.unionByName(silent.select("id_candidat"), allowMissingColumns=True)
 
 
 def top_tags_by_party(spark: SparkSession, input_dir: str, top: int = 10) -> DataFrame:

@@ -14,7 +14,8 @@ from hustings.sources.commits import Commits
 from hustings.sources.schemas import POST_RECORD, ddl
 
 # A line holds the 16 post fields and where they belong. ``posted_at`` keeps the fractions of a
-# second that ``created_at`` cannot spell.
+# second that ``created_at`` cannot spell. ``run`` numbers the collection run that brought the post,
+# and is null for one from the original files.
 ARCHIVED_POST = {
     "account": "bigint",
     "period": "string",
@@ -22,6 +23,7 @@ ARCHIVED_POST = {
     **POST_RECORD,
     "posted_at": "timestamp_ntz",
     "n_copies": "bigint",
+    "run": "int",
 }
 # A layer gets one bucket for this many bytes of the compressed input it is made from.
 BYTES_PER_BUCKET = 1 << 30
@@ -31,9 +33,16 @@ def _bucket(account: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(account.cast("bigint")), F.lit(buckets))
 
 
+def _file_name() -> Column:
+    """What a run has collected for a target, named like a file of the archive folder."""
+    return F.format_string("%d__run-%06d__%s.json", "account", "run", "period").alias("file_name")
+
+
 class ArchiveStore:
     """Posts by account and period, in layers: every run adds one and leaves the others alone.
 
+    It lies in the sub-folder ``archive`` of a collection's output ``folder``.
+
     A layer is partitioned by period and by a hash bucket of the account, with more buckets the
     larger it is. Reading one archive therefore opens a bounded amount besides its own
     posts, yet there is no folder per account, and a busy account is written by several tasks.
@@ -42,7 +51,7 @@ class ArchiveStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._commits = Commits(spark, folder)
+        self._commits = Commits(spark, f"{folder}/archive")
 
     def exists(self) -> bool:
         return self._commits.exist()
@@ -51,13 +60,30 @@ class ArchiveStore:
         """A number that rises whenever a layer is published."""
         return self._commits.version()
 
-    def add(self, posts: DataFrame, tables: Mapping[str, DataFrame]) -> None:
-        """Publish ``posts`` as the newest layer, with side ``tables``."""
-        self._publish(self._layers(), posts, tables)
+    def add(self, posts: DataFrame, opened: DataFrame, tables: Mapping[str, DataFrame]) -> None:
+        """Publish collected ``posts`` as a new run, with side ``tables``.
+
+        ``opened`` are the accounts and periods that have an archive from now on, if an empty one.
+        """
+        run = F.lit(self.version() + 1)
+        targets = posts.select("account", "period").union(opened).distinct()
+        files = self.collected_files().union(targets.withColumn("run", run).select(_file_name()))
+        self._publish(self._layers(), posts.withColumn("run", run), {**tables, "files": files})
 
     def replace(self, posts: DataFrame, tables: Mapping[str, DataFrame]) -> None:
-        """Like :meth:`add`, but the new layer is the only one from now on."""
-        self._publish([], posts, tables)
+        """Publish ``posts``, each with the ``run`` it had, as the only layer from now on."""
+        self._publish([], posts, {**tables, "files": self.collected_files()})
+
+    def collected_records(self) -> DataFrame:
+        """What the runs have collected, as records of archive files, with their ``run``."""
+        place = _file_name(), F.col("tweet_id").alias("file_pos")
+        return self.copies().where("run IS NOT NULL").select(*POST_RECORD, *place, "run")
+
+    def collected_files(self) -> DataFrame:
+        """``file_name`` of all such files, empty ones included."""
+        if not self.exists():
+            return small_table(self._spark, [], "file_name string")
+        return self.table("files")
 
     def table(self, name: str) -> DataFrame:
         """A side table of the newest layer."""
@@ -109,3 +135,8 @@ class ArchiveStore:
             ]
         )
         self._commits.publish(layers=[{"part": part, "buckets": buckets}, *kept])
+
+
+def if_collected(spark: SparkSession, folder: str | None) -> str | None:
+    """The folder if a collection has stored its archive there, else None."""
+    return folder if folder and ArchiveStore(spark, folder).exists() else None

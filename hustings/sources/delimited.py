@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from hustings.operators.ordering import with_position
 from hustings.sources.commits import Commits
 from hustings.sources.schemas import Schema, ddl
-from hustings.sources.workspace import checkpointed
 
 # Holds the text of a list's line that has the wrong number of fields or an unreadable number.
 MALFORMED_LINE = "malformed_line"
@@ -31,8 +30,8 @@ _ENDS_INSIDE_QUOTES = r'\A(?:(?:"(?:[^"]|"")*+"|(?!"))[^;]*+;)*+"(?:[^"]|"")*+\z
 def read_list(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Read a ``;`` file by position, skipping its header and any byte order mark.
 
-    An ``id`` in the schema is not a field of the file: it is the row's number, from 1, which is
-    how the other lists refer to the row. A file is read in parallel pieces unless it has a
+    Every row gets an ``id``, which is not a field of the file: its number, from 1, which is also
+    how the other lists refer to a person. A file is read in parallel pieces unless it has a
     quoted line break, which makes it impossible to tell where a piece's first row starts.
     """
     fields = {name: kind for name, kind in schema.items() if name != "id"}
@@ -44,14 +43,11 @@ def read_list(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
         multiLine=not open_lines.isEmpty(),
         columnNameOfCorruptRecord=MALFORMED_LINE,
     )
-    if "id" not in schema:
-        # Spark judges a line only by the fields a query uses, so all are parsed once up front.
-        return checkpointed(rows)
     place = F.struct(
         "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
     )
     numbered = with_position(rows.withColumn("_place", place), ["_place"], "id")
-    return numbered.select(*schema, MALFORMED_LINE)
+    return numbered.select("id", *fields, MALFORMED_LINE)
 
 
 class Export:

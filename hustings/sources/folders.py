@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from dataclasses import dataclass
 
@@ -35,6 +36,23 @@ class Location:
         file_system, path = self._resolve()
         return file_system.isFile(path)
 
+    def has_match(self, pattern: str) -> bool:
+        """Whether the name of anything in this folder fits the glob ``pattern``."""
+        return len(self._matches(pattern)) > 0
+
+    def file_names(self, pattern: str) -> list[str]:
+        """The files in this folder that fit a glob ``pattern`` which only few can fit."""
+        return [found.getPath().getName() for found in self._matches(pattern) if found.isFile()]
+
+    def _matches(self, pattern: str):
+        literal = Location(self.spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path))
+        file_system, path = (literal / pattern)._resolve()
+        return file_system.globStatus(path) or ()
+
+    def copy_to(self, target: Location) -> None:
+        files = self.spark._jvm.org.apache.hadoop.fs.FileUtil
+        files.copy(*self._resolve(), *target._resolve(), False, self.spark._jsc.hadoopConfiguration())
+
     def read_text(self) -> str:
         file_system, path = self._resolve()
         stream = file_system.open(path)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
-from hustings.sources import post_files
+from hustings.sources.archive import ArchiveStore
 from hustings.sources.delimited import read_list
 from hustings.sources.folders import Location
+from hustings.sources.post_files import ParsedFiles, PostFolder
 from hustings.sources.schemas import INPUTS, POST_RECORD, ddl
-from hustings.sources.workspace import written
 
 # The inputs that can come from a folder of JSON files.
 _FROM_JSON = ("posts", "archive_files", "legacy_files")
@@ -21,17 +23,36 @@ class Inputs:
     (``posts``, ``archive_files``) and ``legacy_files`` can also be JSON array files, in the
     sub-folder ``posts`` or ``legacy_files`` or else in the folder itself. ``paths`` points single
     inputs elsewhere.
+
+    The archive includes what collection runs have added to ``collection_dir``, by default the input
+    folder. Its records then have a ``run``: the one that collected them, or null.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, **paths: str | None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        collection_dir: str | None = None,
+        **paths: str | None,
+    ):
         if unknown := paths.keys() - INPUTS.keys():
             raise ValueError(f"unknown inputs: {', '.join(sorted(unknown))}")
         self.spark = spark
+        self.archive = ArchiveStore(spark, collection_dir or folder)
         self._folder = Location(spark, folder)
         self._paths = {name: path.rstrip("/") for name, path in paths.items() if path}
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
+        rows = self.original(name)
+        if name == "posts" and self.archive.exists():
+            return rows.unionByName(self.archive.collected_records(), allowMissingColumns=True)
+        if name == "archive_files" and self.archive.exists():
+            return rows.unionByName(self.archive.collected_files(), allowMissingColumns=True)
+        return rows
+
+    def original(self, name: str) -> DataFrame:
+        """An input without anything collected since."""
         if name not in self._opened:
             self._opened[name] = self._open(name)
         return self._opened[name]
@@ -42,7 +63,7 @@ class Inputs:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if _is_json_folder(name, place):
-            return post_files.stream_records(reader, place, POST_RECORD)
+            return PostFolder(place).stream_records(reader, POST_RECORD)
         path = place.path
         if place.is_file():
             # A file stream starts from a folder or a pattern, so name the one file by a pattern.
@@ -54,8 +75,12 @@ class Inputs:
 
         None if the archive comes as a table, already parsed.
         """
-        place = self._locate("posts")
-        return post_files.broken_files(_split(place)) if _is_json_folder("posts", place) else None
+        is_raw = _is_json_folder("posts", self._locate("posts"))
+        return self._post_files.broken_files() if is_raw else None
+
+    @cached_property
+    def _post_files(self) -> ParsedFiles:
+        return PostFolder(self._locate("posts")).parsed(POST_RECORD).stored()
 
     def _locate(self, name: str) -> Location:
         if name in self._paths:
@@ -65,9 +90,11 @@ class Inputs:
         for entry in (f"{name}.parquet", f"{name}.csv", name):
             if (self._folder / entry).exists():
                 return self._folder / entry
-        if name in ("posts", "legacy_files") and self._folder.exists():
+        may_be_json = name in ("posts", "legacy_files")
+        if may_be_json and self._folder.has_match("*.json"):
             return self._folder
-        raise FileNotFoundError(f"{self._folder.path} holds neither {name}.parquet nor {name}.csv")
+        other = "a .json file" if may_be_json else f"{name}.csv"
+        raise FileNotFoundError(f"{self._folder.path} holds neither {name}.parquet nor {other}")
 
     def _open(self, name: str) -> DataFrame:
         place = self._locate(name)
@@ -76,16 +103,11 @@ class Inputs:
         if not _is_json_folder(name, place):
             return self.spark.read.schema(ddl(INPUTS[name])).parquet(place.path)
         if name == "archive_files":
-            return post_files.list_files(place)
+            return PostFolder(place).listing
         if name == "legacy_files":
-            return post_files.read_bodies(place)
-        # Most jobs go through the posts more than once, and parsing is the costly part.
-        return written(post_files.parse_records(_split(place), POST_RECORD))
+            return PostFolder(place).bodies()
+        return self._post_files.records()
 
 
 def _is_json_folder(name: str, place: Location) -> bool:
     return name in _FROM_JSON and not place.path.endswith((".parquet", ".csv"))
-
-
-def _split(folder: Location) -> DataFrame:
-    return post_files.split_bodies(post_files.read_bodies(folder))

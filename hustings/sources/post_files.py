@@ -2,51 +2,121 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import cached_property
+
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from hustings.operators.frames import small_table
+from hustings.operators.frames import small_table, union_all
+from hustings.operators.joins import spread_join
 from hustings.sources.folders import Location
+from hustings.sources.json_arrays import SEPARATOR, array_fragments
 from hustings.sources.schemas import Schema, ddl
-
-
-def _directly_in(folder: Location, files: DataFrame, uri: str, *further: str) -> DataFrame:
-    """``file_name`` and ``further`` columns of the files that are not in a sub-folder.
-
-    Files are looked up recursively, because Spark would otherwise take sub-folders for partitions.
-    """
-    name = F.substring_index(uri, "/", -1)
-    inside = files.where(F.col(uri).endswith(F.concat(F.lit(f"{folder.uri_path()}/"), name)))
-    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return inside.select(decoded.alias("file_name"), *further)
-
-
-def _bodies(reader: DataFrameReader | DataStreamReader, folder: Location) -> DataFrame:
-    files = reader.text(
-        folder.path, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True
-    )
-    return _directly_in(folder, files, "_metadata.file_path", "value").toDF("file_name", "body")
-
-
-def list_files(folder: Location) -> DataFrame:
-    """``file_name`` of everything in Spark's listing of the folder; a scan skips empty files."""
-    listing = folder.spark.read.text(folder.path, recursiveFileLookup=True).inputFiles()
-    return _directly_in(folder, small_table(folder.spark, zip(listing), "uri string"), "uri")
-
-
-def read_bodies(folder: Location) -> DataFrame:
-    """``file_name`` and unparsed ``body`` of the folder's ``.json`` files."""
-    scanned = folder.spark.read.load(folder.path, "binaryFile", recursiveFileLookup=True)
-    filled = _directly_in(folder, scanned, "_metadata.file_path")
-    listed = list_files(folder).where(F.col("file_name").endswith(".json"))
-    empty = listed.join(filled, "file_name", "left_anti").withColumn("body", F.lit(""))
-    return _bodies(folder.spark.read, folder).unionByName(empty)
-
-
-def stream_records(reader: DataStreamReader, folder: Location, schema: Schema) -> DataFrame:
-    """The records of the ``.json`` files that land in the folder."""
-    return parse_records(split_bodies(_bodies(reader, folder)), schema)
+from hustings.sources.workspace import new_folder, written
+
+# Spark's parser would otherwise take 'text', NaN and Infinity, none of which is JSON.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+_FILE_FACTS = ("_metadata.file_size", "_metadata.file_block_start AS block")
+
+
+@dataclass(frozen=True)
+class ParsedFiles:
+    """A row per record, and one with a null ``file_pos`` for a file that is empty or broken."""
+
+    rows: DataFrame
+
+    @classmethod
+    def of(cls, files: DataFrame, schema: Schema) -> ParsedFiles:
+        """Parse files that come as ``file_name`` and ``body``."""
+        return _parsed(_elements(files), schema)
+
+    def stored(self) -> ParsedFiles:
+        """The same, parsed once however often it is read."""
+        return ParsedFiles(written(self.rows))
+
+    def records(self) -> DataFrame:
+        """Each array element's fields, with its ``file_name`` and its ``file_pos`` from 0."""
+        return self.rows.where("file_pos IS NOT NULL").drop("is_broken")
+
+    def broken_files(self) -> DataFrame:
+        """``file_name`` of the files that are not exactly one complete array."""
+        return self.rows.where("is_broken").select("file_name")
+
+
+@dataclass(frozen=True)
+class PostFolder:
+    """The files that lie directly in a folder."""
+
+    folder: Location
+
+    @cached_property
+    def listing(self) -> DataFrame:
+        """``file_name`` of every file. Spark's own listing is used, as a scan skips empty files."""
+        spark, jvm = self.folder.spark, self.folder.spark._jvm
+        found = spark.read.text(self.folder.path, recursiveFileLookup=True)._jdf.inputFiles()
+        # The names become a table without passing through Python.
+        strings = jvm.org.apache.spark.sql.Encoders.STRING()
+        names = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(found)
+        uris = spark._jsparkSession.createDataset(names, strings)
+        visible = _directly_in(self.folder, DataFrame(uris.toDF(), spark), "value")
+        return written(visible.union(small_table(spark, zip(self._hidden), "file_name string")))
+
+    def bodies(self) -> DataFrame:
+        """``file_name`` and unparsed ``body`` of the ``.json`` files."""
+        return self._whole(self._scan(wholetext=True))
+
+    def parsed(self, schema: Schema) -> ParsedFiles:
+        """The ``.json`` files. One that is larger than a scan's partition is read by many tasks."""
+        limit = self.folder.spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+        is_large = F.col("file_size") > limit
+        elements = _elements(self._whole(self._scan(wholetext=True).where(~is_large)))
+        lines = self._scan(lineSep=SEPARATOR).where(is_large)
+        if not lines.isEmpty():
+            elements = elements.unionByName(_checked(written(array_fragments(lines))))
+        return _parsed(elements, schema)
+
+    def stream_records(self, reader: DataStreamReader, schema: Schema) -> DataFrame:
+        """The records of the ``.json`` files that land. A leading ``_`` or ``.`` means "not yet"."""
+        files = _json_files(reader, self.folder, wholetext=True)
+        return ParsedFiles.of(files.withColumnRenamed("value", "body"), schema).records()
+
+    @cached_property
+    def _hidden(self) -> list[str]:
+        return self.folder.file_names("[._]*")
+
+    @cached_property
+    def _unhidden(self) -> Location | None:
+        """Copies of the files that no Spark reader would open, each name prefixed by a letter."""
+        names = [name for name in self._hidden if name.endswith(".json")]
+        copies = Location(self.folder.spark, new_folder(self.folder.spark, "hidden"))
+        for name in names:
+            (self.folder / name).copy_to(copies / f"x{name}")
+        return copies if names else None
+
+    def _scan(self, **options: object) -> DataFrame:
+        scans = [_json_files(self.folder.spark.read, self.folder, **options)]
+        if self._unhidden:
+            copies = _json_files(self.folder.spark.read, self._unhidden, **options)
+            scans.append(copies.withColumn("file_name", F.expr("substr(file_name, 2)")))
+        return union_all(scans)
+
+    def _whole(self, scanned: DataFrame) -> DataFrame:
+        """The bodies of the ``scanned`` files, and of those without a single byte."""
+        places = [(self.folder, 1)] + [(self._unhidden, 2)] * bool(self._unhidden)
+        filled = union_all(
+            _directly_in(
+                place,
+                place.spark.read.load(place.path, "binaryFile", recursiveFileLookup=True),
+                "_metadata.file_path",
+            ).selectExpr(f"substr(file_name, {start}) AS file_name")
+            for place, start in places
+        )
+        listed = self.listing.where(F.col("file_name").endswith(".json"))
+        empty = listed.join(filled, "file_name", "left_anti").withColumn("body", F.lit(""))
+        return scanned.selectExpr("file_name", "value AS body").union(empty)
 
 
 def split_bodies(files: DataFrame) -> DataFrame:
@@ -58,24 +128,57 @@ def split_bodies(files: DataFrame) -> DataFrame:
     """
     seal = F.xxhash64("body").cast("string")
     sealed = F.concat(F.lit("["), "body", F.lit(',["'), seal, F.lit('"]]'))
-    parsed = F.from_json(sealed, "array<array<string>>", {"allowSingleQuotes": "false"})
+    parsed = F.from_json(sealed, "array<array<string>>", STRICT_JSON)
     outer = files.select("file_name", seal.alias("seal"), parsed.alias("outer"))
     clean = (F.size("outer") == 2) & (F.get("outer", 1) == F.array("seal"))
     return outer.select("file_name", F.when(clean, F.get("outer", 0)).alias("elements"))
 
 
-def broken_files(split: DataFrame) -> DataFrame:
-    """``file_name`` of the files that :func:`split_bodies` could not read."""
-    return split.where(F.col("elements").isNull()).select("file_name")
+def _directly_in(folder: Location, files: DataFrame, uri: str, *further: str) -> DataFrame:
+    """``file_name`` and ``further`` columns of the files that are not in a sub-folder.
 
+    Files are looked up recursively, because Spark would otherwise take sub-folders for partitions.
+    """
+    name = F.substring_index(uri, "/", -1)
+    inside = files.where(F.col(uri).endswith(F.concat(F.lit(f"{folder.uri_path()}/"), name)))
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return inside.select(decoded.alias("file_name"), *map(F.expr, further))
 
-def parse_records(split: DataFrame, schema: Schema) -> DataFrame:
-    """One row per array element, with its ``file_name`` and its ``file_pos`` from 0.
 
-    Elements are parsed one by one, so a value of the wrong type spoils no other record.
-    """
+def _json_files(
+    reader: DataFrameReader | DataStreamReader, folder: Location, **options: object
+) -> DataFrame:
+    files = reader.text(folder.path, pathGlobFilter="*.json", recursiveFileLookup=True, **options)
+    return _directly_in(folder, files, "_metadata.file_path", *_FILE_FACTS, "value")
+
+
+def _elements(files: DataFrame) -> DataFrame:
     # An inner explode would make Spark parse each body once more, to filter out the empty ones.
-    numbered = F.posexplode_outer("elements").alias("file_pos", "element")
-    elements = split.select("file_name", numbered).where("file_pos IS NOT NULL")
-    records = elements.withColumn("record", F.from_json("element", ddl(schema)))
-    return records.select("record.*", "file_name", F.col("file_pos").cast("bigint"))
+    split = split_bodies(files).withColumn("is_broken", F.isnull("elements"))
+    numbered = F.posexplode_outer("elements").alias("file_pos", "text")
+    return split.select("file_name", "is_broken", numbered)
+
+
+def _checked(fragments: DataFrame) -> DataFrame:
+    """Like :func:`_elements`, for files that have been cut into fragments."""
+    place, closer = F.col("file_pos"), F.col("closer")
+    is_blank = F.col("text").rlike(r"\A[ \t\r\n]*+\z")
+    alone = F.from_json(F.concat(F.lit("["), "text", F.lit("]")), "array<string>", STRICT_JSON)
+    fits = (
+        F.when(place < 0, is_blank & (closer == "["))
+        .when(closer.isNull(), is_blank)
+        .when(is_blank, (place == 0) & (closer == "]"))
+        .otherwise(closer.isin(",", "]") & (F.array_size(alone) == 1))
+    )
+    is_sound = F.bool_and(fits.eqNullSafe(True)) & F.bool_or(closer.eqNullSafe("]"))
+    files = written(fragments.groupBy("file_name").agg((~is_sound).alias("is_broken")))
+    filled = fragments.where(~is_blank).drop("closer")
+    sound = spread_join(filled, files.where("NOT is_broken"), ["file_name"], "inner", ["file_pos"])
+    return sound.unionByName(files, allowMissingColumns=True)
+
+
+def _parsed(elements: DataFrame, schema: Schema) -> ParsedFiles:
+    """Elements are parsed one by one, so a value of the wrong type spoils no other record."""
+    rows = elements.withColumn("record", F.from_json("text", ddl(schema), STRICT_JSON))
+    place = F.col("file_pos").cast("bigint")
+    return ParsedFiles(rows.select("record.*", "file_name", place, "is_broken"))

@@ -116,6 +116,16 @@ INPUTS: dict[str, Schema] = {
         "page_id": "bigint",
         "fetched_at": "timestamp_ntz",
     },
+    "service_responses": {
+        "response_id": "bigint",
+        "account": "bigint",
+        "start_time": "timestamp_ntz",
+        "end_time": "timestamp_ntz",
+        "page_token": "string",
+        "fetched_at": "timestamp_ntz",
+        "http_status": "int",
+        "body": "string",
+    },
     "legacy_files": {"file_name": "string", "body": "string"},
     "known_tags": {"tag_id": "bigint", "tag": "string"},
 }

@@ -66,7 +66,7 @@ def pages(
 ) -> Iterator[tuple[str | None, str]]:
     """The account's posts from ``start`` through ``end`` (UTC), until no new token follows.
 
-    Yields each page with the token it was asked by.
+    Yields each page with the token it was asked by. An answer that is no page is a ValueError.
     """
     parameters = {
         "start_time": f"{start.isoformat()}Z",
@@ -78,5 +78,8 @@ def pages(
     while token not in asked:
         asked.add(token)
         body = service(account, parameters | ({"pagination_token": token} if token else {}))
+        page = json.loads(body)
+        if not isinstance(page, dict) or not isinstance(page.get("meta"), dict):
+            raise ValueError(f"the answer is no page: {body[:200]}")
         yield token, body
-        token = json.loads(body).get("meta", {}).get("next_token") or None
+        token = page["meta"].get("next_token") or None

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,34 +18,55 @@ from hustings.sources.commits import Commits
 MAX_PARTS = 16
 # ... and the whole table is rewritten only if they have reached this share of its size.
 REWRITE_SHARE = 0.25
+# A lookup covers the values it seeks by this many ranges, which are pushed into the scan.
+LOOKUP_RANGES = 32
+
+# Small row groups and pages, so that a lookup can skip all but a little around each range.
+_LOOKUP_LAYOUT = {"parquet.block.size": 16 << 20, "parquet.page.row.count.limit": 2_000}
 
 
 class KeyedTable:
-    """A table with one row per non-null key, whose upserts write only the changed rows."""
+    """A table with one row per non-null key, whose upserts write only the changed rows.
+
+    Rows are stored in order of ``sorted_by``, so that a lookup by it reads little else. That is the
+    first column of the key, or another whose value never changes for a key.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, folder: str, key: Sequence[str], sorted_by: str | None = None
+    ):
         self.folder = folder
         self._spark = spark
         self._commits = Commits(spark, folder)
         self._key = list(key)
+        self._order = list(dict.fromkeys([sorted_by or key[0], *key]))
 
     def exists(self) -> bool:
         return self._commits.exist()
 
     def read(self) -> DataFrame:
         """The table as it stands now. Later writes do not change the returned rows."""
-        base, *changes = self._parts()
-        if not changes:
-            return base
-        untouched = base.join(union_all(changes), self._key, "left_anti")
-        return untouched.unionByName(self._newest(changes)).select(base.columns)
+        return self._merged(self._parts())
+
+    def around(self, rows: DataFrame) -> DataFrame:
+        """A part of the table that has all rows with a ``sorted_by`` value found in ``rows``."""
+        value = F.col(self._order[0])
+        sought = rows.select(value).dropna().distinct().repartitionByRange(LOOKUP_RANGES, value)
+        bounds = (extreme(value).cast("string") for extreme in (F.min, F.max))
+        kind = rows.schema[self._order[0]].dataType
+        tests = [
+            value.between(F.lit(low).cast(kind), F.lit(high).cast(kind))
+            for _, low, high in sought.groupBy(F.spark_partition_id()).agg(*bounds).collect()
+        ]
+        in_ranges = reduce(or_, tests, F.lit(False))
+        return self._merged([part.where(in_ranges) for part in self._parts()])
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows that have the key of one of ``rows``."""
-        return self.read().join(rows.select(self._key), self._key, "left_semi")
+        return self.around(rows).join(rows.select(self._key), self._key, "left_semi")
 
     def replace(self, rows: DataFrame) -> None:
-        self._publish([], rows)
+        self._publish([], rows.repartitionByRange(*self._order))
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert ``rows``, one per key, in place of any stored rows with their keys."""
@@ -64,7 +86,8 @@ class KeyedTable:
             stored = StructType.fromJson(self._commits.latest()["schema"])
             rows = rows.select(stored.names).to(stored)
         part = self._commits.new_part()
-        rows.write.parquet(self._commits.path(part))
+        writer = rows.sortWithinPartitions(self._order).write.options(**_LOOKUP_LAYOUT)
+        writer.parquet(self._commits.path(part))
         schema = rows.schema.toNullable().jsonValue()
         self._commits.publish(parts=[*kept_parts, part], schema=schema)
 
@@ -73,6 +96,13 @@ class KeyedTable:
         reader = self._spark.read.schema(StructType.fromJson(note["schema"]))
         return [reader.parquet(self._commits.path(part)) for part in note["parts"]]
 
+    def _merged(self, parts: list[DataFrame]) -> DataFrame:
+        base, *changes = parts
+        if not changes:
+            return base
+        untouched = base.join(union_all(changes), self._key, "left_anti")
+        return untouched.unionByName(self._newest(changes)).select(base.columns)
+
     def _newest(self, changes: list[DataFrame]) -> DataFrame:
         if len(changes) == 1:
             return changes[0]
@@ -84,7 +114,7 @@ class KeyedTable:
         if source_bytes(union_all(changes)) >= REWRITE_SHARE * source_bytes(base):
             self.replace(self.read())
         else:
-            self._publish([base_part], self._newest(changes))
+            self._publish([base_part], self._newest(changes).repartitionByRange(*self._order))
 
 
 class TableSet:
@@ -99,19 +129,31 @@ class TableSet:
 
     def read(self) -> dict[str, DataFrame]:
         """All tables by name, from one and the same publication."""
-        note = self._commits.latest()
         return {
-            name: self._spark.read.schema(StructType.fromJson(schema)).parquet(
-                self._commits.path(note["part"], name)
+            name: self._spark.read.schema(StructType.fromJson(table["schema"])).parquet(
+                *(self._commits.path(part, name) for part in table["parts"])
             )
-            for name, schema in note["schemas"].items()
+            for name, table in self._commits.latest()["tables"].items()
         }
 
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
+        """Publish ``tables`` in place of all that are stored."""
+        self._commits.publish(tables=self._write(tables))
+
+    def change(self, appended: Mapping[str, DataFrame], replaced: Mapping[str, DataFrame]) -> None:
+        """Add rows to some tables and replace others, in one step. The rest is not rewritten."""
+        stored, changed = self._commits.latest()["tables"], self._write({**appended, **replaced})
+        for name in appended.keys() & stored.keys():
+            changed[name]["parts"] += stored[name]["parts"]
+        self._commits.publish(tables=stored | changed)
+
+    def _write(self, tables: Mapping[str, DataFrame]) -> dict[str, dict]:
         part = self._commits.new_part()
         concurrently(
             partial(rows.write.parquet, self._commits.path(part, name))
             for name, rows in tables.items()
         )
-        schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
-        self._commits.publish(part=part, schemas=schemas)
+        return {
+            name: {"parts": [part], "schema": rows.schema.jsonValue()}
+            for name, rows in tables.items()
+        }

@@ -45,7 +45,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    result = rows.checkpoint()
+    if (made := _temporary.get()) is not None:
+        folder = result._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+        made.append(Location(rows.sparkSession, folder))
+    return result
 
 
 def written(rows: DataFrame) -> DataFrame:
@@ -59,7 +63,7 @@ def written(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def temporary_steps() -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """On leaving, remove the folders that :func:`written` has made inside the block.
+    """On leaving, remove what :func:`written` and :func:`checkpointed` have made in the block.
 
     The block is given a function like :func:`written` for the results that must outlive it.
     """

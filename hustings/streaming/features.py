@@ -61,7 +61,9 @@ def stream_rescore_candidates(
     output_dir = output_dir or new_folder(spark, "rescoring")
     aggregates = AggregateStore(spark, lists, f"{output_dir}/rescoring")
     models = TableSet(spark, f"{output_dir}/rescoring/model")
-    forecasts = KeyedTable(spark, f"{output_dir}/rescoring/forecasts", ["candidacy_id"])
+    forecasts = KeyedTable(
+        spark, f"{output_dir}/rescoring/forecasts", ["candidacy_id"], sorted_by="id_candidat"
+    )
     aggregates.start_from(inputs["posts"])
     if forecasts.exists():
         model = Model.load(models)
@@ -74,7 +76,7 @@ def stream_rescore_candidates(
     def store(batch: DataFrame) -> None:
         update = aggregates.update_for_fetch(batch)
         update = replace(update, aggregates=written(update.aggregates))
-        standing = forecasts.read().select(*_STARTING_POINT)
+        standing = forecasts.around(update.aggregates).select(*_STARTING_POINT)
         touched = spread_join(standing, update.aggregates, CAMPAIGN, "inner", ["candidacy_id"])
         forecasts.upsert(_forecast_rows(model.predict(checkpointed(touched))))
         aggregates.apply(update)

@@ -81,7 +81,7 @@ def stream_tag_tables(
     def store(batch: DataFrame) -> None:
         uses = checkpointed(batch.distinct())
         add_tags(tags, uses)
-        bridge.upsert(bridge_rows(uses, tags.read()))
+        bridge.upsert(bridge_rows(uses, tags.around(uses)))
 
     landing = inputs.stream("fetched_posts", pace.files_per_batch)
     tagged = landing.select(F.col("id").alias("tweet_id"), hashtags("entities").alias("tags"))

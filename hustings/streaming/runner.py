@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hustings.session import PARTITIONS, fixed_partitions
 from hustings.sources.tables import KeyedTable
+from hustings.sources.workspace import temporary_steps
 
 _ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -59,14 +60,20 @@ def run_stream(
     """Keep ``table`` current from the stream ``rows``, going on from the progress kept with it.
 
     Each batch of new or updated rows is upserted, or else handed to ``store``. After a stop the
-    unfinished batch comes again, so ``store`` must be idempotent.
+    unfinished batch comes again, so ``store`` must be idempotent. Its intermediate results are
+    removed when the batch is done.
     """
     spark = rows.sparkSession
     store = store or table.upsert
+
+    def take(batch: DataFrame, _: int) -> None:
+        with temporary_steps():
+            store(batch)
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = (
         rows.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, _: store(batch))
+        .foreachBatch(take)
         .option("checkpointLocation", f"{table.folder}/_progress")
         .trigger(**trigger)
     )

@@ -3,19 +3,27 @@
 from __future__ import annotations
 
 import json
+from contextlib import suppress
 from datetime import datetime, timedelta
 from pathlib import Path
 from unittest import mock
 
 import pytest
 
-from hustings.plans.collection import fetching
-from hustings.plans.collection.archive import archive_store, compact_archive, read_archive
-from hustings.plans.collection.fetching import fetch_timelines
+from hustings.plans.collection.archive import compact_archive, read_archive
+from hustings.plans.collection.coverage import collection_coverage
+from hustings.plans.collection.fetching import fetch_timelines, timeline_requests
+from hustings.plans.collection.files import inspect_archive
+from hustings.plans.collection.loading import collect_and_load
 from hustings.plans.collection.pages import follow_page_chains
+from hustings.plans.collection.planning import collection_plan
 from hustings.plans.collection.repairs import backfill_late_posts
-from hustings.plans.collection.runs import collect_posts
+from hustings.plans.collection.replay import replay_timelines
+from hustings.plans.collection.runs import collect_posts, collection_report
+from hustings.plans.features.table import extract_feature_table
+from hustings.plans.loading.database import database, load_database
 from hustings.sources import archive
+from hustings.sources.archive import ArchiveStore
 from hustings.sources.commits import Commits
 from hustings.sources.inputs import Inputs
 from hustings.sources.schemas import POST_RECORD
@@ -37,7 +45,10 @@ def folder(spark, tmp_path) -> Path:
     name = "1__a__b__c__2022.json"
     write_inputs(
         tmp_path,
-        candidats=[{"id": n, "id_twitter": n} for n in (1, 2, 3)],
+        candidats=[{"id": n, "prenom": "c", "nom": "b", "id_twitter": n} for n in (1, 2, 3)],
+        affiliation_elections=listed("affiliation_elections", (1, 1, 2022, "A"), (2, 2, 2022, "A")),
+        contexte_elections=[{"annee": 2022}],
+        denomination_partis=listed("denomination_partis", ("A", "A")),
         collection_targets=listed("collection_targets", (1, "2022"), (2, "2022"), (2, "1999")),
         collection_windows=listed("collection_windows", ("2022", START, START + timedelta(60))),
         archive_files=[{"file_name": name}],
@@ -58,7 +69,7 @@ def test_runs_resume_where_the_last_finished_one_ended(spark, folder):
         _collect(spark, folder)
     assert _collect(spark, folder) == [(10, "stored"), (11, "new"), (12, "new")]
 
-    store = archive_store(spark, str(folder))
+    store = ArchiveStore(spark, str(folder))
     assert rows_of(store.table("catalog")) == [
         (1, "2022", True, True, START + timedelta(seconds=20)),
         (2, "1999", True, None, None),
@@ -83,6 +94,46 @@ def test_runs_resume_where_the_last_finished_one_ended(spark, folder):
         ]
 
 
+def test_jobs_run_on_their_own_see_what_was_collected(spark, folder):
+    land(folder, "fetched_posts", [_fetched(10, 30, page=7), _fetched(11, 40, page=2)])
+    source, output = str(folder), str(folder / "out")
+    collect_posts(spark, source, output)
+
+    assert rows_of(inspect_archive(spark, source, output).select("file_name", "n_records")) == [
+        ("1__a__b__c__2022.json", 1),
+        ("1__run-000001__2022.json", 2),
+        ("2__run-000001__1999.json", 0),
+        ("2__run-000001__2022.json", 0),
+    ]
+    marks = collection_plan(spark, source, output).select("has_archive", "resume_from")
+    assert rows_of(marks) == [(True, START), (True, START + timedelta(seconds=41)), (True, None)]
+    coverage = collection_coverage(spark, source, output).select("n_records", "status")
+    assert rows_of(coverage) == [(0, "no_posts"), (3, "collected")]
+    assert collection_report(spark, source, output).where("n_accepted > 0").isEmpty()
+    features = extract_feature_table(spark, source, output).select("sum_likes_elec_period")
+    assert rows_of(features) == [(0,), (9,)]
+    load_database(spark, source, output)
+    tweets = database(spark, output).read()["tweets"]
+    assert rows_of(tweets.select("tweet_id", "like_counts")) == [(10, 7), (11, 2)]
+
+
+def test_neither_a_stop_nor_compaction_changes_what_is_loaded(spark, folder):
+    # The first copy of post 10 is in a stray file, which compaction leaves out.
+    stray = post(5, id="10", file_name="1__a__b__c__2022 (1).json", file_pos=0)
+    land(folder, "posts", [stray])
+    land(folder, "fetched_posts", [_fetched(11, 40, page=2)])
+    source, output = str(folder), str(folder / "out")
+
+    def run() -> tuple:
+        return rows_of(collect_and_load(spark, source, output).drop("newest", "resume_from"))[0]
+
+    with stopped_at(Commits, "publish", call=3):
+        run()
+    assert run() == (1, "2022", 2, 1, 2, 7)
+    compact_archive(spark, source, output)
+    assert run() == (1, "2022", 2, 0, 2, 7)
+
+
 def test_a_backfill_adds_once_what_the_runs_have_passed(spark, folder):
     land(folder, "fetched_posts", [_fetched(9, 5), _fetched(10, 10), _fetched(12, 30)])
     _collect(spark, folder)
@@ -107,7 +158,7 @@ def test_one_compacted_archive_reads_back_with_all_its_nesting(spark, tmp_path):
     records = Inputs(spark, sample)["posts"]
     sizes = rows_of(records.groupBy("file_name").count().select("count", "file_name"))
     name = sizes[len(sizes) // 2][1]
-    store = archive_store(spark, str(tmp_path))
+    store = ArchiveStore(spark, str(tmp_path))
     account, period = int(name.split("__")[0]), name[-9:-5]
     original = records.where(records.file_name == name).select(*POST_RECORD)
     assert_same(read_archive(store, account, period), original)
@@ -135,13 +186,63 @@ def _service(seconds: list[int]) -> Service:
     return service
 
 
-def test_a_busy_timeline_is_fetched_in_shorter_spans_without_gap_or_overlap(spark, folder):
-    seconds = [*range(11, 700), *[5000] * 350, *range(6000, 60 * 86_400, 9973), 60 * 86_400]
-    with mock.patch.object(fetching, "MAX_PAGES", 2):
-        headers = fetch_timelines(spark, str(folder), str(folder), _service(seconds))
+@pytest.mark.parametrize("spans, n_pages", [(1, 40), (7, 46)])
+def test_a_long_timeline_lands_every_page_and_no_post_twice(spark, folder, spans, n_pages):
+    seconds = [*range(11, 3_600), *[5000] * 350, *range(6000, 60 * 86_400, 99_730), 60 * 86_400]
+    headers = fetch_timelines(spark, str(folder), str(folder), _service(seconds), spans=spans)
     landed = Inputs(spark, str(folder))["fetched_posts"]
     assert rows_of(landed.select("id")) == list(zip(range(len(seconds))))
-    assert rows_of(headers.where("page_token > '100'").select("page_token")) == [("200",), ("300",)]
+    assert headers.where("account = 1").count() == n_pages
+
+
+def test_a_failing_account_lands_nothing_and_stops_no_other(spark, folder):
+    working = _service(list(range(260)))
+
+    def service(account: int, asked: dict) -> str:
+        return '{"errors": []}' if "pagination_token" in asked else working(account, asked)
+
+    outcome = fetch_timelines(spark, str(folder), str(folder), service)
+    assert rows_of(outcome.selectExpr("account", "page_id", "left(error, 10)")) == [
+        (1, None, "ValueError"),
+        (2, 1, None),
+    ]
+    assert Inputs(spark, str(folder))["fetched_posts"].isEmpty()
+    assert spark.read.parquet(str(folder / "fetch_failures.parquet")).count() == 1
+
+
+def test_the_listed_requests_are_those_of_the_next_fetch(spark, folder):
+    def refusing(account: int, asked: dict) -> str:
+        raise OSError(f"{account} {asked['start_time']} {asked['end_time']}")
+
+    land(folder, "fetched_posts", [_fetched(11, 40)])
+    source, output, end = str(folder), str(folder / "out"), START + timedelta(60)
+    collect_posts(spark, source, output)
+    requests = rows_of(timeline_requests(spark, source, output))
+    assert requests == [(1, "2022", START + timedelta(seconds=41), end), (2, "2022", START, end)]
+    assert rows_of(fetch_timelines(spark, source, output, refusing).select("error")) == [
+        (f"OSError: {account} {start.isoformat()}Z {end.isoformat()}Z",)
+        for account, _, start, end in requests
+    ]
+
+
+def test_a_log_of_responses_is_replayed_as_the_fetch_would_go(spark, tmp_path):
+    sample = sample_dir("sf0.01")
+    answers = {}
+    for row in Inputs(spark, sample)["service_responses"].sort("fetched_at", "response_id").collect():
+        with suppress(ValueError):
+            if row.http_status == 200 and "meta" in json.loads(row.body):
+                span = f"{row.start_time.isoformat()}Z", f"{row.end_time.isoformat()}Z"
+                answers.setdefault((row.account, *span, row.page_token), row.body)
+
+    def service(account: int, asked: dict) -> str:
+        return answers[account, asked["start_time"], asked["end_time"], asked.get("pagination_token")]
+
+    live, replayed = str(tmp_path / "live"), str(tmp_path / "replayed")
+    headers = replay_timelines(spark, sample, replayed)
+    assert_same(headers.drop("error"), fetch_timelines(spark, sample, live, service).drop("error"))
+    posts = [Inputs(spark, landing)["fetched_posts"].drop("fetched_at") for landing in (live, replayed)]
+    assert_same(*posts)
+    assert posts[0].count() > 100 and 0 < headers.dropna(subset="error").count() < headers.count() / 2
 
 
 def test_fetched_pages_land_chained_and_are_not_asked_for_again(spark, folder):

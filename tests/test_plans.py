@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import re
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from hustings.plans.collection.planning import assign_period
+from hustings.plans.collection.runs import collect_posts
 from hustings.plans.features.concerns import concern_posts
 from hustings.plans.features.table import build_features, window_features_long
 from hustings.plans.loading.checks import check_formats, check_required_values, check_text_lengths
+from hustings.plans.loading.database import load_database
 from hustings.plans.loading.legacy import audit_post_files
 from hustings.plans.tags.authors import top_tags_by_party
 from hustings.plans.tags.usage import post_tag_lists
@@ -40,6 +44,20 @@ def test_row_checks_need_no_shuffle(spark, query):
     assert "Exchange" not in physical_plan(query(spark, sample_dir("sf0.001")))
 
 
+def test_a_load_of_collected_and_original_posts_shuffles_their_text_once(
+    spark, capsys, tmp_path, no_broadcast
+):
+    folder = sample_dir("sf0.001")
+    collect_posts(spark, folder, str(tmp_path))
+    writing = DataFrameWriter.parquet
+    with mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=writing) as write:
+        load_database(spark, folder, str(tmp_path))
+    for call in write.call_args_list:
+        call.args[0]._df.explain("formatted")
+    shuffles = re.findall(r"\(\d+\) Exchange\nInput .*", capsys.readouterr().out)
+    assert sum(bool(re.search(r"\b(text|content)#", shuffle)) for shuffle in shuffles) == 1
+
+
 def test_only_the_hashtags_of_the_nested_entities_are_read(spark, capsys):
     post_tag_lists(spark, sample_dir("sf0.001")).explain("formatted")
     assert "entities:struct<hashtags:array<struct<tag:string>>>" in capsys.readouterr().out

@@ -73,6 +73,10 @@ def test_a_folder_of_json_files_gives_records_listing_and_damage(spark, tmp_path
         "empty.json": "[]",
         "cut.json": '[{"id": "4"}, {"id"',
         "blank.json": "",
+        "_x.json": '[{"id": "6"}]',
+        ".y.json": "",
+        "_notes": "",
+        "endless.json": "[Infinity]",
         "old.json.bak": '[{"id": "5"}]',
     }
     folder = tmp_path / "l'été 2012"
@@ -81,10 +85,38 @@ def test_a_folder_of_json_files_gives_records_listing_and_damage(spark, tmp_path
         (folder / name).write_text(body, encoding="utf-8")
     inputs = Inputs(spark, str(folder))
     assert rows_of(inputs["posts"].select("file_pos", "file_name", "id")) == [
-        (place, odd_name, post) for place, post in enumerate(["9007199254740993", "2", None, "3"])
+        (0, odd_name, "9007199254740993"),
+        (0, "_x.json", "6"),
+        *((place, odd_name, post) for place, post in enumerate(["2", None, "3"], 1)),
     ]
     assert rows_of(inputs["archive_files"]) == sorted(zip(bodies))
-    assert rows_of(inputs.broken_post_files()) == [("blank.json",), ("cut.json",)]
+    broken = [".y.json", "blank.json", "cut.json", "endless.json"]
+    assert rows_of(inputs.broken_post_files()) == list(zip(broken))
+
+
+def test_large_files_are_parsed_by_many_tasks_and_just_like_small_ones(spark, tmp_path):
+    chance = random.Random(4)
+    texts = ["".join(chance.choices('{}[],"\\ é\n', k=chance.randrange(40))) for _ in range(300)]
+    records = [{"id": str(n), "text": text, "geo": {"place_id": "}"}} for n, text in enumerate(texts)]
+    large, gap = json.dumps(records, ensure_ascii=False, indent=1), " " * 2_000
+    # All but the first three are damaged on purpose.
+    bodies = [large, f"[{gap}]\n", f"{gap}[1, null, [{{}}]]", f"\ufeff{large}"]
+    bodies += [large[:-1], large[:-2], large[:9_999], f"{large}}}", f"{large}[]", f"x{large}", gap]
+    bodies += [f"{large[:-1]},]", f"{large[:-1]}}}", large.replace('"7"', "NaN"), f"[1 2{gap}]"]
+    for number, body in enumerate(bodies):
+        (tmp_path / f"{number:02}.json").write_text(body, encoding="utf-8")
+    whole = Inputs(spark, str(tmp_path))
+    assert rows_of(whole.broken_post_files()) == [(f"{n:02}.json",) for n in range(3, len(bodies))]
+
+    sizes = {"files.maxPartitionBytes": "1500", "adaptive.coalescePartitions.minPartitionSize": "1k"}
+    with settings(spark, {f"spark.sql.{name}": value for name, value in sizes.items()}):
+        pieces = Inputs(spark, str(tmp_path))
+        posts = pieces["posts"]
+    assert rows_of(posts) == rows_of(whole["posts"])
+    assert rows_of(pieces.broken_post_files()) == rows_of(whole.broken_post_files())
+    first = posts.where("file_name = '00.json'")
+    assert rows_of(first.select("file_pos", "text")) == list(enumerate(texts))
+    assert first.select(F.input_file_name()).distinct().count() > 1
 
 
 def test_a_missing_input_is_named(spark, tmp_path):
@@ -110,6 +142,17 @@ def test_upserts_behave_like_a_dictionary_through_folding(spark, tmp_path, rewri
     assert len(Commits(spark, str(tmp_path)).latest()["parts"]) < 4
 
 
+def test_a_lookup_reads_a_small_part_of_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.replace(spark.range(500_000).selectExpr("id * 7919 % 500000 AS key", "id AS value"))
+    sought = spark.range(0, 500_000, 100_000).toDF("key")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = table.around(sought)
+        assert len(found.collect()) == 5
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 500_000 / 25
+
+
 def test_a_stopped_write_leaves_the_table_and_its_readers_untouched(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.replace(_pairs(spark, {1: "old"}))

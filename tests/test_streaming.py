@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from hustings.plans.modelling.models import Learner
 from hustings.sources.commits import Commits
 from hustings.sources.tables import KeyedTable
+from hustings.sources.workspace import shared_folder
 from hustings.statements import statement
 from hustings.streaming.features import stream_rescore_candidates, stream_window_features
 from hustings.streaming.ingest import stream_ingest_posts, stream_tag_tables
@@ -73,6 +74,18 @@ def test_unknown_authors_are_quarantined_and_an_idle_run_writes_nothing(spark, a
     assert sorted(tmp_path.glob("*/v*")) == parts != []
 
 
+def test_batches_leave_nothing_in_the_shared_folder(spark, tmp_path):
+    def files() -> set[Path]:
+        return set(Path(shared_folder(spark).removeprefix("file:")).rglob("part-*"))
+
+    folder, day = write_inputs(tmp_path), datetime(2023, 1, 9)
+    for number in range(3):
+        land(tmp_path, "fetched_posts", [{"id": number, "page_id": 1, "fetched_at": day}])
+    before = files()
+    assert stream_ingest_posts(spark, folder, f"{folder}/out", Pace(files_per_batch=1)).count() == 3
+    assert files() <= before
+
+
 def test_a_stream_to_which_nothing_has_landed_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "fetched_posts.parquet").mkdir()
     assert stream_daily_counts(spark, str(tmp_path)).count() == 0
