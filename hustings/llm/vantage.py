@@ -7,14 +7,12 @@ branches are pruned. Nodes are split by Spark until they are shards of bounded s
 at their boundaries and can be searched on their own.
 
 Distances over all 64 bits crowd around 32, so that a plain tree would send a fingerprint into most
-branches of every level. Two things keep the overlap small:
-
-* Each level measures the distance on a block of bits of its own. The bounds of the levels then add
-  up, and a guest that has spent the radius is not copied again.
-* There are several trees, each starting on a different part of the bits. Two close fingerprints
-  differ in at most one bit in some part, so that is all a guest may spend within the part.
-
-A fingerprint is thus copied about once per tree and level.
+branches of every level. Distances are therefore measured on blocks of bits, whose bounds add up.
+For a radius r the bits are cut into r + 1 parts, and a tree starts at each. Of two close
+fingerprints there is always a tree in whose own part they agree, and in whose next k parts they
+differ at most k times (Qin and Xiao, VLDB 2018). So a tree's root, which splits on the next part,
+needs one guest per fingerprint, and the levels below it, which split on the own part, need none.
+Only a node whose fingerprints all agree there goes on to further blocks and further guests.
 """
 
 from __future__ import annotations
@@ -22,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import count
-from math import comb
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,10 +35,18 @@ BITS = 64
 SHARD_ROWS = 16_384
 # How many fingerprints are compared with a range of rings at a time.
 _TILE = 256
+_LAST_BLOCKS_BITS = 4
 
 Pairs = tuple[np.ndarray, np.ndarray]
 
 
+class _Block(NamedTuple):
+    """Bits counted from the start of a tree's own part, and the distance allowed up to there."""
+
+    bits: range
+    budget: int
+
+
 @dataclass(frozen=True)
 class _Forest:
     radius: int
@@ -50,35 +56,30 @@ class _Forest:
             raise ValueError(f"the distance must be from 0 to {BITS - 1}")
 
     @property
-    def n_trees(self) -> int:
-        return self.radius // 2 + 1
-
-    @property
-    def part_bits(self) -> int:
-        return BITS // self.n_trees
-
-    def block_bits(self, n_fingerprints: int, shard_rows: int) -> int:
-        """The widest block, hence the fewest levels, that splits the fingerprints within a part."""
-        for width in (8, 4, 2):
-            levels, fullest_ring = self.part_bits // width, comb(width, width // 2) / 2**width
-            if n_fingerprints * (1 + levels) * fullest_ring**levels <= shard_rows:
-                return width
-        return 1
-
-    def mask(self, start: int, width: int) -> Column:
-        """The block ``start`` bits after the beginning of the part of the row's ``tree``."""
-        masks = []
-        for tree in range(self.n_trees):
-            first = tree * self.part_bits + start
-            mask = sum(1 << (bit % BITS) for bit in range(first, first + width))
-            masks.append(F.lit(int(np.uint64(mask).view(np.int64))).cast("long"))
-        return F.array(*masks)[F.col("tree")]
+    def parts(self) -> list[_Block]:
+        width = BITS // (self.radius + 1)
+        return [_Block(range(k * width, (k + 1) * width), k) for k in range(self.radius + 1)]
+
+    def blocks_with_guests(self) -> Iterator[_Block]:
+        yield from self.parts[1:2]
+        for bits, budget in self.parts[2:]:
+            for start in range(0, len(bits), _LAST_BLOCKS_BITS):
+                yield _Block(bits[start : start + _LAST_BLOCKS_BITS], budget)
+
+    def mask(self, block: _Block) -> Column:
+        """The block's bits in the row's ``tree``."""
+        starts = (part.bits.start for part in self.parts)
+        masks = [sum(1 << (start + bit) % BITS for bit in block.bits) for start in starts]
+        return F.lit(np.array(masks, np.uint64).view(np.int64))[F.col("tree")]
 
     def first_tree(self, differences: np.ndarray) -> np.ndarray:
         """The first tree that is sure to find a pair. Only that one reports it."""
-        shifts = np.arange(self.n_trees, dtype=np.uint64) * np.uint64(self.part_bits)
-        parts = (differences[:, None] >> shifts) & np.uint64((1 << self.part_bits) - 1)
-        return (np.bitwise_count(parts) <= 1).argmax(axis=1)
+        starts = np.array([part.bits.start for part in self.parts], np.uint64)
+        part_mask = np.uint64((1 << len(self.parts[0].bits)) - 1)
+        bits = np.bitwise_count(differences[:, None] >> starts & part_mask)
+        trees = np.arange(len(starts))
+        sure = [(np.roll(bits, -tree, 1).cumsum(axis=1) <= trees).all(axis=1) for tree in trees]
+        return np.argmax(sure, axis=0)
 
 
 def close_pairs(fingerprints: DataFrame, radius: int, shard_rows: int = SHARD_ROWS) -> DataFrame:
@@ -101,46 +102,51 @@ def shards(fingerprints: DataFrame, radius: int, shard_rows: int = SHARD_ROWS) -
     A fingerprint is at home in one leaf per tree, where it has spent nothing.
     """
     forest = _Forest(radius)
-    total = Observation()
-    distinct = fingerprints.select("fingerprint").dropna().distinct()
-    distinct = written(distinct.observe(total, F.count("*").alias("n")))
-    width = forest.block_bits(total.get["n"], shard_rows)
-    trees = f"explode(sequence(0, {forest.n_trees - 1})) AS tree"
+    distinct = written(fingerprints.select("fingerprint").dropna().distinct())
+    trees = f"explode(sequence(0, {radius})) AS tree"
     rows = distinct.selectExpr(trees, "fingerprint", "0 AS spent")
     rows = rows.withColumn("node", F.col("tree").cast("long"))
 
-    leaves = []
-    for start in count(0, width):
-        nodes, n_overfull = _nodes(rows, shard_rows)
+    leaves, blocks = [], list(forest.blocks_with_guests())
+    for depth in count():
+        nodes, any_overfull, any_varied = _nodes(rows, forest, shard_rows if depth else 0)
         placed = spread_join(rows, nodes, ["node"], "inner", ["fingerprint"])
-        if not n_overfull or start == BITS:
+        if not (any_varied or (any_overfull and blocks)):
             return union_all([*leaves, placed]).select("tree", "node", "fingerprint", "spent")
+        block = forest.parts[0] if any_varied and (depth or not blocks) else blocks.pop(0)
         leaves.append(placed.where("NOT overfull"))
-        rows = written(_into_rings(placed.where("overfull"), forest, start, width))
+        rows = written(_into_rings(placed.where("overfull"), forest, block))
 
 
-def _nodes(rows: DataFrame, shard_rows: int) -> tuple[DataFrame, int]:
-    """Choose each node's vantage point. A node of guests alone has nothing to find, and goes."""
-    nodes = rows.groupBy("node").agg(
+def _nodes(rows: DataFrame, forest: _Forest, max_rows: int) -> tuple[DataFrame, bool, bool]:
+    """Choose each node's vantage point. A node of guests alone has nothing to find, and goes.
+
+    Also tells whether any node is overfull, and whether one of those varies in its own part.
+    """
+    varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
+    nodes = rows.groupBy("tree", "node").agg(
         F.min_by("fingerprint", F.xxhash64("fingerprint", "node")).alias("vantage"),
-        (F.count("*") > shard_rows).alias("overfull"),
+        (F.count("*") > max_rows).alias("overfull"),
+        (varying.bitwiseAND(forest.mask(forest.parts[0])) != 0).alias("varied"),
         (F.min("spent") == 0).alias("inhabited"),
     )
-    overfull = Observation()
-    nodes = nodes.where("inhabited").observe(overfull, F.count_if("overfull").alias("n"))
-    return written(nodes), overfull.get["n"]
+    seen = Observation()
+    counts = ("count_if(overfull) AS overfull", "count_if(overfull AND varied) AS varied")
+    nodes = nodes.where("inhabited").observe(seen, *map(F.expr, counts))
+    nodes = written(nodes.select("node", "vantage", "overfull"))
+    return nodes, seen.get["overfull"] > 0, seen.get["varied"] > 0
 
 
-def _into_rings(rows: DataFrame, forest: _Forest, start: int, width: int) -> DataFrame:
+def _into_rings(rows: DataFrame, forest: _Forest, block: _Block) -> DataFrame:
     """Send each fingerprint to its own ring, and to those that its remaining distance reaches."""
-    budget = min(1, forest.radius) if start + width <= forest.part_bits else forest.radius
     difference = F.col("fingerprint").bitwiseXOR(F.col("vantage"))
-    own = F.bit_count(difference.bitwiseAND(forest.mask(start, width)))
-    reach = budget - F.col("spent")
-    # Of two fingerprints that part ways, only the inner one needs to follow the other.
-    innermost = F.when(F.col("spent") == 0, own).otherwise(F.greatest(own - reach, F.lit(0)))
-    rings = F.sequence(innermost, F.least(own + reach, F.lit(width)))
-    return rows.withColumn("ring", F.explode(rings)).select(
+    ring = own = F.bit_count(difference.bitwiseAND(forest.mask(block)))
+    if block.budget:
+        reach = block.budget - F.col("spent")
+        # Of two fingerprints that part ways, only the inner one needs to follow the other.
+        innermost = F.when(F.col("spent") == 0, own).otherwise(F.greatest(own - reach, F.lit(0)))
+        ring = F.explode(F.sequence(innermost, F.least(own + reach, F.lit(len(block.bits)))))
+    return rows.withColumn("ring", ring).select(
         "tree",
         "fingerprint",
         (F.col("spent") + F.abs(F.col("ring") - own)).alias("spent"),
