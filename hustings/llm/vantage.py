@@ -37,7 +37,9 @@ SHARD_ROWS = 16_384
 _TILE = 256
 _LAST_BLOCKS_BITS = 4
 
+# Places in a shard, and what is to become of the pairs among a given number of places.
 Pairs = tuple[np.ndarray, np.ndarray]
+Reduction = Callable[[Iterator[Pairs], int], Pairs]
 
 
 class _Block(NamedTuple):
@@ -84,7 +86,7 @@ class _Forest:
 
 def close_pairs(fingerprints: DataFrame, radius: int, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """Every pair ``a`` < ``b`` of distinct ``fingerprint`` values within ``radius`` bits, once."""
-    pairs = _search(fingerprints, _Forest(radius), shard_rows, lambda pairs, _: pairs)
+    pairs = _search(fingerprints, _Forest(radius), shard_rows, _all_pairs)
     return pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "bit_count(a ^ b) AS bits")
 
 
@@ -155,22 +157,23 @@ def _into_rings(rows: DataFrame, forest: _Forest, block: _Block) -> DataFrame:
 
 
 def _search(
-    fingerprints: DataFrame, forest: _Forest, shard_rows: int, reduce: Callable[[Pairs, int], Pairs]
+    fingerprints: DataFrame, forest: _Forest, shard_rows: int, reduce: Reduction
 ) -> DataFrame:
     def search_shard(shard: pa.Table) -> pa.Table:
         signed = shard["fingerprint"].to_numpy()
-        values, at_home = signed.view(np.uint64), shard["spent"].to_numpy() == 0
-        a, b = map(np.concatenate, zip(*_pairs_in_shard(values, at_home, forest.radius)))
-        own = forest.first_tree(values[a] ^ values[b]) == shard["tree"][0].as_py()
-        a, b = reduce((a[own], b[own]), len(values))
+        at_home, tree = shard["spent"].to_numpy() == 0, shard["tree"][0].as_py()
+        a, b = reduce(_pairs_in_shard(signed.view(np.uint64), at_home, forest, tree), len(signed))
         return pa.table({"a": signed[a], "b": signed[b]})
 
     leaves = shards(fingerprints, forest.radius, shard_rows)
     return leaves.groupBy("node").applyInArrow(search_shard, "a long, b long")
 
 
-def _pairs_in_shard(values: np.ndarray, at_home: np.ndarray, radius: int) -> Iterator[Pairs]:
-    """Close pairs with one end at home, pruned by a last vantage point on all bits."""
+def _pairs_in_shard(
+    values: np.ndarray, at_home: np.ndarray, forest: _Forest, tree: int
+) -> Iterator[Pairs]:
+    """The tree's pairs with one end at home, pruned by a last vantage point on all bits."""
+    radius = forest.radius
     rings = np.bitwise_count(values ^ values[0]).astype(np.int64)
     for ring in np.unique(rings[at_home]):
         residents = np.flatnonzero(at_home & (rings == ring))
@@ -181,17 +184,23 @@ def _pairs_in_shard(values: np.ndarray, at_home: np.ndarray, radius: int) -> Ite
             close = np.flatnonzero(np.bitwise_count(values[tile, None] ^ others) <= radius)
             a, b = tile[close // len(near)], near[close % len(near)]
             once = (a < b) | ~at_home[b]
-            yield a[once], b[once]
-
-
-def _spanning_forest(pairs: Pairs, n: int) -> Pairs:
-    """Link each of ``n`` places straight to the first place that ``pairs`` connect it with."""
-    places = np.arange(n)
-    root, (a, b) = places.copy(), pairs
-    while (apart := root[a] != root[b]).any():
-        a, b = root[a[apart]], root[b[apart]]
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while (root != root[root]).any():
-            root = root[root]
+            if once.any():
+                own = once & (forest.first_tree(values[a] ^ values[b]) == tree)
+                yield a[own], b[own]
+
+
+def _all_pairs(found: Iterator[Pairs], n: int) -> Pairs:
+    return tuple(np.concatenate([np.zeros((2, 0), np.intp), *found], axis=1))
+
+
+def _spanning_forest(found: Iterator[Pairs], n: int) -> Pairs:
+    """Link each of ``n`` places straight to the first place that the pairs connect it with."""
+    places, root = np.arange(n), np.arange(n)
+    for a, b in found:
+        while (apart := root[a] != root[b]).any():
+            a, b = root[a[apart]], root[b[apart]]
+            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+            while (root != root[root]).any():
+                root = root[root]
     linked = root != places
     return places[linked], root[linked]
