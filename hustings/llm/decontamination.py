@@ -57,7 +57,8 @@ class Search:
     The overlap of a question or answer is the share of its words in runs of ``run_words`` words
     that stand near the passage. ``min_overlap`` of the question confirms the item, and so does that
     much of the answer, unless the part has fewer than ``min_words`` words: such a one proves
-    nothing alone and needs the other. An item with fewer words in all is never matched.
+    nothing alone and needs the other. An item with fewer words in all is never matched. A quote of
+    ``quote_words`` words in a row confirms a retrieved item whatever its overlaps.
 
     The index is sent to the tasks in shards of about ``shard_bytes`` of items, which bounds its
     size. The corpus is scanned once per shard.
@@ -65,10 +66,11 @@ class Search:
 
     stride: int = 32
     term_words: int = 2
-    min_score: float = 0.4
+    min_score: float = 0.3
     run_words: int = 3
     min_overlap: float = 0.7
     min_words: int = 8
+    quote_words: int = 13
     shard_bytes: int = 16 << 20
 
 
@@ -218,7 +220,8 @@ class _Shard:
         near = words[max(0, start - margin) : start + 2 * search.stride + margin]
         overlaps = tuple(overlap(part, near, search.run_words) for part in parts)
         evidence = sum(len(p) for p, share in zip(parts, overlaps) if share >= search.min_overlap)
-        return overlaps if evidence >= search.min_words else None
+        quotes = (gram_hashes(text, search.quote_words) for text in (np.concatenate(parts), near))
+        return overlaps if evidence >= search.min_words or np.isin(*quotes).any() else None
 
 
 def _words(text: str | None) -> np.ndarray:

@@ -27,7 +27,7 @@ from hustings.llm.templates import Template
 from hustings.operators.joins import spread_join
 from hustings.sources.workspace import temporary_steps, written
 
-_OUTLINE = "roles array<long>, sizes array<int>, counts map<long, int>"
+_OUTLINE = "roles array<long>, sizes array<long>, counts map<long, int>"
 _FINDINGS = """
     arrangements array<struct<group long, roles array<long>, parent long, gap int, loose boolean>>,
     votes array<struct<slot long, won boolean>>"""
@@ -58,7 +58,8 @@ def deduce_templates(pages: DataFrame, deduction: Deduction = Deduction()) -> Da
         outlines = outlines.select("host", "page", "outline.*").dropDuplicates(["host", "page"])
         outlines = written(outlines)
         tokens = written(_frequent_tokens(outlines, deduction))
-        listed = tokens.groupBy("host").agg(_sorted_list(F.struct("role", "group", "times"), "tokens"))
+        token = F.struct("role", "group", "times")
+        listed = tokens.groupBy("host").agg(_sorted_list(token, "tokens"))
         findings = written(_findings(outlines, written(_as_json(listed))))
         templates = listed.join(_valid_classes(findings, tokens, deduction), "host", "left")
         return keep(_as_json(templates.join(_article_slots(findings), "host", "left")))
@@ -101,7 +102,7 @@ def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
 def _frequent_tokens(outlines: DataFrame, deduction: Deduction) -> DataFrame:
     """Each frequent ``role`` with its class, ``group``.
 
-    ``times`` is how often it is on each of its pages, or 0 if that varies. If it does not vary, each
+    ``times`` is how often it is on each of its pages, or 0 if that varies. If it does not, each
     occurrence is a role of its own, whose vector says only on which pages it is.
     """
 

@@ -89,7 +89,7 @@ class Lexicon:
         return automaton
 
     def density(self, text: bytes) -> float:
-        """The weight of the terms found, per word. Of those that start together, the most counts."""
+        """The weight of the terms found, per word. Of those on one word, the heaviest counts."""
         if not self._automaton:
             return 0.0
         words, weights, excused = folded_words(text), {}, set()

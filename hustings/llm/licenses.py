@@ -76,9 +76,8 @@ def scan_licenses(
         .when(F.col("inherited").isNotNull(), "inherited")
     )
     best = F.coalesce("own", "inherited")
-    return unpack(
-        rows, license=best.license, cosine=best.cosine, origin=origin, license_path=best.license_path
-    )
+    columns = {"license": best.license, "cosine": best.cosine, "origin": origin}
+    return unpack(rows, **columns, license_path=best.license_path)
 
 
 def best_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:

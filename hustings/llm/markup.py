@@ -18,9 +18,10 @@ OPEN, CLOSE = -1, -2
 
 # HTML elements by what they do to the text around them. All others are inline.
 _CONTAINERS = set("article aside center dialog div footer form header main nav section td".split())
-_BLOCKS = _CONTAINERS | set(
-    "address blockquote caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
-    "hgroup legend li menu ol p pre summary table th tr ul".split()
+_HEADINGS = {f"h{level}" for level in range(1, 7)}
+_BLOCKS = _CONTAINERS | _HEADINGS | set(
+    "address blockquote caption dd details dl dt fieldset figcaption figure hgroup legend li menu "
+    "ol p pre summary table th tr ul".split()
 )
 _BREAKS = {"br", "hr", "body"}
 _WITHOUT_CONTENT = set("area base col embed head html img input link meta source track wbr".split())
@@ -30,13 +31,15 @@ _IMPLIED_ENDS = {"li": {"li"}, "tr": {"tr", "td", "th"}}
 _IMPLIED_ENDS |= {tag: pair for pair in ({"dd", "dt"}, {"td", "th"}) for tag in pair}
 
 # Elements, and words in a class, id or ARIA role, that declare something not to be the article.
-_FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
+_FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "menu", "nav"}
 _ADVERT_NAMES = set("ad ads advert adverts advertisement promo sponsor sponsored".split())
 _FURNITURE_NAMES = _ADVERT_NAMES | set(
     "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
-    "cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination "
+    "cookies footer masthead menu modal nav navbar navigation newsletter notice pagination "
     "popup related replies share sidebar social subscribe widget".split()
 )
+# How much more text weighs if it is in <article> or <main>, and again if it is next to an <h1>.
+_EMPHASIS = 3
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z) | [!?][^>]*+>?
@@ -58,12 +61,14 @@ class Element:
     box: Element | None = None
     block: str = ""
     is_furniture: bool = False
+    in_header: bool = False
+    in_main: bool = False
     is_muted: bool = False
     is_link: bool = False
 
 
 class Token(NamedTuple):
-    """``size`` is OPEN, CLOSE, or how many characters of ``text`` are not in links."""
+    """``size`` is OPEN, CLOSE, or the weight of ``text``: its characters outside links."""
 
     role: int
     size: int
@@ -118,6 +123,7 @@ class _Reader:
         if is_block:
             element.role, element.block = _role(f"<{tag} {name}", parent.role), tag
             element.is_furniture = self._is_furniture(tag, words)
+            element.in_header = tag == "header" or (tag in _CONTAINERS and "header" in words)
         elif words & _ADVERT_NAMES:
             element.is_muted = True
         if tag in _CONTAINERS:
@@ -138,26 +144,46 @@ class _Reader:
         self._end_block()
         while self._open:
             self._close()
-        # What holds the main content is a wrapper, whatever its name, and an article's headline
-        # belongs to it even from within its header.
-        wrappers = set()
+        self._pass_down_marks()
+        # Of a header, only the headline can be part of an article.
+        tokens = [
+            token
+            for token in self._tokens
+            for holder in [token.element]
+            if not token.text
+            or not (holder.is_furniture or (holder.in_header and holder.block != "h1"))
+        ]
+        titled = {token.element.box for token in tokens if token.element.block == "h1"}
+
+        def weighed(token: Token) -> Token:
+            role, size, holder, text = token
+            factor = _EMPHASIS ** (holder.in_main + (holder.box in titled))
+            return Token(role, 0 if holder.in_header else size * factor, holder, text)
+
+        return [weighed(token) if token.text else token for token in tokens]
+
+    def _pass_down_marks(self) -> None:
+        """An element is what its parent is, except that no name counts around the main content."""
+        has_headline, wrappers = set(), set()
         for element in reversed(self._elements):
-            if element.tag == "main" or element in wrappers:
-                wrappers.add(element.parent)
-        in_article = set()
+            if element.tag == "h1" or element in has_headline:
+                has_headline.add(element.parent)
+            is_titled = element.tag in ("article", "form") and element in has_headline
+            if element.tag == "main" or is_titled or element in wrappers:
+                wrappers |= {element, element.parent}
         for element in self._elements:
-            inherited = element.is_furniture or element.parent.is_furniture
-            is_headline = element.tag == "h1" and element.parent in in_article
-            element.is_furniture = inherited and element not in wrappers and not is_headline
-            if element.parent in in_article or (element.tag == "article" and not inherited):
-                in_article.add(element)
-        return [t for t in self._tokens if not (t.text and t.element.is_furniture)]
+            parent, counts = element.parent, element not in wrappers
+            element.is_furniture = counts and (element.is_furniture or parent.is_furniture)
+            element.in_header = counts and (element.in_header or parent.in_header)
+            element.in_main = parent.in_main or element.tag in ("article", "main")
 
     def _is_furniture(self, tag: str, words: set[str]) -> bool:
         if tag == "article":
             # By the HTML standard, an article within another is a comment on it.
             return bool(self._open_tags[tag] or words & (_ADVERT_NAMES | {"comment"}))
-        return tag != "main" and (tag in _FURNITURE_TAGS or bool(words & _FURNITURE_NAMES))
+        if tag == "main" or tag in _HEADINGS:
+            return False
+        return tag in _FURNITURE_TAGS or bool(words & _FURNITURE_NAMES)
 
     def _close(self) -> str:
         element = self._open.pop()

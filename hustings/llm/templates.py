@@ -121,7 +121,8 @@ class Template:
         weights = _slot_weights(placed for _, placed in page)
         if not weights:
             return ""
-        known = [p.role for _, p in page if p.role in self._article_slots and p.group in self._nested]
+        slots = (placed.role for _, placed in page if placed.group in self._nested)
+        known = [slot for slot in slots if slot in self._article_slots]
         slot = max(known or weights, key=weights.__getitem__)
 
         containers = {token.element: placed for token, placed in page if token.size == OPEN}
@@ -132,7 +133,7 @@ class Template:
 
 
 def _slot_weights(page: Iterable[Placed]) -> Counter[int]:
-    """Per container role, the most characters outside links that one occurrence holds directly."""
+    """Per container role, the greatest weight of text that one occurrence holds directly."""
     weights, enclosing = Counter(), []
     for role, size, _ in page:
         if size == OPEN:
@@ -161,7 +162,7 @@ def _article(tokens: list[Token], boxes: list[Element], framing: set[Element]) -
         box, block = token.element.box, token.element.block
         if token.size == OPEN and (box in own or (box.parent and box.parent.box in inside)):
             inside.add(box)
-        elif token.text and box not in inside:
+        elif token.text and (box not in inside or (token.element.in_header and not region.tag)):
             headline = token if block == "h1" and token.size and not blocks else headline
         elif token.text:
             # Within the article, a box of links is a menu, and bare text that every page has in

@@ -128,10 +128,10 @@ def write_token_files(
 ) -> TokenFiles:
     """Encode every whole text, append ``end_id``, and write the ids into the new ``folder``.
 
-    ``tokenizer_path`` is a JSON file of the ``tokenizers`` library, by default ``TOKENIZER_FILE``
-    in the folder ``$TOKENIZER_DIR``. The tokenizer adds no tokens of its own, and reads a special
-    token's string in a text as that token unless ``special_tokens_as_text``. Of the other columns,
-    only those named in ``metadata`` are stored.
+    ``tokenizer_path`` is the local path or the URI of a JSON file of the ``tokenizers`` library, by
+    default ``TOKENIZER_FILE`` in the folder ``$TOKENIZER_DIR``. The tokenizer adds no tokens of its
+    own, and reads a special token's string in a text as that token unless
+    ``special_tokens_as_text``. Of the other columns, only those named in ``metadata`` are stored.
 
     A null or empty text is ``end_id`` alone. Every row is written, repeated ones too; those with
     one id are ordered by a hash of their text, and null ids come last.
@@ -139,8 +139,9 @@ def write_token_files(
     if clashing := _RESERVED & {name.lower() for name in metadata}:
         raise ValueError(f"metadata cannot be named {', '.join(sorted(clashing))}")
     spark = docs.sparkSession
-    path = tokenizer_path or f"file://{os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}"
-    encoder = Encoder(Location(spark, path).read_text(), end_id, special_tokens_as_text)
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    definition = Location(spark, path if "://" in path else f"file://{os.path.abspath(path)}")
+    encoder = Encoder(definition.read_text(), end_id, special_tokens_as_text)
     # A worker keeps its copy of a broadcast, and with it the pieces it has encoded, between tasks.
     shared = broadcast(spark, encoder)
 

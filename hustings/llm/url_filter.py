@@ -44,11 +44,12 @@ def site_rules(sites: DataFrame) -> DataFrame:
     One fits its host and all subdomains if the URL's path starts with its own, case included.
     """
     host, path = _lower(F.col("host")), F.coalesce("path", F.lit(""))
+    regex = F.concat(F.lit(_HOST_START), _quoted(host), F.lit("(?![^/?])"), _quoted(path))
     return sites.select(
         F.concat(host, path).alias("name"),
         "action",
         F.lit(True).alias("is_site"),
-        F.concat(F.lit(_HOST_START), _quoted(host), F.lit("(?![^/?])"), _quoted(path)).alias("regex"),
+        regex.alias("regex"),
         _complete_tokens(F.concat(F.lit("^"), host, F.lit("^"), path)).alias("tokens"),
     )
 
@@ -93,7 +94,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
     The host runs from the first ``://`` to ``/``, ``?``, ``#`` or the end, with A to Z in lower
     case; the path from there to ``?``, ``#`` or the end. Both are empty for a null URL or one
-    without ``://``. Every input row gives one row. Rules with a null in them are ignored.
+    without ``://``. Every input row gives one row. A rule with a null action, host or pattern is
+    ignored.
     """
     host, path, query = _parts(F.col("url"))
     address = F.concat(host, path, query)
@@ -142,8 +144,8 @@ def _decisions(candidates: DataFrame) -> DataFrame:
 
 
 def _parts(url: Column) -> tuple[Column, Column, Column]:
-    whole = F.coalesce(url, F.lit(""))
-    host, path, query = (F.regexp_extract(whole, "://([^/?#]*)([^?#]*)([^#]*)", n) for n in (1, 2, 3))
+    whole, parts = F.coalesce(url, F.lit("")), "://([^/?#]*)([^?#]*)([^#]*)"
+    host, path, query = (F.regexp_extract(whole, parts, group) for group in (1, 2, 3))
     return _lower(host), path, query
 
 

@@ -12,6 +12,7 @@ from hustings.llm.decontamination import (
     questions_and_answers,
     with_contamination,
 )
+from hustings.llm.documents import read_table
 from hustings.llm.wand import InvertedIndex
 from hustings.operators.frames import small_table
 from tests.llm.corpus import assert_passed_through, documents, in_any_order, odd_rows, prose
@@ -57,13 +58,14 @@ def test_items_are_found_wherever_and_however_they_are_quoted(spark, search):
         question.upper().replace(" ", " —\n"): [1],
         " ".join([*words[:12], "changed", *words[13:]]): [1],
         answer: [1],
+        " ".join(words[5:20]): [1],
         f"{ITEMS[1][1]} and {question}": [1, 2],
         "What is two plus two? It makes exactly four.": [3],
         "问：下列哪一个城市是首都？答：北京。": [7],
         ITEMS[5][1]: [],
         "what is two plus two": None,
         "too short to tell": None,
-        " ".join(words[:15]): None,
+        " ".join(words[:12]): None,
         " ".join(reversed(words)): None,
     }
     rows = [
@@ -102,7 +104,7 @@ def test_the_answer_is_the_last_line_or_sentence(spark):
 
 def test_the_sample_documents_against_a_search_for_each_item(spark):
     folder = sample_dir("sf0.01")
-    items, docs = (spark.read.parquet(f"{folder}/{n}.parquet").collect() for n in ("benchmark", "documents"))
+    items, docs = (read_table(spark, folder, name).collect() for name in ("benchmark", "documents"))
     expected = [
         (doc.doc_id, [item.item_id for item in items if item.text.casefold() in text])
         for doc in docs

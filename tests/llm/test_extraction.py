@@ -80,17 +80,21 @@ def test_a_stored_template_serves_a_new_page(spark):
         ("<p> a\n<b>b</b>c&nbsp;&amp;lt; &#233;<br>d<p title='>'>1 < 2", "a bc &lt; é\nd\n1 < 2"),
         (
             "<header><h1>Site</h1></header><nav>Menu</nav><article><header><h1>Title</h1>By me"
-            "</header><p>Text <span class=ad>Buy</span><a href=x>here</a><div class='cookie-notice'>"
+            "</header><p>Text <span class=ad>Buy</span><a href=x>here</a><div id=cookie-notice>"
             "OK?</div><ul><li>one<li>two</ul><table><tr><td>x<td>y</table><form>Mail</form>"
-            "<p hidden>no<article>A reader's very long reply</article></article><aside>More</aside>",
+            "<p hidden>no<article>A reader's very long reply</article></article><aside>More",
             "Title\nText here\none\ntwo\nx\ny",
         ),
         ("<form><div class=has-sidebar><main><p>Inside</main></div></form>", "Inside"),
-        ("<h1>Title</h1><div class=a><p>The body of it</div>", "Title\nThe body of it"),
+        ("<div class=sidebar-left><article><h1>A</h1><h2 id=related-work>B", "A\nB"),
+        ("<header><h1>Site</h1></header><p>Bare text", "Bare text"),
+        ("<div id=a><header><h1>Title</h1></header><p>Text</div>", "Title\nText"),
+        ("<div id=a><h1>A</h1>Brief</div><div id=b>A longer one</div>", "A\nBrief"),
+        ("<h1>Title</h1><div class=a><p>The body of the text</div>", "Title\nThe body of the text"),
         ("<div class=ad>Buy this</div><article></article>", ""),
         ("<div>" * 20_000 + "deep" + "<a href='" * 20_000, "deep"),
     ],
-    ids=range(7),
+    ids=lambda value: value[:20],
 )
 def test_a_page_on_its_own(page, text):
     assert Template(None).extract(tokenize(page.encode())) == text

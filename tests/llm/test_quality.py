@@ -45,7 +45,8 @@ def test_statistics_follow_their_definitions(spark):
         prose("c", 10),
     ]
     rows = [(n, text, "web") for n, text in enumerate(texts)] + odd_rows()
-    found = judge_documents(documents(spark, rows)).select("doc_id", *STATISTICS, "base_failed", "kept")
+    judged = judge_documents(documents(spark, rows))
+    found = judged.select("doc_id", *STATISTICS, "base_failed", "kept")
     plain = [(doc_id, *_plain_statistics(text)) for doc_id, text, _ in rows]
     assert in_any_order(found.collect()) == in_any_order((*row, not row[-1]) for row in plain)
 
@@ -63,7 +64,8 @@ def test_lines_frequent_on_a_host_go_and_depleted_documents_with_them(spark, no_
     ]
     docs = documents(spark, rows).withColumn("n_chars", F.lit(0))
     kept = apply_quality_rules(docs)
-    expected = [*((n, f"{body[n]}\n--") for n in range(4)), (4, body[4]), *(r[:2] for r in rows[6:])]
+    expected = [(n, f"{body[n]}\n--") for n in range(4)]
+    expected += [(4, body[4]), *(row[:2] for row in rows[6:])]
     assert in_any_order(kept.select("doc_id", "text", "n_chars").collect()) == in_any_order(
         (doc_id, text, len(text)) for doc_id, text in expected
     )

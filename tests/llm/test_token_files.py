@@ -55,7 +55,8 @@ def test_round_trip_and_layout(spark, tmp_path, encoding, stored_as):
     assert in_any_order((r.doc_id, r.token_ids, r.source, r.row) for r in stored) == in_any_order(
         (doc_id, _ids(text), source, "theirs") for doc_id, text, source in rows
     )
-    assert [r.doc_id for r in stored] == [*sorted(r[0] for r in rows if r[0] is not None), None, None]
+    ids = sorted(doc_id for doc_id, *_ in rows if doc_id is not None)
+    assert [r.doc_id for r in stored] == [*ids, None, None]
     assert [r.start for r in stored[1:]] == list(accumulate(r.n_tokens for r in stored[:-1]))
     assert in_any_order(files.checksums().collect()) == in_any_order(
         (r.doc_id, r.start, r.n_tokens, zlib.crc32(struct.pack(f"<{r.n_tokens}I", *r.token_ids)))

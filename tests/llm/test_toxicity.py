@@ -18,7 +18,10 @@ LABELS = "doc_id long, toxic int"
 
 @pytest.mark.parametrize(
     "text",
-    ["IDIOT!!", "1d10t", "\u0456d\u0456\u043et", "id!ot", "id\u200biot", "ｉｄｉｏｔ", "a$$hole", "m0r0n$$$"],
+    [
+        *("IDIOT!!", "1d10t", "id!ot", "a$$hole", "m0r0n$$$"),
+        *("\u0456d\u0456\u043et", "id\u200biot", "ｉｄｉｏｔ"),
+    ],
 )
 def test_disguises_are_seen_through(text):
     assert Lexicon().density(f"you—{text}".encode()) == 1 / (2 + PADDING_WORDS)

@@ -12,7 +12,7 @@ from tests.support import physical_plan, rows_of
 
 # Made-up addresses: URL, host, path, rule, verdict and pattern.
 CASES = [
-    ("http://WWW.Example.NET/en/1?x#y", "www.example.net", "/en/1", "example.net/en/", "allow", None),
+    ("http://M.Example.NET/en/1?x#y", "m.example.net", "/en/1", "example.net/en/", "allow", None),
     ("http://example.net/EN/1", "example.net", "/EN/1", "net/", "block", None),
     ("http://myexample.net/en/", "myexample.net", "/en/", "net/", "block", None),
     ("http://example.net?/en/", "example.net", "", None, "allow", None),
@@ -23,7 +23,7 @@ CASES = [
     ("http://casino.org/fr/", "casino.org", "/fr/", "org/fr/", "allow", None),
     ("http://big-CASINO.org/en/", "big-casino.org", "/en/", None, "block", "^casino^"),
     ("http://É.org/occasinos#casino", "É.org", "/occasinos", None, "allow", None),
-    ("http://a.org/adult-education", "a.org", "/adult-education", None, "allow", "^adult^education^"),
+    ("http://a.org/adult-learning", "a.org", "/adult-learning", None, "allow", "^adult^learning^"),
     ("http://a.org/Setup.EXE", "a.org", "/Setup.EXE", None, "block", ".exe|"),
     ("http://a.org/x.ads/a.exe/b", "a.org", "/x.ads/a.exe/b", None, "allow", None),
     (f"://net/{'a.' * 50_000}", "net", f"/{'a.' * 50_000}", "net/", "block", None),
