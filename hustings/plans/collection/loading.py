@@ -28,7 +28,7 @@ def collect_and_load(
 
     ``targets``, the landed ``pages`` and the original ``archive`` files are taken from
     ``input_dir`` unless given. A stopped run goes on where it was. Returns per target its posts and
-    how many are new, where its next fetch starts, and how many of them were loaded, with what likes.
+    how many are new, where its next fetch starts, and how many were loaded, with their likes.
     """
     output_dir = output_dir or new_folder(spark, "collection")
     elsewhere = {"collection_targets": targets, "fetched_posts": pages, "posts": archive}

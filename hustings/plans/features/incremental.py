@@ -84,7 +84,8 @@ class AggregateStore:
         # A post that changes hands stays with its old author as a row without a date or numbers.
         left = update.facts.where("NOT old_author <=> author_id AND old_author IS NOT NULL")
         blanks = left.selectExpr("tweet_id", "old_author AS author_id")
-        self._by_author.upsert(_authored(update.facts).unionByName(blanks, allowMissingColumns=True))
+        authored = _authored(update.facts)
+        self._by_author.upsert(authored.unionByName(blanks, allowMissingColumns=True))
         self._facts.upsert(update.facts)
 
     def _archived(self, records: DataFrame) -> DataFrame:
@@ -106,7 +107,8 @@ class AggregateStore:
 
         kept = of_accounts(self._by_author, "author_id", "tweet_id")
         facts = kept.join(winners, "tweet_id", "left_anti").unionByName(_authored(winners))
-        touched = of_accounts(self.table, "id_twitter", "id_candidat").select(*CAMPAIGN, "id_twitter")
+        touched = of_accounts(self.table, "id_twitter", "id_candidat")
+        touched = touched.select(*CAMPAIGN, "id_twitter")
         return Update(winners, with_aggregates(touched, facts, self._elections))
 
 

@@ -79,9 +79,10 @@ class Encoding:
             rows = rows.withColumn("_category", _as_key(column))
             rows = spread_join(rows, positions, ["_category"], "left", ["candidacy_id"])
         is_set = " OR ".join(f"place <=> _{column}" for column in CATEGORICAL)
-        indicators = f"transform(array_repeat(0, {self.n_indicators}), (_, place) -> double({is_set}))"
+        slots = f"array_repeat(0, {self.n_indicators})"
         numbers = ", ".join(f"double({name})" for name in self.numbers)
-        return rows.selectExpr(*frame.columns, f"concat({indicators}, array({numbers})) AS features")
+        features = f"concat(transform({slots}, (_, place) -> double({is_set})), array({numbers}))"
+        return rows.selectExpr(*frame.columns, f"{features} AS features")
 
 
 def _as_key(category: str) -> Column:

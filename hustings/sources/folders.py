@@ -50,8 +50,8 @@ class Location:
         return file_system.globStatus(path) or ()
 
     def copy_to(self, target: Location) -> None:
-        files = self.spark._jvm.org.apache.hadoop.fs.FileUtil
-        files.copy(*self._resolve(), *target._resolve(), False, self.spark._jsc.hadoopConfiguration())
+        copy = self.spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+        copy(*self._resolve(), *target._resolve(), False, self.spark._jsc.hadoopConfiguration())
 
     def read_text(self) -> str:
         file_system, path = self._resolve()

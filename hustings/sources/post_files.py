@@ -79,7 +79,7 @@ class PostFolder:
         return _parsed(elements, schema)
 
     def stream_records(self, reader: DataStreamReader, schema: Schema) -> DataFrame:
-        """The records of the ``.json`` files that land. A leading ``_`` or ``.`` means "not yet"."""
+        """The records of the ``.json`` files that land. Hidden ones count as still in transit."""
         files = _json_files(reader, self.folder, wholetext=True)
         return ParsedFiles.of(files.withColumnRenamed("value", "body"), schema).records()
 

@@ -227,22 +227,23 @@ def test_the_listed_requests_are_those_of_the_next_fetch(spark, folder):
 
 def test_a_log_of_responses_is_replayed_as_the_fetch_would_go(spark, tmp_path):
     sample = sample_dir("sf0.01")
-    answers = {}
-    for row in Inputs(spark, sample)["service_responses"].sort("fetched_at", "response_id").collect():
+    answers, log = {}, Inputs(spark, sample)["service_responses"]
+    for row in log.sort("fetched_at", "response_id").collect():
         with suppress(ValueError):
             if row.http_status == 200 and "meta" in json.loads(row.body):
                 span = f"{row.start_time.isoformat()}Z", f"{row.end_time.isoformat()}Z"
                 answers.setdefault((row.account, *span, row.page_token), row.body)
 
     def service(account: int, asked: dict) -> str:
-        return answers[account, asked["start_time"], asked["end_time"], asked.get("pagination_token")]
+        return answers[account, *map(asked.get, ("start_time", "end_time", "pagination_token"))]
 
     live, replayed = str(tmp_path / "live"), str(tmp_path / "replayed")
     headers = replay_timelines(spark, sample, replayed)
     assert_same(headers.drop("error"), fetch_timelines(spark, sample, live, service).drop("error"))
-    posts = [Inputs(spark, landing)["fetched_posts"].drop("fetched_at") for landing in (live, replayed)]
+    posts = [Inputs(spark, one)["fetched_posts"].drop("fetched_at") for one in (live, replayed)]
     assert_same(*posts)
-    assert posts[0].count() > 100 and 0 < headers.dropna(subset="error").count() < headers.count() / 2
+    assert posts[0].count() > 100
+    assert 0 < headers.dropna(subset="error").count() < headers.count() / 2
 
 
 def test_fetched_pages_land_chained_and_are_not_asked_for_again(spark, folder):

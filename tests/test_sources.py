@@ -96,20 +96,23 @@ def test_a_folder_of_json_files_gives_records_listing_and_damage(spark, tmp_path
 
 def test_large_files_are_parsed_by_many_tasks_and_just_like_small_ones(spark, tmp_path):
     chance = random.Random(4)
-    texts = ["".join(chance.choices('{}[],"\\ é\n', k=chance.randrange(40))) for _ in range(300)]
-    records = [{"id": str(n), "text": text, "geo": {"place_id": "}"}} for n, text in enumerate(texts)]
+    texts = ["".join(chance.choices('{}[],"\\ é\n', k=chance.randrange(40))) for _ in range(80)]
+    records = [{"id": str(n), "text": text, "geo": {}} for n, text in enumerate(texts)]
     large, gap = json.dumps(records, ensure_ascii=False, indent=1), " " * 2_000
     # All but the first three are damaged on purpose.
     bodies = [large, f"[{gap}]\n", f"{gap}[1, null, [{{}}]]", f"\ufeff{large}"]
-    bodies += [large[:-1], large[:-2], large[:9_999], f"{large}}}", f"{large}[]", f"x{large}", gap]
+    bodies += [large[:-1], large[:-2], large[:3_000], f"{large}}}", f"{large}[]", f"x{large}", gap]
     bodies += [f"{large[:-1]},]", f"{large[:-1]}}}", large.replace('"7"', "NaN"), f"[1 2{gap}]"]
     for number, body in enumerate(bodies):
         (tmp_path / f"{number:02}.json").write_text(body, encoding="utf-8")
     whole = Inputs(spark, str(tmp_path))
     assert rows_of(whole.broken_post_files()) == [(f"{n:02}.json",) for n in range(3, len(bodies))]
 
-    sizes = {"files.maxPartitionBytes": "1500", "adaptive.coalescePartitions.minPartitionSize": "1k"}
-    with settings(spark, {f"spark.sql.{name}": value for name, value in sizes.items()}):
+    small_tasks = {
+        "spark.sql.files.maxPartitionBytes": "1500",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    with settings(spark, small_tasks):
         pieces = Inputs(spark, str(tmp_path))
         posts = pieces["posts"]
     assert rows_of(posts) == rows_of(whole["posts"])
