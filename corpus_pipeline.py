@@ -15,14 +15,13 @@ import argparse
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hustings.llm.decontamination import drop_contaminated, questions_and_answers
 from hustings.llm.documents import read_table
 from hustings.llm.mixing import cyclic_weights, mix_sources
 from hustings.llm.quality import apply_quality_rules
 from hustings.llm.simhash import drop_near_duplicates
-from hustings.llm.token_files import write_token_files
+from hustings.llm.token_files import TokenFiles, write_token_files
 from hustings.session import build_session
 from hustings.sources.folders import Location
 from hustings.sources.workspace import new_folder, temporary_steps
@@ -51,9 +50,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(
     spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Write token files, and list each document's place, length, checksum and ``token_folder``."""
-    files = write_token_files(docs, folder or new_folder(spark, "tokens"))
-    return files.checksums().withColumn("token_folder", F.lit(files.folder))
+    """Write token files to ``folder``, and list each document's place, length and checksum."""
+    return write_token_files(docs, folder or new_folder(spark, "tokens")).checksums()
 
 
 STAGES = [
@@ -85,14 +83,23 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     return docs
 
 
+def token_files(spark: SparkSession, output_dir: str) -> TokenFiles:
+    """The token files that a finished run has left in ``output_dir``."""
+    output = Location(spark, output_dir)
+    attempt = (output / f"{STAGES[-1][0]}.done").read_text()
+    return TokenFiles(spark, (output / f"{attempt}-ids").path)
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("input_dir")
     parser.add_argument("output_dir")
     arguments = parser.parse_args()
-    listed = run(build_session("corpus"), arguments.input_dir, arguments.output_dir)
-    totals = F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")
-    listed.groupBy("token_folder").agg(*totals).show(truncate=False)
+    spark = build_session("corpus")
+    listed = run(spark, arguments.input_dir, arguments.output_dir)
+    n_documents, n_tokens = listed.selectExpr("count(*)", "coalesce(sum(n_tokens), 0)").first()
+    folder = token_files(spark, arguments.output_dir).folder
+    print(f"{n_tokens:,} tokens of {n_documents:,} documents are in {folder}")
 
 
 if __name__ == "__main__":

@@ -101,7 +101,7 @@ class _Reader:
 
     def text(self, raw: str) -> None:
         if not self._open[-1].is_muted:
-            self._pieces.append(html.unescape(raw))
+            self._pieces.append(_unescaped(raw) if "&" in raw else raw)
             if self._open[-1].is_link:
                 self._link_chars += len(self._pieces[-1]) + 1
 
@@ -200,6 +200,11 @@ class _Reader:
             self._pieces, self._link_chars = [], 0
 
 
+def _unescaped(raw: str) -> str:
+    # Python refuses to read a number of thousands of digits, which is no character anyway.
+    return html.unescape(re.sub(r"&#\d{100,};?", "\ufffd", raw))
+
+
 def _role(label: str, parent_role: int) -> int:
     return xxh3_64_intdigest(label.encode(errors="replace"), parent_role) >> 1
 

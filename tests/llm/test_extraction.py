@@ -91,6 +91,7 @@ def test_a_stored_template_serves_a_new_page(spark):
         ("<div id=a><header><h1>Title</h1></header><p>Text</div>", "Title\nText"),
         ("<div id=a><h1>A</h1>Brief</div><div id=b>A longer one</div>", "A\nBrief"),
         ("<h1>Title</h1><div class=a><p>The body of the text</div>", "Title\nThe body of the text"),
+        (f"<p>&#{'9' * 5_000};", "\ufffd"),
         ("<div class=ad>Buy this</div><article></article>", ""),
         ("<div>" * 20_000 + "deep" + "<a href='" * 20_000, "deep"),
     ],

@@ -14,7 +14,7 @@ from hustings.llm.line_dedup import deduplicated_lines
 from hustings.llm.mixing import source_mix
 from hustings.llm.quality import document_quality
 from hustings.llm.simhash import simhash_components
-from hustings.llm.token_files import TokenFiles, tokenized_documents
+from hustings.llm.token_files import tokenized_documents
 from hustings.llm.toxicity import toxicity_scores
 from hustings.llm.url_filter import url_verdicts
 from hustings.operators.frames import small_table
@@ -65,7 +65,8 @@ def test_each_stage_takes_effect_and_a_stopped_run_goes_on(spark, tmp_path):
     before, mixed = result("benchmark_decontamination"), result("source_mixing")
     words = [sum(len(words_of(row.text)) for row in table) for table in (before, mixed)]
     assert words[1] == 1.5 * words[0]
-    stored = TokenFiles(spark, listed.first().token_folder).documents().collect()
+    stored = corpus_pipeline.token_files(spark, str(output)).documents().collect()
+    assert listed.count() == len(mixed)
     texts = plain_tokenizer().decode_batch([row.token_ids[:-1] for row in stored])
     assert sorted(texts) == sorted(row.text for row in mixed)
     assert not any("Read more" in text for text in texts)
