@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from hustings.operators.frames import small_table, union_all
+from hustings.operators.frames import small_table
 from hustings.operators.joins import spread_join
 from hustings.sources.folders import Location
 from hustings.sources.json_arrays import SEPARATOR, array_fragments
@@ -96,24 +97,19 @@ class PostFolder:
             (self.folder / name).copy_to(copies / f"x{name}")
         return copies if names else None
 
+    def _all_files(self, read: Callable[[Location], DataFrame]) -> DataFrame:
+        """What ``read`` gives for the folder, and for its hidden files under their own names."""
+        if not self._unhidden:
+            return read(self.folder)
+        hidden = read(self._unhidden).withColumn("file_name", F.expr("substr(file_name, 2)"))
+        return read(self.folder).union(hidden)
+
     def _scan(self, **options: object) -> DataFrame:
-        scans = [_json_files(self.folder.spark.read, self.folder, **options)]
-        if self._unhidden:
-            copies = _json_files(self.folder.spark.read, self._unhidden, **options)
-            scans.append(copies.withColumn("file_name", F.expr("substr(file_name, 2)")))
-        return union_all(scans)
+        return self._all_files(lambda place: _json_files(place.spark.read, place, **options))
 
     def _whole(self, scanned: DataFrame) -> DataFrame:
         """The bodies of the ``scanned`` files, and of those without a single byte."""
-        places = [(self.folder, 1)] + [(self._unhidden, 2)] * bool(self._unhidden)
-        filled = union_all(
-            _directly_in(
-                place,
-                place.spark.read.load(place.path, "binaryFile", recursiveFileLookup=True),
-                "_metadata.file_path",
-            ).selectExpr(f"substr(file_name, {start}) AS file_name")
-            for place, start in places
-        )
+        filled = self._all_files(_filled_files)
         listed = self.listing.where(F.col("file_name").endswith(".json"))
         empty = listed.join(filled, "file_name", "left_anti").withColumn("body", F.lit(""))
         return scanned.selectExpr("file_name", "value AS body").union(empty)
@@ -152,6 +148,11 @@ def _json_files(
     return _directly_in(folder, files, "_metadata.file_path", *_FILE_FACTS, "value")
 
 
+def _filled_files(folder: Location) -> DataFrame:
+    files = folder.spark.read.load(folder.path, "binaryFile", recursiveFileLookup=True)
+    return _directly_in(folder, files, "_metadata.file_path")
+
+
 def _elements(files: DataFrame) -> DataFrame:
     # An inner explode would make Spark parse each body once more, to filter out the empty ones.
     split = split_bodies(files).withColumn("is_broken", F.isnull("elements"))

@@ -20,6 +20,8 @@ MAX_PARTS = 16
 REWRITE_SHARE = 0.25
 # A lookup covers the values it seeks by this many ranges, which are pushed into the scan.
 LOOKUP_RANGES = 32
+# Up to this size, reading a whole table is quicker than working out the ranges.
+SMALL_TABLE_BYTES = 1 << 20
 
 # Small row groups and pages, so that a lookup can skip all but a little around each range.
 _LOOKUP_LAYOUT = {"parquet.block.size": 16 << 20, "parquet.page.row.count.limit": 2_000}
@@ -50,7 +52,9 @@ class KeyedTable:
 
     def around(self, rows: DataFrame) -> DataFrame:
         """A part of the table that has all rows with a ``sorted_by`` value found in ``rows``."""
-        value = F.col(self._order[0])
+        parts, value = self._parts(), F.col(self._order[0])
+        if source_bytes(union_all(parts)) <= SMALL_TABLE_BYTES:
+            return self._merged(parts)
         sought = rows.select(value).dropna().distinct().repartitionByRange(LOOKUP_RANGES, value)
         bounds = (extreme(value).cast("string") for extreme in (F.min, F.max))
         kind = rows.schema[self._order[0]].dataType
@@ -59,7 +63,7 @@ class KeyedTable:
             for _, low, high in sought.groupBy(F.spark_partition_id()).agg(*bounds).collect()
         ]
         in_ranges = reduce(or_, tests, F.lit(False))
-        return self._merged([part.where(in_ranges) for part in self._parts()])
+        return self._merged([part.where(in_ranges) for part in parts])
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows that have the key of one of ``rows``."""
