@@ -4,17 +4,16 @@ from __future__ import annotations
 
 import codecs
 import json
-import re
 from array import array
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
-from tokenizers.models import Model
 
-# What a task remembers: so many pieces at most, of up to so many bytes each.
-MEMO_PIECES = 1_000_000
+# A worker remembers short pieces and their ids until they take up this much memory.
+MEMO_BYTES = 48 << 20
 _MEMO_PIECE_BYTES = 32
 
 # The bytes that cannot be the start of a white-space character in UTF-8.
@@ -22,7 +21,7 @@ _STARTS_VISIBLE = np.ones(256, bool)
 _STARTS_VISIBLE[[*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]] = False
 _ASCII_LETTER = np.array([chr(byte).isalpha() and byte < 0x80 for byte in range(256)])
 _AFTER_WORD = ".,\n"
-_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+")
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+$"
 # How byte-level vocabularies spell bytes: visible ones as in Latin-1, the others from U+0100 on.
 _INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _BYTE_ALPHABET = "".join(
@@ -41,7 +40,7 @@ class Encoder:
         self._definition, self._end_id = definition, end_id
         self._special_tokens_as_text = special_tokens_as_text
         self._by_pieces = _never_merges_words(json.loads(definition))
-        self._memo: dict[bytes, bytes] = {}
+        self._known_pieces = self._known_ids = pa.array([], pa.binary())
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -51,10 +50,6 @@ class Encoder:
         tokenizer.encode_special_tokens = self._special_tokens_as_text
         return tokenizer
 
-    @cached_property
-    def _model(self) -> Model:
-        return self._tokenizer.model
-
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """One list of ids per text. ``texts`` is binary and without nulls."""
         _, offsets, data = texts.cast(pa.binary()).buffers()
@@ -75,31 +70,49 @@ class Encoder:
 
     def _ids(self, distinct: pa.Array) -> pa.Array:
         """Each piece's ids, as the bytes of 32-bit integers."""
-        pieces = distinct.to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(self._memo.get, pieces))
-        for place in [place for place, known in enumerate(ids) if known is None]:
-            piece = pieces[place]
-            ids[place] = array("i", self._encode_piece(piece)).tobytes()
-            if len(piece) <= _MEMO_PIECE_BYTES and len(self._memo) < MEMO_PIECES:
-                self._memo[piece] = ids[place]
-        return pa.array(ids, pa.binary())
-
-    def _encode_piece(self, piece: bytes) -> list[int]:
-        text = piece.decode(errors="replace")
-        if self._by_pieces and _PLAIN_WORD.fullmatch(text):
-            # There is nothing to split in one word, so it can go straight to the merges.
-            spelled = codecs.charmap_decode(piece, "strict", _BYTE_ALPHABET)[0]
-            return [token.id for token in self._model.tokenize(spelled)]
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        seen_at = pc.index_in(self._known_pieces, value_set=distinct)
+        seen = seen_at.drop_null().to_numpy()
+        unseen = np.delete(np.arange(len(distinct)), seen)
+        pieces = distinct.take(unseen)
+        new_ids = self._encode_pieces(pieces)
+        ids = pa.concat_arrays([self._known_ids.filter(seen_at.is_valid()), new_ids])
+
+        if self._known_pieces.nbytes + self._known_ids.nbytes < MEMO_BYTES:
+            is_short = pc.less_equal(pc.binary_length(pieces), _MEMO_PIECE_BYTES)
+            self._known_pieces = pa.concat_arrays([self._known_pieces, pieces.filter(is_short)])
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids.filter(is_short)])
+        order = np.empty(len(distinct), np.int64)
+        order[np.append(seen, unseen)] = np.arange(len(distinct))
+        return ids.take(order)
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        is_word = pc.match_substring_regex(pieces.view(pa.string()), _PLAIN_WORD)
+        is_word = is_word.to_numpy(zero_copy_only=False) & self._by_pieces
+        merge, encode = self._tokenizer.model.tokenize, self._tokenizer.encode_batch_fast
+        ids, ends = array("i"), array("i", [0])
+        for piece, plain in zip(pieces.to_numpy(zero_copy_only=False), is_word.tolist()):
+            if plain:
+                # There is nothing to split in one word, so it can go straight to the merges.
+                for token in merge(codecs.charmap_decode(piece, None, _BYTE_ALPHABET)[0]):
+                    ids.append(token.id)
+            else:
+                [encoding] = encode([piece.decode(errors="replace")], add_special_tokens=False)
+                ids.extend(encoding.ids)
+            ends.append(4 * len(ids))
+        buffers = [None, pa.py_buffer(ends), pa.py_buffer(ids)]
+        return pa.Array.from_buffers(pa.binary(), len(pieces), buffers)
 
 
 def _word_edges(content: np.ndarray) -> np.ndarray:
-    """Marks the space before a word, and the full stop, comma or line break after one."""
+    """Marks where a word begins, with its space, and where one ends in a stop, comma or line."""
     is_cut = np.zeros(len(content) + 1, bool)
     spaces = np.flatnonzero(content[:-1] == ord(" "))
     is_cut[spaces] = _STARTS_VISIBLE[content[spaces + 1]]
     marks = np.flatnonzero(np.logical_or.reduce([content[1:] == ord(c) for c in _AFTER_WORD]))
     is_cut[marks + 1] = _ASCII_LETTER[content[marks]]
+    breaks = np.flatnonzero(content[1:-1] == ord("\n")) + 1
+    is_lone = (content[breaks - 1].view(np.int8) > 0x20) & _STARTS_VISIBLE[content[breaks + 1]]
+    is_cut[breaks[is_lone] + 1] = True
     return is_cut
 
 
