@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from hustings.session import PARTITIONS, fixed_partitions
+from hustings.session import PARTITIONS, defaults, fixed_partitions
 from hustings.sources.tables import KeyedTable
 from hustings.sources.workspace import temporary_steps
 
+# State grows with the posts seen, so it is kept on disk rather than on the heap.
 _ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -34,23 +34,6 @@ class Pace:
 CATCH_UP = Pace()
 
 
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Defaults for a stream that starts within; what the session has set itself stays.
-
-    State grows with the posts seen, so it is kept on disk by RocksDB rather than on the heap.
-    """
-    defaults = _ROCKSDB | {PARTITIONS: str(fixed_partitions(spark))}
-    added = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in added:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in added:
-            spark.conf.unset(name)
-
-
 def run_stream(
     rows: DataFrame,
     table: KeyedTable,
@@ -77,7 +60,7 @@ def run_stream(
         .option("checkpointLocation", f"{table.folder}/_progress")
         .trigger(**trigger)
     )
-    with _state_settings(spark):
+    with defaults(spark, _ROCKSDB | {PARTITIONS: str(fixed_partitions(spark))}):
         query = writer.start()
     try:
         query.awaitTermination()
