@@ -78,7 +78,7 @@ class SuffixArray:
                 ranks = prefixes.selectExpr("at", f"rank AS {end}_rank")
                 pairs = spread_join(pairs.withColumn("at", at), ranks, ["at"], "left", ["rank"])
             length = F.when(F.expr("first_rank = second_rank"), longer).otherwise(F.col("length"))
-            pairs = pairs.select("rank", "first", "second", "room", length.alias("length"))
+            pairs = written(pairs.select("rank", "first", "second", "room", length.alias("length")))
         return pairs.selectExpr("rank", "first AS at", "length")
 
     def earlier_copies(self, block_bits: int = BLOCK_BITS) -> DataFrame:
@@ -88,7 +88,8 @@ class SuffixArray:
         them are copies. Each block of the array closes the intervals that lie within it. What is
         left, one suffix per interval that crosses its edges, goes on into a larger block.
         """
-        rows = written(self.common_prefixes())
+        with temporary_steps() as keep:
+            rows = keep(self.common_prefixes())
         firsts = rows.selectExpr("rank", "at AS source")
         equal = spread_join(self.suffixes, firsts, ["rank"], "inner", ["at"]).where("at > source")
         copies = [equal.selectExpr("at", "remaining AS length", "source")]
