@@ -29,8 +29,9 @@ from pyspark.sql.types import StructType
 from hustings.llm.documents import attach, broadcast, identity, read_table, slices
 from hustings.llm.encoding import Encoder
 from hustings.operators.frames import small_table
+from hustings.session import defaults
 from hustings.sources.folders import Location
-from hustings.sources.workspace import new_folder
+from hustings.sources.workspace import new_folder, written
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
@@ -38,6 +39,11 @@ END_ID = 2
 _TOKEN_FIELDS = "shard int, offset long, n_tokens long, token_ids array<int>"
 _RESERVED = {"doc_id", "text", "shard", "offset", "start", "n_tokens", "token_ids"}
 _SLICE_BYTES = 4 << 20
+# A row holds thousands of ids, so Spark's usual batches would take hundreds of megabytes per task.
+_SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "3m",
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
+}
 
 
 @dataclass(frozen=True)
@@ -104,7 +110,9 @@ class TokenFiles:
         """``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``, of ids as little-endian uint32."""
         checksum = F.arrow_udf(_checksums, "long")("token_ids")
         rows = self._read("documents").withColumn("ids_crc32", checksum)
-        return self._placed(rows.select("doc_id", "shard", "offset", "n_tokens", "ids_crc32"))
+        with defaults(self.spark, _SMALL_BATCHES):
+            rows = written(rows.select("doc_id", "shard", "offset", "n_tokens", "ids_crc32"))
+        return self._placed(rows)
 
     def _read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{table}")
@@ -155,12 +163,14 @@ def write_token_files(
             rest = batch.drop_columns("text")
             own = [np.full(len(ids), shard, np.int32), offsets[:-1], np.diff(offsets), ids]
             yield pa.record_batch([*rest.columns, *own], schema.names)
+        pa.default_memory_pool().release_unused()
 
     rows = docs.select("doc_id", *metadata, F.col("text").cast("binary"))
     schema = StructType([*rows.drop("text").schema, *StructType.fromDDL(_TOKEN_FIELDS)])
     order = identity().values()
     encoded = rows.orderBy(*order).mapInArrow(encode, schema)
-    encoded.write.options(**layout.writer_options()).parquet(f"{folder}/documents")
+    with defaults(spark, _SMALL_BATCHES):
+        encoded.write.options(**layout.writer_options()).parquet(f"{folder}/documents")
     shared.unpersist()
     _write_shards(spark, folder)
     return TokenFiles(spark, folder)
