@@ -73,7 +73,10 @@ def per_text(function: Callable[[bytes], object], returns: str, column: str = "t
     arrow_kind = to_arrow_type(kind)
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.array([function(text.as_py() or b"") for text in texts], arrow_kind)
+        # As Python objects, the results can be far larger than the texts. Few are held at a time.
+        groups = (texts[start : start + 256].to_pylist() for start in range(0, len(texts) + 1, 256))
+        results = ([function(text or b"") for text in group] for group in groups)
+        return pa.concat_arrays(pa.array(group, arrow_kind) for group in results)
 
     # The mark keeps Spark from copying the call into filters, which would run it twice.
     return F.arrow_udf(apply, kind).asNondeterministic()(F.col(column).cast("binary"))
