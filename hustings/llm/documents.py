@@ -52,6 +52,15 @@ def attach(
     return spread_join(packed, results, list(key), how, ["row"])
 
 
+def per_document(decisions: DataFrame) -> DataFrame:
+    """Mark a table that is to be joined to the texts, with a row for a fair share of them.
+
+    It grows with the corpus, so it is never broadcast. But it stays far smaller, so each task can
+    hash its part, and the texts need not be sorted.
+    """
+    return decisions.hint("shuffle_hash")
+
+
 def unpack(packed: DataFrame, **columns: Column) -> DataFrame:
     """The columns in the struct ``row``, with ``columns`` replacing or following them."""
     row = F.col("row")

@@ -16,6 +16,7 @@ from hustings.llm.documents import (
     attach,
     identity,
     named,
+    per_document,
     per_text,
     read_table,
     with_text,
@@ -47,9 +48,7 @@ def delete_repeated_runs(
     A null text stays null, and a full copy becomes empty. Rows equal in id and text are one
     document, not copies of each other; different texts with one id are ordered by their hashes.
     """
-    # The runs grow with the corpus but stay far smaller: texts need not be sorted to meet them.
-    runs = _repeated_runs(docs, min_lines, min_words).hint("shuffle_hash")
-    found = attach(docs, runs, identity())
+    found = attach(docs, per_document(_repeated_runs(docs, min_lines, min_words)), identity())
     has_runs = F.col("runs").isNotNull()
     found = found.withColumn("lines", F.when(has_runs, F.split("row.text", "\n")))
     found = found.withColumn("kept", _outside(F.col("lines"), F.col("runs")))

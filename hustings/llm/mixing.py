@@ -18,6 +18,7 @@ from hustings.llm.documents import (
     attach,
     identity,
     named,
+    per_document,
     per_text,
     read_table,
     with_text,
@@ -79,7 +80,7 @@ def mix_sources(
     plan = _plan(docs, weights, total_share, max_epochs, seed)
     plan = written(plan.where("taken > 0").select(*_KEY, "size", "taken"))
     remaining = F.explode(F.sequence("taken", F.lit(1), -F.col("size")))
-    copies = attach(docs, plan, _key(), "inner").withColumn("remaining", remaining)
+    copies = attach(docs, per_document(plan), _key(), "inner").withColumn("remaining", remaining)
     is_cut = F.col("remaining") < F.col("size")
     # Only the texts to be cut are sent to Python.
     cut = F.arrow_udf(_first_words, "binary")(

@@ -14,7 +14,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from hustings.llm.documents import attach, identity, named, per_text, read_table, with_text
+from hustings.llm.documents import (
+    attach,
+    identity,
+    named,
+    per_document,
+    per_text,
+    read_table,
+    with_text,
+)
 from hustings.operators.joins import spread_join
 from hustings.sources.workspace import written
 
@@ -74,7 +82,7 @@ def apply_quality_rules(
     key = _key(host)
     changes = _verdicts(docs, host, rules).where("NOT kept OR n_removed_words > 0")
     changes = written(changes.select(*key, "kept", "removed_lines").distinct())
-    kept = attach(docs, changes, key).where("kept IS NOT FALSE")
+    kept = attach(docs, per_document(changes), key).where("kept IS NOT FALSE")
     removed = F.col("removed_lines")
     lines = F.split("row.text", "\n")
     numbers = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), removed)

@@ -21,6 +21,7 @@ from hustings.llm.documents import (
     attach,
     identity,
     named,
+    per_document,
     per_text,
     read_table,
     unpack,
@@ -75,7 +76,7 @@ def drop_near_duplicates(
     counted = groups.groupBy(*IDENTITY).agg(is_first, F.count("*").alias("n_rows"))
     # Only the exceptions are listed: documents that go, and those that stay but come repeatedly.
     listed = written(counted.where("NOT is_first OR n_rows > 1").drop("n_rows"))
-    single = attach(docs, listed, identity(), "left_anti").select("row")
+    single = attach(docs, per_document(listed), identity(), "left_anti").select("row")
     repeated = listed.where("is_first")
     if repeated.isEmpty():
         return unpack(single)
