@@ -29,10 +29,12 @@ from pyspark.sql import functions as F
 
 from hustings.operators.frames import union_all
 from hustings.operators.joins import spread_join
+from hustings.session import fixed_partitions
 from hustings.sources.workspace import written
 
 BITS = 64
 SHARD_ROWS = 16_384
+_SMALLEST_SPLIT = 2_048
 # How many fingerprints are compared with a range of rings at a time.
 _TILE = 256
 _LAST_BLOCKS_BITS = 4
@@ -104,7 +106,11 @@ def shards(fingerprints: DataFrame, radius: int, shard_rows: int = SHARD_ROWS) -
     A fingerprint is at home in one leaf per tree, where it has spent nothing.
     """
     forest = _Forest(radius)
-    distinct = written(fingerprints.select("fingerprint").dropna().distinct())
+    size, distinct = Observation(), fingerprints.select("fingerprint").dropna().distinct()
+    distinct = written(distinct.observe(size, F.count("*").alias("n")))
+    # To keep tasks even, no shard is larger than one task's share of all residents and guests.
+    fair_share = 2 * (radius + 1) * size.get["n"] // fixed_partitions(fingerprints.sparkSession)
+    shard_rows = min(shard_rows, max(fair_share, _SMALLEST_SPLIT))
     trees = f"explode(sequence(0, {radius})) AS tree"
     rows = distinct.selectExpr(trees, "fingerprint", "0 AS spent")
     rows = rows.withColumn("node", F.col("tree").cast("long"))
