@@ -38,10 +38,10 @@ END_ID = 2
 
 _TOKEN_FIELDS = "shard int, offset long, n_tokens long, token_ids array<int>"
 _RESERVED = {"doc_id", "text", "shard", "offset", "start", "n_tokens", "token_ids"}
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 12 << 20
 # A row holds thousands of ids, so Spark's usual batches would take hundreds of megabytes per task.
 _SMALL_BATCHES = {
-    "spark.sql.execution.arrow.maxBytesPerBatch": "3m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "10m",
     "spark.sql.parquet.columnarReaderBatchSize": "128",
 }
 
@@ -71,6 +71,7 @@ class Layout:
             "parquet.block.size": self.row_group_bytes,
             "parquet.page.size": self.page_bytes,
             "parquet.page.row.count.limit": self.page_rows,
+            "parquet.size.statistics.enabled": False,
             "parquet.page.size.row.check.min": 1,
             "parquet.page.size.row.check.max": 64,
         }
