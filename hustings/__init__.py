@@ -1,3 +1,3 @@
 """Campaign analytics on Spark: from candidates' social-media posts to election forecasts."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
