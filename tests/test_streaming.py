@@ -59,7 +59,8 @@ def _in_disorder(spark, job: Callable, folder: Path, *streamed: str) -> tuple[Da
     ],
 )
 def test_order_batches_and_stops_do_not_matter(spark, awkward, tmp_path, job, streamed):
-    _, final = _in_disorder(spark, job, tmp_path, *streamed)
+    with mock.patch("hustings.sources.tables.SMALL_TABLE_BYTES", 0):
+        _, final = _in_disorder(spark, job, tmp_path, *streamed)
     assert_matches_sql(final, job.__name__, awkward)
 
 
