@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from hustings.llm.documents import (
     IDENTITY,
@@ -43,6 +43,7 @@ _MATCH = pa.schema(
     {"id": pa.int64(), "digest": pa.int64(), "item_id": pa.int64(), "score": pa.float64()}
     | {"question_overlap": pa.float64(), "answer_overlap": pa.float64()}
 )
+_PIECES = pa.list_(pa.struct({"terms": pa.list_(pa.int64()), "worth": pa.int64()}))
 _SLICE_BYTES = 2 << 20
 
 
@@ -57,8 +58,11 @@ class Search:
     The overlap of a question or answer is the share of its words in runs of ``run_words`` words
     that stand near the passage. ``min_overlap`` of the question confirms the item, and so does that
     much of the answer, unless the part has fewer than ``min_words`` words: such a one proves
-    nothing alone and needs the other. An item with fewer words in all is never matched. A quote of
-    ``quote_words`` words in a row confirms a retrieved item whatever its overlaps.
+    nothing alone and needs the other. An item with fewer words in all is never matched.
+
+    A quote of ``quote_words`` words in a row confirms an item whatever its overlaps. None is
+    missed: items are also indexed in stretches of half a quote, of which a quote holds at least one
+    whole, and a whole stretch scores ``min_score``.
 
     The index is sent to the tasks in shards of about ``shard_bytes`` of items, which bounds its
     size. The corpus is scanned once per shard.
@@ -73,6 +77,10 @@ class Search:
     quote_words: int = 13
     shard_bytes: int = 16 << 20
 
+    @property
+    def threshold(self) -> int:
+        return max(1, round(self.min_score * FULL_SCORE))
+
 
 def questions_and_answers(benchmark: DataFrame) -> DataFrame:
     """Items that come as one ``text``, as ``item_id``, ``question`` and ``answer``.
@@ -130,21 +138,23 @@ def bm25_postings(items: DataFrame, search: Search = Search()) -> DataFrame:
     """``item``, ``piece``, ``term`` and ``impact``, for items numbered in the column ``item``.
 
     An impact is the term's BM25 weight in that piece, scaled so that a piece's add up to
-    ``FULL_SCORE``. One threshold thus serves items of every length and rarity.
+    ``FULL_SCORE``, or a stretch's to the threshold. One threshold thus serves items of every length
+    and rarity.
     """
 
-    @F.arrow_udf("array<array<long>>")
+    @F.arrow_udf(from_arrow_type(_PIECES))
     def cut(questions: pa.Array, answers: pa.Array) -> pa.Array:
         texts = zip(questions.to_pylist(), answers.to_pylist())
-        return pa.array([_pieces(*pair, search) for pair in texts], pa.list_(pa.list_(pa.int64())))
+        return pa.array([_pieces(*pair, search) for pair in texts], _PIECES)
 
     parts = (F.col(name).cast("binary") for name in ("question", "answer"))
-    pieces = written(items.select("item", F.posexplode(cut(*parts)).alias("piece", "terms")))
+    pieces = items.select("item", F.posexplode(cut(*parts)).alias("piece", "content"))
+    pieces = written(pieces.select("item", "piece", "content.*"))
     n_pieces, mean_length = pieces.selectExpr("count(*)", "coalesce(avg(size(terms)), 1)").first()
 
     counts = (
-        pieces.selectExpr("item", "piece", "size(terms) AS length", "explode(terms) AS term")
-        .groupBy("item", "piece", "length", "term")
+        pieces.selectExpr("*", "size(terms) AS length", "explode(terms) AS term")
+        .groupBy("item", "piece", "worth", "length", "term")
         .agg(F.count("*").alias("tf"))
     )
     idf = F.log1p((n_pieces - F.count("*") + 0.5) / (F.count("*") + 0.5))
@@ -153,7 +163,7 @@ def bm25_postings(items: DataFrame, search: Search = Search()) -> DataFrame:
     weight = F.col("idf") * F.col("tf") * (K1 + 1) / (F.col("tf") + damping)
     share = weight / F.sum(weight).over(Window.partitionBy("item", "piece"))
     return spread_join(counts, rarity, ["term"], "inner", ["item", "piece"]).select(
-        "item", "piece", "term", F.ceil(F.round(FULL_SCORE * share, 3)).alias("impact")
+        "item", "piece", "term", F.ceil(F.round(F.col("worth") * share, 3)).alias("impact")
     )
 
 
@@ -204,12 +214,13 @@ class _Shard:
         passages = Passages([word_hashes(text) for text in texts], search.stride)
         terms = self._index.numbers(passages.grams(search.term_words))
         places, queries = passages.holding(np.flatnonzero(terms >= 0), search.term_words)
-        threshold = max(1, round(search.min_score * FULL_SCORE))
-        hits = self._index.search(queries, terms[places], threshold)
+        hits = self._index.search(queries, terms[places], search.threshold)
 
-        best: dict[tuple[int, int], np.ndarray] = {}
+        # A passage may retrieve several entries of an item, but is compared with it only once.
         items, scores = self._item_of_entry[hits.entry], np.minimum(hits.score / FULL_SCORE, 1)
-        for row, start, item, score in zip(*passages.locate(hits.query), items, scores):
+        retrieved = dict(sorted(zip(zip(*passages.locate(hits.query), items), scores)))
+        best: dict[tuple[int, int], np.ndarray] = {}
+        for (row, start, item), score in retrieved.items():
             if overlaps := self._verify(item, passages.texts[row], start):
                 best[row, item] = np.maximum(best.get((row, item), 0), (score, *overlaps))
         return [(row, self._items[item][0], *values) for (row, item), values in best.items()]
@@ -228,11 +239,25 @@ def _words(text: str | None) -> np.ndarray:
     return word_hashes(text and text.encode())
 
 
-def _pieces(question: bytes | None, answer: bytes | None, search: Search) -> list[np.ndarray]:
-    """An item's terms, in pieces. A part that can confirm the item alone gets its own pieces."""
+def _pieces(question: bytes | None, answer: bytes | None, search: Search) -> list[tuple]:
+    """An item's terms in pieces, each with its worth.
+
+    A part that can confirm the item alone gets its own pieces.
+    """
     parts = [word_hashes(question), word_hashes(answer)]
+    whole = np.concatenate(parts)
     if max(map(len, parts)) < search.min_words:
-        parts = [np.concatenate(parts)]
+        parts = [whole]
     terms = [gram_hashes(p, search.term_words) for p in parts if len(p) >= search.min_words]
     splits = (np.array_split(t, -(-len(t) // search.stride)) for t in terms if len(t))
-    return [piece for pieces in splits for piece in pieces]
+    entries = [(piece, FULL_SCORE) for pieces in splits for piece in pieces]
+    return entries + [(stretch, search.threshold) for stretch in _stretches(whole, search)]
+
+
+def _stretches(words: np.ndarray, search: Search) -> list[np.ndarray]:
+    """Consecutive runs of terms, so short that every quote of ``words`` holds a whole one."""
+    if len(words) < search.quote_words:
+        return []
+    terms = gram_hashes(words, search.term_words)
+    length = min(search.stride, max(search.quote_words - search.term_words, 0) // 2 + 1)
+    return [terms[start : start + length] for start in range(0, len(terms) - length + 1, length)]

@@ -86,6 +86,18 @@ def test_items_are_found_wherever_and_however_they_are_quoted(spark, search):
     assert in_any_order(clean.collect()) == in_any_order([*rows[len(expected) :], *odd_rows()])
 
 
+def test_every_quote_of_thirteen_words_is_found_and_none_of_twelve(spark):
+    words = prose("long item", 160).split()
+    items = small_table(spark, [(1, " ".join(words[:97]), " ".join(words[97:]))], ITEM_SCHEMA)
+    quotes = [words[start : start + n] for n in (12, 13) for start in range(len(words) - n + 1)]
+    rows = [
+        (n, f"{prose(n, n % 70)} before {' '.join(quote)} after", "web")
+        for n, quote in enumerate(quotes)
+    ]
+    judged = with_contamination(documents(spark, rows), items).select("doc_id", "contaminated")
+    assert rows_of(judged) == [(n, len(quote) == 13) for n, quote in enumerate(quotes)]
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     docs = documents(spark, odd_rows())
     assert drop_contaminated(docs, small_table(spark, [], ITEM_SCHEMA)).count() == docs.count()
