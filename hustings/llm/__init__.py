@@ -5,7 +5,7 @@ Documents are rows with an integer ``doc_id`` and a ``text``. Unless an operator
 * A null text is treated as an empty one, and an empty table gives an empty result.
 * A document is told from others by its id together with its text, so ids may be null or repeated.
   A null id counts as the greatest.
-* Other columns pass through. A column that an operator adds replaces one of the same name.
+* Other columns, of any type, pass through. One that an operator adds replaces its namesake.
 """
 
 import sys

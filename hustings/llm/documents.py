@@ -13,7 +13,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, NumericType, StringType
 
 from hustings.operators.joins import spread_join
 
@@ -46,10 +46,13 @@ def attach(
     """Join ``results`` to ``rows``, whose columns are packed into the struct ``row``.
 
     ``key`` gives, for each key column of ``results``, its value in terms of ``rows``. Being packed,
-    the caller's columns cannot clash with any other, whatever their names.
+    the caller's columns cannot clash with any other, whatever their names and types.
     """
     packed = rows.select(F.struct("*").alias("row"), *named(key))
-    return spread_join(packed, results, list(key), how, ["row"])
+    # Not every type can be hashed, so rows are spread by their texts and numbers alone.
+    plain = (f.name for f in rows.schema if isinstance(f.dataType, StringType | NumericType))
+    spread_by = [*key, *(f"row.`{name.replace('`', '``')}`" for name in plain)]
+    return spread_join(packed, results, list(key), how, spread_by)
 
 
 def per_document(decisions: DataFrame) -> DataFrame:

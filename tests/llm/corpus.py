@@ -54,7 +54,9 @@ def documents(spark: SparkSession, rows: Iterable[Document]) -> DataFrame:
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:
-    return rows.select("*", *(F.lit("theirs").alias(name) for name in CLASHING))
+    """Add the ``CLASHING`` columns, and a map, which Spark can neither hash nor compare."""
+    notes = F.create_map(F.lit("crawl"), F.lit("spring")).alias("notes")
+    return rows.select("*", *(F.lit("theirs").alias(name) for name in CLASHING), notes)
 
 
 def assert_passed_through(result: DataFrame, *replaced: str) -> None:
