@@ -61,8 +61,9 @@ def plan_mix(
     twice add up. Repeated rows all count and are taken alike; if the budget ends among them, it is
     missed by less than one token per row.
     """
-    plan = _plan(docs, weights, total_share, max_epochs, seed)
-    rows = plan.withColumn("copy", F.explode(F.sequence(F.lit(1), "n_rows")))
+    sizes = written(_sizes(docs))
+    plan = _plan(sizes, weights, total_share, max_epochs, seed).drop("size")
+    rows = spread_join(sizes, per_document(plan), _KEY, "inner", IDENTITY)
     return rows.select("doc_id", "size", "source_size", "target", "taken")
 
 
@@ -77,7 +78,7 @@ def mix_sources(
 
     The copy in which a source's budget ends stops after its last token taken.
     """
-    plan = _plan(docs, weights, total_share, max_epochs, seed)
+    plan = _plan(_sizes(docs), weights, total_share, max_epochs, seed)
     plan = written(plan.where("taken > 0").select(*_KEY, "size", "taken"))
     remaining = F.explode(F.sequence("taken", F.lit(1), -F.col("size")))
     copies = attach(docs, per_document(plan), _key(), "inner").withColumn("remaining", remaining)
@@ -100,12 +101,17 @@ def _key() -> dict[str, Column]:
     return {"pool": F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))} | identity()
 
 
+def _sizes(docs: DataFrame) -> DataFrame:
+    size = per_text(lambda text: len(text.split()), "long").alias("size")
+    return docs.select("doc_id", *named(_key()), size)
+
+
 def _plan(
-    docs: DataFrame, weights: DataFrame, total_share: float, max_epochs: float, seed: int
+    sizes: DataFrame, weights: DataFrame, total_share: float, max_epochs: float, seed: int
 ) -> DataFrame:
-    size = per_text(lambda text: len(text.split()), "long").alias("size")
-    sized = docs.select("doc_id", *named(_key()), size).groupBy("doc_id", *_KEY, "size")
-    sized = written(sized.agg(F.count("*").alias("n_rows"), F.sum("size").alias("tokens")))
+    """One row for each document, however often its row is repeated."""
+    repeats = sizes.groupBy(*_KEY, "size")
+    sized = written(repeats.agg(F.count("*").alias("n_rows"), F.sum("size").alias("tokens")))
 
     weighed = weights.groupBy(_key()["pool"].alias("pool")).agg(F.sum("weight").alias("weight"))
     sources = sized.groupBy("pool").agg(F.sum("tokens").alias("source_size"))

@@ -51,6 +51,14 @@ def test_budgets_are_met_to_the_word_however_the_rows_lie(spark, no_broadcast):
     assert_passed_through(mixed)
 
 
+def test_a_row_that_fills_a_third_of_the_table_is_planned_once_for_all_its_repeats(spark):
+    rows = [(n, prose(n, 10), "a") for n in [*range(1, 201), *[0] * 100]]
+    plan = plan_mix(documents(spark, rows), _weights(spark, a=1), total_share=2)
+    assert in_any_order(plan.collect()) == in_any_order(
+        (doc_id, 10, 3_000, 6_000.0, 20) for doc_id, *_ in rows
+    )
+
+
 def test_odd_rows_each_get_their_share(spark):
     rows = [*odd_rows(), (1, None, "silent")]
     docs = documents(spark, rows)
