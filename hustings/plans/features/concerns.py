@@ -33,10 +33,10 @@ def with_concern_flags(posts: DataFrame, elections: DataFrame) -> DataFrame:
     return paired.withColumn("_upper", F.upper("content")).select(*posts.columns, *flags)
 
 
-def flagged_posts(tables: TypedTables, *columns: str) -> DataFrame:
-    """``tweet_id``, ``columns`` and the three concern flags of each post."""
+def flagged_posts(tables: TypedTables, *columns: str, years: DataFrame | None = None) -> DataFrame:
+    """``tweet_id``, ``columns`` and the three concern flags of each post, at least in ``years``."""
     flagged = partial(with_concern_flags, elections=tables.elections)
-    return tables.posts([*columns, *CONCERN_FLAGS.values()], flagged)
+    return tables.posts([*columns, *CONCERN_FLAGS.values()], flagged, years)
 
 
 def concern_posts(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from hustings.plans.features.windows import (
     PostWindow,
     long_statistics,
     window_totals,
+    years_covered,
 )
 from hustings.plans.loading.posts import COUNTERS
 from hustings.plans.loading.typed import TypedTables
@@ -67,7 +68,7 @@ def build_features(
 ) -> DataFrame:
     """The feature table of raw inputs or of a load, with ``further`` candidacy columns."""
     tables = TypedTables(spark, folder, collection_dir)
-    facts = flagged_posts(tables, *FACT_COLUMNS)
+    facts = flagged_posts(tables, *FACT_COLUMNS, years=years_covered(tables.elections))
     return with_aggregates(joined_candidacies(tables, *further), facts, tables.elections)
 
 
@@ -109,5 +110,6 @@ def window_features_long(
     """Count, total, maximum and mean of any counters in any windows, one row for each."""
     tables = TypedTables(spark, input_dir)
     columns = dict.fromkeys([*FACT_COLUMNS, *COUNTERS.values(), *counters.values()])
-    runs, posts = campaigns(joined_candidacies(tables)), flagged_posts(tables, *columns)
+    runs = campaigns(joined_candidacies(tables))
+    posts = flagged_posts(tables, *columns, years=years_covered(tables.elections, windows))
     return long_statistics(runs, posts, tables.elections, windows, counters)

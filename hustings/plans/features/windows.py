@@ -62,14 +62,23 @@ CONCERN_WINDOWS = (
 WINDOWS = TIME_WINDOWS + CONCERN_WINDOWS
 
 
+def years_covered(elections: DataFrame, windows: Sequence[PostWindow] = WINDOWS) -> DataFrame:
+    """The calendar years whose posts can fall into one of the ``windows``."""
+    return _calendar(elections, max(window.reach for window in windows)).select("_year")
+
+
+def _calendar(elections: DataFrame, reach: int) -> DataFrame:
+    poll = "date_premier_tour"
+    years = F.array_union(F.array("annee"), years_spanned(f"{poll} - {reach}", poll))
+    return elections.select(F.explode(years).alias("_year"), "annee", poll)
+
+
 def posts_by_election(posts: DataFrame, elections: DataFrame, reach: int) -> DataFrame:
     """Each post with every election of its year or with a poll at most ``reach`` days after it.
 
     Adds ``id_twitter``, ``annee_election``, ``in_election_year`` and ``days_before``.
     """
-    poll = "date_premier_tour"
-    years = F.array_union(F.array("annee"), years_spanned(f"{poll} - {reach}", poll))
-    calendar = elections.select(F.explode(years).alias("_year"), "annee", poll)
+    calendar = _calendar(elections, reach)
     dated = posts.dropna(subset="author_id").selectExpr(
         "*", "bigint(year(publication_date)) AS _year"
     )

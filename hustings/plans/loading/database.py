@@ -29,7 +29,7 @@ class RefusedInput(ValueError):
 
 def database(spark: SparkSession, folder: str) -> TableSet:
     """The seven tables in a load's output folder, and what it refused as ``rejected_NAME``."""
-    return TableSet(spark, f"{folder}/database")
+    return TableSet(spark, f"{folder}/database", dated={"tweets": "publication_date"})
 
 
 def load(inputs: Inputs, store: TableSet, strict: bool = False) -> None:

@@ -5,11 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hustings.plans.loading.database import database
 from hustings.plans.loading.lists import typed_list
 from hustings.plans.loading.posts import archived_copies, first_archived
 from hustings.sources.inputs import Inputs
+from hustings.sources.tables import YEAR
+
+# Times are spelled with four-digit years, which an offset can move by one.
+_POSSIBLE_YEARS = (0, 10_000)
 
 
 class TypedTables:
@@ -35,13 +40,21 @@ class TypedTables:
         return self["contexte_elections"]
 
     def posts(
-        self, columns: Sequence[str], derive: Callable[[DataFrame], DataFrame] = lambda rows: rows
+        self,
+        columns: Sequence[str],
+        derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        years: DataFrame | None = None,
     ) -> DataFrame:
         """``tweet_id`` and ``columns`` of each post.
 
         ``derive`` adds columns before raw copies are chosen among, so that what it reads, such as
-        the text, does not have to be shuffled.
+        the text, does not have to be shuffled. If the caller needs only the ``years`` in a table of
+        one column, the stored posts of other years are not read.
         """
         if self._stored:
-            return derive(self._stored["tweets"]).select("tweet_id", *columns)
+            posts = self._stored["tweets"]
+            if years is not None:
+                possible = years.toDF(YEAR).where(F.col(YEAR).between(*_POSSIBLE_YEARS)).distinct()
+                posts = posts.where(F.col(YEAR).isin([year for (year,) in possible.collect()]))
+            return derive(posts).select("tweet_id", *columns)
         return first_archived(derive(archived_copies(self._raw["posts"])), columns)

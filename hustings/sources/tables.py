@@ -22,6 +22,8 @@ REWRITE_SHARE = 0.25
 LOOKUP_RANGES = 32
 # Up to this size, reading a whole table is quicker than working out the ranges.
 SMALL_TABLE_BYTES = 1 << 20
+# The partition column of a dated table.
+YEAR = "year"
 
 # Small row groups and pages, so that a lookup can skip all but a little around each range.
 _LOOKUP_LAYOUT = {"parquet.block.size": 16 << 20, "parquet.page.row.count.limit": 2_000}
@@ -122,23 +124,24 @@ class KeyedTable:
 
 
 class TableSet:
-    """Tables or reports that belong together and are therefore replaced together."""
+    """Tables or reports that belong together and are therefore replaced together.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    ``dated`` names a date column for some of the tables. These gain its year as the column ``YEAR``
+    and are partitioned by it, so that a filter on it opens no file of another year.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, dated: Mapping[str, str] | None = None):
         self._spark = spark
         self._commits = Commits(spark, folder)
+        self._dated = dict(dated or {})
 
     def exists(self) -> bool:
         return self._commits.exist()
 
     def read(self) -> dict[str, DataFrame]:
         """All tables by name, from one and the same publication."""
-        return {
-            name: self._spark.read.schema(StructType.fromJson(table["schema"])).parquet(
-                *(self._commits.path(part, name) for part in table["parts"])
-            )
-            for name, table in self._commits.latest()["tables"].items()
-        }
+        tables = self._commits.latest()["tables"]
+        return {name: self._read(name, **table) for name, table in tables.items()}
 
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
         """Publish ``tables`` in place of all that are stored."""
@@ -151,13 +154,18 @@ class TableSet:
             changed[name]["parts"] += stored[name]["parts"]
         self._commits.publish(tables=stored | changed)
 
+    def _read(self, name: str, parts: list[str], schema: dict) -> DataFrame:
+        reader = self._spark.read.schema(StructType.fromJson(schema))
+        return union_all(reader.parquet(self._commits.path(part, name)) for part in parts)
+
     def _write(self, tables: Mapping[str, DataFrame]) -> dict[str, dict]:
         part = self._commits.new_part()
-        concurrently(
-            partial(rows.write.parquet, self._commits.path(part, name))
-            for name, rows in tables.items()
-        )
-        return {
-            name: {"parts": [part], "schema": rows.schema.jsonValue()}
-            for name, rows in tables.items()
-        }
+
+        def write(name: str, rows: DataFrame) -> dict:
+            partitions = [YEAR] if name in self._dated else None
+            if partitions:
+                rows = rows.withColumn(YEAR, F.year(self._dated[name]))
+            rows.write.parquet(self._commits.path(part, name), partitionBy=partitions)
+            return {"parts": [part], "schema": rows.schema.jsonValue()}
+
+        return dict(zip(tables, concurrently(partial(write, *table) for table in tables.items())))

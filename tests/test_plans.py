@@ -17,7 +17,8 @@ from hustings.plans.loading.database import load_database
 from hustings.plans.loading.legacy import audit_post_files
 from hustings.plans.tags.authors import top_tags_by_party
 from hustings.plans.tags.usage import post_tag_lists
-from tests.support import physical_plan, sample_dir
+from tests.made_up import listed, post, write_inputs
+from tests.support import physical_plan, rows_of, sample_dir
 
 
 def _shuffled_columns(rows, capsys) -> set[str]:
@@ -58,6 +59,29 @@ def test_a_load_of_collected_and_original_posts_shuffles_their_text_once(
     assert sum(bool(re.search(r"\b(text|content)#", shuffle)) for shuffle in shuffles) == 1
 
 
+def test_features_of_a_load_open_only_the_years_that_a_window_reaches(spark, tmp_path):
+    days = ["2013-06-01", "2014-12-30", "2015-01-02", "2016-01-01"]
+    posts = [
+        post(id=str(n), author_id=7, created_at=f"{day} 12:00:00+00:00", file_name="a", file_pos=n)
+        for n, day in enumerate(days, 1)
+    ]
+    folder = write_inputs(
+        tmp_path,
+        candidats=[{"id": 1, "prenom": "c", "nom": "b", "id_twitter": 7}],
+        affiliation_elections=listed("affiliation_elections", (1, 1, 2015, "A")),
+        contexte_elections=listed("contexte_elections", (2015, "04/01/2015")),
+        denomination_partis=listed("denomination_partis", ("A", "A")),
+        posts=posts,
+    )
+    load_database(spark, folder, folder)
+    for year in (2013, 2016):
+        # Damaged on purpose, so that opening it would fail.
+        [file] = tmp_path.glob(f"database/*/tweets/year={year}/*.parquet")
+        file.write_bytes(b"not to be read")
+    features = build_features(spark, folder).select("nb_tweets_elec_period", "nb_tweets_last_week")
+    assert rows_of(features) == [(1, 2)]
+
+
 def test_only_the_hashtags_of_the_nested_entities_are_read(spark, capsys):
     post_tag_lists(spark, sample_dir("sf0.001")).explain("formatted")
     assert "entities:struct<hashtags:array<struct<tag:string>>>" in capsys.readouterr().out
