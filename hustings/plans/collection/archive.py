@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from hustings.plans.loading.posts import ARCHIVE_ORDER, archived_copies
 from hustings.sources.archive import ARCHIVED_POST, ArchiveStore
 from hustings.sources.inputs import Inputs
 from hustings.sources.schemas import POST_RECORD
-from hustings.sources.workspace import new_folder
+from hustings.sources.workspace import new_folder, written
 
 ARCHIVED_KEY = (*TARGET, "tweet_id")
 POST_SUMMARY = (*ARCHIVED_KEY, "posted_at AS created_at", "text", "public_metrics.like_count")
@@ -37,8 +38,13 @@ def merged_catalog(*catalogs: DataFrame) -> DataFrame:
 def catalog(inputs: Inputs, listing: str = "archive_files") -> DataFrame:
     """Per account and period: ``has_archive``, ``has_posts`` and the ``newest`` time stored.
 
-    The input ``listing`` tells which files exist. A flag that is not true may be null.
+    The input ``listing`` tells which files exist. A flag that is not true may be null. The original
+    posts are scanned only if their files have changed since the archive's catalog was stored.
     """
+    listed = in_archives(inputs.original(listing).selectExpr("file_name", "true AS has_archive"))
+    stored = [inputs.archive.table("catalog")] if inputs.archive.exists() else []
+    if stored and inputs.archive.stamp() == inputs.posts_stamp:
+        return merged_catalog(listed, *stored)
     files = (
         inputs.original("posts")
         .groupBy("file_name")
@@ -47,9 +53,19 @@ def catalog(inputs: Inputs, listing: str = "archive_files") -> DataFrame:
             F.max(parse_instant("created_at")).alias("newest"),
         )
     )
-    listed = inputs.original(listing).selectExpr("file_name", "true AS has_archive")
-    stored = [inputs.archive.table("catalog")] if inputs.archive.exists() else []
-    return merged_catalog(in_archives(files), in_archives(listed), *stored)
+    return merged_catalog(in_archives(files), listed, *stored)
+
+
+class StampedCatalog(NamedTuple):
+    """A catalog that is to be stored, and the state of the original files that it covers."""
+
+    stamp: int
+    entries: DataFrame
+
+    @classmethod
+    def of(cls, inputs: Inputs, listing: str = "archive_files") -> StampedCatalog:
+        # The stamp is taken first: a file that lands during the scan counts as a change next time.
+        return cls(inputs.posts_stamp, written(catalog(inputs, listing)))
 
 
 def all_copies(inputs: Inputs) -> DataFrame:
@@ -86,8 +102,9 @@ def compact_archive(
     far. Returns the new archive as read back, with the number of copies merged into each post.
     """
     inputs = Inputs(spark, input_dir, output_dir or new_folder(spark, "archive"))
+    known = StampedCatalog.of(inputs, listing="posts")
     n_copies = F.expr("greatest(count_if(age IS NULL), max(n_copies)) AS n_copies")
     fields = [name for name in ARCHIVED_POST if name != "n_copies"]
     posts = current_posts(all_copies(inputs), fields, n_copies)
-    inputs.archive.replace(posts, {"catalog": catalog(inputs, listing="posts")})
+    inputs.archive.replace(posts, {"catalog": known.entries}, known.stamp)
     return inputs.archive.copies().selectExpr(*POST_SUMMARY, "n_copies")

@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hustings.functions.parsing import whole_second
-from hustings.plans.collection.archive import ARCHIVED_KEY, POST_SUMMARY, all_copies, catalog
+from hustings.plans.collection.archive import (
+    ARCHIVED_KEY,
+    POST_SUMMARY,
+    StampedCatalog,
+    all_copies,
+    catalog,
+)
 from hustings.plans.collection.planning import plan_targets, posts_by_target
 from hustings.plans.collection.roster import TARGET
 from hustings.plans.collection.runs import add_layer
@@ -48,8 +54,8 @@ def backfill_late_posts(
     No high-water mark moves, and a second run finds nothing left to add.
     """
     inputs = Inputs(spark, input_dir, output_dir or new_folder(spark, "collection"))
-    known = written(catalog(inputs))
-    plan, stored = plan_targets(inputs, known), all_copies(inputs)
+    known = StampedCatalog.of(inputs)
+    plan, stored = plan_targets(inputs, known.entries), all_copies(inputs)
     missed = written(skipped_posts(plan, inputs["fetched_posts"], stored, list(POST_RECORD)))
     add_layer(inputs.archive, known, missed, opened=missed.select(*TARGET).limit(0))
     return inputs.archive.copies().where("age = 0").selectExpr(*POST_SUMMARY)

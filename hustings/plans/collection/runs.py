@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hustings.functions.parsing import format_instant, whole_second
 from hustings.plans.collection.archive import (
     POST_SUMMARY,
+    StampedCatalog,
     all_copies,
     catalog,
     current_posts,
@@ -37,7 +38,11 @@ def accepted_posts(plan: DataFrame, fetched: DataFrame, columns: Sequence[str] =
 
 
 def add_layer(
-    store: ArchiveStore, known: DataFrame, posts: DataFrame, opened: DataFrame, **reports: DataFrame
+    store: ArchiveStore,
+    known: StampedCatalog,
+    posts: DataFrame,
+    opened: DataFrame,
+    **reports: DataFrame,
 ) -> None:
     """Store fetched ``posts`` as archive records, with the catalog ``known`` brought up to date.
 
@@ -49,7 +54,8 @@ def add_layer(
     as_text = {"id": F.col("id").cast("string"), "created_at": format_instant("created_at")}
     records = posts.withColumns(as_text).withColumn("n_copies", F.lit(1))
     listed = opened.withColumn("has_archive", F.lit(True))
-    store.add(records, opened, {"catalog": merged_catalog(known, listed, grown), **reports})
+    tables = {"catalog": merged_catalog(known.entries, listed, grown), **reports}
+    store.add(records, opened, tables, known.stamp)
 
 
 def run_report(plan: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -75,8 +81,8 @@ def collect(inputs: Inputs, batch: int | None = None) -> None:
     one step with the posts and with the tables ``report`` and ``untargeted``, so a stopped run has
     moved no high-water mark and can simply be started again.
     """
-    known = written(catalog(inputs))
-    plan = written(plan_targets(inputs, known, batch))
+    known = StampedCatalog.of(inputs)
+    plan = written(plan_targets(inputs, known.entries, batch))
     accepted = written(accepted_posts(plan, inputs["fetched_posts"], list(POST_RECORD)))
     add_layer(
         inputs.archive,

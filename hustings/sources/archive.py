@@ -60,7 +60,13 @@ class ArchiveStore:
         """A number that rises whenever a layer is published."""
         return self._commits.version()
 
-    def add(self, posts: DataFrame, opened: DataFrame, tables: Mapping[str, DataFrame]) -> None:
+    def stamp(self) -> int | None:
+        """The stamp of the original files from which the newest side tables were made."""
+        return self._layers()[0].get("stamp")
+
+    def add(
+        self, posts: DataFrame, opened: DataFrame, tables: Mapping[str, DataFrame], stamp: int
+    ) -> None:
         """Publish collected ``posts`` as a new run, with side ``tables``.
 
         ``opened`` are the accounts and periods that have an archive from now on, if an empty one.
@@ -68,11 +74,12 @@ class ArchiveStore:
         run = F.lit(self.version() + 1)
         targets = posts.select("account", "period").union(opened).distinct()
         files = self.collected_files().union(targets.withColumn("run", run).select(_file_name()))
-        self._publish(self._layers(), posts.withColumn("run", run), {**tables, "files": files})
+        numbered = posts.withColumn("run", run)
+        self._publish(self._layers(), numbered, {**tables, "files": files}, stamp)
 
-    def replace(self, posts: DataFrame, tables: Mapping[str, DataFrame]) -> None:
+    def replace(self, posts: DataFrame, tables: Mapping[str, DataFrame], stamp: int) -> None:
         """Publish ``posts``, each with the ``run`` it had, as the only layer from now on."""
-        self._publish([], posts, {**tables, "files": self.collected_files()})
+        self._publish([], posts, {**tables, "files": self.collected_files()}, stamp)
 
     def collected_records(self) -> DataFrame:
         """What the runs have collected, as records of archive files, with their ``run``."""
@@ -112,7 +119,7 @@ class ArchiveStore:
         return self._commits.latest()["layers"] if self.exists() else []
 
     def _publish(
-        self, kept: list[dict[str, Any]], posts: DataFrame, tables: Mapping[str, DataFrame]
+        self, kept: list[dict], posts: DataFrame, tables: Mapping[str, DataFrame], stamp: int
     ) -> None:
         part, buckets = self._commits.new_part(), source_bytes(posts) // BYTES_PER_BUCKET + 1
         lines = posts.select(*ARCHIVED_POST).withColumns(
@@ -134,7 +141,7 @@ class ArchiveStore:
                 for name, rows in tables.items()
             ]
         )
-        self._commits.publish(layers=[{"part": part, "buckets": buckets}, *kept])
+        self._commits.publish(layers=[{"part": part, "buckets": buckets, "stamp": stamp}, *kept])
 
 
 def if_collected(spark: SparkSession, folder: str | None) -> str | None:

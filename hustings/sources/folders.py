@@ -49,6 +49,11 @@ class Location:
         file_system, path = (literal / pattern)._resolve()
         return file_system.globStatus(path) or ()
 
+    def stamp(self) -> int:
+        """A hash of the paths, sizes and times of the files that a scan of this would read."""
+        files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0] or 0
+
     def copy_to(self, target: Location) -> None:
         copy = self.spark._jvm.org.apache.hadoop.fs.FileUtil.copy
         copy(*self._resolve(), *target._resolve(), False, self.spark._jsc.hadoopConfiguration())

@@ -78,6 +78,11 @@ class Inputs:
         is_raw = _is_json_folder("posts", self._locate("posts"))
         return self._post_files.broken_files() if is_raw else None
 
+    @cached_property
+    def posts_stamp(self) -> int:
+        """Changes when an original archive file is added, removed or rewritten. None is opened."""
+        return self._locate("posts").stamp()
+
     @cached_property
     def _post_files(self) -> ParsedFiles:
         return PostFolder(self._locate("posts")).parsed(POST_RECORD).stored()

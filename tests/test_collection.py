@@ -94,6 +94,19 @@ def test_runs_resume_where_the_last_finished_one_ended(spark, folder):
         ]
 
 
+def test_the_original_posts_are_scanned_again_only_after_their_files_change(spark, folder):
+    def resume() -> tuple:
+        plan = collection_plan(spark, str(folder)).where("account = 1")
+        return plan.first().resume_from, any("/posts.parquet/" in f for f in plan.inputFiles())
+
+    assert resume() == (START + timedelta(seconds=11), True)
+    _collect(spark, folder)
+    assert resume() == (START + timedelta(seconds=11), False)
+    later = post(id="11", created_at="2022-04-11 00:00:50+00:00", file_pos=0)
+    land(folder, "posts", [later | {"file_name": "1__renamed__b__c__2022.json"}])
+    assert resume() == (START + timedelta(seconds=51), True)
+
+
 def test_jobs_run_on_their_own_see_what_was_collected(spark, folder):
     land(folder, "fetched_posts", [_fetched(10, 30, page=7), _fetched(11, 40, page=2)])
     source, output = str(folder), str(folder / "out")
