@@ -1,13 +1,14 @@
 """Choosing one among the copies of a row.
 
-Both operators are aggregations: every task reduces its own copies before the shuffle, so a key
+Choosing is an aggregation: every task reduces its own copies before the shuffle, so a key
 with a billion copies reaches its reducer as one row per task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,21 @@ def keep_last(
     return _keep(F.max_by, rows, key, order, columns, also)
 
 
+def drop_repeats(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, the first time it comes.
+
+    In a stream, Spark shuffles every copy of a row to the task that holds its state. So the repeats
+    within each Arrow batch are dropped before that, where they are read.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates()
+
+
 def _keep(
     choose: Callable[[Column, Column], Column],
     rows: DataFrame,

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hustings.operators.copies import drop_repeats
 from hustings.plans.collection.archive import catalog
 from hustings.plans.collection.planning import plan_targets, resume_from, with_period
 from hustings.plans.collection.roster import TARGET
@@ -23,7 +24,7 @@ from hustings.streaming.runner import CATCH_UP, Pace, run_stream
 
 def _first_sightings(posts: DataFrame, key: Sequence[str]) -> DataFrame:
     """``key`` and ``new_id``, once for each ``id`` under a key."""
-    return posts.select(*key, F.col("id").alias("new_id")).dropDuplicates()
+    return drop_repeats(posts.select(*key, F.col("id").alias("new_id")))
 
 
 def _post_activity(posts: DataFrame, key: Sequence[str]) -> DataFrame:

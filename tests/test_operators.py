@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hustings.operators import pagerank, paths
 from hustings.operators.cooccurrence import frequent_pairs
-from hustings.operators.copies import keep_first, keep_last
+from hustings.operators.copies import drop_repeats, keep_first, keep_last
 from hustings.operators.frames import small_table
 from hustings.operators.joins import spread_join
 from hustings.operators.ordering import with_position, with_total_before
@@ -27,6 +27,19 @@ def test_one_copy_supplies_every_column_even_its_nulls(spark):
     assert rows_of(last) == [(1, "c", None, 3)]
 
 
+def test_a_much_repeated_row_of_a_stream_reaches_its_state_once_per_batch(spark, tmp_path):
+    rows = spark.range(0, 30_000, 1, 3).selectExpr("IF(id % 3 = 0, NULL, id) AS id")
+    rows.write.parquet(str(tmp_path / "in"))
+    stream = drop_repeats(spark.readStream.schema(rows.schema).parquet(str(tmp_path / "in")))
+    query = stream.writeStream.trigger(availableNow=True).start(
+        str(tmp_path / "out"), checkpointLocation=str(tmp_path / "progress")
+    )
+    query.awaitTermination()
+    assert_same(spark.read.parquet(str(tmp_path / "out")), rows.distinct())
+    [state] = query.recentProgress[0].stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] <= 3
+
+
 def _hot_rows(spark):
     key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 5000 END AS key"
     return spark.range(0, 90_000, 1, 16).selectExpr("id", key, "md5(string(id)) AS payload")
