@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hustings.plans.exploration.columns import column_profile, count_categories, missing_cells
 from hustings.plans.exploration.distributions import count_above, survival_curves
-from hustings.plans.features.table import extract_feature_table, feature_export, feature_table
+from hustings.plans.features.candidacies import joined_candidacies
+from hustings.plans.features.table import extract_feature_table, feature_export, with_features
+from hustings.plans.loading.typed import TypedTables
 from hustings.sources.tables import TableSet
 from hustings.sources.workspace import new_folder, written
 
@@ -50,5 +52,14 @@ def explore_features(
 
 
 def feature_preview(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The feature table's first five rows, for a look at it before anything else."""
-    return preview(feature_table(spark, input_dir))
+    """The feature table's first five rows, for a look at it before anything else.
+
+    Without an export, only the posts of those rows' accounts are aggregated.
+    """
+    export = feature_export(spark, input_dir)
+    if export.exists():
+        return preview(export.read())
+    tables = TypedTables(spark, input_dir)
+    first = written(preview(joined_candidacies(tables)))
+    accounts = [account for (account,) in first.select("id_twitter").collect()]
+    return preview(with_features(first, tables.of_accounts(accounts)))

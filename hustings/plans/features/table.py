@@ -63,13 +63,18 @@ def with_aggregates(rows: DataFrame, facts: DataFrame, elections: DataFrame) ->
     return joined.selectExpr(*rows.columns, *filled)
 
 
+def with_features(candidacies: DataFrame, tables: TypedTables) -> DataFrame:
+    """Add the 42 aggregates of the posts in ``tables``."""
+    facts = flagged_posts(tables, *FACT_COLUMNS, years=years_covered(tables.elections))
+    return with_aggregates(candidacies, facts, tables.elections)
+
+
 def build_features(
     spark: SparkSession, folder: str, *further: str, collection_dir: str | None = None
 ) -> DataFrame:
     """The feature table of raw inputs or of a load, with ``further`` candidacy columns."""
     tables = TypedTables(spark, folder, collection_dir)
-    facts = flagged_posts(tables, *FACT_COLUMNS, years=years_covered(tables.elections))
-    return with_aggregates(joined_candidacies(tables, *further), facts, tables.elections)
+    return with_features(joined_candidacies(tables, *further), tables)
 
 
 def feature_export(spark: SparkSession, folder: str) -> Export:

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from copy import copy
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hustings.operators.joins import spread_join
 from hustings.plans.loading.database import database
 from hustings.plans.loading.lists import typed_list
-from hustings.plans.loading.posts import archived_copies, first_archived
+from hustings.plans.loading.posts import ARCHIVE_ORDER, archived_copies, first_archived
 from hustings.sources.inputs import Inputs
 from hustings.sources.tables import YEAR
+from hustings.sources.workspace import written
 
 # Times are spelled with four-digit years, which an offset can move by one.
 _POSSIBLE_YEARS = (0, 10_000)
@@ -29,6 +32,7 @@ class TypedTables:
         self._stored = loaded.read() if loaded.exists() else None
         self._raw = Inputs(spark, folder, collection_dir)
         self._lists = dict(self._stored or {})
+        self._by_authors: Column | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._lists:
@@ -39,6 +43,12 @@ class TypedTables:
     def elections(self) -> DataFrame:
         return self["contexte_elections"]
 
+    def of_accounts(self, accounts: Sequence[int | None]) -> TypedTables:
+        """The same lists, with only the posts of which a copy is by one of a few ``accounts``."""
+        narrowed = copy(self)
+        narrowed._by_authors = F.col("author_id").isin(list(accounts))
+        return narrowed
+
     def posts(
         self,
         columns: Sequence[str],
@@ -56,5 +66,12 @@ class TypedTables:
             if years is not None:
                 possible = years.toDF(YEAR).where(F.col(YEAR).between(*_POSSIBLE_YEARS)).distinct()
                 posts = posts.where(F.col(YEAR).isin([year for (year,) in possible.collect()]))
+            if self._by_authors is not None:
+                posts = posts.where(self._by_authors)
             return derive(posts).select("tweet_id", *columns)
-        return first_archived(derive(archived_copies(self._raw["posts"])), columns)
+        copies = archived_copies(self._raw["posts"])
+        if self._by_authors is not None:
+            # Copies may disagree on the author, so all copies of these posts have to be compared.
+            theirs = written(copies.where(self._by_authors).select("tweet_id").distinct())
+            copies = spread_join(copies, theirs, ["tweet_id"], "left_semi", ARCHIVE_ORDER)
+        return first_archived(derive(copies), columns)
