@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hustings.operators.ordering import with_position
+from hustings.operators.joins import spread_join
+from hustings.operators.ordering import with_position, with_total_before
 from hustings.sources.commits import Commits
 from hustings.sources.schemas import Schema, ddl
 
@@ -31,23 +32,60 @@ def read_list(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Read a ``;`` file by position, skipping its header and any byte order mark.
 
     Every row gets an ``id``, which is not a field of the file: its number, from 1, which is also
-    how the other lists refer to a person. A file is read in parallel pieces unless it has a
-    quoted line break, which makes it impossible to tell where a piece's first row starts.
+    how the other lists refer to a person. A file is read in parallel pieces. A quoted field may
+    hold line breaks, which are all read as line feeds.
     """
     fields = {name: kind for name, kind in schema.items() if name != "id"}
-    open_lines = spark.read.text(path).where(F.col("value").rlike(_ENDS_INSIDE_QUOTES))
-    rows = spark.read.options(**_DIALECT).csv(
-        path,
-        ddl(fields | {MALFORMED_LINE: "string"}),
-        sep=";",
-        multiLine=not open_lines.isEmpty(),
-        columnNameOfCorruptRecord=MALFORMED_LINE,
-    )
-    place = F.struct(
+    columns = ddl(fields | {MALFORMED_LINE: "string"})
+    options = _DIALECT | {"sep": ";", "columnNameOfCorruptRecord": MALFORMED_LINE}
+    lines = spark.read.text(path)
+    if lines.where(F.col("value").rlike(_ENDS_INSIDE_QUOTES)).isEmpty():
+        rows = spark.read.options(**options).csv(path, columns).withColumn("_place", _place())
+    else:
+        parsed = F.from_csv("value", columns, {name: str(value) for name, value in options.items()})
+        rows = _whole_rows(lines).select(parsed.alias("row"), "_place").select("row.*", "_place")
+    return with_position(rows, ["_place"], "id").select("id", *fields, MALFORMED_LINE)
+
+
+def _place() -> Column:
+    """What puts the rows of a scan in the order of their files."""
+    return F.struct(
         "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
     )
-    numbered = with_position(rows.withColumn("_place", place), ["_place"], "id")
-    return numbered.select("id", *fields, MALFORMED_LINE)
+
+
+def _whole_rows(lines: DataFrame) -> DataFrame:
+    """The text of each row after the header: its line, or all that a quoted field runs across.
+
+    Spark would read such a file in one task, as no piece knows whether it starts inside quotes.
+    But every line either settles that for the next one, whatever came before, or flips it, or
+    leaves it as it was. Running counts of the first two kinds thus tell it for all lines.
+    """
+
+    def count_before(rows: DataFrame, name: str, condition: str) -> DataFrame:
+        marked = rows.withColumn("mark", F.expr(condition).cast("int"))
+        return with_total_before(marked, ["file"], F.col("_place"), "mark", name)
+
+    lines = lines.select(
+        "value",
+        F.col("_metadata.file_path").alias("file"),
+        _place().alias("_place"),
+        F.col("value").rlike(_ENDS_INSIDE_QUOTES).alias("opens"),
+        F.concat(F.lit('"'), "value").rlike(_ENDS_INSIDE_QUOTES).alias("stays_open"),
+    )
+    lines = count_before(lines, "flips", "opens AND NOT stays_open")
+    lines = count_before(lines, "stretch", "opens = stays_open")
+    settled = lines.where("opens = stays_open").selectExpr(
+        "file", "stretch + 1 AS stretch", "flips + int(opens) AS parity"
+    )
+    lines = (
+        spread_join(lines, settled, ["file", "stretch"], "left", ["_place"])
+        .withColumn("inside", F.expr("(flips + coalesce(parity, 0)) % 2 = 1"))
+        .where("inside OR trim(value) != ''")
+    )
+    lines = count_before(lines, "row", "NOT IF(inside, stays_open, opens)").where("row > 0")
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("_place", "value")))["value"], "\n")
+    return lines.groupBy("file", "row").agg(F.min("_place").alias("_place"), text.alias("value"))
 
 
 class Export:

@@ -42,13 +42,23 @@ def test_list_rows_are_numbered_in_file_order_across_pieces(spark, tmp_path, odd
     assert rows_of(read) == [(n, *row, None) for n, row in enumerate(rows, 1)]
 
 
-def test_a_malformed_line_keeps_its_number_and_its_text(spark, tmp_path):
-    path = _write_list(tmp_path / "list.csv", [("a", "1,2E+17"), ("b",), ("", ""), ("d", 4)])
+def test_pieces_of_a_list_may_begin_anywhere_within_quotes(spark, tmp_path, no_broadcast):
+    chance = random.Random(6)
+    names = ["".join(chance.choices('";\n a', k=chance.randrange(1, 12))) for _ in range(1_500)]
+    rows = [(name, n) for n, name in enumerate([*names, "many\n" * 2_000, *names], 1)]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3k"}):
+        read = read_list(spark, _write_list(tmp_path / "list.csv", rows), LIST)
+    assert rows_of(read) == [(n, name, n, None) for name, n in rows]
+
+
+@pytest.mark.parametrize("last", ["d", "d\ne"])
+def test_a_malformed_line_keeps_its_number_and_its_text(spark, tmp_path, last):
+    path = _write_list(tmp_path / "list.csv", [("a", "1,2E+17"), ("b",), ("", ""), (last, 4)])
     assert rows_of(read_list(spark, path, LIST)) == [
         (1, "a", None, "a;1,2E+17"),
         (2, "b", None, "b"),
         (3, None, None, None),
-        (4, "d", 4, None),
+        (4, last, 4, None),
     ]
 
 
