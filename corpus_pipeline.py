@@ -5,8 +5,8 @@
 The input folder holds ``documents.parquet`` and ``benchmark.parquet``. Each stage's result is
 written as Parquet and read by the next, so a stopped run goes on after its last finished stage.
 
-What a stage does with null, empty and repeated rows is stated at the operator it calls. All but the
-last return the columns they were given.
+Every stage reads whole texts, however long, and turns an empty table into an empty one. All but the
+last return the columns they were given, whatever their names and types.
 """
 
 from __future__ import annotations
@@ -28,29 +28,45 @@ from hustings.sources.workspace import new_folder, temporary_steps
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each source's boilerplate lines, and short, repetitive or depleted documents."""
+    """Remove each source's boilerplate lines, and short, repetitive or depleted documents.
+
+    Null and empty texts go. Null is a source like any other, and repeated rows share one verdict.
+    """
     return apply_quality_rules(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates: that with the least id.
+
+    A null id counts as the greatest, content decides between equal ids, and a repeated row stays
+    once. Null and empty texts are copies of one another.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that contain an item of the benchmark."""
+    """Remove the documents that contain an item of the benchmark, or 13 words in a row of one.
+
+    Null and empty texts stay, null and empty items match nothing, and repeated rows fare alike.
+    """
     return drop_contaminated(docs, questions_and_answers(read_table(spark, sf_dir, "benchmark")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out and repeat documents until each source has its share of the words."""
+    """Leave out and repeat documents until each source has its share of the words.
+
+    Null is the last source, texts without words are left out, and repeated rows are taken alike.
+    """
     return mix_sources(docs, cyclic_weights(docs))
 
 
 def tokenize(
     spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Write token files to ``folder``, and list each document's place, length and checksum."""
+    """Write token files to ``folder``, and list each document's place, length and checksum.
+
+    Every row is written, in order of id with nulls last. A null or empty text is the end id alone.
+    """
     return write_token_files(docs, folder or new_folder(spark, "tokens")).checksums()
 
 

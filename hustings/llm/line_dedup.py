@@ -40,7 +40,7 @@ def delete_repeated_runs(
     Earlier means in a document with a lower id, or higher up in the same one. A run is followed as
     far as it repeats, and deleted if it then has ``min_lines`` lines or ``min_words`` words. Lines
     are compared without the white space around them. Blank ones are passed over, and go only from
-    inside a deleted run.
+    inside a deleted run. Only whole lines are compared: a passage within differing lines stays.
 
     ``repeated_runs`` lists the maximal runs: ``first_line`` and ``last_line`` (from 0), ``n_words``
     and in ``copy_of`` a document with an earlier copy. ``n_removed_lines`` counts what they cover.
