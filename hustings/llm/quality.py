@@ -46,9 +46,14 @@ class QualityRules:
     A document fails the base rules if it has fewer than ``min_words`` words, or more than
     ``max_repeat_percent`` of them in five-word windows that it repeats.
 
-    A line is removed if it is in more than ``max_line_documents`` documents of the host and also in
-    more than ``max_line_share`` of them. A document is depleted if that leaves it fewer than
-    ``min_words`` words, or less than ``min_remaining_share`` of its words.
+    A line is shared if it is in more than ``max_line_documents`` documents of the host. One of
+    ``min_line_words`` words is removed, whatever the host's size, if more than that many of them
+    are independent: they have ``min_words`` words, and ``min_own_share`` of all theirs, outside
+    shared lines. Near copies are not, so they keep the text that they have in common. Shorter lines
+    recur by chance. Any shared line goes if it is in more than ``max_line_share`` of the documents.
+
+    A document is depleted if that leaves it fewer than ``min_words`` words, or less than
+    ``min_remaining_share`` of its words.
     """
 
     min_words: int = 10
@@ -56,6 +61,8 @@ class QualityRules:
     max_line_documents: int = 3
     max_line_share: float = 0.01
     min_remaining_share: float = 0.25
+    min_line_words: int = 3
+    min_own_share: float = 0.5
 
 
 def judge_documents(
@@ -136,8 +143,11 @@ def _boilerplate(measured: DataFrame, rules: QualityRules) -> DataFrame:
         .where(F.col("n_documents") > rules.max_line_documents)
     )
     hosts = texts.groupBy("host").agg((rules.max_line_share * F.count("*")).alias("limit"))
-    frequent = spread_join(counts, hosts, ["host"], "inner", ["hash"]).where("n_documents > limit")
-    frequent = written(frequent.select("host", "hash"))
+    shared = spread_join(counts, hosts, ["host"], "inner", ["hash"])
+    shared = written(shared.selectExpr("host", "hash", "n_documents > limit AS is_widespread"))
+    lines = written(spread_join(lines, shared, ["host", "hash"], "left_semi", ["digest"]))
+    widespread = shared.where("is_widespread").select("host", "hash")
+    frequent = written(widespread.union(_in_independent_texts(lines, rules)))
 
     removed = spread_join(lines, frequent, ["host", "hash"], "left_semi", ["digest"])
     return removed.groupBy(_CONTENT).agg(
@@ -146,6 +156,21 @@ def _boilerplate(measured: DataFrame, rules: QualityRules) -> DataFrame:
     )
 
 
+def _in_independent_texts(shared: DataFrame, rules: QualityRules) -> DataFrame:
+    """Of the ``shared`` lines, those of several words in too many texts that otherwise differ."""
+    long_lines = F.collect_set(F.when(F.col("words") >= rules.min_line_words, F.col("hash")))
+    texts = shared.groupBy(_CONTENT).agg(F.sum("words").alias("words"), long_lines.alias("hashes"))
+    needed = F.greatest(F.lit(rules.min_words), rules.min_own_share * F.col("n_words"))
+    return (
+        texts.where(F.col("n_words") - F.col("words") >= needed)
+        .select("host", F.explode("hashes").alias("hash"))
+        .groupBy("host", "hash")
+        .count()
+        .where(F.col("count") > rules.max_line_documents)
+        .drop("count")
+    )
+
+
 def _measure(text: bytes) -> tuple:
     words, lines = text.split(), text.split(b"\n")
     line_words = [len(line.split()) for line in lines]

@@ -78,3 +78,19 @@ def test_a_line_in_a_small_share_of_a_large_host_stays(spark):
     rows = [(n, prose(n, 20) + "\nshared line" * (n < 5), "web") for n in range(500)]
     assert judge_documents(documents(spark, rows)).where("n_removed_words > 0").isEmpty()
     assert judge_documents(documents(spark, rows[:499])).where("n_removed_words = 2").count() == 5
+
+
+def test_a_footer_goes_on_a_host_of_any_size_and_near_copies_keep_their_text(spark, no_broadcast):
+    footer = FOOTER.format(2000)
+    texts = [f"{prose(n, 30)}\n{footer}" for n in range(4)] + [footer]
+    for n in range(15):
+        lines = [prose(("story", k), 20) + f" {prose(n, 2)}" * (k == n % 3) for k in range(3)]
+        texts.append("\n".join([*lines, footer]))
+    texts += [prose(("other", n), 12) for n in range(3_000)]
+    judged = judge_documents(documents(spark, [(n, text, "web") for n, text in enumerate(texts)]))
+    changed = judged.where("n_removed_words > 0 OR NOT kept")
+    assert sorted(map(tuple, changed.select("doc_id", "kept", "removed_lines").collect())) == [
+        *((n, True, [1]) for n in range(4)),
+        (4, False, [0]),
+        *((n, True, [3]) for n in range(5, 20)),
+    ]
