@@ -27,18 +27,23 @@ from hustings.sources.workspace import temporary_steps, written
 
 MIN_LINES = 3
 MIN_WORDS = 50
+MAX_COPIES = 4
 
 _LINES = "array<struct<number int, symbol long, words_before long, words_through long>>"
 _RUNS = "array<struct<first_line int, last_line int, n_words long, copy_of long>>"
 
 
 def delete_repeated_runs(
-    docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS
+    docs: DataFrame,
+    min_lines: int = MIN_LINES,
+    min_words: int = MIN_WORDS,
+    max_copies: int = MAX_COPIES,
 ) -> DataFrame:
     """Every row, its text without the runs of lines that occur earlier in the corpus.
 
     Earlier means in a document with a lower id, or higher up in the same one. A run is followed as
-    far as it repeats, and deleted if it then has ``min_lines`` lines or ``min_words`` words. Lines
+    far as it repeats, and deleted if it then has ``min_lines`` lines or ``min_words`` words, or is
+    the whole document. A line that has occurred ``max_copies`` times goes, however short. Lines
     are compared without the white space around them. Blank ones are passed over, and go only from
     inside a deleted run. Only whole lines are compared: a passage within differing lines stays.
 
@@ -48,7 +53,8 @@ def delete_repeated_runs(
     A null text stays null, and a full copy becomes empty. Rows equal in id and text are one
     document, not copies of each other; different texts with one id are ordered by their hashes.
     """
-    found = attach(docs, per_document(_repeated_runs(docs, min_lines, min_words)), identity())
+    runs = _repeated_runs(docs, min_lines, min_words, max_copies)
+    found = attach(docs, per_document(runs), identity())
     has_runs = F.col("runs").isNotNull()
     found = found.withColumn("lines", F.when(has_runs, F.split("row.text", "\n")))
     found = found.withColumn("kept", _outside(F.col("lines"), F.col("runs")))
@@ -65,7 +71,7 @@ def deduplicated_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     return delete_repeated_runs(read_table(spark, input_dir, "documents").select("doc_id", "text"))
 
 
-def _repeated_runs(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+def _repeated_runs(docs: DataFrame, min_lines: int, min_words: int, max_copies: int) -> DataFrame:
     """The sorted ``runs`` of each document that has any. None lies within another."""
     with temporary_steps() as keep:
         lines = written(_repeated_lines(docs))
@@ -74,25 +80,44 @@ def _repeated_runs(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame
         runs = copies.groupBy(F.expr("at + length - 1 AS last")).agg(
             F.min("at").alias("at"), F.min_by("source", "at").alias("source")
         )
+        runs = runs.withColumn("is_surplus", F.lit(False)).unionByName(_surplus(lines, max_copies))
         firsts = lines.selectExpr("at", *IDENTITY, "number AS first_line", "words_before")
-        lasts = lines.selectExpr("at AS last", "number AS last_line", "words_through")
+        lasts = lines.selectExpr("at AS last", "number AS last_line", "words_through", "all_words")
+        is_long = F.expr(f"last - at + 1 >= {min_lines} OR n_words >= {min_words}")
+        document = Window.partitionBy(*IDENTITY).orderBy("at", F.desc("last"))
+        covered = F.max("last").over(document.rowsBetween(Window.unboundedPreceding, -1))
         runs = (
             runs.join(lasts, "last")
             .join(firsts, "at")
             .withColumn("n_words", F.col("words_through") - F.col("words_before"))
-            .where(f"last - at + 1 >= {min_lines} OR n_words >= {min_words}")
+            .where(is_long | F.expr("n_words = all_words OR is_surplus"))
         )
         sources = lines.selectExpr("at AS source", f"nullif(id, {NULL_ID}) AS copy_of")
         runs = spread_join(runs, sources, ["source"], "inner", ["at"])
+        runs = runs.withColumn("covered", covered).where("covered IS NULL OR last > covered")
         run = F.struct("first_line", "last_line", "n_words", "copy_of")
         return keep(runs.groupBy(*IDENTITY).agg(F.sort_array(F.collect_list(run)).alias("runs")))
 
 
+def _surplus(lines: DataFrame, max_copies: int) -> DataFrame:
+    """Every occurrence of a line after its first ``max_copies``, as a run of its own."""
+    # Spark applies the limit before the shuffle too, so a common line does not gather in one task.
+    nth = F.row_number().over(Window.partitionBy("symbol").orderBy("at"))
+    earliest = lines.select("symbol", "at", nth.alias("nth")).where(F.col("nth") <= max_copies)
+    limits = earliest.groupBy("symbol").agg(
+        F.min("at").alias("source"), F.max("at").alias("limit"), F.count("*").alias("n")
+    )
+    limits = written(limits.where(F.col("n") == max_copies))
+    later = spread_join(lines, limits, ["symbol"], "inner", ["at"]).where("at > limit")
+    return later.selectExpr("at AS last", "at", "source", "true AS is_surplus")
+
+
 def _repeated_lines(docs: DataFrame) -> DataFrame:
     """The lines that occur more than once, as sequences for the suffix array."""
     split = written(docs.select(*named(identity()), per_text(_lines, _LINES).alias("lines")))
-    lines = split.distinct().select(*IDENTITY, F.posexplode("lines").alias("place", "line"))
-    lines = lines.select(*IDENTITY, "place", "line.*")
+    texts = split.distinct().withColumn("all_words", F.array_max("lines.words_through"))
+    lines = texts.select(*IDENTITY, "all_words", F.posexplode("lines").alias("place", "line"))
+    lines = lines.select(*IDENTITY, "all_words", "place", "line.*")
     repeated = lines.groupBy("symbol").count().where("count > 1").select("symbol")
     lines = written(spread_join(lines, repeated, ["symbol"], "left_semi", IDENTITY))
 

@@ -64,3 +64,22 @@ def test_later_copies_of_long_runs_go(spark, no_broadcast):
     assert list(map(tuple, overlapping.repeated_runs)) == [(0, 2, 3, 1), (1, 3, 3, 5)]
     assert overlapping.n_removed_lines == 4
     assert_passed_through(result)
+
+
+def test_a_short_run_goes_if_it_is_the_whole_document_or_has_many_copies(spark):
+    cases = [
+        ("one line", None),
+        ("one line", ""),
+        ("two\nlines", None),
+        ("two\n\nlines", ""),
+        ("two\nlines\nand more", None),
+        *((f"own {n}\nfooter", None) for n in range(4)),
+        ("own 4\nfooter\nrare", "own 4\nrare"),
+        ("own 5\nfooter\nrare", "own 5\nrare"),
+        ("own 5\nfooter\nrare", ""),
+    ]
+    docs = documents(spark, [(n, text, "web") for n, (text, _) in enumerate(cases)])
+    rows = delete_repeated_runs(docs).orderBy("doc_id").collect()
+    assert [row.text for row in rows] == [text if left is None else left for text, left in cases]
+    runs = [list(map(tuple, row.repeated_runs)) for row in rows[-2:]]
+    assert runs == [[(1, 1, 1, 5)], [(0, 2, 4, 10)]]
