@@ -7,8 +7,8 @@ takes that of the nearest directory above it with a licence file, found by a joi
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
+import json
+from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,8 +23,10 @@ MIN_COSINE = 0.5
 # SPDX's word for a licence that is there but was not recognised.
 UNKNOWN = "NOASSERTION"
 
-# A notice has one of these in it, in lower case.
-_CUES = ("licen", "copyright", "rights reserved", "public domain", "released under", "cc by")
+# A template's squared length, in the whole units in which it is divided among its words.
+_FULL_MASS = 10_000
+# With more templates than this, several share one bound, which then lets more passages through.
+_BOUNDS = 256
 _LICENSE_FILE = (
     r"(?i)(?:^|/)(?:(?:un)?licen[sc]e|copying)(?:[-_][^/.]*(?:\.\d+)*)?"
     r"(?:\.(?:txt|md|rst|lesser))?\z"
@@ -46,10 +48,10 @@ def scan_licenses(
     """Add ``license``, ``cosine``, ``origin`` and ``license_path`` to rows of ``path``, ``text``.
 
     ``templates`` has a ``license`` and a ``text`` per row, any number for each licence. A header is
-    a line or a comment, anywhere in a text, that speaks of licences or copyright. A licence file is
-    known by its name, and is also compared as a whole and by paragraph. Of a file's passages that
-    reach ``min_cosine``, the one that has the most in common with its template decides, though any
-    grant comes before "all rights reserved". Ties go to the licence that sorts last.
+    any line or comment, anywhere in a text. A licence file is known by its name, and is also
+    compared as a whole and by paragraph. Of a file's passages that reach ``min_cosine``, the one
+    that has the most in common with its template decides, though any grant comes before "all rights
+    reserved". Ties go to the licence that sorts last.
 
     ``origin`` is ``header``, ``license_file`` or ``inherited``, and ``license_path`` the file that
     says so. Of several licence files in a directory the best match counts. One that matches nothing
@@ -87,19 +89,28 @@ def best_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
     by a logarithm. Rarity is measured on the templates; a term that none has says nothing about
     which licence is meant, and gets the least weight there is.
     """
+    return _best_matches(passages, *_template_vectors(templates))
+
+
+def _template_vectors(templates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The templates' weighted terms, and the ``idf`` of each term."""
     templates = templates.select("license", "text").dropna().distinct()
     counts = _term_counts(templates.withColumn("template", F.xxhash64("license", "text")))
     idf = 1 + F.log((1 + templates.count()) / (1 + F.count("*")))
     rarity = written(counts.groupBy("term").agg(idf.alias("idf")))
+    return written(_vectors(counts, rarity, "template")), rarity
+
+
+def _vectors(terms: DataFrame, rarity: DataFrame, name: str) -> DataFrame:
+    weight = (1 + F.log("count")) * F.coalesce("idf", F.lit(1.0))
+    norm = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(name)))
+    weighed = spread_join(terms, rarity, ["term"], "left", [name])
+    columns = {f"{name}_weight": weight, f"{name}_norm": norm}
+    return weighed.withColumns(columns).drop("count", "idf")
 
-    def vectors(terms: DataFrame, name: str) -> DataFrame:
-        weight = (1 + F.log("count")) * F.coalesce("idf", F.lit(1.0))
-        norm = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(name)))
-        weighed = spread_join(terms, rarity, ["term"], "left", [name])
-        columns = {f"{name}_weight": weight, f"{name}_norm": norm}
-        return weighed.withColumns(columns).drop("count", "idf")
 
-    wanted, seen = written(vectors(counts, "template")), vectors(_term_counts(passages), "passage")
+def _best_matches(passages: DataFrame, wanted: DataFrame, rarity: DataFrame) -> DataFrame:
+    seen = _vectors(_term_counts(passages), rarity, "passage")
     shared = F.sum(F.col("passage_weight") * F.col("template_weight"))
     cosine = shared / F.max(F.col("passage_norm") * F.col("template_norm"))
     return (
@@ -116,9 +127,11 @@ def best_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
 def _own_licenses(files: DataFrame, templates: DataFrame, min_cosine: float) -> DataFrame:
     """One row for each licence file, and for each other file with a header that matches."""
     with temporary_steps() as keep:
-        passages = written(_passages(files))
+        wanted, rarity = _template_vectors(templates)
+        is_candidate = F.col("is_license_file") | _may_reach(wanted, min_cosine)
+        passages = written(_passages(files).where(is_candidate))
         distinct = passages.select("passage", "text").distinct()
-        matches = best_templates(distinct, templates).where(F.col("cosine") >= min_cosine)
+        matches = _best_matches(distinct, wanted, rarity).where(F.col("cosine") >= min_cosine)
         merit = F.struct(F.col("license") != RESERVED, "shared", "cosine", "license")
         best = (
             spread_join(passages.drop("text"), matches, ["passage"], "left", _FILE)
@@ -130,30 +143,53 @@ def _own_licenses(files: DataFrame, templates: DataFrame, min_cosine: float) ->
         return keep(best.select(*_FILE, "is_license_file", name, "best.cosine"))
 
 
-def _passages(files: DataFrame) -> DataFrame:
-    def has_cue(text: Column) -> Column:
-        return F.exists(
-            F.array(F.lower(text)), lambda lower: reduce(or_, map(lower.contains, _CUES))
-        )
+def _may_reach(wanted: DataFrame, min_cosine: float) -> Column:
+    """False only for a ``text`` whose cosine with every template is below ``min_cosine``.
 
+    By Cauchy-Schwarz, the squared cosine is at most the share of the template's squared length that
+    lies on common terms. A word pair is put down to its longer word, so words alone give a bound.
+    """
+    longer = F.expr("array_max(transform(split(term, ' '), w -> struct(length(w), w))).w AS word")
+    mass = F.ceil(_FULL_MASS * F.sum((F.col("template_weight") / F.col("template_norm")) ** 2))
+    rows = wanted.groupBy("template", longer).agg(mass).collect()
+    places = {template: n % _BOUNDS for n, template in enumerate(sorted({row[0] for row in rows}))}
+    width = min(len(places), _BOUNDS)
+    masses = defaultdict(lambda: [0] * width)
+    for template, word, own in rows:
+        masses[word][places[template]] = max(masses[word][places[template]], own)
+
+    table = F.from_json(F.lit(json.dumps(masses)), "map<string, array<int>>")
+    bounds = F.aggregate(
+        F.array_intersect(F.map_keys(table), _words()),
+        F.array_repeat(F.lit(0), width),
+        lambda sums, word: F.zip_with(sums, table[word], lambda a, b: a + b),
+    )
+    return F.array_max(bounds) >= int(_FULL_MASS * min_cosine**2)
+
+
+def _passages(files: DataFrame) -> DataFrame:
     text, is_license_file = F.coalesce("text", F.lit("")), F.col("path").rlike(_LICENSE_FILE)
     comments = F.regexp_extract_all(text, F.lit(_COMMENTS), 0)
-    headers = F.filter(F.concat(F.split(text, "\n"), comments), has_cue)
+    headers = F.concat(F.split(text, "\n"), comments)
     whole = F.concat(F.array(text), F.split(text, r"\n[ \t\r]*\n"), headers)
     passages = F.array_distinct(F.when(is_license_file, whole).otherwise(headers))
     return (
-        files.where(is_license_file | has_cue(text))
-        .select(*_FILE, is_license_file.alias("is_license_file"), F.explode(passages).alias("text"))
+        files.withColumn("is_license_file", is_license_file)
+        .select(*_FILE, "is_license_file", F.explode(passages).alias("text"))
         .withColumn("passage", F.xxhash64("text"))
     )
 
 
-def _term_counts(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by one row per ``term``, with its ``count``. Version 2.0 is version 2."""
+def _words() -> Column:
+    """The words of ``text`` in lower case. Version 2.0 is version 2."""
     plain = F.regexp_replace(F.lower("text"), r"(?<=\d)\.0\b", "")
     plain = F.regexp_replace(plain, "licence", "license")
-    rest = texts.drop("text").columns
-    words = F.regexp_extract_all(plain, F.lit(r"[\p{L}\d]++(?:\.\d++)*+"), 0).alias("words")
+    return F.regexp_extract_all(plain, F.lit(r"[\p{L}\d]++(?:\.\d++)*+"), 0)
+
+
+def _term_counts(texts: DataFrame) -> DataFrame:
+    """Replace ``text`` by one row per ``term``, with its ``count``."""
+    rest, words = texts.drop("text").columns, _words().alias("words")
     pairs = F.transform("words", lambda word, n: F.concat(word, F.lit(" "), F.get("words", n + 1)))
     terms = F.explode(F.concat("words", F.array_compact(pairs))).alias("term")
     return texts.select(*rest, words).select(*rest, terms).groupBy(*rest, "term").count()

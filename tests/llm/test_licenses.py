@@ -82,3 +82,23 @@ def test_sparse_cosines_equal_dense_ones(spark):
         small_table(spark, zip(templates, templates), "license string, text string"),
     )
     assert [c for _, c in rows_of(found.select("passage", "cosine"))] == pytest.approx(expected)
+
+
+def test_every_template_is_found_when_it_stands_alone_as_a_header(spark):
+    headers = [*template_texts(), ("CC-BY-SA-4.0", "CC-BY-SA 4.0")]
+    files = [(f"{n:03}", f"{text}\n{prose(n, 30)}") for n, (_, text) in enumerate(headers)]
+    scanned = scan_licenses(small_table(spark, files, "path string, text string"))
+    assert [name for _, name in rows_of(scanned.select("path", "license"))] == [
+        name for name, _ in headers
+    ]
+
+
+def test_a_scan_finds_what_comparing_every_line_with_own_templates_does(spark):
+    chance, words = random.Random(4), prose("vocabulary", 150).split()
+    texts = [" ".join(chance.choices(words, k=chance.randint(1, 5))) for _ in range(700)]
+    templates = small_table(spark, zip(texts[:300], texts), "license string, text string")
+    files = small_table(spark, zip(map(str, range(400)), texts[300:]), "path string, text string")
+    compared = best_templates(files.withColumnRenamed("path", "passage"), templates)
+    expected = rows_of(compared.where("cosine >= 0.5").select("passage", "license"))
+    assert 20 < len(expected) < 380
+    assert rows_of(scan_licenses(files, templates).select("path", "license").dropna()) == expected
