@@ -7,6 +7,8 @@ left on a page fills its slots, and the slot that usually holds the most text is
 
 Vectors are compared by checksums, which add up page by page. A host's pages therefore never meet in
 one task, and only hashes are shuffled to deduce its template.
+
+A layout that is too rare to shape its host's template gets one of its own, from its pages alone.
 """
 
 from __future__ import annotations
@@ -23,14 +25,18 @@ from pyspark.sql.types import DataType
 
 from hustings.llm.documents import attach, per_text, read_table, unpack
 from hustings.llm.markup import tokenize
-from hustings.llm.templates import Template
+from hustings.llm.templates import LAYOUT_LEVELS, Template, layouts
 from hustings.operators.joins import spread_join
 from hustings.sources.workspace import temporary_steps, written
 
-_OUTLINE = "roles array<long>, sizes array<long>, counts map<long, int>"
+_OUTLINE = "roles array<long>, sizes array<long>, counts map<long, int>, layouts array<long>"
+_READING = "text string, layouts array<long>"
 _FINDINGS = """
     arrangements array<struct<group long, roles array<long>, parent long, gap int, loose boolean>>,
     votes array<struct<slot long, won boolean>>"""
+# The pages from which one template is deduced: those of a layout, or all of the host's.
+_SCOPE = ["host", "layout"]
+_WHOLE_HOST = -1
 
 
 @dataclass(frozen=True)
@@ -41,6 +47,9 @@ class Deduction:
     by the host's mean page length. It is valid if it is arranged alike on ``min_agreement`` of its
     pages. Text with no markup of its own around it must be on that share of all the host's pages:
     anything less is content that happens to be repeated.
+
+    For a layout with ``min_pages`` pages but less than ``min_share`` of the host's, the same limits
+    are applied to its own pages.
     """
 
     min_pages: int = 4
@@ -49,20 +58,23 @@ class Deduction:
 
 
 def deduce_templates(pages: DataFrame, deduction: Deduction = Deduction()) -> DataFrame:
-    """``host`` and ``template`` (as JSON) for each host with enough different pages."""
+    """``host``, ``layout`` and ``template`` (as JSON), wherever there are enough different pages.
+
+    The layout of a template for the whole host is -1.
+    """
     with temporary_steps() as keep:
         outline = per_text(_outline, _OUTLINE, "html").alias("outline")
         outlines = pages.where(F.col("html") != "").select(
             _host().alias("host"), F.xxhash64("html").alias("page"), outline
         )
         outlines = outlines.select("host", "page", "outline.*").dropDuplicates(["host", "page"])
-        outlines = written(outlines)
+        outlines = _in_scopes(written(outlines), deduction)
         tokens = written(_frequent_tokens(outlines, deduction))
         token = F.struct("role", "group", "times")
-        listed = tokens.groupBy("host").agg(_sorted_list(token, "tokens"))
+        listed = tokens.groupBy(_SCOPE).agg(_sorted_list(token, "tokens"))
         findings = written(_findings(outlines, written(_as_json(listed))))
-        templates = listed.join(_valid_classes(findings, tokens, deduction), "host", "left")
-        return keep(_as_json(templates.join(_article_slots(findings), "host", "left")))
+        templates = listed.join(_valid_classes(findings, tokens, deduction), _SCOPE, "left")
+        return keep(_as_json(templates.join(_article_slots(findings), _SCOPE, "left")))
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -73,23 +85,43 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     out, as is whatever the markup itself declares a menu, advert, form, comment or the like.
     ``templates`` are deduced from ``pages`` unless given.
 
-    A page that no template fits gives the container with the most text. Null or empty HTML gives an
-    empty text. URLs that are null or without a host count as one host. Repeated pages count once
-    for a template, and each row gets its text.
+    A page that its host's template does not fit is read by that of its layout, and one that no
+    template fits gives the container with the most text. Null or empty HTML gives an empty text.
+    URLs that are null or without a host count as one host. Repeated pages count once for a
+    template, and each row gets its text.
     """
+    kind = DataType.fromDDL(_READING)
+
+    @F.arrow_udf(kind)
+    def by_host(sources: pa.Array, descriptions: pa.Array) -> pa.Array:
+        template, readings = lru_cache(1024)(Template), []
+        for source, description in zip(sources, descriptions):
+            tokens = tokenize(source.as_py() or b"")
+            text, fits = template(description.as_py()).read(tokens)
+            readings.append((text, None if fits else layouts(tokens)))
+        return pa.array(readings, to_arrow_type(kind))
 
     @F.arrow_udf("string")
-    def extract(sources: pa.Array, descriptions: pa.Array) -> pa.Array:
-        template = lru_cache(1024)(Template)
-        texts = (
-            template(description.as_py()).extract(tokenize(source.as_py() or b""))
-            for source, description in zip(sources, descriptions)
-        )
+    def by_layout(sources: pa.Array, choices: pa.Array) -> pa.Array:
+        template, texts = lru_cache(1024)(Template), []
+        for source, descriptions in zip(sources, choices):
+            tokens = tokenize(source.as_py()) if source.is_valid else None
+            readings = (template(one).read(tokens) for one in descriptions.as_py() if tokens)
+            texts.append(next((text for text, fits in readings if fits), None))
         return pa.array(texts, pa.string())
 
     templates = deduce_templates(pages) if templates is None else templates
-    rows = attach(pages, templates, {"host": _host()})
-    rows = rows.withColumn("text", extract(F.col("row.html").cast("binary"), "template"))
+    is_general, source = F.col("layout") == _WHOLE_HOST, F.col("row.html").cast("binary")
+    rows = attach(pages, templates.where(is_general).drop("layout"), {"host": _host()})
+    rows = rows.withColumn("reading", by_host(source, "template")).drop("template")
+    names = [f"template_{level}" for level in range(LAYOUT_LEVELS)]
+    for level, name in enumerate(names):
+        special = templates.where(~is_general).withColumnRenamed("template", name)
+        rows = rows.withColumn("layout", F.get("reading.layouts", level))
+        rows = spread_join(rows, special, _SCOPE, "left", ["row.url", "reading.text"])
+    choices = F.array_compact(F.array(*names))
+    better = by_layout(F.when(F.size(choices) > 0, source), choices)
+    rows = rows.withColumn("text", F.coalesce(better, "reading.text"))
     return unpack(rows, text=F.col("text"), n_chars=F.length("text").cast("long"))
 
 
@@ -99,6 +131,16 @@ def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
     return extracted.select("page_id", "url", "text", "n_chars")
 
 
+def _in_scopes(outlines: DataFrame, deduction: Deduction) -> DataFrame:
+    """Every page once for its host, and once more for each rare ``layout`` that it has."""
+    placed = outlines.withColumn("layout", F.explode("layouts"))
+    sizes = placed.groupBy(_SCOPE).count().where(F.col("count") >= deduction.min_pages)
+    hosts = outlines.groupBy("host").agg((deduction.min_share * F.count("*")).alias("needed"))
+    rare = spread_join(sizes, hosts, ["host"], "inner", ["layout"]).where("count < needed")
+    special = spread_join(placed, written(rare.select(_SCOPE)), _SCOPE, "left_semi", ["page"])
+    return outlines.withColumn("layout", F.lit(_WHOLE_HOST)).unionByName(written(special))
+
+
 def _frequent_tokens(outlines: DataFrame, deduction: Deduction) -> DataFrame:
     """Each frequent ``role`` with its class, ``group``.
 
@@ -111,8 +153,8 @@ def _frequent_tokens(outlines: DataFrame, deduction: Deduction) -> DataFrame:
 
     times = F.when(F.min("n") == F.max("n"), F.min("n")).otherwise(0)
     tokens = (
-        outlines.select("host", "page", F.explode("counts").alias("role", "n"))
-        .groupBy("host", "role")
+        outlines.select(*_SCOPE, "page", F.explode("counts").alias("role", "n"))
+        .groupBy(*_SCOPE, "role")
         .agg(
             F.count("*").alias("support"),
             times.alias("times"),
@@ -120,8 +162,8 @@ def _frequent_tokens(outlines: DataFrame, deduction: Deduction) -> DataFrame:
         )
         .where(F.col("support") >= deduction.min_pages)
     )
-    hosts = outlines.groupBy("host").agg(F.count("*").alias("n_pages"))
-    tokens = spread_join(tokens, hosts, ["host"], "inner", ["role"])
+    scopes = outlines.groupBy(_SCOPE).agg(F.count("*").alias("n_pages"))
+    tokens = spread_join(tokens, scopes, _SCOPE, "inner", ["role"])
     return tokens.where(F.col("support") >= deduction.min_share * F.col("n_pages"))
 
 
@@ -138,32 +180,33 @@ def _findings(outlines: DataFrame, candidates: DataFrame) -> DataFrame:
             found.append((classes.arrangements(page), classes.votes(page)))
         return pa.array(found, to_arrow_type(kind))
 
-    rows = spread_join(outlines, candidates, ["host"], "inner", ["page"])
-    return rows.select("host", examine("roles", "sizes", "template").alias("found"))
+    rows = spread_join(outlines, candidates, _SCOPE, "inner", ["page"])
+    return rows.select(*_SCOPE, examine("roles", "sizes", "template").alias("found"))
 
 
 def _valid_classes(findings: DataFrame, tokens: DataFrame, deduction: Deduction) -> DataFrame:
-    arranged = findings.select("host", F.inline("found.arrangements"))
+    arranged = findings.select(*_SCOPE, F.inline("found.arrangements"))
     counted = arranged.groupBy(arranged.columns).count()
-    classes = tokens.select("host", "group", "support", "n_pages").distinct()
+    classes = tokens.select(*_SCOPE, "group", "support", "n_pages").distinct()
     expected = F.when(F.col("loose"), F.col("n_pages")).otherwise(F.col("support"))
-    valid = spread_join(counted, classes, ["host", "group"], "inner", ["roles"]).where(
+    valid = spread_join(counted, classes, [*_SCOPE, "group"], "inner", ["roles"]).where(
         F.col("count") >= deduction.min_agreement * expected
     )
     placement = F.struct("group", "parent", "gap")
-    return valid.groupBy("host").agg(_sorted_list(placement, "classes"))
+    return valid.groupBy(_SCOPE).agg(_sorted_list(placement, "classes"))
 
 
 def _article_slots(findings: DataFrame) -> DataFrame:
     """The slots with the most text on over half of their pages: one for each layout of a host."""
-    votes = findings.select("host", F.inline("found.votes"))
-    won = votes.groupBy("host", "slot").agg(F.avg(F.col("won").cast("int")).alias("share"))
-    return won.where("share > 0.5").groupBy("host").agg(_sorted_list("slot", "article_slots"))
+    votes = findings.select(*_SCOPE, F.inline("found.votes"))
+    won = votes.groupBy(*_SCOPE, "slot").agg(F.avg(F.col("won").cast("int")).alias("share"))
+    return won.where("share > 0.5").groupBy(_SCOPE).agg(_sorted_list("slot", "article_slots"))
 
 
 def _outline(page: bytes) -> tuple:
-    roles, sizes, *_ = zip(*tokenize(page))
-    return roles, sizes, list(Counter(roles).items())
+    tokens = tokenize(page)
+    roles, sizes, *_ = zip(*tokens)
+    return roles, sizes, list(Counter(roles).items()), layouts(tokens)
 
 
 def _host() -> Column:
@@ -174,5 +217,6 @@ def _sorted_list(values: Column | str, name: str) -> Column:
     return F.sort_array(F.collect_list(values)).alias(name)
 
 
-def _as_json(hosts: DataFrame) -> DataFrame:
-    return hosts.select("host", F.to_json(F.struct(*hosts.columns[1:])).alias("template"))
+def _as_json(scopes: DataFrame) -> DataFrame:
+    known = F.struct(*scopes.drop(*_SCOPE).columns)
+    return scopes.select(*_SCOPE, F.to_json(known).alias("template"))

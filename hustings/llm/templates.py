@@ -8,8 +8,13 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
+from xxhash import xxh3_64_intdigest
+
 from hustings.llm.markup import CLOSE, OPEN, Element, Token
 
+# How many layouts a page has, from the coarsest to the finest.
+LAYOUT_LEVELS = 2
+
 
 class Placed(NamedTuple):
     """A token, and its class if it is in one.
@@ -114,13 +119,17 @@ class Template:
 
     def extract(self, tokens: Sequence[Token]) -> str:
         """The text that the template leaves in the slot of the article."""
+        return self.read(tokens)[0]
+
+    def read(self, tokens: Sequence[Token]) -> tuple[str, bool]:
+        """The article, and whether the template fits: whether it knew a slot with text."""
         page = list(zip(tokens, self.place((t.role for t in tokens), (t.size for t in tokens))))
         data = [(t, p) for t, p in page if not (t.text and p.group in self._nested)]
         # Pages that are all copies of one another cannot show what is template and what is not.
         page = data if any(token.size > 0 for token, _ in data) else page
         weights = _slot_weights(placed for _, placed in page)
         if not weights:
-            return ""
+            return "", False
         slots = (placed.role for _, placed in page if placed.group in self._nested)
         known = [slot for slot in slots if slot in self._article_slots]
         slot = max(known or weights, key=weights.__getitem__)
@@ -129,7 +138,28 @@ class Template:
         boxes = [box for box, placed in containers.items() if placed.role == slot]
         layout = {containers[boxes[0]].group} & self._nested
         framing = {box for box, placed in containers.items() if placed.group in layout}
-        return "\n".join(_article([token for token, _ in page], boxes, framing))
+        text = "\n".join(_article([token for token, _ in page], boxes, framing))
+        return text, bool(known and weights[slot])
+
+
+def layouts(tokens: Sequence[Token]) -> list[int]:
+    """Hashes of the roles of the page's outer containers, and of all its containers.
+
+    The outer ones reach down to where the page first divides, so optional parts further in do not
+    change them. All containers tell apart the layouts within one outer frame.
+    """
+    levels, depth = defaultdict(list), 0
+    for role, size, *_ in tokens:
+        if size == OPEN:
+            levels[depth].append(role)
+        depth += (size == OPEN) - (size == CLOSE)
+    divided = next((level for level, roles in levels.items() if len(roles) > 1), len(levels))
+    outer = {role for level, roles in levels.items() if level <= divided for role in roles}
+    every = {role for roles in levels.values() for role in roles}
+    return [
+        xxh3_64_intdigest(repr(sorted(roles)).encode(), seed) >> 1
+        for seed, roles in enumerate([outer, every])
+    ]
 
 
 def _slot_weights(page: Iterable[Placed]) -> Counter[int]:

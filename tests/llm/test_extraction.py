@@ -67,6 +67,21 @@ def test_templates_tell_the_article_from_the_rest(spark, no_broadcast):
     assert Template(None).extract(tokenize(pages[1][1].encode())) != pages[1][2]
 
 
+def test_rare_layouts_of_a_large_host_get_their_own_templates(spark, no_broadcast):
+    def framed(page: str) -> str:
+        return f"<div class=top>Our site</div><div class=rest>{page}</div>"
+
+    rare = {"a": range(20), "b": [n for n in range(1, 24, 2) if n % 7]}
+    pages = [
+        (f"http://{host}/{n}", frame(layout(n)), "\n".join(_article(n)))
+        for host, frame in (("a", str), ("b", framed))
+        for layout, numbers in ((_opaque, rare[host]), (_columns, range(100, 400)))
+        for n in numbers
+    ]
+    extracted = extract_main_text(small_table(spark, [page[:2] for page in pages], SCHEMA))
+    assert rows_of(extracted.select("url", "text")) == sorted((url, text) for url, _, text in pages)
+
+
 def test_a_stored_template_serves_a_new_page(spark):
     known = small_table(spark, [(f"http://a/{n}", _opaque(n)) for n in range(20)], SCHEMA)
     new = small_table(spark, [("http://A/new", _opaque(55))], SCHEMA)
