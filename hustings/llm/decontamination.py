@@ -7,6 +7,7 @@ around that passage. The corpus is scanned but never shuffled.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -58,7 +59,8 @@ class Search:
     The overlap of a question or answer is the share of its words in runs of ``run_words`` words
     that stand near the passage. ``min_overlap`` of the question confirms the item, and so does that
     much of the answer, unless the part has fewer than ``min_words`` words: such a one proves
-    nothing alone and needs the other. An item with fewer words in all is never matched.
+    nothing alone and needs the other. An item with fewer words in all is looked up whole, and is
+    confirmed only where its question and answer stand together word for word.
 
     A quote of ``quote_words`` words in a row confirms an item whatever its overlaps. None is
     missed: items are also indexed in stretches of half a quote, of which a quote holds at least one
@@ -207,6 +209,12 @@ class _Shard:
         # An item has more bytes than pieces, so the sum tells all pieces apart.
         _, first, entry = np.unique(item + piece, return_index=True, return_inverse=True)
         self._item_of_entry, self._index = item[first], InvertedIndex(term, entry, impact)
+        # The short items, by their number of words and the hash of them all.
+        self._short: dict[int, dict[int, list[int]]] = defaultdict(dict)
+        for number, (_, *parts) in self._items.items():
+            if 0 < (n_words := sum(map(len, parts))) < search.min_words:
+                [whole] = gram_hashes(np.concatenate(parts), n_words).tolist()
+                self._short[n_words].setdefault(whole, []).append(number)
 
     def matches(self, texts: list[bytes | None]) -> list[tuple]:
         """The text's place, ``item_id``, score and overlaps of the best match per text and item."""
@@ -223,8 +231,18 @@ class _Shard:
         for (row, start, item), score in retrieved.items():
             if overlaps := self._verify(item, passages.texts[row], start):
                 best[row, item] = np.maximum(best.get((row, item), 0), (score, *overlaps))
+        for row, item in self._short_items_in(passages):
+            best[row, item] = np.array([1.0, *(len(part) > 0 for part in self._items[item][1:])])
         return [(row, self._items[item][0], *values) for (row, item), values in best.items()]
 
+    def _short_items_in(self, passages: Passages) -> Iterator[tuple[int, int]]:
+        """The place of each text that has a short item word for word, with that item."""
+        for n_words, items in self._short.items():
+            grams = passages.grams(n_words)
+            places, holders = passages.holding(np.flatnonzero(np.isin(grams, list(items))), n_words)
+            for row, whole in set(zip(passages.locate(holders)[0], grams[places].tolist())):
+                yield from ((row, item) for item in items[whole])
+
     def _verify(self, item: int, words: np.ndarray, start: int) -> tuple[float, ...] | None:
         search, parts = self._search, self._items[item][1:]
         margin = sum(map(len, parts))

@@ -63,8 +63,10 @@ def test_items_are_found_wherever_and_however_they_are_quoted(spark, search):
         "What is two plus two? It makes exactly four.": [3],
         "问：下列哪一个城市是首都？答：北京。": [7],
         ITEMS[5][1]: [],
+        "too short to tell": [4],
         "what is two plus two": None,
-        "too short to tell": None,
+        "too short": None,
+        "too short not to tell": None,
         " ".join(words[:12]): None,
         " ".join(reversed(words)): None,
     }
@@ -98,6 +100,23 @@ def test_every_quote_of_thirteen_words_is_found_and_none_of_twelve(spark):
     assert rows_of(judged) == [(n, len(quote) == 13) for n, quote in enumerate(quotes)]
 
 
+def test_short_items_are_found_word_for_word_only(spark):
+    # Made-up items, and texts that quote them.
+    short = [(1, "Capital of Peru?", "Lima"), (2, "Zugzwang", None), (3, "?", "")]
+    cases = [
+        ("Capital of Peru? Lima", [1]),
+        (f"{prose(1, 62)} CAPITAL of peru:\nlima, zugzwang", [1, 2]),
+        ("Zugzwang!", [2]),
+        ("Capital of Peru?", []),
+        ("Lima is the capital of Peru", []),
+    ]
+    docs = documents(spark, [(n, text, "web") for n, (text, _) in enumerate(cases)]).coalesce(1)
+    judged = with_contamination(docs, small_table(spark, short, ITEM_SCHEMA))
+    assert [ids for _, ids in rows_of(judged.select("doc_id", "item_ids"))] == [
+        ids for _, ids in cases
+    ]
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     docs = documents(spark, odd_rows())
     assert drop_contaminated(docs, small_table(spark, [], ITEM_SCHEMA)).count() == docs.count()
