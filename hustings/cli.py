@@ -46,7 +46,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "age_day": {"type": date.fromisoformat, "help": "day on which ages are taken, as YYYY-MM-DD"},
     "seed": {"type": int, "help": "seed of the trees' random choices"},
     "grid": {"type": json.loads, "help": 'other choices to search, like {"max_depth": [3, 5]}'},
-    "search_rows": {"type": int, "help": "most labelled rows on which settings are compared"},
+    "search_rows": {"type": int, "help": "most labelled rows on which a search fits trees"},
     "n_bins": {"type": int, "help": "most bins into which a feature is cut, up to 128"},
     "precision": {"type": int, "help": "binary digits to which the bins' limits are exact"},
     "depth": {"type": int, "help": "deepest level to show"},
