@@ -46,13 +46,16 @@ def attach(
     """Join ``results`` to ``rows``, whose columns are packed into the struct ``row``.
 
     ``key`` gives, for each key column of ``results``, its value in terms of ``rows``. Being packed,
-    the caller's columns cannot clash with any other, whatever their names and types.
+    the caller's columns cannot clash with any other, whatever their names and types. They go
+    through the join singly, so that one which is dropped afterwards is never shuffled.
     """
-    packed = rows.select(F.struct("*").alias("row"), *named(key))
+    fields = {f"_{place}": field for place, field in enumerate(rows.schema)}
+    loose = rows.select("*", *key.values()).toDF(*fields, *key)
     # Not every type can be hashed, so rows are spread by their texts and numbers alone.
-    plain = (f.name for f in rows.schema if isinstance(f.dataType, StringType | NumericType))
-    spread_by = [*key, *(f"row.`{name.replace('`', '``')}`" for name in plain)]
-    return spread_join(packed, results, list(key), how, spread_by)
+    plain = (n for n, f in fields.items() if isinstance(f.dataType, StringType | NumericType))
+    joined = spread_join(loose, results, list(key), how, [*key, *plain])
+    row = F.struct(*(F.col(name).alias(field.name) for name, field in fields.items()))
+    return joined.withColumn("row", row).drop(*fields)
 
 
 def per_document(decisions: DataFrame) -> DataFrame:

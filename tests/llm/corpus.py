@@ -66,6 +66,19 @@ def assert_passed_through(result: DataFrame, *replaced: str) -> None:
     assert {value for name in names for value in table[name].to_pylist()} == {"theirs"}
 
 
+def shuffles_of(column: str, result: DataFrame) -> int:
+    """How many shuffles in the plan of ``result`` carry the stored ``column``, under any name."""
+    explain = result.sparkSession._jvm.PythonSQLUtils.explainString
+    plan = explain(result.select("*")._jdf.queryExecution(), "formatted")
+    scans = " ".join(re.findall(r"Scan parquet *\nOutput.*", plan))
+    names = re.findall(rf"\b{column}#\d+", scans)
+    assert names
+    for name in names:
+        names += re.findall(rf"\b{name} AS (\w+#\d+)", plan)
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", plan)
+    return sum(bool(set(names) & set(re.findall(r"\w+#\d+", line))) for line in shuffled)
+
+
 def in_any_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(map(tuple, rows), key=repr)
 
