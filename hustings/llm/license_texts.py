@@ -1,84 +1,110 @@
-"""The default templates of a licence scan: the usual ways to name and to grant common licences."""
+"""The default templates of a licence scan: the usual ways to name and to grant common licences.
+
+Brackets mark a template's *names*: the phrases without which a passage does not mean that licence,
+however much of the other wording it shares.
+"""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 RESERVED = "LicenseRef-All-Rights-Reserved"
+# SPDX's word for a licence that is there but was not recognised.
+UNKNOWN = "NOASSERTION"
 
-# SPDX identifiers, and the names under which notices cite them.
-_NAMES = {
-    "AGPL-3.0": ("the GNU Affero General Public License, version 3", "the AGPLv3"),
-    "Apache-2.0": ("the Apache License, Version 2.0", "the Apache 2.0 license"),
-    "BSD-2-Clause": ("the BSD 2-Clause License",),
-    "BSD-3-Clause": ("the BSD 3-Clause License",),
-    "CC-BY-4.0": ("CC BY 4.0", "Creative Commons Attribution 4.0"),
-    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0"),
+# SPDX identifiers, and the titles under which notices cite them.
+_TITLES = {
+    "AGPL-3.0": ("the GNU [Affero General] Public License, [version 3]", "the [AGPLv3]"),
+    "Apache-2.0": (
+        "the [Apache License], [Version 2.0]",
+        "the [Apache License 2.0]",
+        "the [Apache 2.0 license]",
+    ),
+    "BSD-2-Clause": ("the [BSD] [2-Clause] License",),
+    "BSD-3-Clause": ("the [BSD] [3-Clause] License",),
+    "CC-BY-4.0": ("[CC BY 4.0]", "Creative [Commons Attribution 4.0]"),
+    "CC-BY-NC-4.0": ("[CC BY-NC 4.0]", "Creative Commons [Attribution-NonCommercial 4.0]"),
     "CC-BY-NC-SA-4.0": (
-        "CC BY-NC-SA 4.0",
-        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0",
+        "[CC BY-NC-SA 4.0]",
+        "Creative Commons [Attribution-NonCommercial-ShareAlike 4.0]",
     ),
-    "CC-BY-ND-4.0": ("CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0"),
-    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0"),
-    "CC0-1.0": ("CC0 1.0 Universal",),
-    "EPL-2.0": ("the Eclipse Public License 2.0",),
-    "GPL-2.0": ("the GNU General Public License, version 2", "the GPLv2"),
-    "GPL-3.0": ("the GNU General Public License, version 3", "the GPLv3"),
-    "ISC": ("the ISC License",),
-    "LGPL-2.1": ("the GNU Lesser General Public License, version 2.1", "the LGPLv2.1"),
-    "LGPL-3.0": ("the GNU Lesser General Public License, version 3", "the LGPLv3"),
-    "MIT": ("the MIT License",),
-    "MPL-2.0": ("the Mozilla Public License, Version 2.0",),
-    "Unlicense": ("the Unlicense",),
+    "CC-BY-ND-4.0": ("[CC BY-ND 4.0]", "Creative Commons [Attribution-NoDerivatives 4.0]"),
+    "CC-BY-SA-4.0": ("[CC BY-SA 4.0]", "Creative Commons [Attribution-ShareAlike 4.0]"),
+    "CC0-1.0": ("[CC0 1.0] Universal",),
+    "EPL-2.0": ("the [Eclipse Public] License [2.0]",),
+    "GFDL-1.2": ("the GNU [Free Documentation] License, [Version 1.2]",),
+    "GFDL-1.3": ("the GNU [Free Documentation] License, [Version 1.3]",),
+    "GPL-2.0": ("the [GNU General] Public License, [version 2]", "the [GPLv2]"),
+    "GPL-3.0": ("the [GNU General] Public License, [version 3]", "the [GPLv3]"),
+    "ISC": ("the [ISC License]",),
+    "LGPL-2.0": ("the GNU [Library General] Public License, [version 2]",),
+    "LGPL-2.1": ("the GNU [Lesser General] Public License, [version 2.1]", "the [LGPLv2.1]"),
+    "LGPL-3.0": ("the GNU [Lesser General] Public License, [version 3]", "the [LGPLv3]"),
+    "MIT": ("the [MIT License]",),
+    "MPL-1.1": ("the [Mozilla Public] License, Version [1.1]",),
+    "MPL-2.0": ("the [Mozilla Public] License, Version [2.0]",),
+    "Unlicense": ("[the Unlicense]",),
 }
 _LEAD_INS = ("", "Licensed under ", "Released under ", "This work is licensed under ")
+# What shows that a passage is a notice, whichever licence it may name.
+_NOTICES = (
+    "[SPDX-License-Identifier]:",
+    "[Licensed under] the License",
+    "This work is [licensed under] a license",
+    "[Released under] the [License]",
+    "[Distributed under] the terms of the [License]",
+)
 
 # The operative sentences of the licences themselves, or of the headers that they prescribe.
 _GNU = (
     "This program is free software: you can redistribute it and/or modify it under the terms of "
-    "the GNU {} Public License as published by the Free Software Foundation, either version {} of "
-    "the License, or (at your option) any later version."
+    "the [GNU {}] Public License as published by the Free Software Foundation, either [version {}] "
+    "of the License, or (at your option) any later version."
 )
 _BSD = (
-    "Redistribution and use in source and binary forms, with or without modification, are "
+    "[Redistribution and use] in source and binary forms, with or without modification, are "
     "permitted provided that the following conditions are met: Redistributions of source code must "
     "retain the above copyright notice, this list of conditions and the following disclaimer. "
-    "Redistributions in binary form must reproduce the above copyright notice, this list of "
+    "Redistributions in binary form [must reproduce] the above copyright notice, this list of "
     "conditions and the following disclaimer in the documentation and/or other materials provided "
     "with the distribution."
 )
 _GRANTS = {
     "AGPL-3.0": _GNU.format("Affero General", "3"),
-    "Apache-2.0": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use '
-    "this file except in compliance with the License. You may obtain a copy of the License at. "
+    "Apache-2.0": 'Licensed under the [Apache License], [Version 2.0] (the "License"); you may not '
+    "use this file except in compliance with the License. You may obtain a copy of the License at. "
     "Unless required by applicable law or agreed to in writing, software distributed under the "
     'License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND.',
     "BSD-2-Clause": _BSD,
     "BSD-3-Clause": f"{_BSD} Neither the name of the copyright holder nor the names of its "
-    "contributors may be used to endorse or promote products derived from this software without "
+    "contributors may be used to [endorse or promote] products derived from this software without "
     "specific prior written permission.",
     "GPL-2.0": _GNU.format("General", "2"),
     "GPL-3.0": _GNU.format("General", "3"),
-    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with "
-    "or without fee is hereby granted, provided that the above copyright notice and this "
+    "ISC": "[Permission to use], copy, modify, and/or distribute this software for any purpose "
+    "[with or without fee] is hereby granted, provided that the above copyright notice and this "
     "permission notice appear in all copies.",
+    "LGPL-2.0": _GNU.format("Library General", "2"),
     "LGPL-2.1": _GNU.format("Lesser General", "2.1"),
     "LGPL-3.0": _GNU.format("Lesser General", "3"),
-    "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-    'software and associated documentation files (the "Software"), to deal in the Software without '
-    "restriction, including without limitation the rights to use, copy, modify, merge, publish, "
-    "distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the "
-    "Software is furnished to do so, subject to the following conditions:",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, "
-    "v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at",
-    "Unlicense": "This is free and unencumbered software released into the public domain.",
-    RESERVED: "All rights reserved.",
+    "MIT": "Permission is [hereby granted, free of charge], to any person obtaining a copy of this "
+    'software and associated documentation files (the "Software"), [to deal] in the Software '
+    "without restriction, including without limitation the rights to use, copy, modify, merge, "
+    "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to "
+    "whom the Software is furnished to do so, subject to the following conditions:",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the [Mozilla Public] License, "
+    "[v. 2.0]. If a copy of the MPL was not distributed with this file, You can obtain one at",
+    "Unlicense": "This is [free and unencumbered] software released into the [public domain].",
+    RESERVED: "[All rights reserved].",
 }
 
 
-def template_texts() -> Iterator[tuple[str, str]]:
-    """Each template's licence and text."""
-    yield from _GRANTS.items()
-    for identifier, names in _NAMES.items():
-        yield identifier, f"SPDX-License-Identifier: {identifier}"
-        yield from ((identifier, lead_in + name) for name in names for lead_in in _LEAD_INS)
+def template_texts() -> Iterator[tuple[str, str, list[str]]]:
+    """Each template's licence, text and names."""
+    marked = [*_GRANTS.items(), *((UNKNOWN, notice) for notice in _NOTICES)]
+    for identifier, titles in _TITLES.items():
+        marked.append((identifier, f"SPDX-License-[Identifier: {identifier}]"))
+        marked += [(identifier, lead_in + title) for title in titles for lead_in in _LEAD_INS]
+    for identifier, text in marked:
+        yield identifier, re.sub(r"[][]", "", text), re.findall(r"\[(.*?)]", text)

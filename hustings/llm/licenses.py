@@ -1,32 +1,24 @@
 """Finding the licence of every file in a tree, with built-in SQL functions only.
 
-Headers and licence files become sparse TF-IDF vectors of words and word pairs. A join on the terms
-gives their cosines with the templates, once for each distinct wording. A file that names no licence
-takes that of the nearest directory above it with a licence file, found by a join on paths.
+Headers and licence files are compared with templates by the cosine of their TF-IDF vectors, once
+for each distinct wording. A file that names no licence takes that of the nearest directory above it
+with a licence file, found by a join on paths.
 """
 
 from __future__ import annotations
 
-import json
-from collections import defaultdict
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hustings.llm.documents import attach, named, unpack
-from hustings.llm.license_texts import RESERVED, template_texts
+from hustings.llm.license_matching import TemplateIndex
+from hustings.llm.license_texts import RESERVED, UNKNOWN, template_texts
 from hustings.operators.frames import small_table
 from hustings.operators.joins import spread_join
 from hustings.sources.workspace import temporary_steps, written
 
-MIN_COSINE = 0.5
-# SPDX's word for a licence that is there but was not recognised.
-UNKNOWN = "NOASSERTION"
-
-# A template's squared length, in the whole units in which it is divided among its words.
-_FULL_MASS = 10_000
-# With more templates than this, several share one bound, which then lets more passages through.
-_BOUNDS = 256
 _LICENSE_FILE = (
     r"(?i)(?:^|/)(?:(?:un)?licen[sc]e|copying)(?:[-_][^/.]*(?:\.\d+)*)?"
     r"(?:\.(?:txt|md|rst|lesser))?\z"
@@ -36,163 +28,121 @@ _COMMENTS = (
     r'|(?s:/\*.*?(?:\*/|\z)|<!--.*?(?:-->|\z)|""".*?(?:"""|\z))'
 )
 _FILE = ["path", "digest"]
+_RESULT = ("license", "cosine", "origin", "license_path")
+
+
+@dataclass(frozen=True)
+class Thresholds:
+    """A passage matches a template from ``min_cosine`` on, and is sure of it from ``sure_cosine``.
+
+    In a passage of fewer than ``short_chars`` characters two or three words make up most of the
+    vector, so only a sure match counts there.
+    """
+
+    min_cosine: float = 0.5
+    sure_cosine: float = 0.7
+    short_chars: int = 24
 
 
 def default_templates(spark: SparkSession) -> DataFrame:
-    return small_table(spark, template_texts(), "license string, text string")
+    return small_table(spark, template_texts(), "license string, text string, names array<string>")
 
 
 def scan_licenses(
-    files: DataFrame, templates: DataFrame | None = None, min_cosine: float = MIN_COSINE
+    files: DataFrame, templates: DataFrame | None = None, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
     """Add ``license``, ``cosine``, ``origin`` and ``license_path`` to rows of ``path``, ``text``.
 
-    ``templates`` has a ``license`` and a ``text`` per row, any number for each licence. A header is
-    any line or comment, anywhere in a text. A licence file is known by its name, and is also
-    compared as a whole and by paragraph. Of a file's passages that reach ``min_cosine``, the one
-    that has the most in common with its template decides, though any grant comes before "all rights
-    reserved". Ties go to the licence that sorts last.
+    ``templates`` are those of :class:`TemplateIndex`, any number for each licence. A header is any
+    line or comment, anywhere in a text. A licence file is known by its name, and is also compared
+    as a whole and by paragraph. A passage means the licence of its nearest template; a notice that
+    names no known licence means ``UNKNOWN``.
+
+    Among a file's passages a sure grant comes first, then a sure unknown notice, then "all rights
+    reserved", then the rest. Within these ranks, the passage that has the most in common with its
+    template decides. Ties go to the licence that sorts last.
 
     ``origin`` is ``header``, ``license_file`` or ``inherited``, and ``license_path`` the file that
-    says so. Of several licence files in a directory the best match counts. One that matches nothing
-    is ``UNKNOWN``, and hides those further up. All four columns are null where nothing applies.
+    says so. Of several licence files in a directory, that with the greatest cosine counts; on a
+    tie, the last by licence and path. One that matches nothing is ``UNKNOWN`` too, and hides those
+    further up. All four columns are null where nothing applies.
 
     Paths are separated by ``/``. A file with a null or empty text can only inherit, and one with a
     null or empty path cannot. Every input row gives one row.
     """
     templates = default_templates(files.sparkSession) if templates is None else templates
     key = {"path": F.coalesce("path", F.lit("")), "digest": F.xxhash64("text")}
-    own = _own_licenses(files.select(*named(key), "text"), templates, min_cosine)
-    found = F.struct("cosine", "license", F.col("path").alias("license_path"))
-
-    declared = own.where("is_license_file").groupBy(_directory("path").alias("ancestor"))
-    directories = files.select(_directory("path").alias("directory")).dropna().distinct()
-    inherited = _nearest(directories, declared.agg(F.max(found).alias("inherited")))
-
-    rows = attach(files, own.select(*_FILE, "is_license_file", found.alias("own")), key)
-    rows = rows.withColumn("directory", _directory("path"))
-    rows = spread_join(rows, inherited, ["directory"], "left", _FILE)
-    origin = (
-        F.when(F.col("is_license_file"), "license_file")
-        .when(F.col("own").isNotNull(), "header")
-        .when(F.col("inherited").isNotNull(), "inherited")
-    )
-    best = F.coalesce("own", "inherited")
-    columns = {"license": best.license, "cosine": best.cosine, "origin": origin}
-    return unpack(rows, **columns, license_path=best.license_path)
-
-
-def best_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
-    """For each ``passage`` (an id) and its ``text``: the nearest template's ``license``.
-
-    ``cosine`` says how near it is, and ``shared`` is the dot product. Term frequencies are damped
-    by a logarithm. Rarity is measured on the templates; a term that none has says nothing about
-    which licence is meant, and gets the least weight there is.
-    """
-    return _best_matches(passages, *_template_vectors(templates))
-
-
-def _template_vectors(templates: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The templates' weighted terms, and the ``idf`` of each term."""
-    templates = templates.select("license", "text").dropna().distinct()
-    counts = _term_counts(templates.withColumn("template", F.xxhash64("license", "text")))
-    idf = 1 + F.log((1 + templates.count()) / (1 + F.count("*")))
-    rarity = written(counts.groupBy("term").agg(idf.alias("idf")))
-    return written(_vectors(counts, rarity, "template")), rarity
-
-
-def _vectors(terms: DataFrame, rarity: DataFrame, name: str) -> DataFrame:
-    weight = (1 + F.log("count")) * F.coalesce("idf", F.lit(1.0))
-    norm = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(name)))
-    weighed = spread_join(terms, rarity, ["term"], "left", [name])
-    columns = {f"{name}_weight": weight, f"{name}_norm": norm}
-    return weighed.withColumns(columns).drop("count", "idf")
+    with temporary_steps() as keep:
+        index = TemplateIndex(templates)
+        listing = written(_listing(files.select(*named(key), "text"), index, thresholds))
+        own = written(_own_licenses(listing, index, thresholds))
+        results = keep(own.drop("is_license_file").unionByName(_inherited(listing, own)))
+    return unpack(attach(files, results, key), **{name: F.col(name) for name in _RESULT})
 
 
-def _best_matches(passages: DataFrame, wanted: DataFrame, rarity: DataFrame) -> DataFrame:
-    seen = _vectors(_term_counts(passages), rarity, "passage")
-    shared = F.sum(F.col("passage_weight") * F.col("template_weight"))
-    cosine = shared / F.max(F.col("passage_norm") * F.col("template_norm"))
+def _listing(files: DataFrame, index: TemplateIndex, thresholds: Thresholds) -> DataFrame:
+    """Every file once with a null ``text``, and once more for each passage that may match."""
+    text, is_license_file = F.coalesce("text", F.lit("")), F.col("path").rlike(_LICENSE_FILE)
+    headers = F.concat(F.split(text, "\n"), F.regexp_extract_all(text, F.lit(_COMMENTS), 0))
+    whole = F.concat(F.array(text), F.split(text, r"\n[ \t\r]*\n"), headers)
+    passages = F.array_append(F.when(is_license_file, whole).otherwise(headers), None)
     return (
-        spread_join(seen, wanted, ["term"], "inner", ["passage"])
-        .groupBy("passage", "template", "license")
-        # Rounded, so that ties do not depend on the order in which terms were added up.
-        .agg(F.round(cosine, 9).alias("cosine"), F.round(shared, 6).alias("shared"))
-        .groupBy("passage")
-        .agg(F.max(F.struct("cosine", "shared", "license")).alias("best"))
-        .select("passage", "best.*")
+        files.withColumn("is_license_file", is_license_file)
+        .select(*_FILE, "is_license_file", F.explode(passages).alias("text"))
+        .where(F.isnull("text") | index.may_reach(F.col("text"), thresholds.min_cosine))
     )
 
 
-def _own_licenses(files: DataFrame, templates: DataFrame, min_cosine: float) -> DataFrame:
+def _own_licenses(listing: DataFrame, index: TemplateIndex, thresholds: Thresholds) -> DataFrame:
     """One row for each licence file, and for each other file with a header that matches."""
-    with temporary_steps() as keep:
-        wanted, rarity = _template_vectors(templates)
-        is_candidate = F.col("is_license_file") | _may_reach(wanted, min_cosine)
-        passages = written(_passages(files).where(is_candidate))
-        distinct = passages.select("passage", "text").distinct()
-        matches = _best_matches(distinct, wanted, rarity).where(F.col("cosine") >= min_cosine)
-        merit = F.struct(F.col("license") != RESERVED, "shared", "cosine", "license")
-        best = (
-            spread_join(passages.drop("text"), matches, ["passage"], "left", _FILE)
-            .where("is_license_file OR license IS NOT NULL")
-            .groupBy(*_FILE, "is_license_file")
-            .agg(F.max(merit).alias("best"))
-        )
-        name = F.coalesce("best.license", F.lit(UNKNOWN)).alias("license")
-        return keep(best.select(*_FILE, "is_license_file", name, "best.cosine"))
-
-
-def _may_reach(wanted: DataFrame, min_cosine: float) -> Column:
-    """False only for a ``text`` whose cosine with every template is below ``min_cosine``.
-
-    By Cauchy-Schwarz, the squared cosine is at most the share of the template's squared length that
-    lies on common terms. A word pair is put down to its longer word, so words alone give a bound.
-    """
-    longer = F.expr("array_max(transform(split(term, ' '), w -> struct(length(w), w))).w AS word")
-    mass = F.ceil(_FULL_MASS * F.sum((F.col("template_weight") / F.col("template_norm")) ** 2))
-    rows = wanted.groupBy("template", longer).agg(mass).collect()
-    places = {template: n % _BOUNDS for n, template in enumerate(sorted({row[0] for row in rows}))}
-    width = min(len(places), _BOUNDS)
-    masses = defaultdict(lambda: [0] * width)
-    for template, word, own in rows:
-        masses[word][places[template]] = max(masses[word][places[template]], own)
-
-    table = F.from_json(F.lit(json.dumps(masses)), "map<string, array<int>>")
-    bounds = F.aggregate(
-        F.array_intersect(F.map_keys(table), _words()),
-        F.array_repeat(F.lit(0), width),
-        lambda sums, word: F.zip_with(sums, table[word], lambda a, b: a + b),
+    passages = listing.dropna(subset="text").withColumn("passage", F.xxhash64("text"))
+    cosines = index.cosines(passages.select("passage", "text").distinct())
+    meanings = written(_meanings(cosines, thresholds.min_cosine))
+    is_known, is_sure = F.col("license") != UNKNOWN, F.col("cosine") >= thresholds.sure_cosine
+    matches = (
+        spread_join(passages, meanings, ["passage"], "inner", _FILE)
+        .where(is_sure | (F.length("text") >= thresholds.short_chars))
+        .unionByName(listing.where("is_license_file AND text IS NULL"), allowMissingColumns=True)
     )
-    return F.array_max(bounds) >= int(_FULL_MASS * min_cosine**2)
-
-
-def _passages(files: DataFrame) -> DataFrame:
-    text, is_license_file = F.coalesce("text", F.lit("")), F.col("path").rlike(_LICENSE_FILE)
-    comments = F.regexp_extract_all(text, F.lit(_COMMENTS), 0)
-    headers = F.concat(F.split(text, "\n"), comments)
-    whole = F.concat(F.array(text), F.split(text, r"\n[ \t\r]*\n"), headers)
-    passages = F.array_distinct(F.when(is_license_file, whole).otherwise(headers))
+    rank = F.when(F.col("license") == RESERVED, 1).when(is_sure, 2 + is_known.cast("int"))
+    merit = F.struct(rank, "shared", "cosine", "license")
     return (
-        files.withColumn("is_license_file", is_license_file)
-        .select(*_FILE, "is_license_file", F.explode(passages).alias("text"))
-        .withColumn("passage", F.xxhash64("text"))
+        matches.groupBy(*_FILE, "is_license_file")
+        .agg(F.max(merit).alias("best"))
+        .select(
+            *(*_FILE, "is_license_file", "best.cosine"),
+            F.coalesce("best.license", F.lit(UNKNOWN)).alias("license"),
+            F.expr("IF(is_license_file, 'license_file', 'header') AS origin"),
+            F.col("path").alias("license_path"),
+        )
     )
 
 
-def _words() -> Column:
-    """The words of ``text`` in lower case. Version 2.0 is version 2."""
-    plain = F.regexp_replace(F.lower("text"), r"(?<=\d)\.0\b", "")
-    plain = F.regexp_replace(plain, "licence", "license")
-    return F.regexp_extract_all(plain, F.lit(r"[\p{L}\d]++(?:\.\d++)*+"), 0)
+def _meanings(cosines: DataFrame, min_cosine: float) -> DataFrame:
+    """Each passage's nearest licence that it names; or, if it is a notice, the unknown one."""
+    is_named, is_known = F.col("is_named"), F.col("license") != UNKNOWN
+    match = F.struct((is_named & is_known).alias("is_meant"), "cosine", "shared", "license")
+    nearest = cosines.groupBy("passage").agg(
+        F.max(F.when(F.col("cosine") >= min_cosine, match)).alias("nearest"),
+        F.bool_or(is_named & ~is_known).alias("is_notice"),
+    )
+    name = F.when(F.col("nearest.is_meant"), F.col("nearest.license")).otherwise(UNKNOWN)
+    return nearest.where("nearest.is_meant OR (is_notice AND nearest IS NOT NULL)").select(
+        "passage", "nearest.cosine", "nearest.shared", name.alias("license")
+    )
 
 
-def _term_counts(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by one row per ``term``, with its ``count``."""
-    rest, words = texts.drop("text").columns, _words().alias("words")
-    pairs = F.transform("words", lambda word, n: F.concat(word, F.lit(" "), F.get("words", n + 1)))
-    terms = F.explode(F.concat("words", F.array_compact(pairs))).alias("term")
-    return texts.select(*rest, words).select(*rest, terms).groupBy(*rest, "term").count()
+def _inherited(listing: DataFrame, own: DataFrame) -> DataFrame:
+    """The files without a licence of their ``own`` that have a licence file above them."""
+    found = F.struct("cosine", "license", "license_path")
+    declared = own.where("is_license_file").groupBy(_directory("path").alias("ancestor"))
+    heirs = listing.where("text IS NULL").select(_FILE).distinct().join(own, _FILE, "left_anti")
+    heirs = heirs.withColumn("directory", _directory("path")).dropna()
+    directories = listing.select(_directory("path").alias("directory")).dropna().distinct()
+    nearest = _nearest(directories, declared.agg(F.max(found).alias("inherited")))
+    return spread_join(heirs, nearest, ["directory"], "inner", _FILE).select(
+        *_FILE, "inherited.*", F.lit("inherited").alias("origin")
+    )
 
 
 def _nearest(directories: DataFrame, declared: DataFrame) -> DataFrame:

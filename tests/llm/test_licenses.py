@@ -8,14 +8,25 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from hustings.llm.license_texts import RESERVED, template_texts
-from hustings.llm.licenses import UNKNOWN, best_templates, scan_licenses
+from hustings.llm import license_matching
+from hustings.llm.documents import read_table
+from hustings.llm.license_matching import TemplateIndex
+from hustings.llm.license_texts import RESERVED, UNKNOWN, template_texts
+from hustings.llm.licenses import scan_licenses
 from hustings.operators.frames import small_table
-from tests.llm.corpus import assert_passed_through, in_any_order, prose, with_clashes
-from tests.support import physical_plan, rows_of
+from tests.llm.corpus import (
+    assert_passed_through,
+    in_any_order,
+    prose,
+    shuffles_of,
+    with_clashes,
+)
+from tests.support import physical_plan, rows_of, sample_dir
 
-GRANTS = dict(reversed(list(template_texts())))
+GRANTS = {name: text for name, text, _ in reversed(list(template_texts()))}
+FILES = "path string, text string"
 
 
 def _comment(text: str) -> str:
@@ -46,7 +57,7 @@ def test_own_and_inherited_licences(spark, no_broadcast):
         (None, "Licensed under the Apache License, Version 2.0.", "Apache-2.0", "header"),
         (None, None, None, None),
     ]
-    table = small_table(spark, [file[:2] for file in files], "path string, text string")
+    table = small_table(spark, [file[:2] for file in files], FILES)
     scanned = scan_licenses(with_clashes(table))
     found = scanned.select("path", "license", "origin").collect()
     assert in_any_order(found) == in_any_order((path, *rest) for path, _, *rest in files)
@@ -77,28 +88,115 @@ def test_sparse_cosines_equal_dense_ones(spark):
         max(sum(weight * other[term] for term, weight in vector.items()) for other in wanted)
         for vector in map(unit_vector, passages)
     ]
-    found = best_templates(
-        small_table(spark, enumerate(passages), "passage long, text string"),
-        small_table(spark, zip(templates, templates), "license string, text string"),
-    )
-    assert [c for _, c in rows_of(found.select("passage", "cosine"))] == pytest.approx(expected)
+    table = small_table(spark, zip(templates, templates), "license string, text string")
+    numbered = small_table(spark, enumerate(passages), "passage long, text string")
+    found = TemplateIndex(table).cosines(numbered).groupBy("passage").max("cosine")
+    assert [cosine for _, cosine in rows_of(found)] == pytest.approx(expected)
 
 
 def test_every_template_is_found_when_it_stands_alone_as_a_header(spark):
-    headers = [*template_texts(), ("CC-BY-SA-4.0", "CC-BY-SA 4.0")]
+    headers = [*(template[:2] for template in template_texts()), ("CC-BY-SA-4.0", "CC-BY-SA 4.0")]
     files = [(f"{n:03}", f"{text}\n{prose(n, 30)}") for n, (_, text) in enumerate(headers)]
-    scanned = scan_licenses(small_table(spark, files, "path string, text string"))
+    scanned = scan_licenses(small_table(spark, files, FILES))
     assert [name for _, name in rows_of(scanned.select("path", "license"))] == [
         name for name, _ in headers
     ]
 
 
-def test_a_scan_finds_what_comparing_every_line_with_own_templates_does(spark):
+@pytest.mark.parametrize("max_key_words", [10, 1_000])
+def test_a_scan_finds_what_comparing_every_line_does(spark, monkeypatch, max_key_words):
+    monkeypatch.setattr(license_matching, "MAX_KEY_WORDS", max_key_words)
     chance, words = random.Random(4), prose("vocabulary", 150).split()
     texts = [" ".join(chance.choices(words, k=chance.randint(1, 5))) for _ in range(700)]
     templates = small_table(spark, zip(texts[:300], texts), "license string, text string")
-    files = small_table(spark, zip(map(str, range(400)), texts[300:]), "path string, text string")
-    compared = best_templates(files.withColumnRenamed("path", "passage"), templates)
-    expected = rows_of(compared.where("cosine >= 0.5").select("passage", "license"))
+    files = small_table(spark, zip(map(str, range(400)), texts[300:]), FILES)
+    passages = files.withColumnRenamed("path", "passage")
+    compared = TemplateIndex(templates).cosines(passages).join(passages, "passage")
+    matches = compared.where("cosine >= IF(length(text) < 24, 0.7, 0.5)").groupBy("passage")
+    expected = rows_of(matches.agg(F.expr("max(struct(cosine, shared, license)).license")))
     assert 20 < len(expected) < 380
     assert rows_of(scan_licenses(files, templates).select("path", "license").dropna()) == expected
+
+
+def test_a_licence_is_reported_only_where_it_is_named(spark):
+    library_gpl = (
+        "GNU LIBRARY GENERAL PUBLIC LICENSE\nVersion 2, June 1991\n\nyou must alter all the "
+        "notices that refer to this License, so\nthat they refer to the ordinary GNU General "
+        "Public License, version 2,\ninstead of to this License."
+    )
+    files = [
+        ("LICENSE", GRANTS["ISC"], "ISC"),
+        ("german", "Den mit.", "ISC"),
+        ("prose", "The by nd of the work is under the version 4.", "ISC"),
+        ("closed", "By nd.\nAll rights reserved.", RESERVED),
+        ("changelog", "## Version 2.0\n* Faster", "ISC"),
+        ("proprietary", "This work is licensed under a proprietary license", UNKNOWN),
+        *((name, f"SPDX-License-Identifier: {name}", UNKNOWN) for name in ("BUSL-1.1", "Zlib")),
+        ("private.js", "// SPDX-License-Identifier: UNLICENSED", UNKNOWN),
+        ("older.c", "Licensed under the Apache License, Version 1.1", UNKNOWN),
+        ("stricter", "This work is licensed under CC BY-NC-ND 4.0", UNKNOWN),
+        ("aside", f"All rights reserved.\n{prose(1, 45)} unlike the MIT License", RESERVED),
+        ("mention", f"{prose(1, 45)} unlike the MIT License", "MIT"),
+        ("a/LICENSE", "MOZILLA PUBLIC LICENSE\nVersion 1.1\n\n2. Source Code License.", "MPL-1.1"),
+        ("b/COPYING", library_gpl, "LGPL-2.0"),
+        ("c/COPYING", "GNU Free Documentation License\nVersion 1.3, 3 November 2008", "GFDL-1.3"),
+        ("d/COPYING", "GNU GENERAL PUBLIC LICENSE\nVersion 1, February 1989", UNKNOWN),
+    ]
+    scanned = scan_licenses(small_table(spark, [file[:2] for file in files], FILES))
+    assert dict(rows_of(scanned.select("path", "license"))) == {p: name for p, _, name in files}
+
+
+def test_inheritance_equals_a_walk_up_the_tree(spark):
+    chance, choices = random.Random(6), ["MIT", "ISC", "GPL-3.0", "MPL-2.0"]
+    folders = sorted({"/".join(chance.choices("abc", k=chance.randint(1, 5))) for _ in range(150)})
+    # Some folders have two licence files, which match equally well.
+    declared = {
+        f"{folder}/{name}": chance.choice(choices)
+        for folder in chance.sample(folders, 25)
+        for name in chance.sample(["LICENSE", "COPYING.txt"], chance.randint(1, 2))
+    }
+    files = [(path, GRANTS[name]) for path, name in declared.items()]
+    files += [(f"{folder}/code.py", prose(folder, 5)) for folder in folders]
+
+    def walk(folder: str) -> tuple:
+        here = [(n, path) for path, n in declared.items() if path.rpartition("/")[0] == folder]
+        return max(here) if here else walk(folder.rpartition("/")[0]) if folder else (None, None)
+
+    scanned = scan_licenses(small_table(spark, files, FILES)).where("path LIKE '%.py'")
+    assert rows_of(scanned.select("path", "license", "license_path")) == sorted(
+        (f"{folder}/code.py", *walk(folder)) for folder in folders
+    )
+
+
+def test_equally_good_templates_tie_for_the_last_licence(spark):
+    templates = small_table(spark, [("A", "x y"), ("B", "x y")], "license string, text string")
+    files = small_table(spark, [("f", "x y")], FILES)
+    assert scan_licenses(files, templates).first().license == "B"
+
+
+def test_no_files_or_no_templates(spark):
+    assert scan_licenses(small_table(spark, [], FILES)).isEmpty()
+    nothing = small_table(spark, [], "license string, text string")
+    files = small_table(spark, [("LICENSE", GRANTS["MIT"])], FILES)
+    assert scan_licenses(files, nothing).first().license == UNKNOWN
+
+
+def test_exactly_the_sample_documents_with_a_notice_have_a_licence(spark, no_broadcast):
+    notices = {
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "Released under the MIT License.": "MIT",
+        "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
+        "All rights reserved.": RESERVED,
+    }
+    files = read_table(spark, sample_dir("sf0.1"), "documents")
+    files = files.selectExpr("string(doc_id) AS path", "text")
+    expected = [
+        (path, name)
+        for path, text in rows_of(files)
+        for notice, name in notices.items()
+        if notice in text
+    ]
+    scanned = scan_licenses(files).select("path", "license")
+    assert rows_of(scanned.dropna()) == expected
+    assert shuffles_of("text", scanned) == 0
