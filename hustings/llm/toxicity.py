@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,8 +22,6 @@ from hustings.sources.workspace import temporary_steps, written
 TOXIC_SCORE = 0.7
 
 _STEM_LENGTHS = range(3, 9)
-# One document counts for at most so many uses of a term.
-_MAX_USES = 4
 # Densities are told apart in steps of this size when the threshold is chosen.
 _DENSITY_STEP = 1e-4
 
@@ -33,15 +32,18 @@ class Learning:
 
     At most ``max_labels`` labelled documents are used, chosen by a hash of their id. A term must be
     in ``min_documents`` toxic ones, be ``min_lift`` times as frequent there as in clean ones, and
-    have a likelihood-ratio statistic of ``min_evidence``. The lexicon gains the ``max_terms`` terms
-    with the most evidence, which bounds what is sent to the tasks.
+    have a likelihood-ratio statistic of ``min_evidence``. Every such term joins the lexicon, whose
+    size is thus bounded by the vocabulary of the labelled documents.
+
+    A document counts for at most ``max_uses`` uses of a term, so that one text which repeats a word
+    endlessly cannot make it look offensive, or harmless.
     """
 
     max_labels: int = 20_000
     min_documents: int = 2
     min_lift: float = 5.0
     min_evidence: float = 20.0
-    max_terms: int = 50_000
+    max_uses: int = 4
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
@@ -107,7 +109,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_labels: int) -> DataFrame:
 def _telling_terms(
     examples: DataFrame, toxic_words: int, clean_words: int, learning: Learning
 ) -> DataFrame:
-    uses = examples.select("toxic", per_text(_term_uses, "map<string, int>").alias("uses"))
+    counted = per_text(partial(_term_uses, max_uses=learning.max_uses), "map<string, int>")
+    uses = examples.select("toxic", counted.alias("uses"))
     counts = (
         uses.select("toxic", F.explode("uses").alias("term", "n"))
         .groupBy("term")
@@ -128,8 +131,6 @@ def _telling_terms(
     return (
         counts.where(F.col("n_documents") >= learning.min_documents)
         .where((lift > learning.min_lift) & (evidence >= learning.min_evidence))
-        .orderBy(evidence.desc(), "term")
-        .limit(learning.max_terms)
         .select("term", 1 - learning.min_lift / lift)
     )
 
@@ -156,9 +157,9 @@ def _sketch(text: bytes) -> tuple[int, int]:
     return min(map(xxh3_64_intdigest, map(b" ".join, triples))) >> 1, len(words)
 
 
-def _term_uses(text: bytes) -> list[tuple[str, int]]:
+def _term_uses(text: bytes, max_uses: int) -> list[tuple[str, int]]:
     words = [word.decode() for word in folded_words(text)]
     uses = Counter(words)
     for length in _STEM_LENGTHS:
         uses.update([f"{word[:length]}*" for word in words if len(word) >= length])
-    return [(term, min(n, _MAX_USES)) for term, n in uses.items()]
+    return [(term, min(n, max_uses)) for term, n in uses.items()]

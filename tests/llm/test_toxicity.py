@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+import random
+from collections import Counter
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -63,6 +67,49 @@ def test_a_stem_is_learned_but_not_the_words_of_a_much_copied_text(spark):
     assert lexicon.density(prose(0, 60).encode()) == 0
 
 
+@given(st.data())
+def test_any_mix_of_disguises_folds_to_the_plain_text(data):
+    ways = {"a": "aA4@\u0430\u03b1", "e": "eE3\u0435ｅ", "o": "oO0\u043e\u03bf", "s": "sS5$\u0455"}
+    plain = "pathetic worthless moron"
+    disguised = "".join(data.draw(st.sampled_from(ways.get(c, c))) for c in plain)
+    assert Lexicon().density(disguised.encode()) == Lexicon().density(plain.encode()) > 0
+
+
+def test_terms_and_threshold_equal_those_of_plain_counting(spark):
+    chance = random.Random(5)
+    texts = [
+        f"{prose(n, 40)} {' '.join(chance.choices(['qwyx', 'wrrx'], k=chance.randint(0, most)))}"
+        for n, most in enumerate([6] * 40 + [1] * 20 + [0] * 100)
+    ]
+    # The first document is labelled both ways, which makes it toxic.
+    labels = small_table(spark, [(0, 0), *((n, int(n < 40)) for n in range(160))], LABELS)
+    docs = documents(spark, [(n, text, None) for n, text in enumerate(texts)])
+    lexicon = fit_lexicon(docs, labels, Lexicon({}))
+
+    def uses(text: str) -> Counter:
+        words = text.split()
+        return Counter([*words, *(f"{w[:k]}*" for w in words for k in range(3, len(w) + 1))])
+
+    toxic, clean = list(map(uses, texts[:40])), list(map(uses, texts[40:]))
+    sizes = [len(" ".join(part).split()) for part in (texts[:40], texts[40:])]
+    expected = {}
+    for term in set().union(*toxic):
+        seen = [sum(min(text[term], 4) for text in part) for part in (toxic, clean)]
+        lift = seen[0] / sizes[0] / ((seen[1] + 0.5) / sizes[1])
+        rate = sum(seen) / sum(sizes)
+        evidence = sum(2 * n * math.log(n / (rate * size)) for n, size in zip(seen, sizes) if n)
+        if sum(term in text for text in toxic) >= 2 and lift > 5 and evidence >= 20:
+            expected[term] = 1 - 5 / lift
+    assert "qwyx" in expected and lexicon.terms == pytest.approx(expected)
+
+    densities = [lexicon.density(text.encode()) for text in texts]
+
+    def errors(threshold: float) -> int:
+        return sum((density >= threshold) != (n < 40) for n, density in enumerate(densities))
+
+    assert errors(lexicon.threshold) == min(map(errors, densities))
+
+
 def test_labels_of_one_class_teach_nothing(spark):
     labels = small_table(spark, [(907, 0), (906, None)], LABELS)
     assert fit_lexicon(documents(spark, odd_rows()), labels) == Lexicon()
