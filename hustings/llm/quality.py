@@ -46,11 +46,11 @@ class QualityRules:
     A document fails the base rules if it has fewer than ``min_words`` words, or more than
     ``max_repeat_percent`` of them in five-word windows that it repeats.
 
-    A line is shared if it is in more than ``max_line_documents`` documents of the host. One of
-    ``min_line_words`` words is removed, whatever the host's size, if more than that many of them
-    are independent: they have ``min_words`` words, and ``min_own_share`` of all theirs, outside
-    shared lines. Near copies are not, so they keep the text that they have in common. Shorter lines
-    recur by chance. Any shared line goes if it is in more than ``max_line_share`` of the documents.
+    A line is shared if it is in more than ``max_line_documents`` documents of the host. It is
+    removed if more than that many of them are independent: they have ``min_words`` words, and
+    ``min_own_share`` of all theirs, outside shared lines. Near copies are not, so on a host of any
+    size they keep the text that they have in common. A line of fewer than ``min_line_words`` words
+    recurs by chance, and must also be in more than ``max_line_share`` of the host's documents.
 
     A document is depleted if that leaves it fewer than ``min_words`` words, or less than
     ``min_remaining_share`` of its words.
@@ -145,9 +145,8 @@ def _boilerplate(measured: DataFrame, rules: QualityRules) -> DataFrame:
     hosts = texts.groupBy("host").agg((rules.max_line_share * F.count("*")).alias("limit"))
     shared = spread_join(counts, hosts, ["host"], "inner", ["hash"])
     shared = written(shared.selectExpr("host", "hash", "n_documents > limit AS is_widespread"))
-    lines = written(spread_join(lines, shared, ["host", "hash"], "left_semi", ["digest"]))
-    widespread = shared.where("is_widespread").select("host", "hash")
-    frequent = written(widespread.union(_in_independent_texts(lines, rules)))
+    lines = written(spread_join(lines, shared, ["host", "hash"], "inner", ["digest"]))
+    frequent = written(_in_independent_texts(lines, rules))
 
     removed = spread_join(lines, frequent, ["host", "hash"], "left_semi", ["digest"])
     return removed.groupBy(_CONTENT).agg(
@@ -157,9 +156,10 @@ def _boilerplate(measured: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def _in_independent_texts(shared: DataFrame, rules: QualityRules) -> DataFrame:
-    """Of the ``shared`` lines, those of several words in too many texts that otherwise differ."""
-    long_lines = F.collect_set(F.when(F.col("words") >= rules.min_line_words, F.col("hash")))
-    texts = shared.groupBy(_CONTENT).agg(F.sum("words").alias("words"), long_lines.alias("hashes"))
+    """Of the ``shared`` lines, those in too many texts that otherwise differ to be by chance."""
+    is_telling = F.col("is_widespread") | (F.col("words") >= rules.min_line_words)
+    telling = F.collect_set(F.when(is_telling, F.col("hash")))
+    texts = shared.groupBy(_CONTENT).agg(F.sum("words").alias("words"), telling.alias("hashes"))
     needed = F.greatest(F.lit(rules.min_words), rules.min_own_share * F.col("n_words"))
     return (
         texts.where(F.col("n_words") - F.col("words") >= needed)

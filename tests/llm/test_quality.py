@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -94,3 +96,52 @@ def test_a_footer_goes_on_a_host_of_any_size_and_near_copies_keep_their_text(spa
         (4, False, [0]),
         *((n, True, [3]) for n in range(5, 20)),
     ]
+
+
+def test_near_copies_fare_alike_on_a_small_and_a_large_host(spark):
+    story = [prose(("story", k), 40) for k in range(5)]
+    copies = [
+        "\n".join(line + f" {prose(n, 2)}" * (k == n % 3) for k, line in enumerate(story))
+        for n in range(6)
+    ]
+    rows = [
+        (n, text, f"host of {size}")
+        for size in (6, 506, 706)
+        for n, text in enumerate([*copies, *(prose(k, 12) for k in range(size - 6))])
+    ]
+    assert judge_documents(documents(spark, rows)).where("n_removed_words > 0").isEmpty()
+
+
+def test_removed_lines_equal_those_of_plain_counting(spark):
+    chance = random.Random(3)
+    stock = [prose(("stock", n), chance.choice([1, 2, 6, 15])) for n in range(60)]
+    rows = []
+    for n in range(900):
+        lines = chance.choices(stock, [1 / (k + 1) ** 1.5 for k in range(60)], k=n % 4)
+        lines = [chance.choice([line, f"{line.upper()}!"]) for line in lines]
+        lines.insert(chance.randint(0, 2), prose(n % 850, chance.choice([0, 5, 12, 40])))
+        rows.append((n, "\n".join(lines), chance.choice(["big"] * 6 + ["small", None])))
+
+    def lines_of(text: str) -> list[tuple]:
+        return [tuple(re.findall(r"\w+", line.lower())) for line in text.split("\n")]
+
+    def verdict(text: str, host: str | None) -> tuple:
+        removed = [n for n, line in enumerate(lines_of(text)) if line in boilerplate[host]]
+        left = sum(len(line) for line in lines_of(text) if line not in boilerplate[host])
+        n_words, *_, base_failed = _plain_statistics(text)
+        return removed, not base_failed and left >= max(10, n_words / 4)
+
+    boilerplate = {}
+    for host in ("big", "small", None):
+        texts = [lines_of(text) for text in {text for _, text, own in rows if own == host}]
+        counts, independent = Counter(line for text in texts for line in set(text)), Counter()
+        for text in texts:
+            own = sum(len(line) for line in text if counts[line] <= 3)
+            independent.update(set(text) if own >= max(10, sum(map(len, text)) / 2) else ())
+        boilerplate[host] = {
+            line
+            for line, n in independent.items()
+            if line and n > 3 and (len(line) >= 3 or counts[line] > len(texts) / 100)
+        }
+    judged = judge_documents(documents(spark, rows)).select("doc_id", "removed_lines", "kept")
+    assert sorted(map(tuple, judged.collect())) == [(n, *verdict(*rest)) for n, *rest in rows]
