@@ -25,6 +25,7 @@ from hustings.llm.documents import (
     broadcast,
     identity,
     named,
+    per_text,
     read_table,
     slices,
     unpack,
@@ -57,10 +58,14 @@ class Search:
     BM25 score that the entry gets for itself.
 
     The overlap of a question or answer is the share of its words in runs of ``run_words`` words
-    that stand near the passage. ``min_overlap`` of the question confirms the item, and so does that
-    much of the answer, unless the part has fewer than ``min_words`` words: such a one proves
-    nothing alone and needs the other. An item with fewer words in all is looked up whole, and is
-    confirmed only where its question and answer stand together word for word.
+    that stand near the passage. ``min_overlap`` of both confirms the item. An answer alone never
+    does, since many are stock phrases. So are the openings of many questions: a question alone must
+    have ``min_words`` words and be there whole. Only if there is no answer to ask for is
+    ``min_overlap`` enough, provided that it comes to ``quote_words`` words.
+
+    An item with fewer than ``min_words`` words in all is confirmed only where its question and
+    answer stand together word for word. One with fewer than ``min_item_words`` turns up in innocent
+    texts and is not looked for; :func:`skipped_items` lists these.
 
     A quote of ``quote_words`` words in a row confirms an item whatever its overlaps. None is
     missed: items are also indexed in stretches of half a quote, of which a quote holds at least one
@@ -76,6 +81,7 @@ class Search:
     run_words: int = 3
     min_overlap: float = 0.7
     min_words: int = 8
+    min_item_words: int = 4
     quote_words: int = 13
     shard_bytes: int = 16 << 20
 
@@ -83,6 +89,14 @@ class Search:
     def threshold(self) -> int:
         return max(1, round(self.min_score * FULL_SCORE))
 
+    def confirms(self, n_question: int, n_answer: int, question: float, answer: float) -> bool:
+        """Whether these overlaps prove an item whose parts have so many words."""
+        if question == 1 and n_question >= self.min_words:
+            return True
+        if not n_answer:
+            return question >= self.min_overlap and question * n_question >= self.quote_words
+        return min(question, answer) >= self.min_overlap
+
 
 def questions_and_answers(benchmark: DataFrame) -> DataFrame:
     """Items that come as one ``text``, as ``item_id``, ``question`` and ``answer``.
@@ -129,6 +143,13 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, search: Search = Search
     return unpack(attach(docs, found, identity(), "left_anti"))
 
 
+def skipped_items(items: DataFrame, search: Search = Search()) -> DataFrame:
+    """The items that are too short to be looked for, with their ``n_words``."""
+    joined = items.withColumn("n_words", F.concat_ws(" ", "question", "answer"))
+    n_words = per_text(lambda text: len(word_hashes(text)), "long", "n_words")
+    return joined.withColumn("n_words", n_words).where(F.col("n_words") < search.min_item_words)
+
+
 def benchmark_contamination(spark: SparkSession, input_dir: str) -> DataFrame:
     """For every document, whether it contains items of the benchmark, and which."""
     docs = read_table(spark, input_dir, "documents").select("doc_id", "text")
@@ -212,7 +233,7 @@ class _Shard:
         # The short items, by their number of words and the hash of them all.
         self._short: dict[int, dict[int, list[int]]] = defaultdict(dict)
         for number, (_, *parts) in self._items.items():
-            if 0 < (n_words := sum(map(len, parts))) < search.min_words:
+            if search.min_item_words <= (n_words := sum(map(len, parts))) < search.min_words:
                 [whole] = gram_hashes(np.concatenate(parts), n_words).tolist()
                 self._short[n_words].setdefault(whole, []).append(number)
 
@@ -248,9 +269,9 @@ class _Shard:
         margin = sum(map(len, parts))
         near = words[max(0, start - margin) : start + 2 * search.stride + margin]
         overlaps = tuple(overlap(part, near, search.run_words) for part in parts)
-        evidence = sum(len(p) for p, share in zip(parts, overlaps) if share >= search.min_overlap)
         quotes = (gram_hashes(text, search.quote_words) for text in (np.concatenate(parts), near))
-        return overlaps if evidence >= search.min_words or np.isin(*quotes).any() else None
+        is_confirmed = search.confirms(*map(len, parts), *overlaps) or np.isin(*quotes).any()
+        return overlaps if is_confirmed else None
 
 
 def _words(text: str | None) -> np.ndarray:
@@ -260,7 +281,7 @@ def _words(text: str | None) -> np.ndarray:
 def _pieces(question: bytes | None, answer: bytes | None, search: Search) -> list[tuple]:
     """An item's terms in pieces, each with its worth.
 
-    A part that can confirm the item alone gets its own pieces.
+    A part of ``min_words`` words gets its own pieces, so that the two may stand apart in a text.
     """
     parts = [word_hashes(question), word_hashes(answer)]
     whole = np.concatenate(parts)

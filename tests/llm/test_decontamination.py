@@ -10,12 +10,20 @@ from hustings.llm.decontamination import (
     benchmark_contamination,
     drop_contaminated,
     questions_and_answers,
+    skipped_items,
     with_contamination,
 )
 from hustings.llm.documents import read_table
 from hustings.llm.wand import InvertedIndex
 from hustings.operators.frames import small_table
-from tests.llm.corpus import assert_passed_through, documents, in_any_order, odd_rows, prose
+from tests.llm.corpus import (
+    assert_passed_through,
+    documents,
+    in_any_order,
+    odd_rows,
+    prose,
+    shuffles_of,
+)
 from tests.support import rows_of, sample_dir
 
 ITEM_SCHEMA = "item_id long, question string, answer string"
@@ -57,13 +65,15 @@ def test_items_are_found_wherever_and_however_they_are_quoted(spark, search):
         f"{question}? {answer}": [1],
         question.upper().replace(" ", " —\n"): [1],
         " ".join([*words[:12], "changed", *words[13:]]): [1],
-        answer: [1],
+        f"{answer}, as to {' '.join([*words[:12], 'x', *words[13:24], 'x', *words[25:]])}": [1],
         " ".join(words[5:20]): [1],
         f"{ITEMS[1][1]} and {question}": [1, 2],
         "What is two plus two? It makes exactly four.": [3],
         "问：下列哪一个城市是首都？答：北京。": [7],
         ITEMS[5][1]: [],
         "too short to tell": [4],
+        answer: None,
+        " ".join([*words[:12], "x", *words[13:24], "x", *words[25:]]): None,
         "what is two plus two": None,
         "too short": None,
         "too short not to tell": None,
@@ -81,7 +91,7 @@ def test_items_are_found_wherever_and_however_they_are_quoted(spark, search):
     expected = [(n, ids) for n, ids in enumerate(quotes.values()) if ids is not None]
     assert rows_of(found) == [expected[0], *expected]
     overlaps = judged.where("doc_id IN (1, 3)").select("question_overlap", "answer_overlap")
-    assert rows_of(overlaps) == [(0, 1), (1, 0)]
+    assert rows_of(overlaps) == [(28 / 30, 1), (1, 0)]
     assert_passed_through(judged, "Score")
 
     clean = drop_contaminated(docs, items, search).select("doc_id", "text", "source")
@@ -102,11 +112,11 @@ def test_every_quote_of_thirteen_words_is_found_and_none_of_twelve(spark):
 
 def test_short_items_are_found_word_for_word_only(spark):
     # Made-up items, and texts that quote them.
-    short = [(1, "Capital of Peru?", "Lima"), (2, "Zugzwang", None), (3, "?", "")]
+    short = [(1, "Capital of Peru?", "Lima"), (2, "Yes", None), (3, "?", ""), (4, "a b", "c")]
     cases = [
         ("Capital of Peru? Lima", [1]),
-        (f"{prose(1, 62)} CAPITAL of peru:\nlima, zugzwang", [1, 2]),
-        ("Zugzwang!", [2]),
+        (f"{prose(1, 62)} CAPITAL of peru:\nlima, a b c", [1]),
+        ("He said yes and left.", []),
         ("Capital of Peru?", []),
         ("Lima is the capital of Peru", []),
     ]
@@ -115,6 +125,25 @@ def test_short_items_are_found_word_for_word_only(spark):
     assert [ids for _, ids in rows_of(judged.select("doc_id", "item_ids"))] == [
         ids for _, ids in cases
     ]
+    skipped = skipped_items(small_table(spark, short, ITEM_SCHEMA))
+    assert rows_of(skipped.select("item_id", "n_words")) == [(2, 1), (3, 0), (4, 3)]
+
+
+def test_stock_phrases_of_questions_and_answers_prove_nothing(spark):
+    # A made-up item.
+    question = "Which of the following statements is not true about {}?"
+    answer = "None of the above answers is the correct one"
+    items = small_table(spark, [(1, question.format("mitosis"), answer)], ITEM_SCHEMA)
+    texts = [
+        f"In this quiz, {answer}.",
+        question.format("Paris"),
+        question.format("mitosis"),
+        f"Which of these statements is not true about mitosis? (d) {answer}",
+        f"Of the following statements, is not true about mitosis: (d) {answer}",
+    ]
+    docs = documents(spark, [(n, text, "web") for n, text in enumerate(texts)])
+    flagged = with_contamination(docs, items).where("contaminated")
+    assert rows_of(flagged.select("doc_id")) == [(2,), (4,)]
 
 
 def test_an_empty_benchmark_contaminates_nothing(spark):
@@ -133,7 +162,7 @@ def test_the_answer_is_the_last_line_or_sentence(spark):
     ]
 
 
-def test_the_sample_documents_against_a_search_for_each_item(spark):
+def test_the_sample_documents_against_a_search_for_each_item(spark, no_broadcast):
     folder = sample_dir("sf0.01")
     items, docs = (read_table(spark, folder, name).collect() for name in ("benchmark", "documents"))
     expected = [
@@ -144,3 +173,4 @@ def test_the_sample_documents_against_a_search_for_each_item(spark):
     assert sum(bool(ids) for _, ids in expected) > 10
     found = benchmark_contamination(spark, folder).select("doc_id", "item_ids")
     assert rows_of(found) == sorted(expected)
+    assert shuffles_of("text", found) == 0
