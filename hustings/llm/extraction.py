@@ -3,10 +3,12 @@
 The method is that of Arasu and Garcia-Molina (SIGMOD 2003). Tokens that a template emits together
 occur equally often on every page, so they share an *occurrence vector* and form an equivalence
 class. Classes that are frequent, keep their order and nest in one another are the template. What is
-left on a page fills its slots, and the slot that usually holds the most text is the article.
+left on a page fills its slots. The slot that usually holds the most text shows which node of the
+template is the article, and all slots under that node are extracted.
 
 Vectors are compared by checksums, which add up page by page. A host's pages therefore never meet in
-one task, and only hashes are shuffled to deduce its template.
+one task. Both the template and each page's blocks are chosen from outlines, which hold only hashes
+and sizes; the HTML is shuffled at most once, to meet that choice.
 
 A layout that is too rare to shape its host's template gets one of its own, from its pages alone.
 """
@@ -14,6 +16,7 @@ A layout that is too rare to shape its host's template gets one of its own, from
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -23,17 +26,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from hustings.llm.documents import attach, per_text, read_table, unpack
+from hustings.llm.articles import Placed
+from hustings.llm.documents import attach, named, per_text, read_table, unpack
 from hustings.llm.markup import tokenize
-from hustings.llm.templates import LAYOUT_LEVELS, Template, layouts
+from hustings.llm.templates import Template, layouts
 from hustings.operators.joins import spread_join
 from hustings.sources.workspace import temporary_steps, written
 
-_OUTLINE = "roles array<long>, sizes array<long>, counts map<long, int>, layouts array<long>"
-_READING = "text string, layouts array<long>"
+_TOKENS = ("roles", "sizes", "marks")
+_OUTLINE = """
+    roles array<long>, sizes array<long>, marks array<short>,
+    counts map<long, int>, layouts array<long>"""
+_READING = "blocks array<int>, fits boolean"
 _FINDINGS = """
     arrangements array<struct<group long, roles array<long>, parent long, gap int, loose boolean>>,
-    votes array<struct<slot long, won boolean>>"""
+    votes array<struct<slot long, won boolean, belies boolean>>"""
+_PAGE = ["host", "page"]
 # The pages from which one template is deduced: those of a layout, or all of the host's.
 _SCOPE = ["host", "layout"]
 _WHOLE_HOST = -1
@@ -63,65 +71,38 @@ def deduce_templates(pages: DataFrame, deduction: Deduction = Deduction()) -> Da
     The layout of a template for the whole host is -1.
     """
     with temporary_steps() as keep:
-        outline = per_text(_outline, _OUTLINE, "html").alias("outline")
-        outlines = pages.where(F.col("html") != "").select(
-            _host().alias("host"), F.xxhash64("html").alias("page"), outline
-        )
-        outlines = outlines.select("host", "page", "outline.*").dropDuplicates(["host", "page"])
-        outlines = _in_scopes(written(outlines), deduction)
-        tokens = written(_frequent_tokens(outlines, deduction))
-        token = F.struct("role", "group", "times")
-        listed = tokens.groupBy(_SCOPE).agg(_sorted_list(token, "tokens"))
-        findings = written(_findings(outlines, written(_as_json(listed))))
-        templates = listed.join(_valid_classes(findings, tokens, deduction), _SCOPE, "left")
-        return keep(_as_json(templates.join(_article_slots(findings), _SCOPE, "left")))
+        return keep(_deduced(written(_outlines(pages)), deduction))
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
     """Add ``text`` and ``n_chars`` to rows with a ``url`` and its ``html``.
 
     ``text`` has the article's blocks in page order, one per line, with character references decoded
-    and white space reduced to single spaces. The template's own text and its other slots are left
-    out, as is whatever the markup itself declares a menu, advert, form, comment or the like.
+    and white space reduced to single spaces. The template's own text and the slots outside the
+    article are left out, as are forms, menus and the like. A class or id such as "sidebar" is a
+    hint only, which falls if most of the host's pages have their article there.
     ``templates`` are deduced from ``pages`` unless given.
 
     A page that its host's template does not fit is read by that of its layout, and one that no
-    template fits gives the container with the most text. Null or empty HTML gives an empty text.
-    URLs that are null or without a host count as one host. Repeated pages count once for a
-    template, and each row gets its text.
+    template fits is read around the container with the most text. Of slots with equally much, the
+    first on the page counts. Null or empty HTML gives an empty text. URLs that are null or without
+    a host count as one host. Repeated pages count once for a template, and each row gets its text.
     """
-    kind = DataType.fromDDL(_READING)
-
-    @F.arrow_udf(kind)
-    def by_host(sources: pa.Array, descriptions: pa.Array) -> pa.Array:
-        template, readings = lru_cache(1024)(Template), []
-        for source, description in zip(sources, descriptions):
-            tokens = tokenize(source.as_py() or b"")
-            text, fits = template(description.as_py()).read(tokens)
-            readings.append((text, None if fits else layouts(tokens)))
-        return pa.array(readings, to_arrow_type(kind))
 
     @F.arrow_udf("string")
-    def by_layout(sources: pa.Array, choices: pa.Array) -> pa.Array:
-        template, texts = lru_cache(1024)(Template), []
-        for source, descriptions in zip(sources, choices):
-            tokens = tokenize(source.as_py()) if source.is_valid else None
-            readings = (template(one).read(tokens) for one in descriptions.as_py() if tokens)
-            texts.append(next((text for text, fits in readings if fits), None))
+    def spell_out(sources: pa.Array, choices: pa.Array) -> pa.Array:
+        texts = []
+        for source, blocks in zip(sources, choices.to_pylist()):
+            tokens = tokenize(source.as_py()) if blocks else []
+            texts.append("\n".join(tokens[place].text for place in blocks or ()))
         return pa.array(texts, pa.string())
 
-    templates = deduce_templates(pages) if templates is None else templates
-    is_general, source = F.col("layout") == _WHOLE_HOST, F.col("row.html").cast("binary")
-    rows = attach(pages, templates.where(is_general).drop("layout"), {"host": _host()})
-    rows = rows.withColumn("reading", by_host(source, "template")).drop("template")
-    names = [f"template_{level}" for level in range(LAYOUT_LEVELS)]
-    for level, name in enumerate(names):
-        special = templates.where(~is_general).withColumnRenamed("template", name)
-        rows = rows.withColumn("layout", F.get("reading.layouts", level))
-        rows = spread_join(rows, special, _SCOPE, "left", ["row.url", "reading.text"])
-    choices = F.array_compact(F.array(*names))
-    better = by_layout(F.when(F.size(choices) > 0, source), choices)
-    rows = rows.withColumn("text", F.coalesce(better, "reading.text"))
+    with temporary_steps() as keep:
+        outlines = written(_outlines(pages))
+        templates = written(_deduced(outlines, Deduction())) if templates is None else templates
+        chosen = keep(_chosen_blocks(outlines, templates))
+    rows = attach(pages, chosen, _page_key())
+    rows = rows.withColumn("text", spell_out(F.col("row.html").cast("binary"), "blocks"))
     return unpack(rows, text=F.col("text"), n_chars=F.length("text").cast("long"))
 
 
@@ -131,6 +112,39 @@ def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
     return extracted.select("page_id", "url", "text", "n_chars")
 
 
+def _outlines(pages: DataFrame) -> DataFrame:
+    outline = per_text(_outline, _OUTLINE, "html").alias("outline")
+    outlines = pages.where(F.col("html") != "").select(*named(_page_key()), outline)
+    return outlines.select(*_PAGE, "outline.*").dropDuplicates(_PAGE)
+
+
+def _deduced(outlines: DataFrame, deduction: Deduction) -> DataFrame:
+    outlines = _in_scopes(outlines, deduction)
+    tokens = written(_frequent_tokens(outlines, deduction))
+    listed = tokens.groupBy(_SCOPE).agg(_sorted_list(F.struct("role", "group", "times"), "tokens"))
+    examined = spread_join(outlines, written(_as_json(listed)), _SCOPE, "inner", ["page"])
+    found = _per_page(lambda known, page: (known.arrangements(page), known.votes(page)), _FINDINGS)
+    findings = written(examined.select(*_SCOPE, found.alias("found")))
+    templates = listed.join(_valid_classes(findings, tokens, deduction), _SCOPE, "left")
+    return _as_json(templates.join(_article_slots(findings), _SCOPE, "left"))
+
+
+def _chosen_blocks(outlines: DataFrame, templates: DataFrame) -> DataFrame:
+    """Each page's ``blocks``: by its host's template, or else by its coarsest layout that fits."""
+    is_general = F.col("layout") == _WHOLE_HOST
+    reading = _per_page(Template.read, _READING).alias("reading")
+    rows = spread_join(outlines, templates.where(is_general), ["host"], "left", ["page"])
+    by_host = written(rows.select(*_PAGE, reading).select(*_PAGE, "reading.*"))
+
+    misfits = outlines.join(by_host.where("NOT fits"), _PAGE, "left_semi")
+    rows = misfits.select("*", F.posexplode("layouts").alias("level", "layout"))
+    rows = spread_join(rows, templates.where(~is_general), _SCOPE, "inner", ["page"])
+    fitting = rows.select(*_PAGE, "level", reading).where("reading.fits").groupBy(_PAGE)
+    by_layout = written(fitting.agg(F.min_by("reading.blocks", "level").alias("better")))
+    both = by_host.join(by_layout, _PAGE, "left")
+    return both.select(*_PAGE, F.coalesce("better", "blocks").alias("blocks"))
+
+
 def _in_scopes(outlines: DataFrame, deduction: Deduction) -> DataFrame:
     """Every page once for its host, and once more for each rare ``layout`` that it has."""
     placed = outlines.withColumn("layout", F.explode("layouts"))
@@ -167,21 +181,20 @@ def _frequent_tokens(outlines: DataFrame, deduction: Deduction) -> DataFrame:
     return tokens.where(F.col("support") >= deduction.min_share * F.col("n_pages"))
 
 
-def _findings(outlines: DataFrame, candidates: DataFrame) -> DataFrame:
-    """How the classes are arranged on each page, and which slot has its text."""
-    kind = DataType.fromDDL(_FINDINGS)
+def _per_page(function: Callable[[Template, list[Placed]], tuple], returns: str) -> Column:
+    """``function`` of each outline's ``template`` and of its tokens as that places them."""
+    kind = DataType.fromDDL(returns)
 
     @F.arrow_udf(kind)
-    def examine(roles: pa.Array, sizes: pa.Array, descriptions: pa.Array) -> pa.Array:
+    def apply(descriptions: pa.Array, *columns: pa.Array) -> pa.Array:
         template, found = lru_cache(1024)(Template), []
-        for *outline, description in zip(roles, sizes, descriptions):
-            classes = template(description.as_py())
-            page = list(classes.place(*(part.values.to_numpy().tolist() for part in outline)))
-            found.append((classes.arrangements(page), classes.votes(page)))
+        for description, *outline in zip(descriptions, *columns):
+            known = template(description.as_py())
+            tokens = zip(*(part.values.to_numpy().tolist() for part in outline))
+            found.append(function(known, known.place(tokens)))
         return pa.array(found, to_arrow_type(kind))
 
-    rows = spread_join(outlines, candidates, _SCOPE, "inner", ["page"])
-    return rows.select(*_SCOPE, examine("roles", "sizes", "template").alias("found"))
+    return apply.asNondeterministic()("template", *_TOKENS)
 
 
 def _valid_classes(findings: DataFrame, tokens: DataFrame, deduction: Deduction) -> DataFrame:
@@ -197,20 +210,29 @@ def _valid_classes(findings: DataFrame, tokens: DataFrame, deduction: Deduction)
 
 
 def _article_slots(findings: DataFrame) -> DataFrame:
-    """The slots with the most text on over half of their pages: one for each layout of a host."""
+    """The slots with the most text on over half of their pages: one for each layout of a host.
+
+    Likewise, the ``hints`` are overruled that over half of their pages belie.
+    """
     votes = findings.select(*_SCOPE, F.inline("found.votes"))
-    won = votes.groupBy(*_SCOPE, "slot").agg(F.avg(F.col("won").cast("int")).alias("share"))
-    return won.where("share > 0.5").groupBy(_SCOPE).agg(_sorted_list("slot", "article_slots"))
+    slots = votes.groupBy(*_SCOPE, "slot").agg(
+        F.expr("avg(int(won)) > 0.5 AS won"), F.expr("avg(int(belies)) > 0.5 AS overruled")
+    )
+    return slots.groupBy(_SCOPE).agg(
+        _sorted_list(F.expr("IF(won, slot, NULL)"), "article_slots"),
+        _sorted_list(F.expr("IF(overruled IS NULL, NULL, struct(slot, overruled))"), "hints"),
+    )
 
 
 def _outline(page: bytes) -> tuple:
     tokens = tokenize(page)
-    roles, sizes, *_ = zip(*tokens)
-    return roles, sizes, list(Counter(roles).items()), layouts(tokens)
+    roles, sizes, marks, _ = zip(*tokens)
+    return roles, sizes, marks, list(Counter(roles).items()), layouts(tokens)
 
 
-def _host() -> Column:
-    return F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), "://([^/?#]*)", 1))
+def _page_key() -> dict[str, Column]:
+    host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), "://([^/?#]*)", 1))
+    return {"host": host, "page": F.xxhash64("html")}
 
 
 def _sorted_list(values: Column | str, name: str) -> Column:

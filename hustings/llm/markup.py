@@ -16,6 +16,14 @@ from xxhash import xxh3_64_intdigest
 
 OPEN, CLOSE = -1, -2
 
+# The marks of a block of text: it is an <h1>, or it stands in its container without a tag.
+HEADLINE, BARE = 1, 2
+# The marks of a container. A PART is a <section>, or is named like a part of an article.
+ARTICLE, MAIN, PART, CELL, HEADER = (4 << n for n in range(5))
+# What its name hints at: perhaps furniture, plainly furniture, or comments and adverts.
+DOUBTFUL, FURNITURE, FOREIGN = (128 << n for n in range(3))
+HINTS = DOUBTFUL | FURNITURE | FOREIGN
+
 # HTML elements by what they do to the text around them. All others are inline.
 _CONTAINERS = set("article aside center dialog div footer form header main nav section td".split())
 _HEADINGS = {f"h{level}" for level in range(1, 7)}
@@ -30,13 +38,24 @@ _CONTROLS = {"button", "datalist", "label", "object", "option", "select", "audio
 _IMPLIED_ENDS = {"li": {"li"}, "tr": {"tr", "td", "th"}}
 _IMPLIED_ENDS |= {tag: pair for pair in ({"dd", "dt"}, {"td", "th"}) for tag in pair}
 
-# Elements, and words in a class, id or ARIA role, that declare something not to be the article.
+# Elements that are never the article.
 _FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "menu", "nav"}
+_TAG_MARKS = {"article": ARTICLE, "main": MAIN, "section": PART, "td": CELL, "header": HEADER}
+# Elements whose names add nothing to what their tags say.
+_SELF_EVIDENT = _HEADINGS | {"main", "header"}
+# Words in a class, id or ARIA role. Those of the layout say nothing about what an element holds.
 _ADVERT_NAMES = set("ad ads advert adverts advertisement promo sponsor sponsored".split())
-_FURNITURE_NAMES = _ADVERT_NAMES | set(
-    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
-    "cookies footer masthead menu modal nav navbar navigation newsletter notice pagination "
-    "popup related replies share sidebar social subscribe widget".split()
+_FOREIGN_NAMES = _ADVERT_NAMES | {"comment", "comments", "replies"}
+_FURNITURE_NAMES = _FOREIGN_NAMES | set(
+    "alert banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies footer "
+    "header masthead menu modal nav navbar navigation newsletter notice pagination popup related "
+    "share sidebar social subscribe widget".split()
+)
+_PART_NAMES = set("abstract body intro lead lede standfirst summary text".split())
+_LAYOUT_NAMES = set(
+    "area article articles bar block bottom box buttons col column container content entry inner "
+    "item items left links list main news outer page panel post posts primary right secondary "
+    "section site stories top wrap wrapper".split()
 )
 # How much more text weighs if it is in <article> or <main>, and again if it is next to an <h1>.
 _EMPHASIS = 3
@@ -60,8 +79,8 @@ class Element:
     parent: Element | None = None
     box: Element | None = None
     block: str = ""
+    marks: int = 0
     is_furniture: bool = False
-    in_header: bool = False
     in_main: bool = False
     is_muted: bool = False
     is_link: bool = False
@@ -72,12 +91,12 @@ class Token(NamedTuple):
 
     role: int
     size: int
-    element: Element
-    text: str = ""
+    marks: int
+    text: str
 
 
 def tokenize(page: bytes) -> list[Token]:
-    """The page's tokens, with every container closed. Furniture keeps its tags but not its text."""
+    """The page's tokens, with every container closed. <nav> and the like lose their text."""
     source, reader, position = page.decode("utf-8-sig", errors="replace"), _Reader(), 0
     for found in _MARKUP.finditer(source):
         if found.start() > position:
@@ -97,7 +116,7 @@ class _Reader:
         root = Element("", 0)
         root.box = root
         self._open, self._open_tags, self._elements = [root], Counter(), []
-        self._tokens, self._pieces, self._link_chars = [Token(0, OPEN, root)], [], 0
+        self._tokens, self._pieces, self._link_chars = [(0, OPEN, root, "")], [], 0
 
     def text(self, raw: str) -> None:
         if not self._open[-1].is_muted:
@@ -116,19 +135,21 @@ class _Reader:
             return
 
         parent = self._open[-1]
-        name, words, is_hidden = _describe(attributes) if attributes else ("", set(), False)
+        name, names, is_hidden = _describe(attributes) if attributes else ("", [], False)
         element = Element(tag, parent.role, parent, parent.box, parent.block)
         element.is_link = parent.is_link or (tag == "a" and "href" in attributes.lower())
         element.is_muted = parent.is_muted or is_hidden or tag in _CONTROLS
         if is_block:
             element.role, element.block = _role(f"<{tag} {name}", parent.role), tag
-            element.is_furniture = self._is_furniture(tag, words)
-            element.in_header = tag == "header" or (tag in _CONTAINERS and "header" in words)
-        elif words & _ADVERT_NAMES:
+            # By the HTML standard, an article within another is a comment on it.
+            is_reply = tag == "article" and self._open_tags[tag] > 0
+            element.is_furniture = tag in _FURNITURE_TAGS or is_reply
+            element.marks = _marks(tag, names)
+        elif any(words & _ADVERT_NAMES for words in names):
             element.is_muted = True
-        if tag in _CONTAINERS:
+        if tag in _CONTAINERS or element.marks & HINTS:
             element.box = element
-            self._tokens.append(Token(element.role, OPEN, element))
+            self._tokens.append((element.role, OPEN, element, ""))
         self._open.append(element)
         self._elements.append(element)
         self._open_tags[tag] += 1
@@ -145,22 +166,17 @@ class _Reader:
         while self._open:
             self._close()
         self._pass_down_marks()
-        # Of a header, only the headline can be part of an article.
-        tokens = [
-            token
-            for token in self._tokens
-            for holder in [token.element]
-            if not token.text
-            or not (holder.is_furniture or (holder.in_header and holder.block != "h1"))
-        ]
-        titled = {token.element.box for token in tokens if token.element.block == "h1"}
-
-        def weighed(token: Token) -> Token:
-            role, size, holder, text = token
+        tokens = [token for token in self._tokens if token[1] < 0 or not token[2].is_furniture]
+        titled = {holder.box for _, _, holder, _ in tokens if holder.block == "h1"}
+
+        def marked(role: int, size: int, holder: Element, text: str) -> Token:
+            if not text:
+                return Token(role, size, holder.marks, text)
             factor = _EMPHASIS ** (holder.in_main + (holder.box in titled))
-            return Token(role, 0 if holder.in_header else size * factor, holder, text)
+            marks = HEADLINE * (holder.block == "h1") | BARE * (holder.block in _CONTAINERS)
+            return Token(role, size * factor, marks, text)
 
-        return [weighed(token) if token.text else token for token in tokens]
+        return [marked(*token) for token in tokens]
 
     def _pass_down_marks(self) -> None:
         """An element is what its parent is, except that no name counts around the main content."""
@@ -174,29 +190,21 @@ class _Reader:
         for element in self._elements:
             parent, counts = element.parent, element not in wrappers
             element.is_furniture = counts and (element.is_furniture or parent.is_furniture)
-            element.in_header = counts and (element.in_header or parent.in_header)
+            element.marks &= ~0 if counts else ~(HINTS | HEADER)
             element.in_main = parent.in_main or element.tag in ("article", "main")
 
-    def _is_furniture(self, tag: str, words: set[str]) -> bool:
-        if tag == "article":
-            # By the HTML standard, an article within another is a comment on it.
-            return bool(self._open_tags[tag] or words & (_ADVERT_NAMES | {"comment"}))
-        if tag == "main" or tag in _HEADINGS:
-            return False
-        return tag in _FURNITURE_TAGS or bool(words & _FURNITURE_NAMES)
-
     def _close(self) -> str:
         element = self._open.pop()
         self._open_tags[element.tag] -= 1
         if element.box is element:
-            self._tokens.append(Token(~element.role, CLOSE, element))
+            self._tokens.append((~element.role, CLOSE, element, ""))
         return element.tag
 
     def _end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
                 element, size = self._open[-1], max(0, len(text) - self._link_chars)
-                self._tokens.append(Token(_role(text, element.role), size, element, text))
+                self._tokens.append((_role(text, element.role), size, element, text))
             self._pieces, self._link_chars = [], 0
 
 
@@ -209,12 +217,28 @@ def _role(label: str, parent_role: int) -> int:
     return xxh3_64_intdigest(label.encode(errors="replace"), parent_role) >> 1
 
 
-def _describe(attributes: str) -> tuple[str, set[str], bool]:
-    """An element's name without digits, the words in all its names, and whether it is hidden."""
+def _marks(tag: str, names: list[set[str]]) -> int:
+    marks = _TAG_MARKS.get(tag, 0)
+    for words in names if tag not in _SELF_EVIDENT else ():
+        telling, others = words & _FURNITURE_NAMES, words - _FURNITURE_NAMES - _LAYOUT_NAMES
+        if not telling:
+            marks |= PART if words & _PART_NAMES else 0
+        # A section is often named after its heading, in which any word may occur.
+        elif telling & _FOREIGN_NAMES and not (tag == "section" and len(others) > 1):
+            marks |= FOREIGN
+        elif telling == {"header"}:
+            marks |= HEADER | FURNITURE if tag in _CONTAINERS else 0
+        elif tag != "article":
+            marks |= DOUBTFUL if others else FURNITURE
+    return marks
+
+
+def _describe(attributes: str) -> tuple[str, list[set[str]], bool]:
+    """An element's name without digits, the words of each name, and whether it is hidden."""
     values = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(attributes.lower())}
     names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
     # "has-sidebar" and the like say what is beside an element, not what it is.
     own = (re.split(r"\b(?:has|with|no|tag|category)-", name)[0] for name in names)
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     name = re.sub(r"\d", "", names[0]) if names else ""
-    return name, set(re.findall("[a-z0-9]+", " ".join(own))), is_hidden
+    return name, [set(re.findall(r"(?<![a-z\d])[a-z][a-z\d]*", one)) for one in own], is_hidden

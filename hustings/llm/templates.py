@@ -4,28 +4,14 @@ from __future__ import annotations
 
 import json
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
-from hustings.llm.markup import CLOSE, OPEN, Element, Token
-
-# How many layouts a page has, from the coarsest to the finest.
-LAYOUT_LEVELS = 2
-
-
-class Placed(NamedTuple):
-    """A token, and its class if it is in one.
-
-    A role that occurs equally often on all its pages is really that many roles, as with the three
-    unnamed columns of a layout. ``role`` tells them apart.
-    """
-
-    role: int
-    size: int
-    group: int | None
+from hustings.llm.articles import Page, Placed
+from hustings.llm.markup import CLOSE, OPEN, Token
 
 
 class Arrangement(NamedTuple):
@@ -60,6 +46,7 @@ class Template:
         for group, times in self._tokens.values():
             self._sizes[group] += max(times, 1)
         self._article_slots = set(known.get("article_slots", ()))
+        self._overrules = {hint["slot"]: hint["overruled"] for hint in known.get("hints", ())}
 
         # Valid classes join the template from the outside in, each in a gap of its parent.
         children = defaultdict(list)
@@ -70,14 +57,16 @@ class Template:
             nested.extend(children.pop(group, ()))
         self._nested = set(nested)
 
-    def place(self, roles: Iterable[int], sizes: Iterable[int]) -> Iterator[Placed]:
-        seen = Counter()
-        for role, size in zip(roles, sizes):
-            group, times = self._tokens.get(role, (None, 0))
+    def place(self, tokens: Iterable[Sequence[int]]) -> list[Placed]:
+        """A page's tokens, given by role, size and marks, with their classes."""
+        seen, page = Counter(), []
+        for role, size, marks in tokens:
+            group, times = self._tokens.get(role, (None, 1))
             if times > 1:
                 seen[role] += 1
                 role ^= seen[role]
-            yield Placed(role, size, group)
+            page.append(Placed(role, size, group, marks, not times))
+        return page
 
     def arrangements(self, page: Sequence[Placed]) -> list[Arrangement]:
         """The classes that are ordered and nested on this page.
@@ -86,7 +75,7 @@ class Template:
         """
         unfinished: dict[int, _Occurrence] = {}
         found, crossing = defaultdict(set), set()
-        for role, size, group in page:
+        for role, size, group, _, _ in page:
             if group is None or group in crossing:
                 continue
             if group not in unfinished:
@@ -108,38 +97,37 @@ class Template:
             if len(ways) == 1 and group not in crossing
         ]
 
-    def votes(self, page: Sequence[Placed]) -> list[tuple[int, bool]]:
-        """The page's frequent containers, and whether each has the most text of the page's own."""
-        weights = _slot_weights(t for t in page if t.size < 0 or t.group is None)
-        if not weights:
+    def votes(self, tokens: Sequence[Placed]) -> list[tuple[int, bool, bool | None]]:
+        """The page's frequent containers, with two findings on each.
+
+        One is whether it has the most text of the page's own. The other is whether it belies the
+        hint in its name, if there is one.
+        """
+        page = Page(tokens, {token.group for token in tokens} - {None}, {})
+        if not (weights := page.slot_weights()):
             return []
         heaviest = max(weights, key=weights.get)
-        slots = {t.role for t in page if t.size == OPEN and t.group is not None}
-        return [(slot, slot == heaviest) for slot in slots]
+        slots = {t.role for t in tokens if t.size == OPEN and t.group is not None}
+        return [(slot, slot == heaviest, page.belies.get(slot)) for slot in slots]
 
     def extract(self, tokens: Sequence[Token]) -> str:
-        """The text that the template leaves in the slot of the article."""
-        return self.read(tokens)[0]
-
-    def read(self, tokens: Sequence[Token]) -> tuple[str, bool]:
-        """The article, and whether the template fits: whether it knew a slot with text."""
-        page = list(zip(tokens, self.place((t.role for t in tokens), (t.size for t in tokens))))
-        data = [(t, p) for t, p in page if not (t.text and p.group in self._nested)]
-        # Pages that are all copies of one another cannot show what is template and what is not.
-        page = data if any(token.size > 0 for token, _ in data) else page
-        weights = _slot_weights(placed for _, placed in page)
-        if not weights:
-            return "", False
-        slots = (placed.role for _, placed in page if placed.group in self._nested)
+        """The text that the template leaves in the slots of the article."""
+        blocks, _ = self.read(self.place(token[:3] for token in tokens))
+        return "\n".join(tokens[place].text for place in blocks)
+
+    def read(self, tokens: Sequence[Placed]) -> tuple[list[int], bool]:
+        """The places of the article's blocks, and whether the template knew a slot with text."""
+        page = Page(tokens, self._nested, self._overrules)
+        if not page.slot_weights():
+            # Pages that are all copies of one another cannot show what is template and what is not.
+            page = Page(tokens, set(), self._overrules)
+        if not (weights := page.slot_weights()):
+            return [], False
+        slots = (token.role for token in tokens if token.group in self._nested)
         known = [slot for slot in slots if slot in self._article_slots]
         slot = max(known or weights, key=weights.__getitem__)
-
-        containers = {token.element: placed for token, placed in page if token.size == OPEN}
-        boxes = [box for box, placed in containers.items() if placed.role == slot]
-        layout = {containers[boxes[0]].group} & self._nested
-        framing = {box for box, placed in containers.items() if placed.group in layout}
-        text = "\n".join(_article([token for token, _ in page], boxes, framing))
-        return text, bool(known and weights[slot])
+        fits = bool(known and weights[slot])
+        return page.article(slot, fits), fits
 
 
 def layouts(tokens: Sequence[Token]) -> list[int]:
@@ -160,46 +148,3 @@ def layouts(tokens: Sequence[Token]) -> list[int]:
         xxh3_64_intdigest(repr(sorted(roles)).encode(), seed) >> 1
         for seed, roles in enumerate([outer, every])
     ]
-
-
-def _slot_weights(page: Iterable[Placed]) -> Counter[int]:
-    """Per container role, the greatest weight of text that one occurrence holds directly."""
-    weights, enclosing = Counter(), []
-    for role, size, _ in page:
-        if size == OPEN:
-            enclosing.append([role, 0])
-        elif size != CLOSE:
-            enclosing[-1][1] += size
-        elif (closed := enclosing.pop())[1] > weights[closed[0]]:
-            weights[closed[0]] = closed[1]
-    return weights
-
-
-def _article(tokens: list[Token], boxes: list[Element], framing: set[Element]) -> Iterator[str]:
-    """The blocks in and around the slot's containers ``boxes``, led by their headline.
-
-    ``framing`` are the containers of the slot's own class, which come with it on every page.
-    """
-    region = boxes[0].parent.box if len(boxes) > 1 else boxes[0]
-    ancestor = region
-    while ancestor is not None and ancestor.tag != "article":
-        ancestor = ancestor.parent
-    own = {*boxes, region, ancestor}
-    with_prose = {token.element.box for token in tokens if token.size > 0}
-
-    inside, blocks, headline = set(), [], None
-    for token in tokens:
-        box, block = token.element.box, token.element.block
-        if token.size == OPEN and (box in own or (box.parent and box.parent.box in inside)):
-            inside.add(box)
-        elif token.text and (box not in inside or (token.element.in_header and not region.tag)):
-            headline = token if block == "h1" and token.size and not blocks else headline
-        elif token.text:
-            # Within the article, a box of links is a menu, and bare text that every page has in
-            # the same box is another field of the template, such as a date or an advert.
-            is_apart = box not in with_prose or (box in framing and block == box.tag)
-            if not is_apart or box in own or box.tag == "td" or block == "h1":
-                blocks.append(token)
-    if headline and not any(token.element.block == "h1" for token in blocks):
-        blocks.insert(0, headline)
-    return (token.text for token in blocks)

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import html
+import json
 import re
+from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 from hypothesis import given
@@ -13,7 +16,7 @@ from hustings.llm.extraction import deduce_templates, extract_main_text, page_te
 from hustings.llm.markup import tokenize
 from hustings.llm.templates import Template
 from hustings.operators.frames import small_table
-from tests.llm.corpus import assert_passed_through, in_any_order, prose, with_clashes
+from tests.llm.corpus import assert_passed_through, in_any_order, prose, shuffles_of, with_clashes
 from tests.support import rows_of, sample_dir
 
 SCHEMA = "url string, html string"
@@ -82,6 +85,60 @@ def test_rare_layouts_of_a_large_host_get_their_own_templates(spark, no_broadcas
     assert rows_of(extracted.select("url", "text")) == sorted((url, text) for url, _, text in pages)
 
 
+# Articles of a title and three paragraphs that are spread over several slots, or oddly named ones.
+SPREAD = [
+    "<main><h1>{}</h1><div class=lead><p>{}</div><div class=body><p>{}<p>{}</div></main>",
+    "<main><h1>{}</h1><div class=ka>{}</div><div class=kb><p>{}<p>{}</div>{replies}</main>",
+    "<main><div class=lead><h1>{}</h1><p>{}</div><div class=body><p>{}<p>{}</div>{teaser}</main>",
+    "<div class=post><h1>{}</h1><section id=a><p>{}</section><section id=b><p>{}</section>"
+    "<section id=c><p>{}</section></div>{teaser}",
+    "<section id=a><h1>{}</h1><p>{}</section><section id=b>{}</section><section id=c>{}</section>",
+    "<div class=post><header><h1>{}</h1></header><div class=ka><p>{}</div><div class=kb><p>{}<p>{}"
+    "</div></div>{teaser}",
+    "<article><h1>{}</h1><p>{}<section id=related-work><p>{}</section><section id=social-impact>"
+    "<p>{}</section><div class=related-posts>{teaser}</div><div class=reader-comments>{replies}"
+    "</div></article>",
+    "<article><h1>{}</h1><div class=text-widget><p>{}<p>{}<p>{}</div></article>"
+    "<div class=sidebar><div class=text-widget>{teaser}</div></div>",
+    "<article><h1>{}</h1><div class=widget><p>{}<p>{}<p>{}</div><div class=share>{teaser}</div>",
+    "<div class='layout sidebar-right'><div class=post><h1>{}</h1><p>{}<p>{}<p>{}</div>"
+    "<div class=sidebar>{teaser}</div></div>",
+    "<div class='post comments-open header-fixed'><h1>{}</h1><p>{}<p>{}<p>{}</div>"
+    "<div id=comments>{replies}</div>",
+]
+
+
+def test_all_slots_of_the_article_are_extracted_whatever_their_names(spark):
+    pages = []
+    for (host, layout), n in product(enumerate(SPREAD), range(30)):
+        blocks = [prose(n, 4), *(prose((n, k), 3 if n % 10 == 0 else 20 + n * k) for k in range(3))]
+        replies = "".join(f"<div class=kr><p>{prose((n, c, 0), 25)}</div>" for c in range(n % 4))
+        teaser = f"<div class=kt><p>{prose(('teaser', n), 15)}</div>"
+        page = layout.format(*blocks, replies=replies, teaser=teaser)
+        pages.append((f"http://{host}/{n}", f"<div>Our site</div>{page}", "\n".join(blocks)))
+    extracted = extract_main_text(small_table(spark, [page[:2] for page in pages], SCHEMA))
+    assert rows_of(extracted.select("url", "text")) == sorted((url, text) for url, _, text in pages)
+
+
+def test_classes_are_the_tokens_with_equal_occurrence_vectors(spark):
+    pages = [_opaque(n) if n % 4 else _columns(n) for n in range(60)]
+    counts = [Counter(token.role for token in tokenize(page.encode())) for page in pages]
+    expected = defaultdict(set)
+    for role in set().union(*counts):
+        vector = [own[role] for own in counts]
+        # A role that is equally often on all its pages stands for that many single ones.
+        times = max(vector) if len(set(vector) - {0}) == 1 else 1
+        if sum(map(bool, vector)) >= 6:
+            expected[tuple(n // times for n in vector)].add(role)
+
+    templates = deduce_templates(small_table(spark, [("http://a/", p) for p in pages], SCHEMA))
+    found = defaultdict(set)
+    for token in json.loads(templates.where("layout = -1").first().template)["tokens"]:
+        found[token["group"]].add(token["role"])
+    assert len(expected) > 4
+    assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected.values()))
+
+
 def test_a_stored_template_serves_a_new_page(spark):
     known = small_table(spark, [(f"http://a/{n}", _opaque(n)) for n in range(20)], SCHEMA)
     new = small_table(spark, [("http://A/new", _opaque(55))], SCHEMA)
@@ -106,6 +163,7 @@ def test_a_stored_template_serves_a_new_page(spark):
         ("<div id=a><header><h1>Title</h1></header><p>Text</div>", "Title\nText"),
         ("<div id=a><h1>A</h1>Brief</div><div id=b>A longer one</div>", "A\nBrief"),
         ("<h1>Title</h1><div class=a><p>The body of the text</div>", "Title\nThe body of the text"),
+        ("<div id=a><p>First</div><div id=b><p>Equal</div>", "First"),
         (f"<p>&#{'9' * 5_000};", "\ufffd"),
         ("<div class=ad>Buy this</div><article></article>", ""),
         ("<div>" * 20_000 + "deep" + "<a href='" * 20_000, "deep"),
@@ -125,7 +183,7 @@ def test_any_tag_soup_is_read(pieces):
     assert text == text.strip() and "\n\n" not in text
 
 
-def test_the_sample_pages(spark):
+def test_the_sample_pages(spark, no_broadcast):
     def article(page: str) -> str:
         blocks = re.split("<[^>]*>", page.partition("<article>")[2].partition("</article>")[0])
         return "\n".join(filter(None, (" ".join(html.unescape(b).split()) for b in blocks)))
@@ -134,3 +192,4 @@ def test_the_sample_pages(spark):
     pages = spark.read.parquet(f"{folder}/pages.parquet").collect()
     found = page_texts(spark, folder).select("page_id", "text")
     assert rows_of(found) == sorted((page.page_id, article(page.html)) for page in pages)
+    assert shuffles_of("html", found) == 1
