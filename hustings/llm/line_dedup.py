@@ -6,6 +6,8 @@ its neighbours, so the suffix array is built over the stretches of repeated line
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -29,7 +31,9 @@ MIN_LINES = 3
 MIN_WORDS = 50
 MAX_COPIES = 4
 
-_LINES = "array<struct<number int, symbol long, words_before long, words_through long>>"
+_LINES = """array<struct<
+    number int, symbol long, words_before long, words_through long, is_worded boolean>>"""
+_LETTER_OR_DIGIT = re.compile(r"[^\W_]")
 _RUNS = "array<struct<first_line int, last_line int, n_words long, copy_of long>>"
 
 
@@ -43,9 +47,10 @@ def delete_repeated_runs(
 
     Earlier means in a document with a lower id, or higher up in the same one. A run is followed as
     far as it repeats, and deleted if it then has ``min_lines`` lines or ``min_words`` words, or is
-    the whole document. A line that has occurred ``max_copies`` times goes, however short. Lines
-    are compared without the white space around them. Blank ones are passed over, and go only from
-    inside a deleted run. Only whole lines are compared: a passage within differing lines stays.
+    the whole document. A line that has occurred ``max_copies`` times goes, however short, unless it
+    has no letter or digit, like a closing brace. Lines are compared without the white space around
+    them. Blank ones are passed over, and go only from inside a deleted run. Only whole lines are
+    compared: a passage within differing lines stays.
 
     ``repeated_runs`` lists the maximal runs: ``first_line`` and ``last_line`` (from 0), ``n_words``
     and in ``copy_of`` a document with an earlier copy. ``n_removed_lines`` counts what they cover.
@@ -101,6 +106,7 @@ def _repeated_runs(docs: DataFrame, min_lines: int, min_words: int, max_copies:
 
 def _surplus(lines: DataFrame, max_copies: int) -> DataFrame:
     """Every occurrence of a line after its first ``max_copies``, as a run of its own."""
+    lines = lines.where("is_worded")
     # Spark applies the limit before the shuffle too, so a common line does not gather in one task.
     nth = F.row_number().over(Window.partitionBy("symbol").orderBy("at"))
     earliest = lines.select("symbol", "at", nth.alias("nth")).where(F.col("nth") <= max_copies)
@@ -139,7 +145,8 @@ def _lines(text: bytes) -> list[tuple[int, int, int, int]]:
     for number, line in enumerate(text.split(b"\n")):
         if n_words := len(line.split()):
             symbol = xxh3_64_intdigest(line.strip()) - (1 << 63)
-            lines.append((number, symbol, before, before + n_words))
+            is_worded = bool(_LETTER_OR_DIGIT.search(line.decode(errors="replace")))
+            lines.append((number, symbol, before, before + n_words, is_worded))
             before += n_words
     return lines
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from os.path import commonprefix
 
 from hustings.llm.line_dedup import delete_repeated_runs
@@ -83,3 +84,27 @@ def test_a_short_run_goes_if_it_is_the_whole_document_or_has_many_copies(spark):
     assert [row.text for row in rows] == [text if left is None else left for text, left in cases]
     runs = [list(map(tuple, row.repeated_runs)) for row in rows[-2:]]
     assert runs == [[(1, 1, 1, 5)], [(0, 2, 4, 10)]]
+
+
+def test_texts_equal_those_of_looking_up_every_run(spark):
+    chance = random.Random(5)
+    stock = ["}", "a", "b", *(prose(n, chance.choice([1, 30, 50])) for n in range(60))]
+    weights = [1 / (1 + n) for n in range(len(stock))]
+    texts = [chance.choices(stock, weights, k=chance.randint(1, 7)) for _ in range(120)]
+
+    seen, copies, expected = set(), Counter(), []
+    for lines in texts:
+        gone = set()
+        for start, line in enumerate(lines):
+            runs = [tuple(lines[start:end]) for end in range(start + 1, len(lines) + 1)]
+            for run in seen.intersection(runs):
+                if len(run) >= min(3, len(lines)) or len(" ".join(run).split()) >= 50:
+                    gone.update(range(start, start + len(run)))
+            if copies[line] >= 4 and line != "}":
+                gone.add(start)
+            seen.update(runs)
+            copies[line] += 1
+        expected.append("\n".join(line for n, line in enumerate(lines) if n not in gone))
+
+    docs = documents(spark, [(n, "\n".join(lines), "web") for n, lines in enumerate(texts)])
+    assert rows_of(delete_repeated_runs(docs).select("doc_id", "text")) == list(enumerate(expected))
