@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from hustings.llm.mixing import cyclic_weights, mix_sources, plan_mix
 from hustings.operators.frames import small_table
@@ -68,3 +69,18 @@ def test_odd_rows_each_get_their_share(spark):
     assert all(0 <= row.taken <= 2 * row.size for row in plan)
     total = 1.5 * sum(size for _, size in sizes)
     assert sum(row.taken for row in plan) == pytest.approx(total, abs=1)
+
+
+def test_each_source_is_taken_in_its_random_order_until_the_budget_ends(spark):
+    rows = [(n, prose(n, 1 + n * 7 % 40), "abc"[n % 3]) for n in range(200)]
+    docs = documents(spark, rows)
+    plan = {row.doc_id: row for row in plan_mix(docs, _weights(spark, a=5, b=1, c=3)).collect()}
+    shuffled = docs.sort(F.xxhash64(F.lit(0), "doc_id", F.xxhash64("text"))).collect()
+    taken = Counter()
+    for source in "abc":
+        queue = [doc for doc in shuffled if doc.source == source]
+        budget = int(plan[queue[0].doc_id].target + 0.5)
+        for doc in queue * 2:
+            taken[doc.doc_id] += (words := min(budget, len(words_of(doc.text))))
+            budget -= words
+    assert {doc_id: row.taken for doc_id, row in plan.items()} == dict(taken)
