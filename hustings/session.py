@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from hustings.sources import lookups
+
 PARTITIONS = "spark.sql.shuffle.partitions"
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -18,6 +20,7 @@ SETTINGS = {
     # Jobs of many steps: keep their generated code, and do not record where each column was built.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    **lookups.SETTINGS,
 }
 
 

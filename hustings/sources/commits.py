@@ -3,7 +3,7 @@
 Overwriting a folder leaves it half empty if the job stops. So results are written to new
 sub-folders ``v000001``, ``v000002`` and so on, called parts, and a numbered JSON note then names
 the parts that count. Readers follow the latest note; whatever a stopped job left behind is named by
-none. Nothing is ever deleted.
+none.
 """
 
 from __future__ import annotations
@@ -36,9 +36,10 @@ class Commits:
     def exist(self) -> bool:
         return self._note(0).exists()
 
-    def latest(self) -> dict[str, Any]:
-        version = self.version()
-        if version == 0:
+    def latest(self, age: int = 0) -> dict[str, Any]:
+        """The latest note, or the one so many before it."""
+        version = self.version() - age
+        if version <= 0:
             raise FileNotFoundError(f"nothing has been published in {self._folder.path}")
         return json.loads(self._note(version - 1).read_text())
 

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
-from operator import or_
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,21 +12,18 @@ from pyspark.sql.types import StructType
 from hustings.operators.copies import keep_last
 from hustings.operators.frames import concurrently, source_bytes, union_all
 from hustings.sources.commits import Commits
+from hustings.sources.folders import Location
+from hustings.sources.lookups import READ_OPTIONS, WRITE_OPTIONS, covering_filter
 
 # Changes are folded together once a table has this many parts ...
 MAX_PARTS = 16
 # ... and the whole table is rewritten only if they have reached this share of its size.
 REWRITE_SHARE = 0.25
-# A lookup covers the values it seeks by this many ranges, which are pushed into the scan.
-LOOKUP_RANGES = 32
-# Up to this size, reading a whole table is quicker than working out the ranges.
+# Up to this size, reading a whole table is quicker than listing the keys to look up.
 SMALL_TABLE_BYTES = 1 << 20
 # The partition column of a dated table.
 YEAR = "year"
 
-# Small row groups and pages, so that a lookup can skip all but a little around each range.
-_LOOKUP_LAYOUT = {"parquet.block.size": 16 << 20, "parquet.page.row.count.limit": 2_000}
-
 
 class KeyedTable:
     """A table with one row per non-null key, whose upserts write only the changed rows.
@@ -54,18 +50,11 @@ class KeyedTable:
 
     def around(self, rows: DataFrame) -> DataFrame:
         """A part of the table that has all rows with a ``sorted_by`` value found in ``rows``."""
-        parts, value = self._parts(), F.col(self._order[0])
+        parts = self._parts()
         if source_bytes(union_all(parts)) <= SMALL_TABLE_BYTES:
             return self._merged(parts)
-        sought = rows.select(value).dropna().distinct().repartitionByRange(LOOKUP_RANGES, value)
-        bounds = (extreme(value).cast("string") for extreme in (F.min, F.max))
-        kind = rows.schema[self._order[0]].dataType
-        tests = [
-            value.between(F.lit(low).cast(kind), F.lit(high).cast(kind))
-            for _, low, high in sought.groupBy(F.spark_partition_id()).agg(*bounds).collect()
-        ]
-        in_ranges = reduce(or_, tests, F.lit(False))
-        return self._merged([part.where(in_ranges) for part in parts])
+        is_sought = covering_filter(rows.select(self._order[0]))
+        return self._merged([part.where(is_sought) for part in parts])
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows that have the key of one of ``rows``."""
@@ -92,7 +81,7 @@ class KeyedTable:
             stored = StructType.fromJson(self._commits.latest()["schema"])
             rows = rows.select(stored.names).to(stored)
         part = self._commits.new_part()
-        writer = rows.sortWithinPartitions(self._order).write.options(**_LOOKUP_LAYOUT)
+        writer = rows.sortWithinPartitions(self._order).write.options(**WRITE_OPTIONS)
         writer.parquet(self._commits.path(part))
         schema = rows.schema.toNullable().jsonValue()
         self._commits.publish(parts=[*kept_parts, part], schema=schema)
@@ -100,6 +89,7 @@ class KeyedTable:
     def _parts(self) -> list[DataFrame]:
         note = self._commits.latest()
         reader = self._spark.read.schema(StructType.fromJson(note["schema"]))
+        reader = reader.options(**READ_OPTIONS)
         return [reader.parquet(self._commits.path(part)) for part in note["parts"]]
 
     def _merged(self, parts: list[DataFrame]) -> DataFrame:
@@ -134,13 +124,17 @@ class TableSet:
         self._spark = spark
         self._commits = Commits(spark, folder)
         self._dated = dict(dated or {})
+        self._written: dict[str, Location] = {}
 
     def exists(self) -> bool:
         return self._commits.exist()
 
-    def read(self) -> dict[str, DataFrame]:
-        """All tables by name, from one and the same publication."""
-        tables = self._commits.latest()["tables"]
+    def version(self) -> int:
+        return self._commits.version()
+
+    def read(self, age: int = 0) -> dict[str, DataFrame]:
+        """All tables by name, from the latest publication or from one so many before it."""
+        tables = self._commits.latest(age)["tables"]
         return {name: self._read(name, **table) for name, table in tables.items()}
 
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
@@ -154,12 +148,26 @@ class TableSet:
             changed[name]["parts"] += stored[name]["parts"]
         self._commits.publish(tables=stored | changed)
 
+    def retire(self, keep: int) -> list[str]:
+        """Give up the folders that only publications before the latest ``keep`` need.
+
+        Those written through this object are deleted. Returns the paths of the others.
+        """
+        notes = (self._commits.latest(age)["tables"].values() for age in range(self.version()))
+        used = [{part for table in tables for part in table["parts"]} for tables in notes]
+        unneeded = set().union(*used[keep:]).difference(*used[:keep])
+        for part in unneeded & self._written.keys():
+            self._written.pop(part).remove()
+        paths = map(self._commits.path, sorted(unneeded))
+        return [path for path in paths if Location(self._spark, path).exists()]
+
     def _read(self, name: str, parts: list[str], schema: dict) -> DataFrame:
         reader = self._spark.read.schema(StructType.fromJson(schema))
         return union_all(reader.parquet(self._commits.path(part, name)) for part in parts)
 
     def _write(self, tables: Mapping[str, DataFrame]) -> dict[str, dict]:
         part = self._commits.new_part()
+        self._written[part] = Location(self._spark, self._commits.path(part))
 
         def write(name: str, rows: DataFrame) -> dict:
             partitions = [YEAR] if name in self._dated else None

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from hustings.session import is_single_machine
 from hustings.sources.folders import Location
@@ -40,6 +40,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def step_folder(spark: SparkSession) -> str:
+    """An unused path for files that are needed no longer than what :func:`written` makes."""
+    return _step_folder(spark, _temporary.get())
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and go on from there without lineage."""
     context = rows.sparkSession.sparkContext
@@ -52,6 +57,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return result
 
 
+def checkpointed_with(rows: DataFrame, total: Column) -> tuple[DataFrame, int]:
+    """Like :func:`checkpointed`, and an aggregate of the rows that costs no job of its own."""
+    seen = Observation()
+    return checkpointed(rows.observe(seen, total.alias("total"))), seen.get["total"]
+
+
 def written(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpointed`, but as Parquet.
 
@@ -77,10 +88,15 @@ def temporary_steps() -> Iterator[Callable[[DataFrame], DataFrame]]:
             folder.remove()
 
 
-def _written(rows: DataFrame, made: list[Location] | None) -> DataFrame:
-    spark = rows.sparkSession
+def _step_folder(spark: SparkSession, made: list[Location] | None) -> str:
     folder = new_folder(spark, "step")
     if made is not None:
         made.append(Location(spark, folder))
+    return folder
+
+
+def _written(rows: DataFrame, made: list[Location] | None) -> DataFrame:
+    spark = rows.sparkSession
+    folder = _step_folder(spark, made)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

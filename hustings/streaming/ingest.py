@@ -35,7 +35,8 @@ def _keep_latest(table: KeyedTable, fetched: DataFrame) -> None:
     posts = latest_fetched(fetched_copies(fetched), [*POST_COLUMNS, *FETCH_ORDER])
     if table.exists():
         fetch = F.struct(*FETCH_ORDER)
-        stored = table.matching(posts).select("tweet_id", fetch.alias("stored"))
+        around = table.around(fetched.select(F.col("id").alias("tweet_id")))
+        stored = around.select("tweet_id", fetch.alias("stored"))
         is_later = F.col("stored").isNull() | (fetch > F.col("stored"))
         posts = posts.join(stored, "tweet_id", "left").where(is_later).drop("stored")
     table.upsert(posts)

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from hustings.session import PARTITIONS, defaults, fixed_partitions
+from hustings.sources import lookups
 from hustings.sources.tables import KeyedTable
 from hustings.sources.workspace import temporary_steps
 
@@ -60,7 +61,7 @@ def run_stream(
         .option("checkpointLocation", f"{table.folder}/_progress")
         .trigger(**trigger)
     )
-    with defaults(spark, _ROCKSDB | {PARTITIONS: str(fixed_partitions(spark))}):
+    with defaults(spark, _ROCKSDB | lookups.SETTINGS | {PARTITIONS: str(fixed_partitions(spark))}):
         query = writer.start()
     try:
         query.awaitTermination()

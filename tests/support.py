@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from hustings.operators.frames import small_table
 from hustings.sources.schemas import INPUTS
+from hustings.sources.workspace import shared_folder
 from hustings.statements import statement
 
 
@@ -82,6 +83,21 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the file scans of ``rows`` put out when it is computed."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        plan = rows.select("*")._jdf.queryExecution().executedPlan()
+        plan.execute().count()
+    leaves = map(plan.collectLeaves().apply, range(plan.collectLeaves().size()))
+    scans = (leaf for leaf in leaves if leaf.nodeName().startswith("Scan parquet"))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def shared_files(spark: SparkSession) -> set[Path]:
+    """The data files in the session's shared folder."""
+    return set(Path(shared_folder(spark).removeprefix("file:")).rglob("part-*"))
+
+
 def evaluate(
     spark: SparkSession, function: Callable[[str], Column], values: list, kind: str
 ) -> list:

@@ -15,13 +15,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from hustings.operators.frames import small_table
-from hustings.sources import tables, workspace
+from hustings.sources import lookups, tables, workspace
 from hustings.sources.commits import Commits
 from hustings.sources.delimited import Export, read_list
 from hustings.sources.inputs import Inputs
 from hustings.sources.service import HttpService, pages
 from hustings.sources.tables import KeyedTable, TableSet
-from tests.support import rows_of, settings, stopped_at
+from tests.support import rows_of, rows_scanned, settings, stopped_at
 
 LIST = {"id": "bigint", "name": "string", "account": "bigint"}
 
@@ -166,6 +166,43 @@ def test_a_lookup_reads_a_small_part_of_a_large_table(spark, tmp_path):
     assert scan.metrics().apply("numOutputRows").value() <= 500_000 / 25
 
 
+def test_scattered_keys_read_a_page_each_of_ten_million_rows(spark, tmp_path):
+    table, n_rows = KeyedTable(spark, str(tmp_path), ["key"]), 10_000_000
+    table.replace(spark.range(n_rows).selectExpr("3 * id AS key", "hash(id) AS value"))
+    table.upsert(spark.range(0, n_rows, 1_000).selectExpr("3 * id AS key", "0 AS value"))
+    for n_keys, share in [(300, 0.01), (3_000, 0.08)]:
+        keys = random.Random(n_keys).sample(range(3 * n_rows), n_keys)
+        found = table.around(small_table(spark, zip([*keys, 3_000, None]), "key bigint"))
+        values = dict(rows_of(found))
+        assert set(values) == {3_000, *(key for key in keys if key % 3 == 0)} and not values[3_000]
+        assert rows_scanned(found) < share * n_rows
+
+
+@pytest.mark.parametrize("max_terms", [2, 128])
+def test_texts_are_looked_up_one_by_one_or_else_by_ranges(spark, tmp_path, monkeypatch, max_terms):
+    monkeypatch.setattr(tables, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(lookups, "MAX_TERMS", max_terms)
+    tags = [f"{n:05} l'\"é\\%${{x}}" for n in range(20_000)]
+    table = KeyedTable(spark, str(tmp_path), ["tag"])
+    table.replace(small_table(spark, zip(["", *tags]), "tag string"))
+    sought = small_table(spark, zip(["", *tags[:1_000:2]]), "tag string")
+    assert rows_of(table.matching(sought)) == rows_of(sought)
+    assert rows_scanned(table.around(sought)) < 1_500
+    assert table.matching(sought.limit(0)).isEmpty()
+
+
+def test_only_superseded_folders_of_ones_own_making_are_deleted(spark, tmp_path):
+    TableSet(spark, str(tmp_path)).replace({"a": spark.range(1)})
+    store = TableSet(spark, str(tmp_path))
+    for size in (2, 3):
+        store.replace({"a": spark.range(size)})
+    store.change(appended={"a": spark.range(1)}, replaced={})
+    assert store.retire(keep=4) == []
+    assert store.retire(keep=1) == [str(tmp_path / "v000001")]
+    assert sorted(path.name for path in tmp_path.glob("v*")) == ["v000001", "v000003", "v000004"]
+    assert store.read()["a"].count() == 4
+
+
 def test_a_stopped_write_leaves_the_table_and_its_readers_untouched(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.replace(_pairs(spark, {1: "old"}))
