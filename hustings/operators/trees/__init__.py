@@ -2,8 +2,11 @@
 
 Spark ML's trees have neither random thresholds nor a minimum node size for splitting, and they fit
 one model at a time, which rules them out for a search over thousands of fits. These follow PLANET
-(Panda et al., VLDB 2009) instead: one pass over the rows splits a whole level of all trees, from
-histograms that are summed across the cluster.
+(Panda et al., VLDB 2009) instead: one pass over the rows splits the large nodes of all trees, from
+histograms that are summed across the cluster. Small nodes get their rows and are finished in tasks.
+
+``sample`` bins the rows, ``crown`` and ``growth`` are the two phases, ``voting`` applies stored
+trees, and ``forest`` and ``validation`` build on those. The other modules run inside the tasks.
 
 Every random choice is a hash of the seed, the tree and the row or node. A model therefore depends
 on neither row order, partitioning, retried tasks, nor where a node was split.

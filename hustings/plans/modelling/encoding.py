@@ -33,11 +33,11 @@ class Encoding:
 
     ``table`` has each feature's ``position``, ``feature_name``, ``source_column`` and ``category``.
     Each column's first category has no feature of its own. It is all zeros, and so is any value
-    that training never saw.
+    that training never saw. ``column_indicators`` counts the features of each categorical column.
     """
 
     table: DataFrame
-    n_indicators: int
+    column_indicators: tuple[int, ...]
     numbers: tuple[str, ...]
 
     @classmethod
@@ -54,23 +54,27 @@ class Encoding:
             "source_column",
             "category",
         )
-        n_indicators = sum(count - 1 for *_, count in spans)
+        widths = {column: count - 1 for column, _, count in spans}
         numbers = tuple(column for column in sorted(inputs) if column not in CATEGORICAL)
-        rows = [(place, name, name, None) for place, name in enumerate(numbers, n_indicators)]
+        rows = [(n, name, name, None) for n, name in enumerate(numbers, sum(widths.values()))]
         table = indicators.union(small_table(training.sparkSession, rows, _TABLE_SCHEMA))
-        return cls(written(table), n_indicators, numbers)
+        return cls(written(table), tuple(widths.get(name, 0) for name in CATEGORICAL), numbers)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Encoding:
-        is_number = ~F.col("source_column").isin(*CATEGORICAL)
-        numbers = sorted(table.where(is_number).select("position", "source_column").collect())
-        return cls(table, table.count() - len(numbers), tuple(name for _, name in numbers))
+        spans = table.groupBy("source_column").agg(F.min("position"), F.count("*")).collect()
+        widths = {column: count for column, _, count in sorted(spans, key=lambda span: span[1])}
+        numbers = tuple(column for column in widths if column not in CATEGORICAL)
+        return cls(table, tuple(widths.get(name, 0) for name in CATEGORICAL), numbers)
 
     def __len__(self) -> int:
-        return self.n_indicators + len(self.numbers)
+        return sum(self.column_indicators) + len(self.numbers)
 
-    def encode(self, frame: DataFrame) -> DataFrame:
-        """Add ``features``: the row as doubles, null where a number is missing."""
+    def encode_sparsely(self, frame: DataFrame) -> DataFrame:
+        """Add ``numbers``, and ``indicators``: per categorical column, the position that is 1.
+
+        A row has the same size however many categories there are. What is missing is null.
+        """
         rows = frame
         for column in CATEGORICAL:
             positions = self.table.where(F.col("source_column") == column).select(
@@ -78,11 +82,20 @@ class Encoding:
             )
             rows = rows.withColumn("_category", _as_key(column))
             rows = spread_join(rows, positions, ["_category"], "left", ["candidacy_id"])
-        is_set = " OR ".join(f"place <=> _{column}" for column in CATEGORICAL)
-        slots = f"array_repeat(0, {self.n_indicators})"
+        indicators = ", ".join(f"_{column}" for column in CATEGORICAL)
         numbers = ", ".join(f"double({name})" for name in self.numbers)
-        features = f"concat(transform({slots}, (_, place) -> double({is_set})), array({numbers}))"
-        return rows.selectExpr(*frame.columns, f"{features} AS features")
+        return rows.selectExpr(
+            *frame.columns,
+            f"array({indicators}) AS indicators",
+            f"CAST(array({numbers}) AS array<double>) AS numbers",
+        )
+
+    def encode(self, frame: DataFrame) -> DataFrame:
+        """Add ``features``: the whole row as doubles, null where a number is missing."""
+        slots = f"array_repeat(0, {sum(self.column_indicators)})"
+        is_set = "array_contains(indicators, place) IS TRUE"
+        features = f"concat(transform({slots}, (_, place) -> double({is_set})), numbers)"
+        return self.encode_sparsely(frame).selectExpr(*frame.columns, f"{features} AS features")
 
 
 def _as_key(category: str) -> Column:

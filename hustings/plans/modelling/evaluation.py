@@ -66,6 +66,18 @@ def tree_top_nodes(
     return Learner(training).fit(DEFAULT_TREE).top_nodes(depth)
 
 
+def explain_predictions(
+    spark: SparkSession, input_dir: str, test_year: int = TEST_YEAR
+) -> DataFrame:
+    """How much each feature raises or lowers every test candidacy's chance, by a random forest.
+
+    Each step of a candidacy's way down a tree credits the change in the share of winners to the
+    feature that was split on. So ``base_rate`` and all contributions add up to ``probability``.
+    """
+    frame = checkpointed(model_frame(spark, input_dir, test_year))
+    return Learner(training_rows(frame)).fit(DEFAULT_FOREST).explain(frame.where("split = 'test'"))
+
+
 def backtest_post_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """Forecast each election from the ones before it, once with and once without the posts.
 

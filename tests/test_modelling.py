@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from hustings.operators.frames import small_table
-from hustings.plans.features.table import extract_feature_table
+from hustings.plans.features.table import extract_feature_table, feature_table
 from hustings.plans.modelling import districts, evaluation, training
 from hustings.plans.modelling.encoding import Encoding, encode_features, fit_categories
 from hustings.plans.modelling.frame import model_frame, stratified_folds, training_rows, with_folds
+from hustings.plans.modelling.models import forecast
 from hustings.plans.modelling.settings import FOREST_GRID, narrowed
 from hustings.statements import statement
 from tests.support import assert_matches_sql, assert_same, rows_of, run_sql, sample_dir, settings
@@ -179,3 +180,21 @@ def test_a_backtest_learns_from_earlier_years_only(spark, small):
     results = evaluation.backtest_post_features(spark, small)
     assert_matches_sql(results.select(results.columns[:5]), "backtest_sizes", small)
     assert all(row.f1_score > 0.4 for row in results.where("test_year = 2022").collect())
+
+
+def test_contributions_take_the_base_rate_to_the_forests_probability(spark, small):
+    cells = evaluation.explain_predictions(spark, small).toPandas()
+    cells = cells.sort_values(["candidacy_id", "position"])
+    encoded = encode_features(spark, small).toPandas().sort_values("candidacy_id")
+    tested, fitted = encoded[encoded.split == "test"], encoded[encoded.split == "train"].dropna()
+    tested, fitted = (np.array(list(rows.features), float) for rows in (tested, fitted))
+    np.testing.assert_array_equal(cells.feature_value, tested.ravel())
+
+    rows = cells.groupby("candidacy_id")
+    assert list(rows.contribution.sum() + cells.base_rate.unique()) == pytest.approx(
+        list(rows.probability.first()), abs=1e-9
+    )
+    scored = forecast(feature_table(spark, small), 2022).select("candidacy_id", "probability")
+    assert list(rows.probability.first().items()) == rows_of(scored)
+    constant = np.flatnonzero(np.ptp(fitted, axis=0) == 0)
+    assert not cells[cells.position.isin(constant)].contribution.any()
