@@ -16,6 +16,7 @@ from hustings.functions.parsing import parse_id, parse_instant, whole_second
 from hustings.operators.joins import spread_join
 from hustings.operators.ordering import with_position
 from hustings.plans.collection.archive import catalog
+from hustings.plans.collection.gaps import SPAN, Gaps, reached_times
 from hustings.plans.collection.planning import plan_targets
 from hustings.plans.collection.roster import TARGET
 from hustings.sources.folders import Location
@@ -24,8 +25,6 @@ from hustings.sources.schemas import INPUTS, SERVED_POST, ddl
 from hustings.sources.service import Service, pages
 from hustings.sources.workspace import written
 
-REQUEST = (*TARGET, "start_time", "end_time")
-
 _ANSWER = (
     "account bigint, period string, start_time timestamp_ntz, end_time timestamp_ntz, "
     "number int, page_token string, body string, fetched_at timestamp_ntz, error string"
@@ -43,7 +42,8 @@ def planned_requests(inputs: Inputs, batch: int | None = None, spans: int = 1) -
     whole = plan.select(*TARGET, whole_second("resume_from"), whole_second("end_time"))
     seconds = f"bigint(end_time - start_time) DIV {spans} + 1"
     return (
-        whole.toDF(*REQUEST)
+        Gaps.of(inputs)
+        .lacking(whole.toDF(*SPAN))
         .selectExpr("*", f"make_dt_interval(0, 0, 0, {seconds}) AS step")
         .selectExpr("*", f"explode(sequence(0, {spans - 1})) AS n")
         .selectExpr(
@@ -66,15 +66,18 @@ def ask(service: Service, requests: DataFrame, connections: int) -> DataFrame:
     def answers_to(request: dict) -> Iterator[dict]:
         start, end = request["start_time"], request["end_time"]
         chain = pages(service, request["account"], start, end, fields)
+        # An answer is dated by its call, as it may lack what was posted while it was under way.
+        called = datetime.now(timezone.utc)
         try:
             for number, (token, body) in enumerate(chain):
-                yield {"number": number, "page_token": token, "body": body}
+                yield {"number": number, "page_token": token, "body": body, "fetched_at": called}
+                called = datetime.now(timezone.utc)
         except Exception as fault:
-            yield {"error": f"{type(fault).__name__}: {fault}"}
+            yield {"error": f"{type(fault).__name__}: {fault}", "fetched_at": called}
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         answers = (
-            request | answer | {"fetched_at": datetime.now(timezone.utc)}
+            request | answer
             for batch in batches
             for request in batch.to_pylist()
             for answer in answers_to(request)
@@ -88,34 +91,53 @@ def ask(service: Service, requests: DataFrame, connections: int) -> DataFrame:
 def land(answers: DataFrame, landing_dir: str) -> DataFrame:
     """Append the answers to ``fetch_pages`` and ``fetched_posts``; return the new page headers.
 
-    A target with a failed request goes to ``fetch_failures``, and into the result, with its
-    ``error``. None of its pages land: the newest posts come first, and would move its high-water
-    mark past those still missing.
+    A failed request goes to ``fetch_failures``, and into the result, with its ``error``. The pages
+    that it did get land too, and the time that they have not reached stays among the :class:`Gaps`.
 
-    Headers go first. A stop in between then shows in the page audit, and no page id is used twice.
+    Every span counts as a gap until its posts are stored, so a stop in between loses nothing.
+    Headers go before posts, so that no page id is used twice.
     """
     spark = answers.sparkSession
     last_id = 0
     if Location(spark, f"{landing_dir}/fetch_pages.parquet").exists():
         last_id = Inputs(spark, landing_dir)["fetch_pages"].agg(F.max("page_id")).first()[0] or 0
-    failures = answers.where("error IS NOT NULL").select(*REQUEST, "fetched_at", "error")
+    failures = answers.where("error IS NOT NULL").select(*SPAN, "fetched_at", "error")
     failures.write.parquet(f"{landing_dir}/fetch_failures.parquet", mode="append")
-    complete = spread_join(answers, failures.select(*TARGET), TARGET, "left_anti", ["number"])
-    numbered = with_position(complete, [*REQUEST, "number"], "position")
+    numbered = with_position(answers.where("error IS NULL"), [*SPAN, "number"], "position")
     parsed = numbered.withColumns(
         {"page_id": F.col("position") + last_id, "page": F.from_json("body", _PAGE)}
     )
     headers = parsed.select("*", "page.meta.*").fillna({"result_count": 0})
-    posts = parsed.select(F.inline("page.data"), "page_id", "fetched_at")
+    posts = parsed.select(*SPAN, "page_id", "fetched_at", F.posexplode("page.data"))
     created_at = parse_instant(r"regexp_replace(created_at, r'T(.{8})(\.\d+)?Z', ' $1+00:00')")
-    posts = posts.withColumns({"id": parse_id("id"), "created_at": created_at}).dropna(subset="id")
+    posts = posts.select("*", "col.*").withColumns({"id": parse_id("id"), "created_at": created_at})
+    posts = posts.dropna(subset="id")
+
+    gaps, asked = Gaps(spark, landing_dir), _outcomes(answers, posts)
+    gaps.open(asked)
     for name, rows in (("fetch_pages", headers), ("fetched_posts", posts)):
         typed = (f"try_cast({column} AS {kind})" for column, kind in INPUTS[name].items())
         rows.selectExpr(*typed).write.parquet(f"{landing_dir}/{name}.parquet", mode="append")
+    gaps.close(asked.withColumn("start_time", F.col("whole_from")))
     landed = headers.select("page_id", *TARGET, "page_token", "next_token", "result_count")
     return landed.unionByName(failures.select(*TARGET, "error"), allowMissingColumns=True)
 
 
+def _outcomes(answers: DataFrame, posts: DataFrame) -> DataFrame:
+    """Each request's span as far as it lay in the past, and the time it has come ``whole_from``."""
+    requests = answers.groupBy(*SPAN).agg(
+        F.min("fetched_at").alias("asked_at"), F.expr("count(error) > 0 AS has_failed")
+    )
+    failed = answers.dropna(subset="error").select(*SPAN)
+    reached = reached_times(spread_join(posts, failed, SPAN, "left_semi", ["page_id"]))
+    outcomes = requests.join(reached, list(SPAN), "left").select(
+        *(*TARGET, "start_time"),
+        F.least("end_time", whole_second("asked_at")).alias("end_time"),
+        F.expr("IF(has_failed, reached + INTERVAL 1 SECOND, start_time) AS whole_from"),
+    )
+    return written(outcomes)
+
+
 def timeline_requests(
     spark: SparkSession,
     input_dir: str,
@@ -139,7 +161,8 @@ def fetch_timelines(
     """Fetch what each target lacks, 100 posts a page, and land the pages in ``output_dir``.
 
     Collection runs with the same output folder count towards where a target resumes. Returns the
-    headers of the pages landed, and an ``error`` for each target that is left for the next fetch.
+    headers of the pages landed, and an ``error`` for each request that has left a gap. The next
+    fetch asks for that gap, and not for the pages around it.
     """
     requests = timeline_requests(spark, input_dir, output_dir, batch, spans)
     return land(ask(service, requests, connections), output_dir)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hustings.functions.dates import years_spanned
 from hustings.operators.joins import spread_join, with_membership
 from hustings.plans.collection.archive import catalog
+from hustings.plans.collection.gaps import Gaps
 from hustings.plans.collection.roster import TARGET, in_batches, known_targets
 from hustings.plans.loading.posts import fetched_copies, latest_fetched
 from hustings.sources.inputs import Inputs
@@ -27,7 +28,8 @@ def resume_from() -> Column:
 def plan_targets(inputs: Inputs, archives: DataFrame, batch: int | None = None) -> DataFrame:
     """Each target with its entry in the catalog ``archives``, its window and ``resume_from``.
 
-    ``batch`` restricts the plan to one batch of the roster.
+    ``gap_start`` is where a broken fetch keeps its collection from going on, if anywhere. ``batch``
+    restricts the plan to one batch of the roster.
     """
     roster = inputs["candidats"]
     if batch is not None:
@@ -36,7 +38,8 @@ def plan_targets(inputs: Inputs, archives: DataFrame, batch: int | None = None)
     marked = targets.join(archives, list(TARGET), "left")
     windows = inputs["collection_windows"].select(*WINDOW_COLUMNS)
     planned = spread_join(marked, windows, ["period"], "left", ["account"])
-    return planned.fillna(False, ["has_archive", "has_posts"]).select("*", resume_from())
+    planned = planned.fillna(False, ["has_archive", "has_posts"]).select("*", resume_from())
+    return Gaps.of(inputs).with_first(planned, since="resume_from")
 
 
 def posts_by_target(plan: DataFrame, fetched: DataFrame, columns: Sequence[str] = ()) -> DataFrame:

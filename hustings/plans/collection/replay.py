@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from hustings.operators.copies import keep_first
 from hustings.operators.paths import nearest_start
-from hustings.plans.collection.fetching import REQUEST, land, planned_requests
+from hustings.plans.collection.fetching import land, planned_requests
+from hustings.plans.collection.gaps import SPAN
 from hustings.sources.inputs import Inputs
 from hustings.sources.post_files import STRICT_JSON
 from hustings.sources.workspace import new_folder, written
 
-_SPAN = ["account", "start_time", "end_time"]
+_CALL = ["account", "start_time", "end_time"]
 
 
 def recorded_answers(responses: DataFrame, requests: DataFrame) -> DataFrame:
@@ -23,26 +24,26 @@ def recorded_answers(responses: DataFrame, requests: DataFrame) -> DataFrame:
     """
 
     def call(token: str) -> str:
-        return f"to_json(struct({', '.join(REQUEST)}, {token} AS token))"
+        return f"to_json(struct({', '.join(SPAN)}, {token} AS token))"
 
     # A map is parsed whole or not at all, so a page that is cut off anywhere has no meta.
     members = F.from_json("body", "map<string, string>", STRICT_JSON)
     meta = F.when(F.col("http_status") == 200, members["meta"])
-    usable = responses.join(requests, _SPAN).withColumn("meta", meta).where("meta IS NOT NULL")
+    usable = responses.join(requests, _CALL).withColumn("meta", meta).where("meta IS NOT NULL")
     pages = keep_first(
         usable.selectExpr("*", "nullif(get_json_object(meta, '$.next_token'), '') AS next_token"),
-        [*REQUEST, "page_token"],
+        [*SPAN, "page_token"],
         ["fetched_at", "response_id"],
         ["next_token", "body", "fetched_at"],
     )
     pages = written(pages.selectExpr("*", f"{call('page_token')} AS node"))
 
-    firsts = requests.selectExpr(*REQUEST, "string(NULL) AS page_token", "string(NULL) AS via")
-    following = pages.dropna(subset="next_token").select(*REQUEST, "next_token", "node")
+    firsts = requests.selectExpr(*SPAN, "string(NULL) AS page_token", "string(NULL) AS via")
+    following = pages.dropna(subset="next_token").select(*SPAN, "next_token", "node")
     calls = firsts.union(following).selectExpr("*", f"{call('page_token')} AS node", "0 AS origin")
     made = calls.drop("via", "origin").distinct().join(nearest_start(calls), "node")
     return made.join(pages.select("node", "body", "fetched_at"), "node", "left").selectExpr(
-        *REQUEST,
+        *SPAN,
         "int(length - 1) AS number",
         "page_token",
         "body",

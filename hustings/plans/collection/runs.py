@@ -21,7 +21,7 @@ from hustings.plans.collection.roster import TARGET, untargeted
 from hustings.sources.archive import ArchiveStore
 from hustings.sources.inputs import Inputs
 from hustings.sources.schemas import POST_RECORD
-from hustings.sources.workspace import new_folder, written
+from hustings.sources.workspace import new_folder, temporary_steps, written
 
 _REPORT_COUNTS = {
     "n_targets": "1",
@@ -33,8 +33,12 @@ _REPORT_COUNTS = {
 
 
 def accepted_posts(plan: DataFrame, fetched: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """The fetched posts that each target takes: those from ``resume_from`` to its window's end."""
-    return posts_by_target(plan, fetched, columns).where("posted_at >= resume_from")
+    """The fetched posts that each target takes: those from ``resume_from`` to its window's end.
+
+    Those beyond a gap wait until it is filled, as they would move the high-water mark past it.
+    """
+    is_next = "posted_at >= resume_from AND (posted_at >= gap_start) IS NOT TRUE"
+    return posts_by_target(plan, fetched, columns).where(is_next)
 
 
 def add_layer(
@@ -74,6 +78,7 @@ def run_report(plan: DataFrame, accepted: DataFrame) -> DataFrame:
     return rows.groupBy("level", *TARGET).agg(*sums)
 
 
+@temporary_steps()
 def collect(inputs: Inputs, batch: int | None = None) -> None:
     """Add a layer with the accepted ``fetched_posts`` to the archive, for all targets or a batch.
 

@@ -11,8 +11,6 @@ from hustings.plans.features.windows import ACCOUNT_ELECTION
 from hustings.plans.loading.posts import archived_copies, first_archived
 from hustings.plans.loading.typed import TypedTables
 from hustings.sources.inputs import Inputs
-from hustings.sources.post_files import ParsedFiles
-from hustings.sources.schemas import SCORED_RECORD
 
 _MEASURES = {
     "n_posts": "count(*)",
@@ -29,7 +27,7 @@ def campaign_sentiment(spark: SparkSession, input_dir: str) -> DataFrame:
     There is a row for every person and election with a post in the older files. ``n_scored``
     against ``n_posts`` shows how much the mean rests on. Only a finite number is a score.
     """
-    files = ParsedFiles.of(Inputs(spark, input_dir)["legacy_files"], SCORED_RECORD)
+    files = Inputs(spark, input_dir).parsed_legacy_files()
     copies = archived_copies(files.records())
     posts = first_archived(copies, ["author_id", "publication_date", "polarity"]).selectExpr(
         "author_id AS id_twitter",

@@ -13,8 +13,6 @@ from hustings.operators.frames import concurrently
 from hustings.plans.loading.posts import POST_COLUMNS, archived_copies, first_archived
 from hustings.plans.tags.dictionary import add_tags, tag_store
 from hustings.sources.inputs import Inputs
-from hustings.sources.post_files import STRICT_JSON, ParsedFiles, split_bodies
-from hustings.sources.schemas import SCORED_RECORD
 from hustings.sources.tables import KeyedTable, TableSet
 from hustings.sources.workspace import new_folder
 
@@ -32,18 +30,17 @@ def audit_post_files(spark: SparkSession, input_dir: str) -> DataFrame:
 
     Counts each readable file's records, distinct posts and records with a sentiment score.
     """
-    files = split_bodies(Inputs(spark, input_dir)["legacy_files"])
-    fields = "id string, polarity double"
-    records = F.transform("elements", lambda text: F.from_json(text, fields, STRICT_JSON))
-    size = F.array_size("records")
-    post_ids = F.array_compact(parse_ids("records.id"))
-    return files.select("file_name", records.alias("records")).select(
-        "file_name",
-        F.when(size > 0, "ok").when(size == 0, "empty").otherwise("broken").alias("status"),
-        size.cast("bigint").alias("n_records"),
-        F.array_size(F.array_distinct(post_ids)).cast("bigint").alias("n_posts"),
-        F.array_size(F.array_compact("records.polarity")).cast("bigint").alias("n_scored"),
+    files = Inputs(spark, input_dir).parsed_legacy_files({"id": "string", "polarity": "double"})
+    counts = {
+        "n_records": F.count("file_pos"),
+        "n_posts": F.count_distinct(parse_id("id")),
+        "n_scored": F.count("polarity"),
+    }
+    counted = files.rows.groupBy("file_name", "is_broken").agg(
+        *(F.when(~F.col("is_broken"), count).alias(name) for name, count in counts.items())
     )
+    status = "CASE WHEN is_broken THEN 'broken' WHEN n_records = 0 THEN 'empty' ELSE 'ok' END"
+    return counted.selectExpr("file_name", f"{status} AS status", *counts)
 
 
 def load_legacy_posts(
@@ -55,7 +52,7 @@ def load_legacy_posts(
     without a readable id are set aside in ``output_dir/set_aside``.
     """
     output_dir = output_dir or new_folder(spark, "legacy")
-    files = ParsedFiles.of(Inputs(spark, input_dir)["legacy_files"], SCORED_RECORD).stored()
+    files = Inputs(spark, input_dir).parsed_legacy_files().stored()
     records = files.records()
     posts = KeyedTable(spark, f"{output_dir}/scored_tweets", ["tweet_id"])
     tags = records.select(F.explode(hashtags("entities")).alias("tag"))

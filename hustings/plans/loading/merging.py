@@ -14,8 +14,6 @@ from hustings.plans.loading.database import database, load
 from hustings.plans.loading.legacy import SCORED_POST_COLUMNS, scored_posts
 from hustings.plans.loading.typed import TypedTables
 from hustings.sources.inputs import Inputs
-from hustings.sources.post_files import ParsedFiles
-from hustings.sources.schemas import SCORED_RECORD
 from hustings.sources.tables import TableSet
 from hustings.sources.workspace import new_folder, written
 
@@ -60,7 +58,7 @@ def merge_legacy_posts(
     inputs, store = Inputs(spark, input_dir, legacy_files=legacy), database(spark, output_dir)
     if not store.exists():
         load(inputs, store)
-    merge(store, scored_posts(ParsedFiles.of(inputs["legacy_files"], SCORED_RECORD).records()))
+    merge(store, scored_posts(inputs.parsed_legacy_files().records()))
 
     tables = TypedTables(spark, output_dir)
     shares = (

@@ -44,9 +44,12 @@ class Location:
         """The files in this folder that fit a glob ``pattern`` which only few can fit."""
         return [found.getPath().getName() for found in self._matches(pattern) if found.isFile()]
 
+    def as_pattern(self) -> str:
+        """The glob pattern that only this path fits."""
+        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+
     def _matches(self, pattern: str):
-        literal = Location(self.spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path))
-        file_system, path = (literal / pattern)._resolve()
+        file_system, path = (Location(self.spark, self.as_pattern()) / pattern)._resolve()
         return file_system.globStatus(path) or ()
 
     def stamp(self) -> int:

@@ -5,12 +5,13 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from hustings.sources.archive import ArchiveStore
 from hustings.sources.delimited import read_list
 from hustings.sources.folders import Location
-from hustings.sources.post_files import ParsedFiles, PostFolder
-from hustings.sources.schemas import INPUTS, POST_RECORD, ddl
+from hustings.sources.post_files import ParsedFiles, PostFeed, PostFolder
+from hustings.sources.schemas import INPUTS, POST_RECORD, SCORED_RECORD, Schema, ddl
 
 # The inputs that can come from a folder of JSON files.
 _FROM_JSON = ("posts", "archive_files", "legacy_files")
@@ -42,6 +43,9 @@ class Inputs:
         self._folder = Location(spark, folder)
         self._paths = {name: path.rstrip("/") for name, path in paths.items() if path}
         self._opened: dict[str, DataFrame] = {}
+        # Where a fetch may have landed the pages, the likeliest first.
+        beside_pages = self._paths.get("fetched_posts", "").rpartition("/")[0]
+        self.landing_dirs = [path for path in (beside_pages, collection_dir, folder) if path]
 
     def __getitem__(self, name: str) -> DataFrame:
         rows = self.original(name)
@@ -58,18 +62,26 @@ class Inputs:
         return self._opened[name]
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """Posts or pages as a stream that takes in new files as they land."""
-        place, reader = self._locate(name), self.spark.readStream
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        if _is_json_folder(name, place):
-            return PostFolder(place).stream_records(reader, POST_RECORD)
+        """Posts or pages as a stream that takes in new Parquet files as they land."""
+        place, reader = self._locate(name), self._stream_reader(files_per_batch)
         path = place.path
         if place.is_file():
             # A file stream starts from a folder or a pattern, so name the one file by a pattern.
             path = f"{path[:-1]}[{path[-1]}]"
         return reader.schema(ddl(INPUTS[name])).parquet(path)
 
+    def post_feed(self, files_per_batch: int | None = None) -> PostFeed | None:
+        """The archive's JSON files as they land, or None if it comes as a table."""
+        if not _is_json_folder("posts", place := self._locate("posts")):
+            return None
+        return PostFeed(place, self._stream_reader(files_per_batch), POST_RECORD)
+
+    def parsed_legacy_files(self, schema: Schema = SCORED_RECORD) -> ParsedFiles:
+        """The older post files. If they lie in a folder, a large one is read by many tasks."""
+        if _is_json_folder("legacy_files", place := self._locate("legacy_files")):
+            return PostFolder(place).parsed(schema)
+        return ParsedFiles.of(self["legacy_files"], schema)
+
     def broken_post_files(self) -> DataFrame | None:
         """The archive's JSON files that gave no ``posts`` rows because they are damaged.
 
@@ -87,6 +99,10 @@ class Inputs:
     def _post_files(self) -> ParsedFiles:
         return PostFolder(self._locate("posts")).parsed(POST_RECORD).stored()
 
+    def _stream_reader(self, files_per_batch: int | None) -> DataStreamReader:
+        reader = self.spark.readStream
+        return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
     def _locate(self, name: str) -> Location:
         if name in self._paths:
             return Location(self.spark, self._paths[name])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -15,12 +15,14 @@ from hustings.operators.joins import spread_join
 from hustings.sources.folders import Location
 from hustings.sources.json_arrays import SEPARATOR, array_fragments
 from hustings.sources.schemas import Schema, ddl
-from hustings.sources.workspace import new_folder, written
+from hustings.sources.workspace import step_folder, temporary_steps, written
 
 # Spark's parser would otherwise take 'text', NaN and Infinity, none of which is JSON.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _FILE_FACTS = ("_metadata.file_size", "_metadata.file_block_start AS block")
+_JSON_LOOKUP = {"pathGlobFilter": "*.json", "recursiveFileLookup": True}
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 @dataclass(frozen=True)
@@ -71,38 +73,27 @@ class PostFolder:
 
     def parsed(self, schema: Schema) -> ParsedFiles:
         """The ``.json`` files. One that is larger than a scan's partition is read by many tasks."""
-        limit = self.folder.spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-        is_large = F.col("file_size") > limit
+        is_large = F.col("file_size") > _task_bytes(self.folder)
         elements = _elements(self._whole(self._scan(wholetext=True).where(~is_large)))
         lines = self._scan(lineSep=SEPARATOR).where(is_large)
         if not lines.isEmpty():
-            elements = elements.unionByName(_checked(written(array_fragments(lines))))
+            elements = elements.unionByName(_cut_elements(lines))
         return _parsed(elements, schema)
 
-    def stream_records(self, reader: DataStreamReader, schema: Schema) -> DataFrame:
-        """The records of the ``.json`` files that land. Hidden ones count as still in transit."""
-        files = _json_files(reader, self.folder, wholetext=True)
-        return ParsedFiles.of(files.withColumnRenamed("value", "body"), schema).records()
-
     @cached_property
     def _hidden(self) -> list[str]:
         return self.folder.file_names("[._]*")
 
     @cached_property
     def _unhidden(self) -> Location | None:
-        """Copies of the files that no Spark reader would open, each name prefixed by a letter."""
         names = [name for name in self._hidden if name.endswith(".json")]
-        copies = Location(self.folder.spark, new_folder(self.folder.spark, "hidden"))
-        for name in names:
-            (self.folder / name).copy_to(copies / f"x{name}")
-        return copies if names else None
+        return _visible_copies(self.folder, names) if names else None
 
     def _all_files(self, read: Callable[[Location], DataFrame]) -> DataFrame:
         """What ``read`` gives for the folder, and for its hidden files under their own names."""
         if not self._unhidden:
             return read(self.folder)
-        hidden = read(self._unhidden).withColumn("file_name", F.expr("substr(file_name, 2)"))
-        return read(self.folder).union(hidden)
+        return read(self.folder).union(_under_own_names(read(self._unhidden)))
 
     def _scan(self, **options: object) -> DataFrame:
         return self._all_files(lambda place: _json_files(place.spark.read, place, **options))
@@ -115,7 +106,42 @@ class PostFolder:
         return scanned.selectExpr("file_name", "value AS body").union(empty)
 
 
-def split_bodies(files: DataFrame) -> DataFrame:
+class PostFeed:
+    """The ``.json`` files of a folder as they land, parsed just as :class:`PostFolder` would.
+
+    ``files`` is a stream of their names. A small file brings its ``body`` along. A large one is not
+    opened by the stream, but handed by name to the reader that cuts it up among many tasks.
+    """
+
+    def __init__(self, folder: Location, reader: DataStreamReader, schema: Schema):
+        self._folder, self._schema = folder, schema
+        self._hidden_seen: set[str] = set()
+        landed = reader.load(folder.path, "binaryFile", _BINARY_FILE, **_JSON_LOOKUP)
+        is_large, uri = F.col("length") > _task_bytes(folder), "_metadata.file_path"
+        small = _directly_in(folder, landed.where(~is_large), uri, "string(content) AS body")
+        self.files = small.union(_directly_in(folder, landed.where(is_large), uri, "NULL"))
+
+    def deliver(self, store: Callable[[DataFrame], None], files: DataFrame) -> None:
+        """Hand the records of a batch of ``files`` to ``store``, which must tolerate repeats."""
+        files = written(files)
+        elements = _elements(files.dropna())
+        # Each of these names stands for more than a task's worth of data, so they are few.
+        if large := [row.file_name for row in files.where("body IS NULL").collect()]:
+            lines = _json_files(self._folder.spark.read, self._folder, large, lineSep=SEPARATOR)
+            elements = elements.unionByName(_cut_elements(lines))
+        store(_parsed(elements, self._schema).records())
+        self.deliver_hidden(store)
+
+    def deliver_hidden(self, store: Callable[[DataFrame], None]) -> None:
+        """The same for files whose names start with ``_`` or ``.``, which no stream would see."""
+        if names := set(self._folder.file_names("[._]*.json")) - self._hidden_seen:
+            with temporary_steps():
+                copies = PostFolder(_visible_copies(self._folder, names))
+                store(_under_own_names(copies.parsed(self._schema).records()))
+            self._hidden_seen |= names
+
+
+def _split_bodies(files: DataFrame) -> DataFrame:
     """``file_name`` and ``elements``: the JSON text of each element of the file's array.
 
     ``elements`` is null unless the body is exactly one complete array. Spark's parser stops at
@@ -141,10 +167,28 @@ def _directly_in(folder: Location, files: DataFrame, uri: str, *further: str) ->
     return inside.select(decoded.alias("file_name"), *map(F.expr, further))
 
 
+def _task_bytes(folder: Location) -> int:
+    return folder.spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
+def _visible_copies(folder: Location, names: Iterable[str]) -> Location:
+    """Copies of files that no Spark reader would open, each name prefixed by a letter."""
+    copies = Location(folder.spark, step_folder(folder.spark))
+    for name in names:
+        (folder / name).copy_to(copies / f"x{name}")
+    return copies
+
+
+def _under_own_names(copies: DataFrame) -> DataFrame:
+    return copies.withColumn("file_name", F.expr("substr(file_name, 2)"))
+
+
 def _json_files(
-    reader: DataFrameReader | DataStreamReader, folder: Location, **options: object
+    reader: DataFrameReader, folder: Location, names: Sequence[str] = (), **options: object
 ) -> DataFrame:
-    files = reader.text(folder.path, pathGlobFilter="*.json", recursiveFileLookup=True, **options)
+    """The text of the folder's files, or of those with these ``names``."""
+    paths = [(folder / name).as_pattern() for name in names] or folder.path
+    files = reader.text(paths, **_JSON_LOOKUP, **options)
     return _directly_in(folder, files, "_metadata.file_path", *_FILE_FACTS, "value")
 
 
@@ -155,13 +199,14 @@ def _filled_files(folder: Location) -> DataFrame:
 
 def _elements(files: DataFrame) -> DataFrame:
     # An inner explode would make Spark parse each body once more, to filter out the empty ones.
-    split = split_bodies(files).withColumn("is_broken", F.isnull("elements"))
+    split = _split_bodies(files).withColumn("is_broken", F.isnull("elements"))
     numbered = F.posexplode_outer("elements").alias("file_pos", "text")
     return split.select("file_name", "is_broken", numbered)
 
 
-def _checked(fragments: DataFrame) -> DataFrame:
-    """Like :func:`_elements`, for files that have been cut into fragments."""
+def _cut_elements(lines: DataFrame) -> DataFrame:
+    """Like :func:`_elements`, for files that many tasks have read as ``lines``."""
+    fragments = written(array_fragments(lines))
     place, closer = F.col("file_pos"), F.col("closer")
     is_blank = F.col("text").rlike(r"\A[ \t\r\n]*+\z")
     alone = F.from_json(F.concat(F.lit("["), "text", F.lit("]")), "array<string>", STRICT_JSON)

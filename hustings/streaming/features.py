@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hustings.operators.frames import small_table
 from hustings.operators.joins import spread_join
 from hustings.plans.features.candidacies import CAMPAIGN, joined_candidacies
 from hustings.plans.features.incremental import AggregateStore
@@ -15,6 +17,7 @@ from hustings.plans.modelling.frame import PERSONAL_INPUTS, TEST_YEAR, prepare,
 from hustings.plans.modelling.models import Learner, Model
 from hustings.plans.modelling.settings import DEFAULT_FOREST
 from hustings.sources.inputs import Inputs
+from hustings.sources.schemas import INPUTS, ddl
 from hustings.sources.tables import KeyedTable, TableSet
 from hustings.sources.workspace import checkpointed, new_folder, written
 from hustings.streaming.runner import CATCH_UP, Pace, run_stream
@@ -30,17 +33,20 @@ def stream_window_features(
 ) -> DataFrame:
     """Keep the 42 aggregates of every person and election while archive records arrive.
 
-    The four lists are taken as fixed. A batch recomputes only the accounts it touches.
+    The four lists are taken as fixed. A batch recomputes only the days it touches.
     """
     inputs, lists = Inputs(spark, input_dir), TypedTables(spark, input_dir)
     aggregates = AggregateStore(spark, lists, output_dir or new_folder(spark, "aggregates"))
-    records = inputs.stream("posts", pace.files_per_batch)
-    aggregates.start_from(spark.createDataFrame([], records.schema).limit(0))
+    aggregates.start_from(small_table(spark, [], ddl(INPUTS["posts"])))
 
-    def store(batch: DataFrame) -> None:
-        aggregates.apply(aggregates.update_for_records(batch))
+    def store(records: DataFrame) -> None:
+        aggregates.apply(aggregates.update_for_records(records))
 
-    run_stream(records, aggregates.table, pace, store)
+    if feed := inputs.post_feed(pace.files_per_batch):
+        feed.deliver_hidden(store)
+        run_stream(feed.files, aggregates.table, pace, partial(feed.deliver, store))
+    else:
+        run_stream(inputs.stream("posts", pace.files_per_batch), aggregates.table, pace, store)
     return aggregates.read()
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hustings.operators.copies import drop_repeats
 from hustings.plans.collection.archive import catalog
+from hustings.plans.collection.gaps import Gaps
 from hustings.plans.collection.planning import plan_targets, resume_from, with_period
 from hustings.plans.collection.roster import TARGET
 from hustings.sources.inputs import Inputs
@@ -62,7 +63,7 @@ def stream_high_water_marks(
     """Move each target's newest post time forward as pages land, and with it ``resume_from``.
 
     The marks start from the archive's and never move back. ``n_seen`` counts the distinct posts
-    that have landed in the target's window.
+    that have landed in the target's window. ``resume_from`` stops at a gap that a fetch has left.
     """
     inputs = Inputs(spark, input_dir)
     output_dir = output_dir or new_folder(spark, "marks")
@@ -72,17 +73,22 @@ def stream_high_water_marks(
         plan = plan_targets(inputs, catalog(inputs))
         marks.replace(plan.selectExpr(*TARGET, "0L AS n_seen", "newest", "resume_from", *window))
 
+    def resumed(rows: DataFrame) -> DataFrame:
+        marked = Gaps.of(inputs).with_first(rows, since="start_time")
+        resume = F.least(resume_from(), "gap_start")
+        return marked.withColumn("resume_from", resume).drop("gap_start")
+
     def store(batch: DataFrame) -> None:
         activity = checkpointed(batch)
         moved = activity.join(marks.matching(activity), list(TARGET)).selectExpr(
             *TARGET, "n_posts AS n_seen", "greatest(newest, last_post) AS newest", *window
         )
-        marks.upsert(moved.select("*", resume_from()))
+        marks.upsert(resumed(moved))
 
     posts = _landing_posts(inputs, pace).withColumnRenamed("author_id", "account")
     in_windows = with_period(posts, inputs["collection_windows"], "inner")
     run_stream(_post_activity(in_windows, TARGET), marks, pace, store)
-    return marks.read().drop(*window)
+    return resumed(marks.read()).drop(*window)
 
 
 def stream_page_audit(

@@ -14,6 +14,7 @@ from hustings.plans.collection.archive import compact_archive, read_archive
 from hustings.plans.collection.coverage import collection_coverage
 from hustings.plans.collection.fetching import fetch_timelines, timeline_requests
 from hustings.plans.collection.files import inspect_archive
+from hustings.plans.collection.gaps import Gaps
 from hustings.plans.collection.loading import collect_and_load
 from hustings.plans.collection.pages import follow_page_chains
 from hustings.plans.collection.planning import collection_plan
@@ -28,6 +29,7 @@ from hustings.sources.commits import Commits
 from hustings.sources.inputs import Inputs
 from hustings.sources.schemas import POST_RECORD
 from hustings.sources.service import Service
+from hustings.streaming.monitoring import stream_high_water_marks
 from tests.made_up import land, listed, post, write_inputs, write_raw_files
 from tests.support import assert_matches_sql, assert_same, rows_of, sample_dir, stopped_at
 
@@ -180,8 +182,8 @@ def test_one_compacted_archive_reads_back_with_all_its_nesting(spark, tmp_path):
     assert len(list(tmp_path.glob(f"archive/*/posts/period={period}/bucket=*"))) > 1
 
 
-def _service(seconds: list[int]) -> Service:
-    """Account 1 made its post number ``n`` at ``seconds[n]`` into the window."""
+def _service(seconds: list[int], order: int = -1) -> Service:
+    """Account 1 made its post number ``n`` at ``seconds[n]`` into the window; newest first."""
     times = [(START + timedelta(seconds=second)).isoformat() for second in seconds]
 
     def service(account: int, asked: dict) -> str:
@@ -189,7 +191,7 @@ def _service(seconds: list[int]) -> Service:
             {"id": str(n), "author_id": "1", "created_at": f"{time}.000Z"}
             for n, time in enumerate(times if account == 1 else [])
             if asked["start_time"] <= f"{time}Z" <= asked["end_time"]
-        ]
+        ][::order]
         first = int(asked.get("pagination_token", 0))
         end = first + int(asked["max_results"])
         page = posts[first:end]
@@ -208,20 +210,63 @@ def test_a_long_timeline_lands_every_page_and_no_post_twice(spark, folder, spans
     assert headers.where("account = 1").count() == n_pages
 
 
-def test_a_failing_account_lands_nothing_and_stops_no_other(spark, folder):
-    working = _service(list(range(260)))
-
+def _breaking(working: Service, token: str) -> Service:
     def service(account: int, asked: dict) -> str:
-        return '{"errors": []}' if "pagination_token" in asked else working(account, asked)
+        is_broken = asked.get("pagination_token") == token
+        return '{"errors": []}' if is_broken else working(account, asked)
+
+    return service
 
-    outcome = fetch_timelines(spark, str(folder), str(folder), service)
+
+def _asked_of_first_account(spark, folder: Path) -> list[tuple]:
+    requests = timeline_requests(spark, str(folder)).where("account = 1")
+    spans = rows_of(requests.select("start_time", "end_time"))
+    return [tuple((time - START).total_seconds() for time in span) for span in spans]
+
+
+def test_a_broken_chain_keeps_its_pages_and_only_the_gap_is_asked_again(spark, folder):
+    # The second page ends amid the posts of second 160.
+    seconds = [*range(151), *[160] * 20, *range(171, 360)]
+    path, working = str(folder), _service(seconds)
+    outcome = fetch_timelines(spark, path, path, _breaking(working, "200"))
     assert rows_of(outcome.selectExpr("account", "page_id", "left(error, 10)")) == [
+        (1, 1, None),
+        (1, 2, None),
         (1, None, "ValueError"),
-        (2, 1, None),
+        (2, 3, None),
     ]
-    assert Inputs(spark, str(folder))["fetched_posts"].isEmpty()
+    assert Inputs(spark, path)["fetched_posts"].count() == 200
     assert spark.read.parquet(str(folder / "fetch_failures.parquet")).count() == 1
 
+    assert _collect(spark, folder) == [(10, "stored")]
+    marks = stream_high_water_marks(spark, path).where("account = 1")
+    assert marks.first().resume_from == START + timedelta(seconds=11)
+    assert _asked_of_first_account(spark, folder) == [(11, 160)]
+
+    assert fetch_timelines(spark, path, path, working).where("account = 1").count() == 2
+    assert _collect(spark, folder) == [(10, "stored"), *((n, "new") for n in range(11, 360))]
+    assert _asked_of_first_account(spark, folder) == [(360, 60 * 86_400)]
+
+
+def test_a_mark_moves_up_to_a_gap_in_a_later_span(spark, folder):
+    day = 86_400
+    seconds = [*range(50), *range(30 * day, 30 * day + 150), 59 * day]
+    fetch_timelines(spark, str(folder), str(folder), _breaking(_service(seconds), "100"), spans=3)
+    assert _collect(spark, folder) == [(10, "stored"), *((n, "new") for n in range(11, 50))]
+    assert _asked_of_first_account(spark, folder) == [(20 * day + 8, 30 * day + 50)]
+
+
+def test_pages_that_do_not_come_newest_first_cover_nothing(spark, folder):
+    service = _breaking(_service(list(range(260)), order=1), "100")
+    fetch_timelines(spark, str(folder), str(folder), service)
+    assert _asked_of_first_account(spark, folder) == [(11, 60 * 86_400)]
+
+
+def test_a_fetch_stopped_while_landing_leaves_a_gap(spark, folder):
+    with stopped_at(Gaps, "close"):
+        fetch_timelines(spark, str(folder), str(folder), _service(list(range(50))))
+    assert _collect(spark, folder) == [(10, "stored")]
+
 
 def test_the_listed_requests_are_those_of_the_next_fetch(spark, folder):
     def refusing(account: int, asked: dict) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 import time
 from collections.abc import Callable
@@ -13,10 +14,12 @@ from unittest import mock
 import pytest
 from pyspark.sql import DataFrame
 
+from hustings.plans.features.table import build_features
+from hustings.plans.loading.legacy import audit_post_files
 from hustings.plans.modelling.models import Learner
+from hustings.sources import post_files
 from hustings.sources.commits import Commits
 from hustings.sources.tables import KeyedTable
-from hustings.sources.workspace import shared_folder
 from hustings.statements import statement
 from hustings.streaming.features import stream_rescore_candidates, stream_window_features
 from hustings.streaming.ingest import stream_ingest_posts, stream_tag_tables
@@ -26,8 +29,16 @@ from hustings.streaming.monitoring import (
     stream_page_audit,
 )
 from hustings.streaming.runner import Pace
-from tests.made_up import awkward_inputs, land, write_inputs, write_raw_files
-from tests.support import assert_matches_sql, assert_same, rows_of, run_sql, stopped_at
+from tests.made_up import awkward_inputs, land, post, write_inputs, write_raw_files
+from tests.support import (
+    assert_matches_sql,
+    assert_same,
+    rows_of,
+    run_sql,
+    settings,
+    shared_files,
+    stopped_at,
+)
 
 
 def _in_disorder(spark, job: Callable, folder: Path, *streamed: str) -> tuple[DataFrame, DataFrame]:
@@ -76,15 +87,12 @@ def test_unknown_authors_are_quarantined_and_an_idle_run_writes_nothing(spark, a
 
 
 def test_batches_leave_nothing_in_the_shared_folder(spark, tmp_path):
-    def files() -> set[Path]:
-        return set(Path(shared_folder(spark).removeprefix("file:")).rglob("part-*"))
-
     folder, day = write_inputs(tmp_path), datetime(2023, 1, 9)
     for number in range(3):
         land(tmp_path, "fetched_posts", [{"id": number, "page_id": 1, "fetched_at": day}])
-    before = files()
+    before = shared_files(spark)
     assert stream_ingest_posts(spark, folder, f"{folder}/out", Pace(files_per_batch=1)).count() == 3
-    assert files() <= before
+    assert shared_files(spark) <= before
 
 
 def test_a_stream_to_which_nothing_has_landed_gives_an_empty_table(spark, tmp_path):
@@ -128,6 +136,33 @@ def test_json_files_can_be_streamed_as_they_land(spark, tmp_path):
     assert posts_per_person() == [(1, 3), (2, 1), (3, 0)]
 
 
+def test_large_and_hidden_files_are_streamed_as_the_batch_job_reads_them(spark, tmp_path):
+    def write(name: str, numbers: range) -> None:
+        time = "2017-06-01 12:00:00+00:00"
+        records = [post(n, id=str(n), author_id=22, created_at=time) for n in numbers]
+        (tmp_path / name).write_text(json.dumps(records))
+
+    def watched(lines: DataFrame) -> DataFrame:
+        blocks.extend(rows_of(lines.select("file_name", "block").distinct()))
+        return cut(lines)
+
+    folder, blocks, cut = write_raw_files(tmp_path), [], post_files.array_fragments
+    write("large [1] *.json", range(100, 400))
+    write("_x.json", range(500, 503))
+    expected = build_features(spark, folder)
+    with (
+        settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}),
+        mock.patch.object(post_files, "array_fragments", watched),
+    ):
+        streamed = stream_window_features(spark, folder)
+        assert {name for name, _ in blocks} == {"large [1] *.json"} and len(blocks) > 4
+        blocks.clear()
+        audited = audit_post_files(spark, folder).where("n_posts = 300")
+        assert rows_of(audited) == [("large [1] *.json", "ok", 300, 300, 0)] and len(blocks) > 4
+    assert_same(streamed, expected.select(streamed.columns))
+    assert streamed.where("id_candidat = 2").first().nb_tweets_elec_period == 304
+
+
 def test_a_stream_with_an_interval_takes_in_files_while_it_runs(spark, tmp_path):
     def counted() -> int:
         return table.read().groupBy().sum("n_posts").first()[0] if table.exists() else 0
