@@ -1,21 +1,32 @@
 """Stored post aggregates that are kept current without extracting everything again.
 
 A new copy of a post takes the old one's place, so sums and maxima can fall and cannot simply be
-added to. Instead a few numbers are kept per post, and the accounts that a change touches are
-aggregated anew from those.
+added to. Instead every campaign keeps partial totals by day. A change withdraws the totals of the
+days that it touches, works them out anew from those days' posts, and merges them with the rest.
+The posts of an account's other days are never read.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hustings.operators.frames import concurrently
 from hustings.operators.joins import spread_join
 from hustings.plans.features.candidacies import CAMPAIGN, campaigns, joined_candidacies
 from hustings.plans.features.concerns import CONCERN_FLAGS, with_concern_flags
-from hustings.plans.features.table import AGGREGATES, FACT_COLUMNS, with_aggregates
+from hustings.plans.features.table import AGGREGATES, FACT_COLUMNS, FEATURE_COUNTERS, from_totals
+from hustings.plans.features.windows import (
+    ACCOUNT_ELECTION,
+    CAMPAIGN_DAYS,
+    WINDOWS,
+    merged_totals,
+    posts_by_election,
+    window_totals,
+)
 from hustings.plans.loading.posts import (
     ARCHIVE_ORDER,
     FETCH_ORDER,
@@ -27,16 +38,20 @@ from hustings.plans.loading.posts import (
 from hustings.plans.loading.typed import TypedTables
 from hustings.sources.inputs import Inputs
 from hustings.sources.tables import KeyedTable
-from hustings.sources.workspace import new_folder, written
+from hustings.sources.workspace import new_folder, temporary_steps, written
 
 _FACTS = (*FACT_COLUMNS, *CONCERN_FLAGS.values())
+_DAY = "publication_date"
+_ACCOUNT_DAY = ("author_id", _DAY)
 
 
 @dataclass(frozen=True)
 class Update:
-    """The posts that change, each with its ``old_author``, and the aggregates that this gives."""
+    """The rows that a change brings to each table of an :class:`AggregateStore`."""
 
     facts: DataFrame
+    day_posts: DataFrame
+    day_totals: DataFrame
     aggregates: DataFrame
 
 
@@ -46,24 +61,31 @@ class AggregateStore:
     A fetched copy outranks any archived one and any fetched before it; among archived copies the
     first counts. So the order in which copies are applied makes no difference.
 
-    The numbers per post are kept twice, in order of post and in order of author, so that an update
-    reads only around the posts it brings and the accounts it touches.
+    The numbers per post are kept twice, to be looked up by post and by account and day. The totals
+    by day are one row per account and election, which has at most a year and three weeks of them.
     """
 
     def __init__(self, spark: SparkSession, lists: TypedTables, folder: str):
         self._elections = lists.elections
         self._campaigns = campaigns(joined_candidacies(lists))
         self._facts = KeyedTable(spark, f"{folder}/post_facts", ["tweet_id"])
-        self._by_author = KeyedTable(spark, f"{folder}/author_facts", ["author_id", "tweet_id"])
+        self._day_posts = KeyedTable(spark, f"{folder}/day_posts", ["account_day", "tweet_id"])
+        self._day_totals = KeyedTable(spark, f"{folder}/day_totals", ACCOUNT_ELECTION)
         self.table = KeyedTable(spark, f"{folder}/post_aggregates", CAMPAIGN, "id_twitter")
 
     def start_from(self, records: DataFrame) -> None:
         """Fill the store from archive records, unless an earlier run has done so."""
         if not self.table.exists():
             self._facts.replace(self._archived(records))
-            self._by_author.replace(_authored(self._facts.read()))
-            totals = with_aggregates(self._campaigns, self._facts.read(), self._elections)
-            self.table.replace(totals)
+            posts = _by_day(self._facts.read())
+            concurrently(
+                [
+                    partial(self._day_posts.replace, posts),
+                    partial(self._day_totals.replace, self._totals_by_day(posts)),
+                ]
+            )
+            totals = _campaign_totals(self._day_totals.read())
+            self.table.replace(from_totals(self._campaigns, totals, "left"))
 
     def read(self) -> DataFrame:
         return self.table.read().drop("id_twitter")
@@ -80,12 +102,13 @@ class AggregateStore:
 
     def apply(self, update: Update) -> None:
         """Store the posts last: until they are in, a restart works out the same update again."""
-        self.table.upsert(update.aggregates)
-        # A post that changes hands stays with its old author as a row without a date or numbers.
-        left = update.facts.where("NOT old_author <=> author_id AND old_author IS NOT NULL")
-        blanks = left.selectExpr("tweet_id", "old_author AS author_id")
-        authored = _authored(update.facts)
-        self._by_author.upsert(authored.unionByName(blanks, allowMissingColumns=True))
+        concurrently(
+            [
+                partial(self.table.upsert, update.aggregates),
+                partial(self._day_totals.upsert, update.day_totals),
+                partial(self._day_posts.upsert, update.day_posts),
+            ]
+        )
         self._facts.upsert(update.facts)
 
     def _archived(self, records: DataFrame) -> DataFrame:
@@ -96,24 +119,48 @@ class AggregateStore:
 
     def _update(self, incoming: DataFrame) -> Update:
         incoming = written(incoming)
-        rivals = self._facts.matching(incoming).select("tweet_id", F.struct("*").alias("old"))
-        paired = incoming.join(rivals, "tweet_id", "left").where(_outranks_old_copy())
-        winners = written(paired.selectExpr(*incoming.columns, "old.author_id AS old_author"))
-        accounts = winners.selectExpr("explode(array(author_id, old_author))").dropna().distinct()
-
-        def of_accounts(table: KeyedTable, column: str, spread_by: str) -> DataFrame:
-            sought = accounts.toDF(column)
-            return spread_join(table.around(sought), sought, [column], "left_semi", [spread_by])
-
-        kept = of_accounts(self._by_author, "author_id", "tweet_id")
-        facts = kept.join(winners, "tweet_id", "left_anti").unionByName(_authored(winners))
-        touched = of_accounts(self.table, "id_twitter", "id_candidat")
-        touched = touched.select(*CAMPAIGN, "id_twitter")
-        return Update(winners, with_aggregates(touched, facts, self._elections))
-
-
-def _authored(facts: DataFrame) -> DataFrame:
-    return facts.dropna(subset="author_id").select("tweet_id", *_FACTS)
+        rivals = self._facts.around(incoming).select("tweet_id", F.struct("*").alias("old"))
+        winners = written(incoming.join(rivals, "tweet_id", "left").where(_outranks_old_copy()))
+        arrived, left = _by_day(winners), _by_day(winners.select("old.*"))
+        days = written(arrived.union(left).select("account_day", *_ACCOUNT_DAY).distinct())
+
+        stored = self._day_posts.around(days)
+        stored = spread_join(stored, days, _ACCOUNT_DAY, "left_semi", ["tweet_id"])
+        posts = stored.join(winners, "tweet_id", "left_anti").unionByName(arrived)
+        day_totals = written(self._with_days_replaced(days, self._totals_by_day(posts)))
+        touched = self.table.around(day_totals).select(*CAMPAIGN, "id_twitter")
+        aggregates = from_totals(touched, _campaign_totals(day_totals), "inner")
+
+        # A post that has moved stays with its old account and day as a row without any numbers.
+        key = ["account_day", "tweet_id"]
+        blanks = left.select(key).join(arrived.select(key), key, "left_anti")
+        day_posts = arrived.unionByName(blanks, allowMissingColumns=True)
+        return Update(winners.drop("old"), day_posts, day_totals, aggregates)
+
+    def _totals_by_day(self, posts: DataFrame) -> DataFrame:
+        totals = window_totals(posts, self._elections, WINDOWS, FEATURE_COUNTERS, _DAY)
+        days = F.collect_list(F.struct(totals.drop(*ACCOUNT_ELECTION).columns))
+        return totals.groupBy(*ACCOUNT_ELECTION).agg(days.alias("days"))
+
+    def _with_days_replaced(self, days: DataFrame, fresh: DataFrame) -> DataFrame:
+        """The totals by day of the campaigns in which ``days`` lie, with these days' renewed."""
+        key = list(ACCOUNT_ELECTION)
+        dated = posts_by_election(days, self._elections, CAMPAIGN_DAYS, "account_day")
+        touched = dated.groupBy(key).agg(F.collect_list(_DAY).alias("withdrawn"))
+        stored = self._day_totals.around(days.select(F.col("author_id").alias("id_twitter")))
+        both = touched.join(stored, key, "left").join(fresh.toDF(*key, "fresh"), key, "left")
+        kept = f"filter(days, one -> NOT array_contains(withdrawn, one.{_DAY}))"
+        return both.selectExpr(*key, f"flatten(array_compact(array({kept}, fresh))) AS days")
+
+
+def _by_day(facts: DataFrame) -> DataFrame:
+    """The posts that can count at all. Those of an account and day are stored side by side."""
+    account_day = F.xxhash64(*_ACCOUNT_DAY).alias("account_day")
+    return facts.dropna(subset=_ACCOUNT_DAY).select(account_day, "tweet_id", *_FACTS)
+
+
+def _campaign_totals(day_totals: DataFrame) -> DataFrame:
+    return merged_totals(day_totals.select(*ACCOUNT_ELECTION, F.inline_outer("days")), _DAY)
 
 
 def _outranks_old_copy() -> Column:
@@ -129,7 +176,7 @@ def _outranks_old_copy() -> Column:
 def refresh_features_incremental(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Bring the stored aggregates up to date after a fetch, for the touched accounts only.
+    """Bring the stored aggregates up to date after a fetch, for the touched days only.
 
     The store is first filled from the archive if it does not exist. Returns all of it, with
     ``changed`` telling where this run moved an aggregate.
@@ -139,6 +186,7 @@ def refresh_features_incremental(
     store.start_from(inputs["posts"])
     values = F.expr(f"struct({', '.join(AGGREGATES)})")
     before = store.read().select(*CAMPAIGN, values.alias("before"))
-    store.apply(store.update_for_fetch(inputs["fetched_posts"]))
+    with temporary_steps():
+        store.apply(store.update_for_fetch(inputs["fetched_posts"]))
     compared = store.read().join(before, list(CAMPAIGN))
     return compared.withColumn("changed", values != F.col("before")).drop("before")

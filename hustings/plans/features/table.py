@@ -57,8 +57,12 @@ def with_aggregates(rows: DataFrame, facts: DataFrame, elections: DataFrame) ->
 
     The first column of ``rows`` should tell them apart.
     """
-    totals = window_totals(facts, elections, WINDOWS, FEATURE_COUNTERS)
-    joined = spread_join(rows, totals, ACCOUNT_ELECTION, "left", rows.columns[:1])
+    return from_totals(rows, window_totals(facts, elections, WINDOWS, FEATURE_COUNTERS), "left")
+
+
+def from_totals(rows: DataFrame, totals: DataFrame, how: str) -> DataFrame:
+    """Join ``rows`` to the 42 aggregates that follow from the window ``totals``."""
+    joined = spread_join(rows, totals, ACCOUNT_ELECTION, how, rows.columns[:1])
     filled = (f"coalesce({formula}, 0) AS {name}" for name, _, formula in _aggregates())
     return joined.selectExpr(*rows.columns, *filled)
 

@@ -73,16 +73,19 @@ def _calendar(elections: DataFrame, reach: int) -> DataFrame:
     return elections.select(F.explode(years).alias("_year"), "annee", poll)
 
 
-def posts_by_election(posts: DataFrame, elections: DataFrame, reach: int) -> DataFrame:
+def posts_by_election(
+    posts: DataFrame, elections: DataFrame, reach: int, identity: str = "tweet_id"
+) -> DataFrame:
     """Each post with every election of its year or with a poll at most ``reach`` days after it.
 
-    Adds ``id_twitter``, ``annee_election``, ``in_election_year`` and ``days_before``.
+    Adds ``id_twitter``, ``annee_election``, ``in_election_year`` and ``days_before``. The column
+    ``identity`` tells the posts apart.
     """
     calendar = _calendar(elections, reach)
     dated = posts.dropna(subset="author_id").selectExpr(
         "*", "bigint(year(publication_date)) AS _year"
     )
-    paired = spread_join(dated, calendar, ["_year"], "inner", ["tweet_id"]).selectExpr(
+    paired = spread_join(dated, calendar, ["_year"], "inner", [identity]).selectExpr(
         "*",
         "author_id AS id_twitter",
         "annee AS annee_election",
@@ -97,8 +100,9 @@ def window_totals(
     elections: DataFrame,
     windows: Sequence[PostWindow],
     counters: Mapping[str, str],
+    *finer: str,
 ) -> DataFrame:
-    """Per account and election with posts, the totals that all statistics derive from.
+    """Per account, election and ``finer`` columns, the totals that all statistics derive from.
 
     ``counters`` maps a metric's name to its column. For each window W there is ``posts_W``, and
     for each metric M ``n_M_W``, ``sum_M_W`` and ``max_M_W`` over the non-null values.
@@ -113,7 +117,14 @@ def window_totals(
             for prefix, function in (("n", "count"), ("sum", "sum"), ("max", "max"))
         ]
     paired = posts_by_election(posts, elections, max(window.reach for window in windows))
-    return paired.groupBy(*ACCOUNT_ELECTION).agg(*map(F.expr, totals))
+    return paired.groupBy(*ACCOUNT_ELECTION, *finer).agg(*map(F.expr, totals))
+
+
+def merged_totals(partial: DataFrame, *finer: str) -> DataFrame:
+    """The :func:`window_totals` per account and election, from those by ``finer`` columns."""
+    names = partial.drop(*ACCOUNT_ELECTION, *finer).columns
+    totals = (f"{'max' if n.startswith('max_') else 'sum'}(`{n}`) AS `{n}`" for n in names)
+    return partial.groupBy(*ACCOUNT_ELECTION).agg(*map(F.expr, totals))
 
 
 def long_statistics(
