@@ -30,6 +30,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "collection_dir": {"help": "output folder of the collection runs whose posts are to count"},
     "legacy": {"help": "the older post files, if they are not in the input folder"},
     "spans": {"type": int, "help": "requests into which each target's time is cut"},
+    "keep": {"type": int, "help": "how many of the newest loads to keep"},
     "strict": {"action": "store_true", "help": "fail instead of setting refused rows aside"},
     "roster": {"help": "the roster, if it is not in the input folder"},
     "targets": {"help": "the target list, if it is not in the input folder"},

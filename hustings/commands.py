@@ -35,6 +35,7 @@ from hustings.plans.loading import (
     merging,
     posts,
     quarantine,
+    retirement,
 )
 from hustings.plans.modelling import districts, encoding, evaluation, frame, metrics, training
 from hustings.plans.tags import authors, dictionary, usage
@@ -78,6 +79,7 @@ COMMANDS = (
     legacy.audit_post_files,
     legacy.load_legacy_posts,
     merging.merge_legacy_posts,
+    retirement.retire_old_loads,
     usage.post_tag_lists,
     usage.tag_occurrences,
     usage.tag_pairs,
@@ -123,6 +125,7 @@ COMMANDS = (
     evaluation.model_metrics,
     evaluation.feature_importances,
     evaluation.tree_top_nodes,
+    evaluation.explain_predictions,
     evaluation.backtest_post_features,
     districts.predict_district_winners,
     districts.party_seat_forecast,

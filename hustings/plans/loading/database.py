@@ -18,7 +18,7 @@ from hustings.plans.tags.usage import tag_uses
 from hustings.sources.archive import if_collected
 from hustings.sources.inputs import Inputs
 from hustings.sources.tables import TableSet
-from hustings.sources.workspace import checkpointed, new_folder
+from hustings.sources.workspace import checkpointed, new_folder, temporary_steps
 
 TABLES = (*LISTS, "tweets", "tags", "tweets_tags")
 
@@ -32,6 +32,7 @@ def database(spark: SparkSession, folder: str) -> TableSet:
     return TableSet(spark, f"{folder}/database", dated={"tweets": "publication_date"})
 
 
+@temporary_steps()
 def load(inputs: Inputs, store: TableSet, strict: bool = False) -> None:
     """Replace the stored tables by the accepted rows of the four lists and ``posts``.
 
@@ -46,7 +47,7 @@ def load(inputs: Inputs, store: TableSet, strict: bool = False) -> None:
     if (broken_files := inputs.broken_post_files()) is not None:
         rejected["files"] = broken_files
     if strict:
-        refused = _row_counts(rejected).where(F.col("n_rows") > 0).collect()
+        refused = row_counts(rejected).where(F.col("n_rows") > 0).collect()
         if refused:
             raise RefusedInput("refused " + ", ".join(f"{n} of {name}" for name, n in refused))
 
@@ -65,7 +66,8 @@ def load(inputs: Inputs, store: TableSet, strict: bool = False) -> None:
     )
 
 
-def _row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``table_name`` and ``n_rows`` of each table."""
     return union_all(
         rows.select(F.lit(name).alias("table_name"), F.count("*").alias("n_rows"))
         for name, rows in tables.items()
@@ -88,8 +90,8 @@ def load_database(
     store = database(spark, output_dir or new_folder(spark, "load"))
     load(inputs, store, strict)
     stored = store.read()
-    loaded = _row_counts({name: stored[name] for name in TABLES})
-    rejected = _row_counts({name: stored[f"rejected_{name}"] for name in (*LISTS, "tweets")})
+    loaded = row_counts({name: stored[name] for name in TABLES})
+    rejected = row_counts({name: stored[f"rejected_{name}"] for name in (*LISTS, "tweets")})
     counts = loaded.selectExpr("table_name", "n_rows AS loaded", "0L AS rejected").unionByName(
         rejected.selectExpr("table_name", "0L AS loaded", "n_rows AS rejected")
     )
