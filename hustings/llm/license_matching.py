@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from hustings.operators.joins import spread_join
 from hustings.sources.workspace import written
 
-# The most words that become part of a query plan.
-MAX_KEY_WORDS = 20_000
+# The most terms that become part of a query plan.
+MAX_KEY_TERMS = 20_000
 
 
 class TemplateIndex:
@@ -73,32 +73,40 @@ class TemplateIndex:
     def may_reach(self, text: Column, min_cosine: float) -> Column:
         """False only for a ``text`` that reaches ``min_cosine`` with no template that it names.
 
-        Every template has key words of which a match must hold one. Should there be more than
-        ``MAX_KEY_WORDS`` in all, no text is ruled out and the join alone decides.
+        Every template has key terms of which a match must hold one. Should there be more than
+        ``MAX_KEY_TERMS`` in all, no text is ruled out and the join alone decides.
         """
-        found = self._key_words(min_cosine).limit(MAX_KEY_WORDS + 1).collect()
-        if len(found) > MAX_KEY_WORDS:
+        found = self._key_terms(min_cosine).limit(MAX_KEY_TERMS + 1).collect()
+        if len(found) > MAX_KEY_TERMS:
             return F.lit(True)
-        return F.exists(_words(text), lambda word: word.isin(sorted(row.word for row in found)))
+        keys = sorted(term for (term,) in found)
+        openers = sorted({term.partition(" ")[0] for term in keys})
 
-    def _key_words(self, min_cosine: float) -> DataFrame:
-        """Of a template with names, their longest word. Of another, its longest words.
+        def has_key(words: Column) -> Column:
+            def opens_key(word: Column, n: Column) -> Column:
+                return word.isin(openers) & (word.isin(keys) | _pair(words, n).isin(keys))
+
+            return F.size(F.filter(words, opens_key)) > 0
+
+        return F.exists(F.array(_words(text)), has_key)
+
+    def _key_terms(self, min_cosine: float) -> DataFrame:
+        """Of a template with names, their longest term. Of another, its longest words.
 
         By Cauchy-Schwarz, the squared cosine is at most the share of the template's squared length
         that lies on common terms. So words are taken until the rest could not give a match. A word
         pair is put down to its longer word.
         """
+        names = self._vectors.where("is_required").groupBy("template")
+        longest = names.agg(F.expr("max_by(term, struct(length(term), term)) AS term"))
+
         longer = F.expr("array_max(transform(split(term, ' '), w -> struct(length(w), w))).w")
-        words = self._vectors.groupBy("template", longer.alias("word")).agg(
-            F.expr("sum(pow(template_weight / template_norm, 2)) AS mass"),
-            F.expr("bool_or(is_required) AS is_required"),
-            F.expr("max(n_required) > 0 AS has_names"),
-        )
-        rising = Window.partitionBy("template").orderBy("is_required", F.length("word"), "word")
-        is_last = F.lead("word").over(rising).isNull()
-        is_needed = F.sum("mass").over(rising) >= min_cosine**2 - 1e-6
-        marked = words.withColumn("is_key", is_last | (is_needed & ~F.col("has_names")))
-        return marked.where("is_key").select("word").distinct()
+        words = self._vectors.where("n_required = 0").groupBy("template", longer.alias("term"))
+        masses = words.agg(F.expr("sum(pow(template_weight / template_norm, 2)) AS mass"))
+        rising = Window.partitionBy("template").orderBy(F.length("term"), "term")
+        summed = masses.withColumn("mass", F.sum("mass").over(rising))
+        needed = summed.where(F.col("mass") >= min_cosine**2 - 1e-6)
+        return longest.select("term").union(needed.select("term")).distinct()
 
 
 def _words(text: Column) -> Column:
@@ -107,9 +115,12 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(plain, F.lit(r"([\p{L}\d]++(?:\.(?!0\b)\d++)*+)(?:\.0\b)*+"), 1)
 
 
+def _pair(words: Column, n: Column) -> Column:
+    return F.concat(F.get(words, n), F.lit(" "), F.get(words, n + 1))
+
+
 def _terms(words: Column) -> Column:
-    pairs = F.transform(words, lambda word, n: F.concat(word, F.lit(" "), F.get(words, n + 1)))
-    return F.concat(words, F.array_compact(pairs))
+    return F.concat(words, F.array_compact(F.transform(words, lambda _, n: _pair(words, n))))
 
 
 def _counted_terms(text: str) -> Column:

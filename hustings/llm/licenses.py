@@ -122,9 +122,11 @@ def _meanings(cosines: DataFrame, min_cosine: float) -> DataFrame:
     """Each passage's nearest licence that it names; or, if it is a notice, the unknown one."""
     is_named, is_known = F.col("is_named"), F.col("license") != UNKNOWN
     match = F.struct((is_named & is_known).alias("is_meant"), "cosine", "shared", "license")
-    nearest = cosines.groupBy("passage").agg(
-        F.max(F.when(F.col("cosine") >= min_cosine, match)).alias("nearest"),
-        F.bool_or(is_named & ~is_known).alias("is_notice"),
+    is_near, is_notice = F.col("cosine") >= min_cosine, is_named & ~is_known
+    nearest = (
+        cosines.where(is_near | is_notice)
+        .groupBy("passage")
+        .agg(F.max(F.when(is_near, match)).alias("nearest"), F.max(is_notice).alias("is_notice"))
     )
     name = F.when(F.col("nearest.is_meant"), F.col("nearest.license")).otherwise(UNKNOWN)
     return nearest.where("nearest.is_meant OR (is_notice AND nearest IS NOT NULL)").select(

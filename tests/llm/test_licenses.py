@@ -14,7 +14,7 @@ from hustings.llm import license_matching
 from hustings.llm.documents import read_table
 from hustings.llm.license_matching import TemplateIndex
 from hustings.llm.license_texts import RESERVED, UNKNOWN, template_texts
-from hustings.llm.licenses import scan_licenses
+from hustings.llm.licenses import default_templates, scan_licenses
 from hustings.operators.frames import small_table
 from tests.llm.corpus import (
     assert_passed_through,
@@ -103,9 +103,9 @@ def test_every_template_is_found_when_it_stands_alone_as_a_header(spark):
     ]
 
 
-@pytest.mark.parametrize("max_key_words", [10, 1_000])
-def test_a_scan_finds_what_comparing_every_line_does(spark, monkeypatch, max_key_words):
-    monkeypatch.setattr(license_matching, "MAX_KEY_WORDS", max_key_words)
+@pytest.mark.parametrize("max_key_terms", [10, 1_000])
+def test_a_scan_finds_what_comparing_every_line_does(spark, monkeypatch, max_key_terms):
+    monkeypatch.setattr(license_matching, "MAX_KEY_TERMS", max_key_terms)
     chance, words = random.Random(4), prose("vocabulary", 150).split()
     texts = [" ".join(chance.choices(words, k=chance.randint(1, 5))) for _ in range(700)]
     templates = small_table(spark, zip(texts[:300], texts), "license string, text string")
@@ -200,3 +200,10 @@ def test_exactly_the_sample_documents_with_a_notice_have_a_licence(spark, no_bro
     scanned = scan_licenses(files).select("path", "license")
     assert rows_of(scanned.dropna()) == expected
     assert shuffles_of("text", scanned) == 0
+
+
+def test_single_words_of_a_name_do_not_let_a_line_through(spark):
+    lines = ["the nd of mit by cc", "license rights", "CC BY-ND 4.0", "the MIT licence", "GPLv3"]
+    may_reach = TemplateIndex(default_templates(spark)).may_reach(F.col("text"), 0.5)
+    passed = small_table(spark, zip(lines), "text string").where(may_reach)
+    assert rows_of(passed) == sorted(zip(lines[2:]))
