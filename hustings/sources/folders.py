@@ -23,6 +23,10 @@ class Location:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def uri(self) -> str:
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toUri().toASCIIString()
+
     def uri_path(self) -> str:
         """The absolute path as it is spelled in a URI."""
         file_system, path = self._resolve()
@@ -36,22 +40,25 @@ class Location:
         file_system, path = self._resolve()
         return file_system.isFile(path)
 
-    def has_match(self, pattern: str) -> bool:
-        """Whether the name of anything in this folder fits the glob ``pattern``."""
-        return len(self._matches(pattern)) > 0
+    def has_name_ending(self, suffix: str) -> bool:
+        """Whether this folder holds such a name. It is listed only as far as the first."""
+        file_system, path = self._resolve()
+        entries = self.exists() and file_system.listStatusIterator(path)
+        while entries and entries.hasNext():
+            if entries.next().getPath().getName().endswith(suffix):
+                return True
+        return False
 
     def file_names(self, pattern: str) -> list[str]:
         """The files in this folder that fit a glob ``pattern`` which only few can fit."""
-        return [found.getPath().getName() for found in self._matches(pattern) if found.isFile()]
+        file_system, path = (Location(self.spark, self.as_pattern()) / pattern)._resolve()
+        found = file_system.globStatus(path) or ()
+        return [entry.getPath().getName() for entry in found if entry.isFile()]
 
     def as_pattern(self) -> str:
         """The glob pattern that only this path fits."""
         return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
 
-    def _matches(self, pattern: str):
-        file_system, path = (Location(self.spark, self.as_pattern()) / pattern)._resolve()
-        return file_system.globStatus(path) or ()
-
     def stamp(self) -> int:
         """A hash of the paths, sizes and times of the files that a scan of this would read."""
         files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -43,6 +43,7 @@ class Inputs:
         self._folder = Location(spark, folder)
         self._paths = {name: path.rstrip("/") for name, path in paths.items() if path}
         self._opened: dict[str, DataFrame] = {}
+        self._json_folder = cache(PostFolder)
         # Where a fetch may have landed the pages, the likeliest first.
         beside_pages = self._paths.get("fetched_posts", "").rpartition("/")[0]
         self.landing_dirs = [path for path in (beside_pages, collection_dir, folder) if path]
@@ -79,7 +80,7 @@ class Inputs:
     def parsed_legacy_files(self, schema: Schema = SCORED_RECORD) -> ParsedFiles:
         """The older post files. If they lie in a folder, a large one is read by many tasks."""
         if _is_json_folder("legacy_files", place := self._locate("legacy_files")):
-            return PostFolder(place).parsed(schema)
+            return self._json_folder(place).parsed(schema)
         return ParsedFiles.of(self["legacy_files"], schema)
 
     def broken_post_files(self) -> DataFrame | None:
@@ -97,7 +98,7 @@ class Inputs:
 
     @cached_property
     def _post_files(self) -> ParsedFiles:
-        return PostFolder(self._locate("posts")).parsed(POST_RECORD).stored()
+        return self._json_folder(self._locate("posts")).parsed(POST_RECORD).stored()
 
     def _stream_reader(self, files_per_batch: int | None) -> DataStreamReader:
         reader = self.spark.readStream
@@ -112,7 +113,7 @@ class Inputs:
             if (self._folder / entry).exists():
                 return self._folder / entry
         may_be_json = name in ("posts", "legacy_files")
-        if may_be_json and self._folder.has_match("*.json"):
+        if may_be_json and self._folder.has_name_ending(".json"):
             return self._folder
         other = "a .json file" if may_be_json else f"{name}.csv"
         raise FileNotFoundError(f"{self._folder.path} holds neither {name}.parquet nor {other}")
@@ -124,9 +125,9 @@ class Inputs:
         if not _is_json_folder(name, place):
             return self.spark.read.schema(ddl(INPUTS[name])).parquet(place.path)
         if name == "archive_files":
-            return PostFolder(place).listing
+            return self._json_folder(place).listing
         if name == "legacy_files":
-            return PostFolder(place).bodies()
+            return self._json_folder(place).bodies()
         return self._post_files.records()
 
 

@@ -2,26 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from math import inf
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from hustings.operators.frames import small_table
 from hustings.operators.joins import spread_join
+from hustings.sources import raw_files
 from hustings.sources.folders import Location
-from hustings.sources.json_arrays import SEPARATOR, array_fragments
+from hustings.sources.json_arrays import array_fragments
+from hustings.sources.raw_files import JSON_LOOKUP, directly_in, task_bytes
 from hustings.sources.schemas import Schema, ddl
-from hustings.sources.workspace import step_folder, temporary_steps, written
+from hustings.sources.workspace import temporary_steps, written
 
 # Spark's parser would otherwise take 'text', NaN and Infinity, none of which is JSON.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_FILE_FACTS = ("_metadata.file_size", "_metadata.file_block_start AS block")
-_JSON_LOOKUP = {"pathGlobFilter": "*.json", "recursiveFileLookup": True}
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -51,59 +51,31 @@ class ParsedFiles:
 
 @dataclass(frozen=True)
 class PostFolder:
-    """The files that lie directly in a folder."""
+    """The files that lie directly in a folder, or only the few with certain ``names``."""
 
     folder: Location
+    names: Sequence[str] = ()
 
-    @cached_property
+    @property
     def listing(self) -> DataFrame:
-        """``file_name`` of every file. Spark's own listing is used, as a scan skips empty files."""
-        spark, jvm = self.folder.spark, self.folder.spark._jvm
-        found = spark.read.text(self.folder.path, recursiveFileLookup=True)._jdf.inputFiles()
-        # The names become a table without passing through Python.
-        strings = jvm.org.apache.spark.sql.Encoders.STRING()
-        names = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(found)
-        uris = spark._jsparkSession.createDataset(names, strings)
-        visible = _directly_in(self.folder, DataFrame(uris.toDF(), spark), "value")
-        return written(visible.union(small_table(spark, zip(self._hidden), "file_name string")))
+        """``file_name`` of every file."""
+        return self._files.listing.select("file_name")
 
     def bodies(self) -> DataFrame:
         """``file_name`` and unparsed ``body`` of the ``.json`` files."""
-        return self._whole(self._scan(wholetext=True))
+        return self._files.bodies(inf)
 
     def parsed(self, schema: Schema) -> ParsedFiles:
         """The ``.json`` files. One that is larger than a scan's partition is read by many tasks."""
-        is_large = F.col("file_size") > _task_bytes(self.folder)
-        elements = _elements(self._whole(self._scan(wholetext=True).where(~is_large)))
-        lines = self._scan(lineSep=SEPARATOR).where(is_large)
-        if not lines.isEmpty():
+        limit = task_bytes(self.folder)
+        elements = _elements(self._files.bodies(limit))
+        if (lines := self._files.lines(limit)) is not None:
             elements = elements.unionByName(_cut_elements(lines))
         return _parsed(elements, schema)
 
     @cached_property
-    def _hidden(self) -> list[str]:
-        return self.folder.file_names("[._]*")
-
-    @cached_property
-    def _unhidden(self) -> Location | None:
-        names = [name for name in self._hidden if name.endswith(".json")]
-        return _visible_copies(self.folder, names) if names else None
-
-    def _all_files(self, read: Callable[[Location], DataFrame]) -> DataFrame:
-        """What ``read`` gives for the folder, and for its hidden files under their own names."""
-        if not self._unhidden:
-            return read(self.folder)
-        return read(self.folder).union(_under_own_names(read(self._unhidden)))
-
-    def _scan(self, **options: object) -> DataFrame:
-        return self._all_files(lambda place: _json_files(place.spark.read, place, **options))
-
-    def _whole(self, scanned: DataFrame) -> DataFrame:
-        """The bodies of the ``scanned`` files, and of those without a single byte."""
-        filled = self._all_files(_filled_files)
-        listed = self.listing.where(F.col("file_name").endswith(".json"))
-        empty = listed.join(filled, "file_name", "left_anti").withColumn("body", F.lit(""))
-        return scanned.selectExpr("file_name", "value AS body").union(empty)
+    def _files(self) -> raw_files.TaskFiles | raw_files.ScannedFiles:
+        return raw_files.opened(self.folder, self.names)
 
 
 class PostFeed:
@@ -116,30 +88,31 @@ class PostFeed:
     def __init__(self, folder: Location, reader: DataStreamReader, schema: Schema):
         self._folder, self._schema = folder, schema
         self._hidden_seen: set[str] = set()
-        landed = reader.load(folder.path, "binaryFile", _BINARY_FILE, **_JSON_LOOKUP)
-        is_large, uri = F.col("length") > _task_bytes(folder), "_metadata.file_path"
-        small = _directly_in(folder, landed.where(~is_large), uri, "string(content) AS body")
-        self.files = small.union(_directly_in(folder, landed.where(is_large), uri, "NULL"))
+        landed = reader.load(folder.path, "binaryFile", _BINARY_FILE, **JSON_LOOKUP)
+        is_large, uri = F.col("length") > task_bytes(folder), "_metadata.file_path"
+        small = directly_in(folder, landed.where(~is_large), uri, "string(content) AS body")
+        self.files = small.union(directly_in(folder, landed.where(is_large), uri, "NULL"))
 
     def deliver(self, store: Callable[[DataFrame], None], files: DataFrame) -> None:
         """Hand the records of a batch of ``files`` to ``store``, which must tolerate repeats."""
         files = written(files)
-        elements = _elements(files.dropna())
+        records = ParsedFiles.of(files.dropna(), self._schema).records()
         # Each of these names stands for more than a task's worth of data, so they are few.
         if large := [row.file_name for row in files.where("body IS NULL").collect()]:
-            lines = _json_files(self._folder.spark.read, self._folder, large, lineSep=SEPARATOR)
-            elements = elements.unionByName(_cut_elements(lines))
-        store(_parsed(elements, self._schema).records())
+            records = records.union(self._records_of(large))
+        store(records)
         self.deliver_hidden(store)
 
     def deliver_hidden(self, store: Callable[[DataFrame], None]) -> None:
         """The same for files whose names start with ``_`` or ``.``, which no stream would see."""
         if names := set(self._folder.file_names("[._]*.json")) - self._hidden_seen:
             with temporary_steps():
-                copies = PostFolder(_visible_copies(self._folder, names))
-                store(_under_own_names(copies.parsed(self._schema).records()))
+                store(self._records_of(sorted(names)))
             self._hidden_seen |= names
 
+    def _records_of(self, names: Sequence[str]) -> DataFrame:
+        return PostFolder(self._folder, names).parsed(self._schema).records()
+
 
 def _split_bodies(files: DataFrame) -> DataFrame:
     """``file_name`` and ``elements``: the JSON text of each element of the file's array.
@@ -156,47 +129,6 @@ def _split_bodies(files: DataFrame) -> DataFrame:
     return outer.select("file_name", F.when(clean, F.get("outer", 0)).alias("elements"))
 
 
-def _directly_in(folder: Location, files: DataFrame, uri: str, *further: str) -> DataFrame:
-    """``file_name`` and ``further`` columns of the files that are not in a sub-folder.
-
-    Files are looked up recursively, because Spark would otherwise take sub-folders for partitions.
-    """
-    name = F.substring_index(uri, "/", -1)
-    inside = files.where(F.col(uri).endswith(F.concat(F.lit(f"{folder.uri_path()}/"), name)))
-    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return inside.select(decoded.alias("file_name"), *map(F.expr, further))
-
-
-def _task_bytes(folder: Location) -> int:
-    return folder.spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-
-
-def _visible_copies(folder: Location, names: Iterable[str]) -> Location:
-    """Copies of files that no Spark reader would open, each name prefixed by a letter."""
-    copies = Location(folder.spark, step_folder(folder.spark))
-    for name in names:
-        (folder / name).copy_to(copies / f"x{name}")
-    return copies
-
-
-def _under_own_names(copies: DataFrame) -> DataFrame:
-    return copies.withColumn("file_name", F.expr("substr(file_name, 2)"))
-
-
-def _json_files(
-    reader: DataFrameReader, folder: Location, names: Sequence[str] = (), **options: object
-) -> DataFrame:
-    """The text of the folder's files, or of those with these ``names``."""
-    paths = [(folder / name).as_pattern() for name in names] or folder.path
-    files = reader.text(paths, **_JSON_LOOKUP, **options)
-    return _directly_in(folder, files, "_metadata.file_path", *_FILE_FACTS, "value")
-
-
-def _filled_files(folder: Location) -> DataFrame:
-    files = folder.spark.read.load(folder.path, "binaryFile", recursiveFileLookup=True)
-    return _directly_in(folder, files, "_metadata.file_path")
-
-
 def _elements(files: DataFrame) -> DataFrame:
     # An inner explode would make Spark parse each body once more, to filter out the empty ones.
     split = _split_bodies(files).withColumn("is_broken", F.isnull("elements"))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from hustings.session import build_session
+from hustings.sources.folders import Location
 from hustings.sources.workspace import SETTING
 from tests.made_up import awkward_inputs, write_inputs
 from tests.support import settings
@@ -36,6 +37,13 @@ def awkward(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> st
     return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_inputs())
 
 
+@pytest.fixture(params=["by tasks", "by scans"])
+def either_reader(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch) -> None:
+    """Raw files are read as usual, and as on a file system that only Spark's readers can open."""
+    if request.param == "by scans":
+        monkeypatch.setattr(Location, "uri", lambda _: "unknown://nowhere")
+
+
 @pytest.fixture
 def no_broadcast(spark: SparkSession) -> Iterator[None]:
     """Plans as at full size, where no table is small enough to be sent to every task."""

@@ -15,12 +15,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from hustings.operators.frames import small_table
-from hustings.sources import lookups, tables, workspace
+from hustings.plans.collection.files import archive_index
+from hustings.sources import lookups, raw_files, tables, workspace
 from hustings.sources.commits import Commits
 from hustings.sources.delimited import Export, read_list
+from hustings.sources.folders import Location
 from hustings.sources.inputs import Inputs
 from hustings.sources.service import HttpService, pages
 from hustings.sources.tables import KeyedTable, TableSet
+from tests.made_up import write_raw_files
 from tests.support import rows_of, rows_scanned, settings, stopped_at
 
 LIST = {"id": "bigint", "name": "string", "account": "bigint"}
@@ -74,6 +77,7 @@ def test_any_text_survives_an_export(spark, tmp_path, separator):
     assert sorted(map(repr, rows_of(read))) == sorted(repr((x or None, y or None)) for x, y in rows)
 
 
+@pytest.mark.usefixtures("either_reader")
 def test_a_folder_of_json_files_gives_records_listing_and_damage(spark, tmp_path):
     odd_name = "1__é +%20__2012.json"
     # The records are made up, and the damage to them and to the files is deliberate.
@@ -104,6 +108,7 @@ def test_a_folder_of_json_files_gives_records_listing_and_damage(spark, tmp_path
     assert rows_of(inputs.broken_post_files()) == list(zip(broken))
 
 
+@pytest.mark.usefixtures("either_reader")
 def test_large_files_are_parsed_by_many_tasks_and_just_like_small_ones(spark, tmp_path):
     chance = random.Random(4)
     texts = ["".join(chance.choices('{}[],"\\ é\n', k=chance.randrange(40))) for _ in range(80)]
@@ -132,6 +137,21 @@ def test_large_files_are_parsed_by_many_tasks_and_just_like_small_ones(spark, tm
     assert first.select(F.input_file_name()).distinct().count() > 1
 
 
+def test_a_folder_is_indexed_without_being_listed_or_read_by_the_driver(spark, tmp_path):
+    folder = tmp_path / "l'été 100%"
+    folder.mkdir()
+    write_raw_files(folder)
+    (folder / "_x.json").write_text('[{"id": "6"}]')
+    refuse = mock.Mock(side_effect=AssertionError)
+    with (
+        mock.patch.multiple(Location, copy_to=refuse, file_names=refuse),
+        mock.patch.object(raw_files, "ScannedFiles", refuse),
+    ):
+        index = rows_of(archive_index(spark, str(folder)).select("file_name", "is_empty"))
+    assert [name for name, _ in index] == sorted(path.name for path in folder.iterdir())
+    assert sum(not is_empty for _, is_empty in index) == 3
+
+
 def test_a_missing_input_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="candidats.parquet"):
         Inputs(spark, str(tmp_path))["candidats"]

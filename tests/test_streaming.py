@@ -136,6 +136,7 @@ def test_json_files_can_be_streamed_as_they_land(spark, tmp_path):
     assert posts_per_person() == [(1, 3), (2, 1), (3, 0)]
 
 
+@pytest.mark.usefixtures("either_reader")
 def test_large_and_hidden_files_are_streamed_as_the_batch_job_reads_them(spark, tmp_path):
     def write(name: str, numbers: range) -> None:
         time = "2017-06-01 12:00:00+00:00"
