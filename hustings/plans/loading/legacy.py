@@ -13,11 +13,15 @@ from hustings.operators.frames import concurrently
 from hustings.plans.loading.posts import POST_COLUMNS, archived_copies, first_archived
 from hustings.plans.tags.dictionary import add_tags, tag_store
 from hustings.sources.inputs import Inputs
+from hustings.sources.post_files import STRICT_JSON, ParsedFiles, split_bodies
+from hustings.sources.schemas import ddl
 from hustings.sources.tables import KeyedTable, TableSet
 from hustings.sources.workspace import new_folder
 
 SCORED_POST_COLUMNS = (*POST_COLUMNS[:-1], "label", "polarity", "content")
 
+_AUDITED = {"id": "string", "polarity": "double"}
+
 
 def scored_posts(records: DataFrame) -> DataFrame:
     """One row per post, with its sentiment as given and its text free of ASCII punctuation."""
@@ -30,17 +34,37 @@ def audit_post_files(spark: SparkSession, input_dir: str) -> DataFrame:
 
     Counts each readable file's records, distinct posts and records with a sentiment score.
     """
-    files = Inputs(spark, input_dir).parsed_legacy_files({"id": "string", "polarity": "double"})
+    inputs = Inputs(spark, input_dir)
+    if folder := inputs.json_folder("legacy_files"):
+        counted = _counts_across_rows(folder.parsed(_AUDITED))
+    else:
+        counted = _counts_within_rows(inputs["legacy_files"])
+    status = "CASE WHEN n_records > 0 THEN 'ok' WHEN n_records = 0 THEN 'empty' ELSE 'broken' END"
+    counts = (f"bigint({name})" for name in counted.columns[1:])
+    return counted.selectExpr("file_name", f"{status} AS status", *counts)
+
+
+def _counts_within_rows(files: DataFrame) -> DataFrame:
+    records = F.transform("elements", lambda text: F.from_json(text, ddl(_AUDITED), STRICT_JSON))
+    parsed = split_bodies(files).select("file_name", records.alias("records"))
+    return parsed.select(
+        "file_name",
+        F.array_size("records").alias("n_records"),
+        F.array_size(F.array_distinct(F.array_compact(parse_ids("records.id")))).alias("n_posts"),
+        F.array_size(F.array_compact("records.polarity")).alias("n_scored"),
+    )
+
+
+def _counts_across_rows(files: ParsedFiles) -> DataFrame:
+    """The same for files that may be too large for one row."""
     counts = {
         "n_records": F.count("file_pos"),
         "n_posts": F.count_distinct(parse_id("id")),
         "n_scored": F.count("polarity"),
     }
-    counted = files.rows.groupBy("file_name", "is_broken").agg(
-        *(F.when(~F.col("is_broken"), count).alias(name) for name, count in counts.items())
+    return files.rows.groupBy("file_name").agg(
+        *(F.when(~F.max("is_broken"), count).alias(name) for name, count in counts.items())
     )
-    status = "CASE WHEN is_broken THEN 'broken' WHEN n_records = 0 THEN 'empty' ELSE 'ok' END"
-    return counted.selectExpr("file_name", f"{status} AS status", *counts)
 
 
 def load_legacy_posts(

@@ -73,23 +73,26 @@ class Inputs:
 
     def post_feed(self, files_per_batch: int | None = None) -> PostFeed | None:
         """The archive's JSON files as they land, or None if it comes as a table."""
-        if not _is_json_folder("posts", place := self._locate("posts")):
-            return None
-        return PostFeed(place, self._stream_reader(files_per_batch), POST_RECORD)
+        files = self.json_folder("posts")
+        return files and PostFeed(files.folder, self._stream_reader(files_per_batch), POST_RECORD)
 
-    def parsed_legacy_files(self, schema: Schema = SCORED_RECORD) -> ParsedFiles:
+    def json_folder(self, name: str) -> PostFolder | None:
+        """The folder of JSON files from which an input comes, or None if it is a table."""
+        place = self._locate(name)
+        return self._json_folder(place) if _is_json_folder(name, place) else None
+
+    def parsed_legacy_files(self) -> ParsedFiles:
         """The older post files. If they lie in a folder, a large one is read by many tasks."""
-        if _is_json_folder("legacy_files", place := self._locate("legacy_files")):
-            return self._json_folder(place).parsed(schema)
-        return ParsedFiles.of(self["legacy_files"], schema)
+        if folder := self.json_folder("legacy_files"):
+            return folder.parsed(SCORED_RECORD)
+        return ParsedFiles.of(self["legacy_files"], SCORED_RECORD)
 
     def broken_post_files(self) -> DataFrame | None:
         """The archive's JSON files that gave no ``posts`` rows because they are damaged.
 
         None if the archive comes as a table, already parsed.
         """
-        is_raw = _is_json_folder("posts", self._locate("posts"))
-        return self._post_files.broken_files() if is_raw else None
+        return self._post_files.broken_files() if self.json_folder("posts") else None
 
     @cached_property
     def posts_stamp(self) -> int:
@@ -98,7 +101,7 @@ class Inputs:
 
     @cached_property
     def _post_files(self) -> ParsedFiles:
-        return self._json_folder(self._locate("posts")).parsed(POST_RECORD).stored()
+        return self.json_folder("posts").parsed(POST_RECORD).stored()
 
     def _stream_reader(self, files_per_batch: int | None) -> DataStreamReader:
         reader = self.spark.readStream
