@@ -11,7 +11,7 @@ from hustings.sources.archive import ArchiveStore
 from hustings.sources.delimited import read_list
 from hustings.sources.folders import Location
 from hustings.sources.post_files import ParsedFiles, PostFeed, PostFolder
-from hustings.sources.schemas import INPUTS, POST_RECORD, SCORED_RECORD, Schema, ddl
+from hustings.sources.schemas import INPUTS, POST_RECORD, SCORED_RECORD, ddl
 
 # The inputs that can come from a folder of JSON files.
 _FROM_JSON = ("posts", "archive_files", "legacy_files")
