@@ -8,13 +8,14 @@ template is the article, and all slots under that node are extracted.
 
 Vectors are compared by checksums, which add up page by page. A host's pages therefore never meet in
 one task. Both the template and each page's blocks are chosen from outlines, which hold only hashes
-and sizes; the HTML is shuffled at most once, to meet that choice.
+and sizes; only the blocks' texts are shuffled, once, to meet that choice.
 
 A layout that is too rare to shape its host's template gets one of its own, from its pages alone.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -27,7 +28,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from hustings.llm.articles import Placed
-from hustings.llm.documents import attach, named, per_text, read_table, unpack
+from hustings.llm.documents import attach, named, per_document, per_text, read_table, unpack
 from hustings.llm.markup import tokenize
 from hustings.llm.templates import Template, layouts
 from hustings.operators.joins import spread_join
@@ -90,19 +91,20 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     """
 
     @F.arrow_udf("string")
-    def spell_out(sources: pa.Array, choices: pa.Array) -> pa.Array:
+    def spell_out(parcels: pa.Array, choices: pa.Array) -> pa.Array:
         texts = []
-        for source, blocks in zip(sources, choices.to_pylist()):
-            tokens = tokenize(source.as_py()) if blocks else []
-            texts.append("\n".join(tokens[place].text for place in blocks or ()))
+        for parcel, chosen in zip(parcels.to_pylist(), choices.to_pylist()):
+            blocks = zlib.decompress(parcel).decode().split("\n")
+            texts.append("\n".join(blocks[place] for place in chosen or ()))
         return pa.array(texts, pa.string())
 
     with temporary_steps() as keep:
         outlines = written(_outlines(pages))
         templates = written(_deduced(outlines, Deduction())) if templates is None else templates
         chosen = keep(_chosen_blocks(outlines, templates))
-    rows = attach(pages, chosen, _page_key())
-    rows = rows.withColumn("text", spell_out(F.col("row.html").cast("binary"), "blocks"))
+    packed = pages.withColumn("text", per_text(_packed_blocks, "binary", "html"))
+    rows = attach(packed, per_document(chosen), _page_key())
+    rows = rows.withColumn("text", spell_out("row.text", "blocks"))
     return unpack(rows, text=F.col("text"), n_chars=F.length("text").cast("long"))
 
 
@@ -230,6 +232,11 @@ def _outline(page: bytes) -> tuple:
     return roles, sizes, marks, list(Counter(roles).items()), layouts(tokens)
 
 
+def _packed_blocks(page: bytes) -> bytes:
+    """The text of every token, one per line, compressed far better than a shuffle would do it."""
+    return zlib.compress("\n".join(token.text for token in tokenize(page)).encode(), 1)
+
+
 def _page_key() -> dict[str, Column]:
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), "://([^/?#]*)", 1))
     return {"host": host, "page": F.xxhash64("html")}

@@ -192,4 +192,4 @@ def test_the_sample_pages(spark, no_broadcast):
     pages = spark.read.parquet(f"{folder}/pages.parquet").collect()
     found = page_texts(spark, folder).select("page_id", "text")
     assert rows_of(found) == sorted((page.page_id, article(page.html)) for page in pages)
-    assert shuffles_of("html", found) == 1
+    assert shuffles_of("html", found) == 0
