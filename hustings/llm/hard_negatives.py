@@ -27,6 +27,8 @@ from hustings.sources.workspace import temporary_steps, written
 _CANDIDATE = pa.schema(dict.fromkeys(["anchor_id", "place", "id", "score"], pa.int64()))
 # A task holds this many scores at a time, so that they stay in the processor's cache.
 _SCORES_AT_ONCE = 1 << 17
+# Blocks are made smaller to keep all cores busy, but not smaller than this.
+_MIN_BLOCK_ROWS = 8_000
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,7 @@ class Mining:
     Each component x becomes ``floor(scale * x)``, so scores are whole numbers. An anchor's
     positives are its best ``n_positives`` other rows of its label. For each of them, the negatives
     are the best ``n_negatives`` rows of another label with ``min_percent`` to ``max_percent`` of
-    the positive's score. A block has about ``block_values`` components.
+    the positive's score. A block has up to about ``block_values`` components.
     """
 
     scale: int = 256
@@ -44,7 +46,7 @@ class Mining:
     n_negatives: int = 3
     min_percent: int = 50
     max_percent: int = 95
-    block_values: int = 1 << 20
+    block_values: int = 1 << 22
 
 
 def mine_hard_negatives(
@@ -116,8 +118,12 @@ class _BlockSearch:
             "coalesce(max(aggregate(vector, 0D, (total, x) -> total + pow(x, 2))), 0D)",
         ).first()
         self._rows, self._width = rows, width
-        self._n_row_blocks, self._n_anchor_blocks = (
-            1 + n * max(width, 1) // block_values for n in (n_rows, n_anchors)
+        # Every block of anchors has all rows shuffled to it, so these blocks are as few as can be.
+        self._n_anchor_blocks = 1 + n_anchors * max(width, 1) // block_values
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        self._n_row_blocks = max(
+            1 + n_rows * max(width, 1) // block_values,
+            min(cores // self._n_anchor_blocks, n_rows // _MIN_BLOCK_ROWS),
         )
         # By Cauchy-Schwarz, no score exceeds the greatest squared length.
         self._system = ResidueSystem(math.ceil(longest * (1 + 1e-9)))
