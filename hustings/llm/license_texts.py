@@ -35,8 +35,8 @@ _TITLES = {
     "EPL-2.0": ("the [Eclipse Public] License [2.0]",),
     "GFDL-1.2": ("the GNU [Free Documentation] License, [Version 1.2]",),
     "GFDL-1.3": ("the GNU [Free Documentation] License, [Version 1.3]",),
-    "GPL-2.0": ("the [GNU General] Public License, [version 2]", "the [GPLv2]"),
-    "GPL-3.0": ("the [GNU General] Public License, [version 3]", "the [GPLv3]"),
+    "GPL-2.0": ("the [GNU General] Public License, [version 2]", "the [GPLv2]", "GNU [GPL v2]"),
+    "GPL-3.0": ("the [GNU General] Public License, [version 3]", "the [GPLv3]", "GNU [GPL v3]"),
     "ISC": ("the [ISC License]",),
     "LGPL-2.0": ("the GNU [Library General] Public License, [version 2]",),
     "LGPL-2.1": ("the GNU [Lesser General] Public License, [version 2.1]", "the [LGPLv2.1]"),
@@ -47,6 +47,7 @@ _TITLES = {
     "Unlicense": ("[the Unlicense]",),
 }
 _LEAD_INS = ("", "Licensed under ", "Released under ", "This work is licensed under ")
+_TAGS = ("SPDX-License-[Identifier: {}]", "[License: {}]", "Licensed [under {}]")
 # What shows that a passage is a notice, whichever licence it may name.
 _NOTICES = (
     "[SPDX-License-Identifier]:",
@@ -104,7 +105,7 @@ def template_texts() -> Iterator[tuple[str, str, list[str]]]:
     """Each template's licence, text and names."""
     marked = [*_GRANTS.items(), *((UNKNOWN, notice) for notice in _NOTICES)]
     for identifier, titles in _TITLES.items():
-        marked.append((identifier, f"SPDX-License-[Identifier: {identifier}]"))
+        marked += [(identifier, tag.format(identifier)) for tag in _TAGS]
         marked += [(identifier, lead_in + title) for title in titles for lead_in in _LEAD_INS]
     for identifier, text in marked:
         yield identifier, re.sub(r"[][]", "", text), re.findall(r"\[(.*?)]", text)

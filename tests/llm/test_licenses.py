@@ -133,6 +133,9 @@ def test_a_licence_is_reported_only_where_it_is_named(spark):
         ("proprietary", "This work is licensed under a proprietary license", UNKNOWN),
         *((name, f"SPDX-License-Identifier: {name}", UNKNOWN) for name in ("BUSL-1.1", "Zlib")),
         ("private.js", "// SPDX-License-Identifier: UNLICENSED", UNKNOWN),
+        ("setup.cfg", "license = MIT", "MIT"),
+        ("short.rs", "// Licensed under Apache-2.0", "Apache-2.0"),
+        ("tool.sh", "# Released under the GNU GPL v3", "GPL-3.0"),
         ("older.c", "Licensed under the Apache License, Version 1.1", UNKNOWN),
         ("stricter", "This work is licensed under CC BY-NC-ND 4.0", UNKNOWN),
         ("aside", f"All rights reserved.\n{prose(1, 45)} unlike the MIT License", RESERVED),
