@@ -44,20 +44,18 @@ def covering_filter(sought: DataFrame) -> Column:
     keys = first.selectExpr(literal(name)).toArrow()[0].to_pylist()
     if len(keys) <= MAX_TERMS * length:
         lists = (keys[start : start + length] for start in range(0, len(keys), length))
-        terms = [f"{_between(name, k[0], k[-1])} AND {name} IN ({', '.join(k)})" for k in lists]
+        terms = [(some[0], f"{name} IN ({', '.join(some)})") for some in lists]
     else:
         pieces = sought.repartitionByRange(MAX_TERMS, field.name).groupBy(F.spark_partition_id())
-        ends = pieces.agg(*(F.expr(literal(f"{end}({name})")) for end in ("min", "max")))
-        terms = [_between(name, low, high) for _, low, high in ends.collect()]
-    return F.expr(_any_of(terms))
+        ends = pieces.agg(*(F.expr(literal(f"{end}({name})")) for end in ("min", "max"))).collect()
+        terms = [(low, f"{name} >= {low} AND {name} <= {high}") for _, low, high in sorted(ends)]
+    return F.expr(_search_tree(name, terms))
 
 
-def _between(name: str, low: str, high: str) -> str:
-    return f"{name} >= {low} AND {name} <= {high}"
-
-
-def _any_of(terms: Sequence[str]) -> str:
-    """A balanced tree, since filters are walked by recursion."""
+def _search_tree(name: str, terms: Sequence[tuple[str, str]]) -> str:
+    """Any of the terms, each given with its least value, such that a row is tested by only one."""
     if len(terms) <= 1:
-        return terms[0] if terms else "false"
-    return f"({_any_of(terms[: len(terms) // 2])}) OR ({_any_of(terms[len(terms) // 2 :])})"
+        return terms[0][1] if terms else "false"
+    half = len(terms) // 2
+    lower, upper = _search_tree(name, terms[:half]), _search_tree(name, terms[half:])
+    return f"{name} < {terms[half][0]} AND ({lower}) OR {name} >= {terms[half][0]} AND ({upper})"
