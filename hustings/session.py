@@ -7,9 +7,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from hustings.sources import lookups
-
 PARTITIONS = "spark.sql.shuffle.partitions"
+# Spark hands Parquet only the two ends of a longer list of values than this.
+LIST_LENGTH = "spark.sql.parquet.pushdown.inFilterThreshold"
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -20,7 +20,7 @@ SETTINGS = {
     # Jobs of many steps: keep their generated code, and do not record where each column was built.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    **lookups.SETTINGS,
+    LIST_LENGTH: "200",
 }
 
 

@@ -2,6 +2,9 @@
 
 Parquet keeps the least and greatest value of every page. Given the keys themselves as a filter,
 its reader skips all other pages, in every column, however widely the keys are scattered.
+
+A filter cannot name all keys of a large batch, and need not: most of them are recent and crowd
+together, so a range covers them at no loss. The names are spent on the keys that lie far apart.
 """
 
 from __future__ import annotations
@@ -12,47 +15,86 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from hustings import session
+from hustings.operators.ordering import with_position
+
 # A lookup reads a page per key, so pages are small.
 WRITE_OPTIONS = {"parquet.block.size": 16 << 20, "parquet.page.row.count.limit": 256}
 # The dictionary of a row group would be decoded anew for every key, and tells less than the pages.
 READ_OPTIONS = {"parquet.filter.dictionary.enabled": False}
 
-# Spark hands Parquet only the two ends of a longer list of values than this.
-_LIST_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"
-SETTINGS = {_LIST_SETTING: "200"}
-# A filter has at most so many lists of keys, or else ranges. That bounds what is collected for it.
+SETTINGS = {session.LIST_LENGTH: session.SETTINGS[session.LIST_LENGTH]}
+# A filter names the keys of at most so many lists. That bounds what is collected for it.
 MAX_TERMS = 128
 
+# The least value that a condition passes, and the condition, both as SQL.
+Term = tuple[str, str]
+
 
 def covering_filter(sought: DataFrame) -> Column:
     """A filter that passes all values of the single column of ``sought``.
 
-    It names them exactly while they fit into ``MAX_TERMS`` lists: 25,600 keys with ``SETTINGS``.
-    More are covered by ranges with equally many keys each, which still leave out what a batch of
-    recent posts does not come near.
+    It passes no others while they fit into ``MAX_TERMS`` lists: 25,600 keys with ``SETTINGS``. Of
+    more keys, it names that many where they lie thinnest, and covers the rest by ranges.
     """
-    [field], sought = sought.schema, sought.dropna().distinct()
-    name, kind = f"`{field.name}`", field.dataType.simpleString()
-    length = max(1, int(sought.sparkSession.conf.get(_LIST_SETTING)))
-
-    def literal(value: str) -> str:
-        if isinstance(field.dataType, IntegralType):
-            return f"concat({value}, 'L')"
-        return f"""concat("CAST(string(X'", hex(string({value})), "') AS {kind})")"""
-
-    first = sought.sort(field.name).limit(MAX_TERMS * length + 1)
-    keys = first.selectExpr(literal(name)).toArrow()[0].to_pylist()
-    if len(keys) <= MAX_TERMS * length:
-        lists = (keys[start : start + length] for start in range(0, len(keys), length))
-        terms = [(some[0], f"{name} IN ({', '.join(some)})") for some in lists]
+    [column], keys = sought.columns, sought.toDF("key").dropna().distinct()
+    name, length = f"`{column}`", max(2, int(sought.sparkSession.conf.get(session.LIST_LENGTH)))
+    first = keys.sort("key").limit(MAX_TERMS * length + 1)
+    listed = first.selectExpr(_literal(keys, "key")).toArrow()[0].to_pylist()
+    if len(listed) <= MAX_TERMS * length:
+        starts = range(0, len(listed), length)
+        terms = [_one_of(name, listed[start : start + length]) for start in starts]
     else:
-        pieces = sought.repartitionByRange(MAX_TERMS, field.name).groupBy(F.spark_partition_id())
-        ends = pieces.agg(*(F.expr(literal(f"{end}({name})")) for end in ("min", "max"))).collect()
-        terms = [(low, f"{name} >= {low} AND {name} <= {high}") for _, low, high in sorted(ends)]
+        terms = _lists_and_ranges(name, keys, listed[0], length)
     return F.expr(_search_tree(name, terms))
 
 
-def _search_tree(name: str, terms: Sequence[tuple[str, str]]) -> str:
+def _lists_and_ranges(name: str, keys: DataFrame, least: str, length: int) -> list[Term]:
+    """Terms for the widest of the :func:`_runs` key by key, and for all between them as ranges."""
+    runs = _runs(keys, length).orderBy(F.desc("width"), "run").limit(MAX_TERMS).sort("run")
+    widest = runs.selectExpr(f"transform(run, key -> {_literal(keys, 'key')})").toArrow()[0]
+    [greatest] = keys.selectExpr(_literal(keys, "max(key)")).first()
+    terms, reached = [], least
+    for run in [*widest.to_pylist(), [greatest]]:
+        if run[0] != reached:
+            terms.append((reached, f"{name} >= {reached} AND {name} < {run[0]}"))
+        terms.append(_one_of(name, run))
+        reached = run[-1]
+    return terms
+
+
+def _runs(keys: DataFrame, length: int) -> DataFrame:
+    """The keys in order, as each ``run`` of ``length`` that starts where the one before it ends.
+
+    So every gap between two keys is part of the ``width`` of one run.
+    """
+    placed = with_position(keys, ["key"], "place")
+    numbers = f"array_distinct(array(place DIV {length - 1}, (place - 1) DIV {length - 1}))"
+    members = placed.selectExpr("key", f"explode({numbers}) AS number")
+    # Keys other than whole numbers are measured by the first eight bytes of their text.
+    size = "key" if _is_integral(keys) else "conv(rpad(hex(string(key)), 16, '0'), 16, 10)"
+    size = F.expr(size).cast("decimal(20)")
+    run, width = F.sort_array(F.collect_list("key")), F.max(size) - F.min(size)
+    return members.groupBy("number").agg(run.alias("run"), width.alias("width"))
+
+
+def _one_of(name: str, literals: Sequence[str]) -> Term:
+    return literals[0], f"{name} IN ({', '.join(literals)})"
+
+
+def _is_integral(keys: DataFrame) -> bool:
+    return isinstance(keys.schema["key"].dataType, IntegralType)
+
+
+def _literal(keys: DataFrame, value: str) -> str:
+    """SQL that spells ``value``, one of the ``keys``, as a constant of SQL."""
+    if _is_integral(keys):
+        return f"concat({value}, 'L')"
+    kind = keys.schema["key"].dataType.simpleString()
+    return f"""concat("CAST(string(X'", hex(string({value})), "') AS {kind})")"""
+
+
+def _search_tree(name: str, terms: Sequence[Term]) -> str:
     """Any of the terms, each given with its least value, such that a row is tested by only one."""
     if len(terms) <= 1:
         return terms[0][1] if terms else "false"

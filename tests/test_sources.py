@@ -198,14 +198,34 @@ def test_scattered_keys_read_a_page_each_of_ten_million_rows(spark, tmp_path):
         assert rows_scanned(found) < share * n_rows
 
 
+def test_a_crowded_batch_with_some_stray_keys_reads_little_besides_its_own_rows(spark, tmp_path):
+    table, n_rows = KeyedTable(spark, str(tmp_path), ["key"]), 10_000_000
+    table.replace(spark.range(n_rows).selectExpr("id AS key", "hash(id) AS value"))
+    strays = random.Random(1).sample(range(n_rows), 300)
+    keys = {*strays, *range(2_000_000, 2_050_000), *range(n_rows - 100_000, n_rows + 100_000)}
+    found = table.around(small_table(spark, zip(keys), "key bigint"))
+    assert {key for key, _ in rows_of(found)} == {key for key in keys if key < n_rows}
+    assert rows_scanned(found) < 0.03 * n_rows
+
+
+@pytest.mark.parametrize("length, n_keys", [(0, 9), (2, 5), (4, 11), (4, 12), (4, 13), (5, 400)])
+def test_a_filter_for_too_many_keys_still_passes_every_one(spark, monkeypatch, length, n_keys):
+    monkeypatch.setattr(lookups, "MAX_TERMS", 3)
+    keys = [-(2**63), 2**63 - 1, *(n**5 for n in random.Random(n_keys).sample(range(900), n_keys))]
+    sought = small_table(spark, zip([*keys, *keys[:3], None]), "position bigint")
+    with settings(spark, dict.fromkeys(lookups.SETTINGS, str(length))):
+        passed = sought.where(lookups.covering_filter(sought))
+    assert set(rows_of(passed)) == set(zip(keys))
+
+
 @pytest.mark.parametrize("max_terms", [2, 128])
 def test_texts_are_looked_up_one_by_one_or_else_by_ranges(spark, tmp_path, monkeypatch, max_terms):
     monkeypatch.setattr(tables, "SMALL_TABLE_BYTES", 0)
     monkeypatch.setattr(lookups, "MAX_TERMS", max_terms)
     tags = [f"{n:05} l'\"é\\%${{x}}" for n in range(20_000)]
     table = KeyedTable(spark, str(tmp_path), ["tag"])
-    table.replace(small_table(spark, zip(["", *tags]), "tag string"))
-    sought = small_table(spark, zip(["", *tags[:1_000:2]]), "tag string")
+    table.replace(small_table(spark, zip(["", "🗳🗳🗳", *tags]), "tag string"))
+    sought = small_table(spark, zip(["", "🗳🗳🗳", *tags[:1_000:2]]), "tag string")
     assert rows_of(table.matching(sought)) == rows_of(sought)
     assert rows_scanned(table.around(sought)) < 1_500
     assert table.matching(sought.limit(0)).isEmpty()
