@@ -36,6 +36,8 @@ from hustings.plans.loading.posts import (
     latest_fetched,
 )
 from hustings.plans.loading.typed import TypedTables
+from hustings.session import defaults
+from hustings.sources import lookups
 from hustings.sources.inputs import Inputs
 from hustings.sources.tables import KeyedTable
 from hustings.sources.workspace import new_folder, temporary_steps, written
@@ -43,6 +45,8 @@ from hustings.sources.workspace import new_folder, temporary_steps, written
 _FACTS = (*FACT_COLUMNS, *CONCERN_FLAGS.values())
 _DAY = "publication_date"
 _ACCOUNT_DAY = ("author_id", _DAY)
+# This leaves a long room for every day of the years 1 to 9999.
+_ACCOUNT_BITS = 40
 
 
 @dataclass(frozen=True)
@@ -69,7 +73,7 @@ class AggregateStore:
         self._elections = lists.elections
         self._campaigns = campaigns(joined_candidacies(lists))
         self._facts = KeyedTable(spark, f"{folder}/post_facts", ["tweet_id"])
-        self._day_posts = KeyedTable(spark, f"{folder}/day_posts", ["account_day", "tweet_id"])
+        self._day_posts = KeyedTable(spark, f"{folder}/posts_by_day", ["account_day", "tweet_id"])
         self._day_totals = KeyedTable(spark, f"{folder}/day_totals", ACCOUNT_ELECTION)
         self.table = KeyedTable(spark, f"{folder}/post_aggregates", CAMPAIGN, "id_twitter")
 
@@ -154,8 +158,13 @@ class AggregateStore:
 
 
 def _by_day(facts: DataFrame) -> DataFrame:
-    """The posts that can count at all. Those of an account and day are stored side by side."""
-    account_day = F.xxhash64(*_ACCOUNT_DAY).alias("account_day")
+    """The posts that can count at all, with a number that sorts them by day and then by account.
+
+    So a batch finds its days side by side in the store, however many accounts it has.
+    """
+    day = F.shiftleft(F.unix_date(_DAY).cast("long"), _ACCOUNT_BITS)
+    account = F.shiftrightunsigned(F.xxhash64("author_id"), 64 - _ACCOUNT_BITS)
+    account_day = (day + account).alias("account_day")
     return facts.dropna(subset=_ACCOUNT_DAY).select(account_day, "tweet_id", *_FACTS)
 
 
@@ -186,7 +195,7 @@ def refresh_features_incremental(
     store.start_from(inputs["posts"])
     values = F.expr(f"struct({', '.join(AGGREGATES)})")
     before = store.read().select(*CAMPAIGN, values.alias("before"))
-    with temporary_steps():
+    with temporary_steps(), defaults(spark, lookups.SETTINGS):
         store.apply(store.update_for_fetch(inputs["fetched_posts"]))
     compared = store.read().join(before, list(CAMPAIGN))
     return compared.withColumn("changed", values != F.col("before")).drop("before")
