@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 from hustings.llm.documents import attach, broadcast, identity, read_table, slices
 from hustings.llm.encoding import Encoder
 from hustings.operators.frames import small_table
-from hustings.session import defaults
+from hustings.session import defaults, fixed_partitions
 from hustings.sources.folders import Location
 from hustings.sources.workspace import new_folder, written
 
@@ -39,6 +39,8 @@ END_ID = 2
 _TOKEN_FIELDS = "shard int, offset long, n_tokens long, token_ids array<int>"
 _RESERVED = {"doc_id", "text", "shard", "offset", "start", "n_tokens", "token_ids"}
 _SLICE_BYTES = 12 << 20
+# So many rows of one id may stay together in a task.
+_COPIES_AT_ONCE = 1_024
 # A row holds thousands of ids, so Spark's usual batches would take hundreds of megabytes per task.
 _SMALL_BATCHES = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "10m",
@@ -143,7 +145,8 @@ def write_token_files(
     ``special_tokens_as_text``. Of the other columns, only those named in ``metadata`` are stored.
 
     A null or empty text is ``end_id`` alone. Every row is written, repeated ones too; those with
-    one id are ordered by a hash of their text, and null ids come last.
+    one id are ordered by a hash of their text, and null ids come last. The copies of a much
+    repeated row are shared among tasks like any other rows.
     """
     if clashing := _RESERVED & {name.lower() for name in metadata}:
         raise ValueError(f"metadata cannot be named {', '.join(sorted(clashing))}")
@@ -168,8 +171,7 @@ def write_token_files(
 
     rows = docs.select("doc_id", *metadata, F.col("text").cast("binary"))
     schema = StructType([*rows.drop("text").schema, *StructType.fromDDL(_TOKEN_FIELDS)])
-    order = identity().values()
-    encoded = rows.orderBy(*order).mapInArrow(encode, schema)
+    encoded = _in_order(rows).mapInArrow(encode, schema)
     with defaults(spark, _SMALL_BATCHES):
         encoded.write.options(**layout.writer_options()).parquet(f"{folder}/documents")
     shared.unpersist()
@@ -185,6 +187,29 @@ def tokenized_documents(
     return write_token_files(docs, output_dir or new_folder(spark, "tokens")).checksums()
 
 
+def _in_order(rows: DataFrame) -> DataFrame:
+    """The rows sorted by their :func:`identity`, in partitions of about equal size.
+
+    A sort never parts rows that tie. So the rows of crowded ids are counted by value and written
+    out again with a number per copy, which unlike a random salt is the same when a task is retried.
+    """
+    order, own_id = identity().values(), identity()["id"]
+    counts = rows.groupBy(own_id.alias("id")).count()
+    crowded = written(counts.where(F.col("count") > _COPIES_AT_ONCE))
+    if crowded.isEmpty():
+        return rows.orderBy(*order)
+
+    marked = attach(rows, crowded, {"id": own_id})
+    values = marked.where("count IS NOT NULL").groupBy("row").count()
+    firsts = F.explode(F.expr(f"sequence(0L, count - 1, {_COPIES_AT_ONCE}L)"))
+    lots = values.withColumn("first", firsts).repartition(fixed_partitions(rows.sparkSession))
+    copies = lots.selectExpr(
+        "row", f"explode(sequence(first, least(first + {_COPIES_AT_ONCE}, count) - 1)) AS offset"
+    )
+    numbered = marked.where("count IS NULL").selectExpr("row", "0L AS offset").union(copies)
+    return numbered.select("row.*", "offset").orderBy(*order, "offset").drop("offset")
+
+
 def _write_shards(spark: SparkSession, folder: str) -> None:
     """Count the tokens of the finished files. There is one row per task that wrote them."""
     sizes = spark.read.parquet(f"{folder}/documents").groupBy("shard").sum("n_tokens")

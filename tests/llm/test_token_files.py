@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import struct
 import zlib
+from collections import Counter
 from itertools import accumulate
 
 import pyarrow as pa
@@ -71,6 +72,23 @@ def test_round_trip_and_layout(spark, tmp_path, encoding, stored_as):
     assert all(stored_as in "".join(chunk.encodings) for chunk in chunks)
 
 
+@pytest.mark.parametrize("doc_id", [40, None])
+def test_the_copies_of_one_row_are_shared_among_tasks(spark, tmp_path, doc_id):
+    rows = [(n, f"text {n}", "web") for n in range(100)]
+    rows += [(doc_id, "again", "web")] * 9_000 + [(doc_id, "again", None), (doc_id, None, "a")] * 7
+    with support.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        files = write_token_files(documents(spark, rows), str(tmp_path), metadata=["source"])
+    stored = files.documents().orderBy("start").collect()
+    assert Counter((r.doc_id, tuple(r.token_ids), r.source) for r in stored) == Counter(
+        (n, tuple(_ids(text)), source) for n, text, source in rows
+    )
+    ids = [r.doc_id for r in stored]
+    assert ids == sorted(ids, key=lambda n: (n is None, n))
+    assert [r.start for r in stored[1:]] == list(accumulate(r.n_tokens for r in stored[:-1]))
+    sizes = [pq.read_metadata(path).num_rows for path in tmp_path.glob("documents/*.parquet")]
+    assert max(sizes) < len(rows) / 3
+
+
 def test_spans_and_metadata_are_read_selectively(spark, tmp_path):
     texts = [prose(n, 20) for n in range(50)]
     docs = documents(spark, [(n, text, "web") for n, text in enumerate(texts)])
