@@ -5,7 +5,8 @@ that scores as high or higher is more likely mislabelled, and is passed over.
 
 Anchors and rows are dealt into blocks of bounded size by a hash of their ids, whatever their labels
 and vectors. A task takes one block of each, multiplies them in a residue number system and keeps a
-few rows per score window. A window function then picks among the blocks' candidates.
+few rows per score window, see :mod:`hustings.llm.score_windows`. A window function then picks among
+the blocks' candidates.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +24,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from hustings.llm.residues import MAX_PRODUCT, ResidueSystem
+from hustings.llm.score_windows import Leaders
 from hustings.sources.workspace import temporary_steps, written
 
 _CANDIDATE = pa.schema(dict.fromkeys(["anchor_id", "place", "id", "score"], pa.int64()))
-# A task holds this many scores at a time, so that they stay in the processor's cache.
-_SCORES_AT_ONCE = 1 << 17
+# A task scores so many anchors against so many rows at a time, within the processor's cache.
+_ANCHORS_AT_ONCE, _ROWS_AT_ONCE = 128, 1_024
 # Blocks are made smaller to keep all cores busy, but not smaller than this.
 _MIN_BLOCK_ROWS = 8_000
 
@@ -183,43 +186,37 @@ def _best_in_block(
     order = anchor_label.argsort()
     anchors, anchor_label = anchors.take(order), anchor_label[order]
     anchor_ids, vectors = anchors["id"].to_numpy(), _as_matrix(anchors["vector"], width)
-    windows = anchors["windows"].combine_chunks()
-    owner, starts = pc.list_parent_indices(windows).to_numpy(), windows.offsets.to_numpy()
-    low, high = (windows.flatten().field(name).to_numpy() for name in ("low", "high"))
-
-    found, step = [], max(16, _SCORES_AT_ONCE // len(ids))
-    for first in range(0, len(anchors), step):
-        some, rows = slice(first, min(first + step, len(anchors))), slice(None)
-        if same_label:
-            rows = slice(*label.searchsorted([anchor_label[first], anchor_label[some][-1] + 1]))
-        if not len(ids[rows]):
-            continue
-        scores = system.products(vectors[some], residues[:, rows])
-        is_barred = (anchor_label[some, None] == label[rows]) != same_label
-        scores[is_barred | (anchor_ids[some, None] == ids[rows])] = -MAX_PRODUCT - 1
-        own = np.arange(starts[some.start], starts[some.stop])
-        window, row = _top_in_windows(scores, owner[own] - first, low[own], high[own], count)
-        window = own[window]
-        anchor = owner[window]
-        place, score = window - starts[anchor], scores[anchor - first, row]
-        found.append((anchor_ids[anchor], place, ids[rows][row], score))
-    if found:
-        yield pa.record_batch(list(map(np.concatenate, zip(*found))), _CANDIDATE)
-
-
-def _top_in_windows(
-    scores: np.ndarray, line: np.ndarray, low: np.ndarray, high: np.ndarray, count: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Window and column of the ``count`` greatest scores that each window has on its ``line``."""
-    gaps = scores[line]
-    # Read without a sign, the gap of a score above its window is greater than that of any inside.
-    gaps = np.subtract(high[:, None], gaps, out=gaps).view(np.uint64)
-    windows, widths, found = np.arange(len(line)), (high - low).view(np.uint64), []
-    for _ in range(count):
-        best = gaps.argmin(axis=1)
-        found.append(np.stack([windows, best])[:, gaps[windows, best] <= widths])
-        gaps[windows, best] = np.iinfo(np.uint64).max
-    return tuple(np.concatenate(found, axis=1))
+    starts, stops = (label.searchsorted(anchor_label, side) for side in ("left", "right"))
+    if not same_label:
+        starts[:], stops[:] = 0, len(ids)
+
+    for some in _anchors_together(starts):
+        own_ids, own_labels = anchor_ids[some], anchor_label[some]
+        leaders = Leaders(anchors["windows"][some].combine_chunks(), count)
+        for rows in _growing_slices(starts[some][0], stops[some][-1]):
+            anchor, row, score = leaders.in_reach(system.products(vectors[some], residues[:, rows]))
+            row += rows.start
+            is_alike = own_labels[anchor] == label[row]
+            fits = (is_alike == same_label) & (own_ids[anchor] != ids[row])
+            leaders.offer(anchor[fits], row[fits], score[fits])
+        anchor, place, row, score = leaders.found()
+        yield pa.record_batch([own_ids[anchor], place, ids[row], score], _CANDIDATE)
+
+
+def _anchors_together(starts: np.ndarray) -> Iterator[slice]:
+    """Slices of anchors whose rows start close to one another, so that few scores are wasted."""
+    _, firsts = np.unique(starts // _ROWS_AT_ONCE, return_index=True)
+    for first, stop in pairwise([*firsts, len(starts)]):
+        for start in range(first, stop, _ANCHORS_AT_ONCE):
+            yield slice(start, min(start + _ANCHORS_AT_ONCE, stop))
+
+
+def _growing_slices(start: int, stop: int) -> Iterator[slice]:
+    """Few rows at first, while the windows are still wide and many scores fall into them."""
+    size = 16
+    while start < stop:
+        yield slice(start, min(start + size, stop))
+        start, size = start + size, min(4 * size, _ROWS_AT_ONCE)
 
 
 def _as_matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:

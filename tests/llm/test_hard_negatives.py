@@ -6,11 +6,15 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from hustings.llm.hard_negatives import Mining, mine_hard_negatives
 from hustings.llm.residues import MAX_PRODUCT, PRIMES, ResidueSystem
+from hustings.llm.score_windows import Leaders
 from hustings.operators.frames import small_table
 from tests.llm.corpus import with_clashes
 from tests.support import rows_of
@@ -33,6 +37,29 @@ def test_the_primes_are_as_few_as_the_bound_allows():
     assert [len(ResidueSystem(bound).primes) for bound in bounds] == [1, 1, 2, 3, len(PRIMES)]
 
 
+_SCORES = st.integers(-6, 6)
+_WINDOWS = st.lists(st.fixed_dictionaries({"low": _SCORES, "high": _SCORES}), max_size=4)
+_LINES = st.lists(_SCORES, min_size=24, max_size=24)
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(_WINDOWS, _LINES), min_size=1), st.integers(1, 4), st.integers(1, 24))
+def test_leaders_equal_those_of_sorting_each_window(anchors, count, step):
+    windows, lines = zip(*anchors)
+    kind = pa.list_(pa.struct({"low": pa.int64(), "high": pa.int64()}))
+    leaders = Leaders(pa.array([[{"low": 0, "high": 0}], *windows], kind)[1:], count)
+    for start in range(0, 24, step):
+        anchor, column, score = leaders.in_reach(np.array(lines)[:, start : start + step])
+        leaders.offer(anchor, start + column, score)
+    expected = []
+    for anchor, (own, line) in enumerate(anchors):
+        for place, window in enumerate(own):
+            inside = [row for row in range(24) if window["low"] <= line[row] <= window["high"]]
+            inside.sort(key=lambda row: -line[row])
+            expected += [(anchor, place, row, line[row]) for row in inside[:count]]
+    assert list(zip(*leaders.found())) == expected
+
+
 def _plain_triples(rows: list[tuple]) -> list[tuple]:
     usable = {}
     for vec_id, embedding, label in rows:
@@ -81,6 +108,16 @@ def test_triples_equal_those_of_a_plain_search(spark, block_values, length):
     assert len(expected) > 500 and rows_of(found) == expected
 
 
+def test_a_block_that_is_scored_in_many_steps(spark):
+    chance = random.Random(4)
+    rows = [
+        (n, [chance.randint(-3, 4) / 8 for _ in range(3)], min(chance.randrange(6), 3))
+        for n in range(2_600)
+    ]
+    found = mine_hard_negatives(small_table(spark, rows, SCHEMA), F.expr("vec_id % 5 = 0"))
+    assert rows_of(found) == _plain_triples(rows)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, [1.0], 0)], [(0, [1.0], 0), (1, [1.0], 0)]])
 def test_without_an_anchor_a_positive_and_a_negative_there_is_no_triple(spark, rows):
     assert mine_hard_negatives(small_table(spark, rows, SCHEMA), F.expr("vec_id = 0")).isEmpty()
