@@ -6,6 +6,7 @@ statistics and histograms of these.
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from hustings.llm.boosting import BoostedTrees, Boosting, as_matrix, fit_boosted_trees
 from hustings.llm.documents import read_table
 from hustings.llm.text_statistics import STATISTICS, with_statistics
+from hustings.operators.frames import small_table
 from hustings.operators.joins import spread_join
 from hustings.sources.workspace import temporary_steps, written
 
@@ -20,6 +22,7 @@ GOOD_SCORE = 0.3
 
 # Every task of a pass sends a whole histogram, which pays only for a good many rows.
 _TASK_EXAMPLES = 16_000
+_TREE = "tree int, base double, feature array<string>, threshold array<double>, value array<double>"
 
 
 def fit_quality_model(
@@ -56,6 +59,24 @@ def score_quality(measured: DataFrame, model: BoostedTrees) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
 
 
+def save_quality_model(spark: SparkSession, model: BoostedTrees, folder: str) -> None:
+    """Write the model to the new ``folder`` as Parquet: a row per tree, statistics by name."""
+    arrays = np.take(STATISTICS, model.feature), model.threshold, model.value
+    trees = enumerate(zip(*(array.tolist() for array in arrays)))
+    rows = small_table(spark, ((number, model.base, *tree) for number, tree in trees), _TREE)
+    rows.coalesce(1).write.parquet(folder)
+
+
+def load_quality_model(spark: SparkSession, folder: str) -> BoostedTrees:
+    """A saved model, to score a corpus without labels. An unknown statistic is a ``ValueError``."""
+    trees = spark.read.schema(_TREE).parquet(folder).toArrow().sort_by("tree").to_pydict()
+    if unknown := set().union(*trees["feature"]).difference(STATISTICS):
+        raise ValueError(f"the model needs unknown statistics: {', '.join(sorted(unknown))}")
+    feature = [list(map(STATISTICS.index, names)) for names in trees["feature"]]
+    arrays = map(np.array, (feature, trees["threshold"], trees["value"]))
+    return BoostedTrees(trees["base"][0], *arrays)
+
+
 def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score every document, having learned from the labels of those that are not ``held_out``."""
     docs, labels = (read_table(spark, input_dir, name) for name in ("documents", "labels"))

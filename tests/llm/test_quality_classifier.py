@@ -8,8 +8,14 @@ import zlib
 import numpy as np
 import pytest
 
-from hustings.llm.boosting import Boosting, fit_boosted_trees
-from hustings.llm.quality_classifier import fit_quality_model, quality_scores, score_quality
+from hustings.llm.boosting import BoostedTrees, Boosting, fit_boosted_trees
+from hustings.llm.quality_classifier import (
+    fit_quality_model,
+    load_quality_model,
+    quality_scores,
+    save_quality_model,
+    score_quality,
+)
 from hustings.llm.text_statistics import STATISTICS, with_statistics
 from hustings.operators.frames import small_table
 from tests.llm.corpus import assert_passed_through, documents, odd_rows, prose
@@ -95,6 +101,23 @@ def test_without_labels_every_score_is_one_half(spark):
     assert score_quality(with_statistics(documents(spark, [])), model).isEmpty()
 
 
+def test_a_saved_model_scores_as_before_and_needs_its_statistics(spark, tmp_path, monkeypatch):
+    chance, shape = np.random.default_rng(5), (12, 8)
+    thresholds = chance.choice([3, 40, 500, np.inf], shape)
+    features = chance.integers(len(STATISTICS), size=shape)
+    model = BoostedTrees(0.4, features, thresholds, chance.normal(0, 0.3, shape))
+    save_quality_model(spark, model, folder := str(tmp_path / "model"))
+    measured = with_statistics(documents(spark, odd_rows()))
+    before, after = (
+        rows_of(score_quality(measured, own).select("doc_id", "score"))
+        for own in (model, load_quality_model(spark, folder))
+    )
+    assert before == after and len({score for _, score in after}) > 2
+    monkeypatch.setattr("hustings.llm.quality_classifier.STATISTICS", STATISTICS[:3])
+    with pytest.raises(ValueError, match="unknown statistics"):
+        load_quality_model(spark, folder)
+
+
 def test_held_out_accuracy_on_the_sample(spark):
     folder = sample_dir("sf0.1")
     scored = quality_scores(spark, folder).where("held_out")
