@@ -97,7 +97,7 @@ class Inputs:
     @cached_property
     def posts_stamp(self) -> int:
         """Changes when an original archive file is added, removed or rewritten. None is opened."""
-        return self._locate("posts").stamp()
+        return (self.json_folder("posts") or self._locate("posts")).stamp()
 
     @cached_property
     def _post_files(self) -> ParsedFiles:

@@ -61,6 +61,10 @@ class PostFolder:
         """``file_name`` of every file."""
         return self._files.listing.select("file_name")
 
+    def stamp(self) -> int:
+        """A hash of the names, sizes and times of the ``.json`` files."""
+        return self._files.json_files.selectExpr("bit_xor(xxhash64(*))").first()[0] or 0
+
     def bodies(self) -> DataFrame:
         """``file_name`` and unparsed ``body`` of the ``.json`` files."""
         return self._files.bodies(inf)

@@ -21,6 +21,7 @@ from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from hustings.operators.frames import small_table, union_all
 from hustings.sources.folders import Location
@@ -33,7 +34,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 JSON_LOOKUP = {"pathGlobFilter": "*.json", "recursiveFileLookup": True}
 
 _TEXT = ("_metadata.file_size", "_metadata.file_block_start AS block", "value")
-_ENTRY = pa.schema({"file_name": pa.string(), "file_size": pa.int64()})
+_ENTRY = pa.schema({"file_name": pa.string(), "file_size": pa.int64(), "modified": pa.int64()})
 # Tasks hand on about so many bytes at a time, and opening a file costs as much as reading so many.
 _PIECE_BYTES, _OPENING_BYTES = 4 << 20, 64 << 10
 
@@ -66,14 +67,19 @@ class TaskFiles:
 
     @cached_property
     def listing(self) -> DataFrame:
-        """The manifest: ``file_name`` and ``file_size``."""
+        """The manifest: ``file_name``, ``file_size`` and the time when it was ``modified``."""
         one_task = self.folder.spark.range(0, 1, numPartitions=1)
         entries = partial(_list, self.uri, list(self.names))
-        return written(one_task.mapInArrow(entries, "file_name string, file_size bigint"))
+        return written(one_task.mapInArrow(entries, from_arrow_schema(_ENTRY)))
+
+    @property
+    def json_files(self) -> DataFrame:
+        """Name, size and time of the ``.json`` files."""
+        return self.listing.where(F.col("file_name").endswith(".json"))
 
     def bodies(self, limit: float) -> DataFrame:
         """``file_name`` and ``body`` of the ``.json`` files of up to ``limit`` bytes."""
-        whole = self._json.where(F.col("file_size") <= limit)
+        whole = self.json_files.where(F.col("file_size") <= limit)
         read = self._dealt(whole, "file_size").mapInArrow(
             partial(_read_whole, self.uri), "file_name string, body binary"
         )
@@ -81,17 +87,14 @@ class TaskFiles:
 
     def lines(self, limit: int) -> DataFrame | None:
         """The larger ones, if any, in the form that :func:`array_fragments` takes."""
-        large, step = self._json.where(F.col("file_size") > limit), min(limit, _PIECE_BYTES)
+        large, step = self.json_files.where(F.col("file_size") > limit), min(limit, _PIECE_BYTES)
         if large.isEmpty():
             return None
-        blocks = large.selectExpr("*", f"explode(sequence(0L, file_size - 1, {step}L)) AS block")
+        starts = f"explode(sequence(0L, file_size - 1, {step}L)) AS block"
+        blocks = large.selectExpr("file_name", "file_size", starts)
         schema = "file_name string, file_size bigint, block bigint, value binary"
         return self._dealt(blocks, step).mapInArrow(partial(_read_blocks, self.uri, step), schema)
 
-    @property
-    def _json(self) -> DataFrame:
-        return self.listing.where(F.col("file_name").endswith(".json"))
-
     def _dealt(self, reads: DataFrame, n_bytes: str | int) -> DataFrame:
         [total] = reads.selectExpr(f"coalesce(sum({n_bytes} + {_OPENING_BYTES}), 0)").first()
         busy = min(self.folder.spark.sparkContext.defaultParallelism, total // _OPENING_BYTES)
@@ -101,10 +104,11 @@ class TaskFiles:
 def _list(uri: str, names: list[str], _: Batches) -> Batches:
     system, path = fs.FileSystem.from_uri(uri)
     if isinstance(system, fs.LocalFileSystem) and not names:
-        entries = ((one.name, one.stat().st_size) for one in os.scandir(path) if one.is_file())
+        files = (one for one in os.scandir(path) if one.is_file())
+        entries = ((one.name, one.stat().st_size, one.stat().st_mtime_ns) for one in files)
     else:
         found = system.get_file_info([f"{path}/{name}" for name in names] or fs.FileSelector(path))
-        entries = ((one.base_name, one.size) for one in found if one.is_file)
+        entries = ((one.base_name, one.size, one.mtime_ns) for one in found if one.is_file)
     # Hadoop keeps its checksums of local files beside them.
     entries = (entry for entry in entries if not re.fullmatch(r"\..*\.crc", entry[0]))
     while some := list(islice(entries, 10_000)):
@@ -162,6 +166,10 @@ class ScannedFiles:
         uris = DataFrame(spark._jsparkSession.createDataset(names, strings).toDF(), spark)
         return written(directly_in(self.folder, uris, "value").union(named))
 
+    @property
+    def json_files(self) -> DataFrame:
+        return self._scan("binaryFile", "length", "modificationTime")
+
     def bodies(self, limit: float) -> DataFrame:
         whole = self._scan("text", *_TEXT, wholetext=True).where(F.col("file_size") <= limit)
         listed = self.listing.where(F.col("file_name").endswith(".json"))

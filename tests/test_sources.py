@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import json
+import os
 import random
 from datetime import datetime
 from pathlib import Path
@@ -144,14 +145,34 @@ def test_a_folder_is_indexed_without_being_listed_or_read_by_the_driver(spark, t
     (folder / "_x.json").write_text('[{"id": "6"}]')
     refuse = mock.Mock(side_effect=AssertionError)
     with (
-        mock.patch.multiple(Location, copy_to=refuse, file_names=refuse),
+        mock.patch.multiple(Location, copy_to=refuse, file_names=refuse, stamp=refuse),
         mock.patch.object(raw_files, "ScannedFiles", refuse),
     ):
         index = rows_of(archive_index(spark, str(folder)).select("file_name", "is_empty"))
+        assert Inputs(spark, str(folder)).posts_stamp
     assert [name for name, _ in index] == sorted(path.name for path in folder.iterdir())
     assert sum(not is_empty for _, is_empty in index) == 3
 
 
+def test_only_a_change_of_the_post_files_changes_their_stamp(spark, tmp_path, either_reader):
+    def stamp() -> int:
+        return Inputs(spark, str(tmp_path)).posts_stamp
+
+    write_raw_files(tmp_path)
+    first = stamp()
+    (tmp_path / "archive").mkdir()
+    (tmp_path / "archive" / "collected.json").write_text("[]")
+    (tmp_path / "candidats.csv").write_text("")
+    assert stamp() == first
+
+    added = tmp_path / "7__a__b__c__2022.json"
+    added.write_text('[{"id": "1"}]')
+    second = stamp()
+    added.write_text('[{"id": "2"}]')
+    os.utime(added, (0, 0))
+    assert len({first, second, stamp()}) == 3
+
+
 def test_a_missing_input_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="candidats.parquet"):
         Inputs(spark, str(tmp_path))["candidats"]
