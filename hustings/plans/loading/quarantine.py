@@ -28,7 +28,7 @@ from hustings.sources.archive import if_collected
 from hustings.sources.delimited import MALFORMED_LINE
 from hustings.sources.inputs import Inputs
 from hustings.sources.tables import TableSet
-from hustings.sources.workspace import new_folder, written
+from hustings.sources.workspace import new_folder, written, written_by
 
 
 @dataclass(frozen=True)
@@ -38,9 +38,15 @@ class Verdict:
     rules: Rules
     rows: DataFrame
 
-    def stored(self) -> Verdict:
-        """The same, with the rows and their reasons joined once however often it is read."""
-        return replace(self, rows=written(self.rows))
+    def stored(self, *columns: str | Column) -> tuple[DataFrame, DataFrame]:
+        """``columns`` of the accepted rows, and the refused rows whole.
+
+        Rows and reasons are joined once however often these are read. The two are stored apart,
+        so reading one does not scan the other.
+        """
+        whole = F.when(F.col("reason").isNotNull(), F.struct("*")).alias("refused")
+        both = replace(self, rows=written_by(self.rows.select(*columns, whole, "reason"), "reason"))
+        return both.accepted().drop("refused"), both.rejected().select("refused.*")
 
     def accepted(self) -> DataFrame:
         return self.rows.where("reason IS NULL").drop("reason")
