@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from hustings.operators.joins import spread_join, with_membership
 from hustings.plans.features.candidacies import CAMPAIGN, campaigns, joined_candidacies
-from hustings.plans.features.concerns import flagged_posts
-from hustings.plans.features.table import AGGREGATES, FACT_COLUMNS, with_aggregates
+from hustings.plans.features.table import AGGREGATES, with_features
 from hustings.plans.features.windows import ACCOUNT_ELECTION
 from hustings.plans.loading.database import database, load
 from hustings.plans.loading.legacy import SCORED_POST_COLUMNS, scored_posts
@@ -61,9 +60,9 @@ def merge_legacy_posts(
     merge(store, scored_posts(inputs.parsed_legacy_files().records()))
 
     tables = TypedTables(spark, output_dir)
+    # Only a merge appends to the loaded posts, so these are the ones that ``legacy_tweets`` lists.
     shares = (
-        tables["tweets"]
-        .join(tables["legacy_tweets"], "tweet_id", "left_semi")
+        store.appended("tweets")
         .selectExpr("author_id", "bigint(year(publication_date))", "polarity")
         .toDF(*ACCOUNT_ELECTION, "polarity")
         .groupBy(*ACCOUNT_ELECTION)
@@ -73,5 +72,5 @@ def merge_legacy_posts(
     runs = spread_join(runs, shares, ACCOUNT_ELECTION, "left", CAMPAIGN).select(
         *CAMPAIGN, "id_twitter", "n_legacy", "n_scored"
     )
-    features = with_aggregates(runs, flagged_posts(tables, *FACT_COLUMNS), tables.elections)
+    features = with_features(runs, tables)
     return features.select(*CAMPAIGN, "n_legacy", "n_scored", *AGGREGATES).fillna(0)

@@ -31,9 +31,9 @@ def load_changes(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]
     text instead. Only keys and SHA-256 digests are shuffled, never the posts' texts.
     """
     sides = _digests(before, "before").unionByName(_digests(after, "after"), True)
-    matched = sides.groupBy("table_name", "key").agg(
-        F.max("before").alias("before"), F.max("after").alias("after")
-    )
+    # A key comes once from each load, so aggregating before the shuffle would sort for nothing.
+    pairs = sides.repartition("key", "table_name").groupBy("key", "table_name")
+    matched = pairs.agg(F.max("before").alias("before"), F.max("after").alias("after"))
     counts = (F.expr(f"count_if({test}) AS {name}") for name, test in _COUNTS.items())
     return matched.groupBy("table_name").agg(*counts)
 
@@ -44,10 +44,12 @@ def _digests(stored: Mapping[str, DataFrame], side: str) -> DataFrame:
     def digested(name: str) -> DataFrame:
         rows = tables[name].drop("tag_id")
         key = rows.columns if name == "tweets_tags" else rows.columns[:1]
+        digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
         return rows.select(
             F.lit(name).alias("table_name"),
             F.concat_ws(" ", *key).alias("key"),
-            F.unhex(F.sha2(F.to_json(F.struct("*")), 256)).alias(side),
+            # A row that is all key can come or go, but it cannot change.
+            (F.lit(b"") if key == rows.columns else digest).alias(side),
         )
 
     return union_all(map(digested, TABLES))

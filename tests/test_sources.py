@@ -264,6 +264,15 @@ def test_only_superseded_folders_of_ones_own_making_are_deleted(spark, tmp_path)
     assert store.read()["a"].count() == 4
 
 
+def test_appended_rows_are_those_added_since_a_table_was_replaced(spark, tmp_path):
+    store = TableSet(spark, str(tmp_path))
+    store.replace({"a": spark.range(3)})
+    assert store.appended("a").isEmpty()
+    for added in ([(1,), (None,)], [], [(1,)]):
+        store.change(appended={"a": spark.createDataFrame(added, "id bigint")}, replaced={})
+    assert rows_of(store.appended("a")) == [(1,), (1,), (None,)]
+
+
 def test_a_stopped_write_leaves_the_table_and_its_readers_untouched(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.replace(_pairs(spark, {1: "old"}))
